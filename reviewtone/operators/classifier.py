@@ -23,6 +23,8 @@ class Classifier:
 
     def contributions(self, rows: DataFrame, features: str, name: str) -> DataFrame:
         """Add the vector of each feature times its weight."""
+        if not self.weights.size:
+            return rows.withColumn(name, F.col(features))
         product = ElementwiseProduct(scalingVec=self.weights, inputCol=features, outputCol=name)
         return product.transform(rows)
 

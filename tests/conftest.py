@@ -32,6 +32,12 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """The sample data set with 20,000 reviews."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """A few dozen awkward rows in every table."""
@@ -47,3 +53,9 @@ def make_data(tmp_path):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def data_dir(request):
+    """Runs a test on the awkward rows and again on the sample data."""
+    return request.getfixturevalue(request.param)
