@@ -21,15 +21,24 @@ SCOPE_CLOSERS = (".", "!", "?", "but")
 MARK = "NOT_"
 
 _OPENER = f"(?<![^ ])(?:{'|'.join(SCOPE_OPENERS)})"
-_BOUNDARY = f"(?:{'|'.join(map(re.escape, SCOPE_OPENERS + SCOPE_CLOSERS))})(?![^ ])"
+_BOUNDARIES = SCOPE_OPENERS + SCOPE_CLOSERS
 
-# An ordinary token that follows either an opener or, by way of \G, the token marked last.
-_TOKEN_IN_SCOPE = rf" (?:(?<=\G )|(?<={_OPENER} ))(?!{_BOUNDARY})([^ ]++)"
+# A whole opening or closing token. Its first character alone rules most tokens out cheaply.
+_BOUNDARY = (
+    f"(?=[{''.join(token[0] for token in _BOUNDARIES)}])"
+    f"(?:{'|'.join(map(re.escape, _BOUNDARIES))})(?![^ ])"
+)
 
 
 def mark_negation(normalized: Column) -> Column:
-    """Prefix every token inside a negation scope with ``NOT_``, in one pass over the text."""
-    return F.regexp_replace(normalized, _TOKEN_IN_SCOPE, f" {MARK}$1")
+    """Prefix every token inside a negation scope with ``NOT_``."""
+
+    def mark(stretch: Column) -> Column:
+        is_scope = _first_token(stretch).isin(*SCOPE_OPENERS)
+        marked = F.replace(stretch, F.lit(" "), F.lit(f" {MARK}"))
+        return F.when(is_scope, marked).otherwise(stretch)
+
+    return F.array_join(F.transform(_stretches(normalized), mark), " ")
 
 
 def count_marks(marked: Column) -> Column:
@@ -49,15 +58,22 @@ def scopes(normalized: Column) -> Column:
     """
 
     def describe(stretch: Column, following: Column) -> Column:
-        boundary = F.substring_index(following, " ", 1)
+        boundary = _first_token(following)
         ended_by = F.when(boundary.isin(*SCOPE_OPENERS), "negator").otherwise(boundary)
         return F.struct(
-            F.substring_index(stretch, " ", 1).alias("negator"),
+            _first_token(stretch).alias("negator"),
             F.coalesce(ended_by, F.lit("end")).alias("ended_by"),
             (F.length(stretch) - F.length(F.replace(stretch, F.lit(" ")))).alias("length"),
         )
 
-    stretches = F.split(normalized, f" (?={_BOUNDARY})")
-    return F.filter(
-        with_next(stretches, describe), lambda scope: scope["negator"].isin(*SCOPE_OPENERS)
-    )
+    described = with_next(_stretches(normalized), describe)
+    return F.filter(described, lambda scope: scope["negator"].isin(*SCOPE_OPENERS))
+
+
+def _stretches(normalized: Column) -> Column:
+    """The text, cut before every opening or closing token. A stretch is a scope or it is not."""
+    return F.split(normalized, f" (?={_BOUNDARY})")
+
+
+def _first_token(stretch: Column) -> Column:
+    return F.substring_index(stretch, " ", 1)

@@ -1,5 +1,7 @@
 """String rewrites that prepare raw review text for tokenizing."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,10 +63,14 @@ def count_urls(text: Column) -> Column:
     return F.regexp_count(text, F.lit(URL)).cast("long")
 
 
+def plain_spaces(text: Column) -> Column:
+    """Replace every other white space character by a space."""
+    return F.regexp_replace(text, _ODD_WHITESPACE, " ")
+
+
 def squeeze_whitespace(text: Column) -> Column:
     """Collapse every run of white space to one space and trim both ends."""
-    spaced = F.regexp_replace(text, _ODD_WHITESPACE, " ")
-    return F.trim(F.regexp_replace(spaced, "  +", " "))
+    return F.trim(F.regexp_replace(plain_spaces(text), "  +", " "))
 
 
 def expand_contractions(text: Column) -> Column:
@@ -83,7 +89,9 @@ def normalize(text: Column) -> Column:
 
 def keep_letters(normalized: Column, keep_underscore: bool = False) -> Column:
     """Delete all but ``a`` to ``z`` and the space, so ``well-made`` becomes ``wellmade``."""
-    return F.regexp_replace(normalized, "[^a-z_ ]+" if keep_underscore else "[^a-z ]+", "")
+    # Java tests spelled-out characters with one table lookup, which is faster than a range.
+    kept = f"{ascii_lowercase} {'_' if keep_underscore else ''}"
+    return F.regexp_replace(normalized, f"[^{kept}]+", "")
 
 
 def fuse_phrase(text: Column, phrase: str = "not bad") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewtone.functions.arrays import using
 from reviewtone.functions.negation import NEGATORS
-from reviewtone.functions.text import WHITESPACE, lowercase, or_empty
+from reviewtone.functions.text import lowercase, or_empty, plain_spaces
 
 # A word for the vectorizer: two or more Unicode letters, numbers or underscores.
 WORD = r"[\p{L}\p{N}_]{2,}"
@@ -16,7 +16,7 @@ WORD = r"[\p{L}\p{N}_]{2,}"
 
 def split_tokens(text: Column) -> Column:
     """Split at runs of white space; an empty text has no tokens."""
-    return F.regexp_extract_all(text, F.lit(f"[!-~[^{WHITESPACE}]]+"), 0)
+    return F.array_remove(F.split(plain_spaces(text), " "), "")
 
 
 def join_tokens(tokens: Column) -> Column:

@@ -75,7 +75,7 @@ class DenseModel:
             if not release.has(name):
                 release.write(name, table)
         self.classifier.save(release)
-        release.write("cleaner", self.cleaner.rewrites)
+        self.cleaner.save(release)
 
     @classmethod
     def load(cls, release: Release) -> "DenseModel":
@@ -84,7 +84,7 @@ class DenseModel:
             release.read("word_vectors"),
             release.read("word_idf"),
             Classifier.load(release),
-            Cleaner(release.read("cleaner")),
+            Cleaner.load(release),
         )
 
     @cached_property

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtone.concurrency import side_by_side
 from reviewtone.functions.vectors import stored_values
 from reviewtone.operators.classifier import Classifier, with_predictions
 from reviewtone.operators.cleaning import Cleaner
@@ -79,20 +80,18 @@ class SparseModel:
         """Each term's ``weight``, beside that in ``saved`` if given; the intercept has index -1."""
         own = self.classifier.columns("term_index")
         earlier = {"saved_weight": saved.columns("term_index")["weight"]} if saved else {}
-        terms = ["(intercept)", *self.vectorizer.vocabulary["term"].to_pylist()]
+        terms = ["(intercept)", *self.vectorizer.terms]
         return literal_table(
             spark, term_index=own["term_index"], term=terms, **earlier, weight=own["weight"]
         )
 
     def save(self, release: Release) -> None:
         """Store everything that scoring needs, the cleaner's word table included."""
-        self.vectorizer.save(release)
-        self.classifier.save(release)
-        if self.cleaner is not None:
-            release.write("cleaner", self.cleaner.rewrites)
+        parts = filter(None, (self.vectorizer, self.classifier, self.cleaner))
+        side_by_side(release.spark, lambda part: part.save(release), parts)
 
     @classmethod
     def load(cls, release: Release) -> "SparseModel":
         """Read back what :meth:`save` stored."""
-        cleaner = Cleaner(release.read("cleaner")) if release.has("cleaner") else None
-        return cls(Vectorizer.load(release), Classifier.load(release), cleaner)
+        parts = [Vectorizer, Classifier, *([Cleaner] if release.has("cleaner") else [])]
+        return cls(*side_by_side(release.spark, lambda part: part.load(release), parts))

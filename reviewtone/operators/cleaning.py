@@ -13,6 +13,7 @@ from reviewtone.functions.tokens import drop_short_tokens, join_tokens
 from reviewtone.operators.frames import collect_bounded
 from reviewtone.operators.lemmas import inflected_forms
 from reviewtone.operators.lookup import MAX_SHIPPED_ENTRIES, Lookup
+from reviewtone.sources.storage import Release
 
 MAX_STOP_WORDS = 100_000
 
@@ -45,9 +46,8 @@ class Cleaner:
         cls, stop_words: DataFrame, nouns: DataFrame, irregular: DataFrame
     ) -> "Cleaner":
         """Build a cleaner from the ``cleaner`` stop list and the noun lexicon."""
-        dropped = stop_word_table(stop_words, "cleaner", NEGATORS).select("word", F.lit(""))
-        rewrites = inflected_forms(nouns, irregular).union(dropped).toDF("token", "replacement")
-        return cls(rewrites.groupBy("token").agg(F.min("replacement").alias("replacement")))
+        erased = stop_word_table(stop_words, "cleaner", keep=NEGATORS)
+        return cls(inflected_forms(nouns, irregular, erased).toDF("token", "replacement"))
 
     def plain(self, rows: DataFrame, text: str = "review", name: str = "tokens") -> DataFrame:
         """Add the cleaned tokens. Negation leaves no mark: ``can't stand it`` → ``not stand``."""
@@ -72,6 +72,15 @@ class Cleaner:
         """Add the tokens of :meth:`negated`, joined by spaces."""
         return self.negated(rows, text, name).withColumn(name, join_tokens(F.col(name)))
 
+    def save(self, release: Release) -> None:
+        """Store the table of rewrites in ``release``."""
+        release.write("cleaner", self.rewrites)
+
+    @classmethod
+    def load(cls, release: Release) -> "Cleaner":
+        """Read back what :meth:`save` stored."""
+        return cls(release.read("cleaner"))
+
     @cached_property
     def _lookup(self) -> Lookup:
         return Lookup(self.rewrites, self.max_shipped_entries)

@@ -131,8 +131,14 @@ def threshold_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def write_report(scored: DataFrame, by: Sequence[str], release: Release) -> DataFrame:
-    """Store the tables ``confusion_matrix`` and ``metrics``, and return the latter."""
+def write_report(
+    scored: DataFrame, by: Sequence[str], release: Release, **further_tables: DataFrame
+) -> DataFrame:
+    """Store ``metrics``, ``confusion_matrix`` and any further tables, and return the metrics."""
     evaluated = checkpoint(evaluate(scored, by))
-    release.write("confusion_matrix", confusion_cells(evaluated, by))
-    return release.write("metrics", metric_summary(evaluated, by))
+    stored = release.write_all(
+        metrics=metric_summary(evaluated, by),
+        confusion_matrix=confusion_cells(evaluated, by),
+        **further_tables,
+    )
+    return stored["metrics"]

@@ -1,10 +1,8 @@
 """Small DataFrame idioms that the operators share."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +11,11 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is stored in too few pieces.
 
     Text processing costs far more than moving the text. A large table already has enough
-    partitions and is left as it is.
+    partitions and is left as it is. Use this on scans: counting the partitions of a join would
+    run it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= 0.75 * cores:
         return rows
     return rows.repartition(cores)
 
@@ -41,15 +40,3 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def literal_table(spark: SparkSession, **columns: Iterable) -> DataFrame:
     """A table of in-memory values, given column by column."""
     return spark.createDataFrame(pa.table(columns))
-
-
-def side_by_side[T, R](
-    spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = 6
-) -> list[R]:
-    """Run independent Spark work for each item concurrently, and return the results in order.
-
-    Iterative fits leave cores idle between iterations, which their neighbours can use.
-    """
-    with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in started]

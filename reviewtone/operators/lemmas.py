@@ -17,12 +17,15 @@ SUFFIX_RULES = (
 )
 
 
-def inflected_forms(nouns: DataFrame, irregular: DataFrame) -> DataFrame:
+def inflected_forms(
+    nouns: DataFrame, irregular: DataFrame, erased: DataFrame | None = None
+) -> DataFrame:
     """Every word that lemmatization changes, as ``(form, lemma)``.
 
     A word's candidates are itself and either its irregular lemmas or, if it has none, the
     results of the suffix rules. The shortest candidate in the lexicon wins; on a tie the word
-    itself does, and then the earlier one in code point order.
+    itself does, and then the earlier one in code point order. Each ``word`` of ``erased`` gets
+    the empty lemma, which is shorter than any other.
 
     The rules are run backwards, from each noun to its plurals. The table thus grows with the
     lexicon and not with the corpus, and serves text that nobody has seen yet.
@@ -37,24 +40,23 @@ def inflected_forms(nouns: DataFrame, irregular: DataFrame) -> DataFrame:
     )
     # An irregular form switches the rules off even if the lexicon lacks its lemma.
     listed = (
-        irregular.select("form", F.col("lemma").alias("wanted"))
+        irregular.selectExpr("form", "lemma AS wanted")
         .join(nouns, F.expr("wanted = lemma"), "left")
-        .selectExpr("form", "lemma", "true AS is_irregular")
+        .selectExpr("form", "lemma", "true")
     )
-    preference = "struct(length(lemma), lemma != form, lemma)"
+    candidates = regular.where("form IS NOT NULL").union(listed)
+    if erased is not None:
+        candidates = candidates.union(erased.selectExpr("word", "''", "true"))
+
+    shortest = "min(struct(length(lemma), lemma != form, lemma))"
     best = f"""
         CASE WHEN bool_or(is_irregular)
-             THEN min({preference}) FILTER (WHERE lemma IS NOT NULL AND is_irregular OR lemma = form)
-             ELSE min({preference})
+             THEN {shortest} FILTER (WHERE (is_irregular AND lemma IS NOT NULL) OR lemma = form)
+             ELSE {shortest}
         END
     """
-    return (
-        regular.where("form IS NOT NULL")
-        .unionByName(listed)
-        .groupBy("form")
-        .agg(F.expr(best)["lemma"].alias("lemma"))
-        .where("lemma != form")
-    )
+    chosen = candidates.groupBy("form").agg(F.expr(best)["lemma"].alias("lemma"))
+    return chosen.where("lemma != form")
 
 
 def lemmatize(words: DataFrame, forms: DataFrame, token: str = "token") -> DataFrame:

@@ -3,18 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtone.concurrency import side_by_side
 from reviewtone.functions.arrays import constant
 from reviewtone.functions.vectors import sparse_cells
-from reviewtone.operators.frames import side_by_side, unnest
+from reviewtone.operators.frames import unnest
 from reviewtone.operators.mllib import count_vectorizer
 from reviewtone.operators.terms import TermSettings, smooth_idf, term_frequencies, term_uses
-from reviewtone.sources.storage import Release, materialize
+from reviewtone.sources.storage import Release, checkpoint, materialize
 
 # A vocabulary is sent to every executor, like the classifier's weights, so its size is checked.
 MAX_VOCABULARY = 1_000_000
@@ -32,6 +34,16 @@ class Vectorizer:
         """The number of terms, which is the width of the feature vectors."""
         return self.vocabulary.num_rows
 
+    @property
+    def terms(self) -> list[str]:
+        """The terms, by feature position."""
+        return self.vocabulary["term"].to_pylist()
+
+    @property
+    def idf(self) -> np.ndarray:
+        """The terms' IDF, by feature position."""
+        return self.vocabulary["idf"].to_numpy()
+
     @classmethod
     def fit(cls, documents: DataFrame, text: str, settings: TermSettings) -> "Vectorizer":
         """Learn vocabulary and IDF from ``documents``; empty ones count towards the IDF."""
@@ -96,25 +108,18 @@ class Vectorizer:
         kept = ranked.slice(0, max_features).drop_columns("term_index")
         return Vectorizer(replace(self.settings, max_features=max_features), _numbered(kept))
 
-    def count(self, rows: DataFrame, terms: str, name: str) -> DataFrame:
+    def count(self, rows: DataFrame, terms: Column, name: str) -> DataFrame:
         """Add the sparse vector of the known terms' counts in the array ``terms``."""
-        counter = count_vectorizer(rows.sparkSession, self.vocabulary["term"].to_pylist())
-        return counter.setInputCol(terms).setOutputCol(name).transform(rows)
-
-    def transform(self, rows: DataFrame, text: str, name: str = "features") -> DataFrame:
-        """Add the sparse vector of counts times IDF, scaled to length 1. Nothing is shuffled."""
-        if not self.size:
-            return rows.withColumn(name, array_to_vector(F.array().cast("array<double>")))
-        idf = self.vocabulary["idf"].to_numpy()
-        rows = rows.withColumn("_terms", self.settings.terms(F.col(text)))
-        rows = self.count(rows, "_terms", "_counts")
-        rows = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_raw").transform(rows)
-        rows = Normalizer(p=2.0, inputCol="_raw", outputCol=name).transform(rows)
-        return rows.drop("_terms", "_counts", "_raw")
+        return _count(rows, terms, self.terms, name)
+
+    def transform(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add ``features``: counts times IDF, scaled to length 1. Nothing is shuffled."""
+        counted = self.count(rows, self.settings.terms(F.col(text)), "_counts")
+        return _weigh(counted, self.idf)
 
     def term_at(self, term_index: Column) -> Column:
         """The term that a feature position stands for."""
-        return F.get(constant(self.vocabulary["term"].to_pylist(), "array<string>"), term_index)
+        return F.get(constant(self.terms, "array<string>"), term_index)
 
     def long_form(self, rows: DataFrame, vector: str, *keep: str) -> DataFrame:
         """One row of ``(term, term_index, weight)`` per filled cell of ``vector``."""
@@ -142,6 +147,47 @@ class Vectorizer:
         return cls.from_table(release.read("vocabulary"), TermSettings(**stored | tuples))
 
 
+class SharedCounts:
+    """The features of several vectorizers with equal text settings, from one pass over the text.
+
+    Counts are stored for the union of the vocabularies. In that space, a vectorizer is an IDF
+    vector that is 0 for the terms it lacks.
+    """
+
+    def __init__(self, rows: DataFrame, text: str, vectorizers: Sequence[Vectorizer]):
+        union = sorted({term for vectorizer in vectorizers for term in vectorizer.terms})
+        self.width = len(union)
+        self._position = {term: at for at, term in enumerate(union)}
+        terms = vectorizers[0].settings.terms(F.col(text))
+        self._counted = checkpoint(_count(rows, terms, union, "_counts").drop(text))
+
+    def positions(self, vectorizer: Vectorizer) -> list[int]:
+        """Where each of the vectorizer's terms stands in the shared space."""
+        return [self._position[term] for term in vectorizer.terms]
+
+    def features(self, vectorizer: Vectorizer) -> DataFrame:
+        """The rows with the vectorizer's ``features``."""
+        idf = np.zeros(self.width)
+        idf[self.positions(vectorizer)] = vectorizer.idf
+        return _weigh(self._counted, idf)
+
+
+def _count(rows: DataFrame, terms: Column, vocabulary: list[str], name: str) -> DataFrame:
+    if not vocabulary:
+        return rows.withColumn(name, array_to_vector(F.array().cast("array<double>")))
+    counter = count_vectorizer(rows.sparkSession, vocabulary).setInputCol("_terms")
+    return counter.setOutputCol(name).transform(rows.withColumn("_terms", terms)).drop("_terms")
+
+
+def _weigh(counted: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Turn ``_counts`` into ``features``. MLlib's stages refuse vectors of width 0."""
+    if not idf.size:
+        return counted.withColumnRenamed("_counts", "features")
+    weigh = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted")
+    scale = Normalizer(p=2.0, inputCol="_weighted", outputCol="features")
+    return scale.transform(weigh.transform(counted)).drop("_counts", "_weighted")
+
+
 def _numbered(terms: pa.Table) -> pa.Table:
     """Give the terms their feature positions, in code point order."""
     positions = pa.array(range(terms.num_rows), pa.int32())

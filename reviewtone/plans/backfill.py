@@ -40,7 +40,7 @@ def backfill_predictions(
     months = (
         read_table(spark, data_dir, "reviews")
         .groupBy(F.expr(_MONTH).alias("month"))
-        .agg(F.min(F.col("posted_at").cast("date")), F.max(F.col("posted_at").cast("date")))
+        .agg(F.min("posted_at").cast("string"), F.max("posted_at").cast("string"))
         .collect()
     )
     pending = sorted(row for row in months if row.month not in finished or row.month in redo)
@@ -76,12 +76,11 @@ def _finished_months(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def _within(reviews: DataFrame, step: Sequence[tuple]) -> DataFrame:
-    """The reviews of some ``(month, first day, last day)``; the time range lets the scan skip."""
-    days = [day for _, *span in step for day in span if day]
-    ranges = ["posted_at IS NULL"]
-    if days:
-        ranges.append(
-            f"posted_at BETWEEN TIMESTAMP_NTZ '{min(days)}' "
-            f"AND TIMESTAMP_NTZ '{max(days)} 23:59:59.999999'"
-        )
-    return reviews.where(" OR ".join(ranges)).where(F.col("month").isin([row[0] for row in step]))
+    """The reviews of some ``(month, first time, last time)``, by a filter that reaches the scan."""
+    spans = [
+        f"posted_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+        if first
+        else "posted_at IS NULL"
+        for _, first, last in step
+    ]
+    return reviews.where(" OR ".join(spans))

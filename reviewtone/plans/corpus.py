@@ -94,11 +94,9 @@ def validate_labels(
     label = F.col(label_column)
     target = binarize(label).alias("target")
     with publish(spark, job_folder(spark, output_dir, "labels")) as release:
-        release.write(
-            "labelled", corpus.where(is_labelled(label)).select("review_id", text_column, target)
-        )
-        release.write(
-            "quarantine", corpus.where(~is_labelled(label)).withColumn("reason", label_status(label))
+        release.write_all(
+            labelled=corpus.where(is_labelled(label)).select("review_id", text_column, target),
+            quarantine=corpus.where(~is_labelled(label)).withColumn("reason", label_status(label)),
         )
     return corpus.select(
         "review_id",

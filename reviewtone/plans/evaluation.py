@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from reviewtone.functions.labels import POSITIVE, binarize
 from reviewtone.functions.metrics import METRICS, metric
 from reviewtone.functions.negation import has_negation
-from reviewtone.functions.text import normalize
+from reviewtone.functions.text import normalize, or_empty
+from reviewtone.functions.tokens import split_tokens
 from reviewtone.operators.evaluation import (
     THRESHOLD,
     confusion_cells,
@@ -32,9 +33,9 @@ def evaluation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish each run's five metrics, its confusion matrix and the rows that were left out."""
+    left_out = rows_left_out(read_table(spark, data_dir, "score_log"))
     with publish(spark, job_folder(spark, output_dir, "report")) as release:
-        release.write("left_out", rows_left_out(read_table(spark, data_dir, "score_log")))
-        return write_report(inputs.scores(spark, data_dir), _RUN, release)
+        return write_report(inputs.scores(spark, data_dir), _RUN, release, left_out=left_out)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,17 @@ def metrics_by_negation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics_by(inputs.scores(spark, data_dir), reviews, "negated")
 
 
+def metrics_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate each run by review length, to see whether short reviews are its weak spot.
+
+    ``min_words`` is 0 or a power of two, and its band ends just below the next one.
+    """
+    n_words = F.size(split_tokens(or_empty(F.col("review"))))
+    band = F.expr("if(n_words = 0, 0, shiftleft(1, length(bin(n_words)) - 1))")
+    reviews = inputs.reviews(spark, data_dir).withColumn("n_words", n_words)
+    return _metrics_by(inputs.scores(spark, data_dir), reviews.withColumn("min_words", band), "min_words")
+
+
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every two runs which of them is right on the reviews that both scored.
 

@@ -1,6 +1,6 @@
 """The evaluation jobs' results as DuckDB SQL."""
 
-from reviewtone.plans.shared_sql import ACCURACY, CONFUSION_COUNTS, F1, PRECISION, RECALL
+from reviewtone.plans.shared_sql import ACCURACY, CONFUSION_COUNTS, F1, PRECISION, RECALL, WHITE
 from reviewtone.plans.text_sql import MARK_NEGATION
 
 SCORES = """(
@@ -80,6 +80,14 @@ METRICS_BY_NEGATION = _metrics(
     "run_name, negated",
 )
 
+METRICS_BY_LENGTH = _metrics(
+    f"""{SCORES} JOIN (
+        SELECT review_id, len(regexp_extract_all(coalesce(review, ''), '[^{WHITE}]+')) AS n_words,
+               if(n_words = 0, 0, 2 ** floor(log2(n_words)))::INT AS min_words
+        FROM reviews) USING (review_id)""",
+    "run_name, min_words",
+)
+
 COMPARE_RUNS = f"""
 WITH outcomes AS (SELECT run_name, review_id, label = predicted AS hit FROM {SCORES})
 SELECT a.run_name AS run_a, b.run_name AS run_b, count(*) AS n,

@@ -1,21 +1,30 @@
 """Experiments that fit several models on the same hold-out or folds and compare them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtone.concurrency import side_by_side, together
+from reviewtone.functions.negation import NEGATORS
 from reviewtone.models.dense import DenseModel, fit_on_pooled
 from reviewtone.models.pair import row_per_model, with_both_margins
 from reviewtone.models.sparse import SparseModel
 from reviewtone.operators.evaluation import evaluate, is_right, write_report
 from reviewtone.operators.fitting import FitSettings, TrainingSet
-from reviewtone.operators.frames import side_by_side
-from reviewtone.operators.sampling import SEED, SYNTHETIC_ROWS, draw_negatives, folds, holdout
-from reviewtone.operators.tfidf import Vectorizer
+from reviewtone.operators.sampling import (
+    SEED,
+    SYNTHETIC_ROWS,
+    append_synthetic,
+    draw_negatives,
+    folds,
+    holdout,
+)
+from reviewtone.operators.terms import TermSettings
+from reviewtone.operators.tfidf import SharedCounts, Vectorizer
 from reviewtone.plans import inputs
 from reviewtone.sources.storage import checkpoint, job_folder, materialize, publish
 from reviewtone.sources.tables import read_table
@@ -35,48 +44,44 @@ def tune_sparse_classifier(
 ) -> DataFrame:
     """Try vocabulary sizes and values of ``c``, and save the model with the best test AUC.
 
-    Terms are counted once for all sizes, and features are computed once for all values of ``c``.
-    Ties go to the smaller vocabulary, then to the stronger penalty.
+    The text is tokenized twice in all: once for the vocabularies and once for the counts. Ties
+    go to the smaller vocabulary, then to the stronger penalty.
     """
-    rows, n_train = _held_out(spark, data_dir)
-    settings = replace(inputs.term_settings(spark, data_dir), max_features=max(vocabulary_sizes))
+    rows = _held_out(spark, data_dir)
+    settings = inputs.term_settings(spark, data_dir, TermSettings(max_features=max(vocabulary_sizes)))
     widest = Vectorizer.fit(rows.where(_TRAIN), "review", settings)
+    counts = SharedCounts(rows, "review", [widest])
     vectorizers = {size: widest.limited_to(size) for size in vocabulary_sizes}
-
-    def featurize(vectorizer: Vectorizer) -> tuple[TrainingSet, DataFrame]:
-        featured = vectorizer.transform(rows, "review")
-        test = checkpoint(featured.where(_TEST).select("label", "features"))
-        return TrainingSet(featured.where(_TRAIN), vectorizer.size), test
-
-    features = dict(zip(vectorizers, side_by_side(spark, featurize, vectorizers.values())))
-    classifiers = {}
-
-    def trial(choice: tuple[int, float]) -> DataFrame:
-        size, c = choice
-        training, test = features[size]
-        classifiers[choice] = training.fit(FitSettings(c=c))
-        facts = {"max_features": size, "c": c, "n_features": training.n_features}
-        scored = classifiers[choice].score(test).select("label", "p_positive")
-        return scored.withColumns({name: F.lit(value) for name, value in facts.items()})
-
-    scored = _all_trials(spark, trial, product(vocabulary_sizes, strengths))
-    preference = Window.orderBy(F.desc_nulls_last("roc_auc"), "max_features", "c")
-    results = _compare(scored, ["max_features", "c", "n_features"], n_train).select(
-        "max_features",
-        "c",
-        "n_train",
-        "n_test",
-        F.col("n_features").cast("long"),
-        *_REPORTED,
-        (F.row_number().over(preference) == 1).alias("best"),
+    features = {size: counts.features(vectorizer) for size, vectorizer in vectorizers.items()}
+
+    def training_set(size: int) -> TrainingSet:
+        return TrainingSet(features[size].where(_TRAIN), counts.width)
+
+    training = dict(zip(features, side_by_side(spark, training_set, features)))
+    grid = list(product(vocabulary_sizes, strengths))
+    fitted = side_by_side(spark, lambda at: training[at[0]].fit(FitSettings(c=at[1])), grid)
+    trials = [
+        _test_scores(
+            classifier.score(features[size]),
+            max_features=size,
+            c=c,
+            n_train=training[size].size,
+            n_features=vectorizers[size].size,
+        )
+        for (size, c), classifier in zip(grid, fitted)
+    ]
+    results = checkpoint(_compare(trials)).selectExpr(
+        "max_features", "c", "n_train", "n_test", "bigint(n_features) AS n_features", *_REPORTED
     )
+
+    best = results.orderBy(F.desc_nulls_last("roc_auc"), "max_features", "c").first()
+    is_best = (F.col("max_features") == best.max_features) & (F.col("c") == best.c)
+    vectorizer, winner = vectorizers[best.max_features], fitted[grid.index(best[:2])]
+    weights = winner.weights[counts.positions(vectorizer)]
     with publish(spark, job_folder(spark, output_dir, "tuning")) as release:
-        results = release.write("trials", results)
-        best = results.where("best").first()
-        winner = SparseModel(vectorizers[best.max_features], classifiers[best.max_features, best.c])
-        winner.save(release)
+        SparseModel(vectorizer, replace(winner, weights=weights)).save(release)
         release.write_json("best.json", best.asDict())
-    return results
+        return release.write("trials", results.withColumn("best", is_best))
 
 
 def cross_validate_sparse(
@@ -89,29 +94,45 @@ def cross_validate_sparse(
 ) -> DataFrame:
     """Score every labelled review with a sparse model that never saw it, and report each fold.
 
-    One pass over the text yields all folds' vocabularies, each counted without its own fold.
+    One pass over the text yields all folds' vocabularies, each counted without its own fold, and
+    a second one the counts for all of them.
     """
-    ids = inputs.labelled(read_table(spark, data_dir, "reviews"))
-    fold = folds(ids, ["review_id"], n_folds, seed)
-    rows = inputs.labelled(inputs.reviews(spark, data_dir)).withColumn("fold", fold)
+    fold = folds(_labelled_ids(spark, data_dir), ["review_id"], n_folds, seed)
+    rows = _examples(spark, data_dir).withColumn("fold", fold)
     others = [F.col("fold") != number for number in range(n_folds)]
-    vectorizers = Vectorizer.fit_subsets(rows, "review", inputs.term_settings(spark, data_dir), others)
-
-    def trial(number: int) -> DataFrame:
-        model = SparseModel.fit_weights(rows.where(others[number]), "review", vectorizers[number])
-        scored = model.score(rows.where(~others[number]))
-        return scored.select("review_id", "fold", "label", "p_positive", "predicted")
-
+    fits = _fit_subsets(rows, others, inputs.term_settings(spark, data_dir))
+    unseen = [
+        scored.where(~trained_on).select("review_id", "fold", "label", "p_positive", "predicted")
+        for trained_on, (scored, _) in zip(others, fits)
+    ]
     with publish(spark, job_folder(spark, output_dir, "cross-validation")) as release:
-        predictions = release.write("predictions", _all_trials(spark, trial, range(n_folds)))
+        predictions = release.write("predictions", reduce(DataFrame.union, unseen))
         write_report(predictions, ["fold"], release)
     return predictions
 
 
+def learning_curve(
+    spark: SparkSession, data_dir: str, *, tenths: tuple[int, ...] = (1, 2, 5, 10)
+) -> DataFrame:
+    """Train the sparse model on growing shares of the training rows, to see if more labels help.
+
+    Each share holds the smaller ones, and all are tested on the whole hold-out.
+    """
+    ids = _labelled_ids(spark, data_dir)
+    split = holdout(ids, ["review_id"])
+    tenth = folds(ids.where(split == "train"), ["review_id"], 10, SEED + 1)
+    rows = _examples(spark, data_dir).withColumns({"split": split, "tenth": tenth})
+    shares = [F.expr(f"{_TRAIN} AND tenth < {share}") for share in tenths]
+    fits = _fit_subsets(rows, shares, inputs.term_settings(spark, data_dir))
+    return _compare(
+        _test_scores(scored, share=share / 10, n_train=n_train)
+        for share, (scored, n_train) in zip(tenths, fits)
+    )
+
+
 def compare_cleaners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether cleaning, with or without negation marks, improves the sparse model."""
-    rows, n_train = _held_out(spark, data_dir)
-    rows = rows.select("split", "label", "target", "review")
+    rows = _held_out(spark, data_dir)
     settings = inputs.term_settings(spark, data_dir)
     cleaner = inputs.cleaner(spark, data_dir)
     cleaners = {"raw": None, "plain": cleaner.plain_text, "negated": cleaner.negated_text}
@@ -119,72 +140,115 @@ def compare_cleaners(spark: SparkSession, data_dir: str) -> DataFrame:
     def trial(preparation: str) -> DataFrame:
         clean = cleaners[preparation]
         prepared = materialize(clean(rows, "review", "review")) if clean else rows
-        model = SparseModel.fit(prepared.where(_TRAIN), "review", settings)
-        scored = model.score(prepared.where(_TEST))
-        return scored.select(F.lit(preparation).alias("preparation"), "label", "p_positive")
+        return _sparse_trial(prepared, settings, preparation=preparation)
+
+    return _compare(side_by_side(spark, trial, cleaners))
 
-    return _compare(_all_trials(spark, trial, cleaners), ["preparation"], n_train)
+
+def compare_term_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what word pairs add to the sparse model, and what its stop list's negators cost.
+
+    The variants are ``words``, the default ``pairs``, and ``pairs_with_negators``, in which a
+    term such as ``not good`` can form.
+    """
+    rows = _held_out(spark, data_dir)
+    default = inputs.term_settings(spark, data_dir)
+    variants = {
+        "words": replace(default, ngram_range=(1, 1)),
+        "pairs": default,
+        "pairs_with_negators": inputs.term_settings(spark, data_dir, keep=NEGATORS),
+    }
+    return _compare(
+        side_by_side(spark, lambda name: _sparse_trial(rows, variants[name], terms=name), variants)
+    )
 
 
 def compare_augmentation(
     spark: SparkSession, data_dir: str, *, count: int = SYNTHETIC_ROWS
 ) -> DataFrame:
     """Measure what the synthetic complaints do to the sparse model's results on real reviews."""
-    rows, n_train = _held_out(spark, data_dir)
+    real = _held_out(spark, data_dir)
     complaints = draw_negatives(read_table(spark, data_dir, "complaint_templates"), count)
-    training = rows.where(_TRAIN).unionByName(inputs.labelled(complaints), allowMissingColumns=True)
-    subsets = [F.isnull("draw"), F.lit(True)]
-    settings = inputs.term_settings(spark, data_dir)
-    vectorizers = Vectorizer.fit_subsets(training, "review", settings, subsets)
-
-    def trial(augmented: bool) -> DataFrame:
-        examples = training.where(subsets[augmented])
-        model = SparseModel.fit_weights(examples, "review", vectorizers[augmented])
-        scored = model.score(rows.where(_TEST))
-        return scored.select(F.lit(augmented).alias("augmented"), "label", "p_positive")
-
-    results = _compare(_all_trials(spark, trial, (False, True)), ["augmented"], n_train)
-    return results.withColumn("n_train", F.expr(f"n_train + if(augmented, {count}, 0)"))
+    rows = append_synthetic(real, inputs.labelled(complaints).withColumn("split", F.lit("train")))
+    variants = {False: F.expr(f"{_TRAIN} AND NOT synthetic"), True: F.expr(_TRAIN)}
+    fits = _fit_subsets(rows, list(variants.values()), inputs.term_settings(spark, data_dir))
+    return _compare(
+        _test_scores(scored, augmented=augmented, n_train=n_train)
+        for augmented, (scored, n_train) in zip(variants, fits)
+    )
 
 
 def compare_sparse_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on TF-IDF features and on the released embeddings with one split, and compare the two."""
-    rows, n_train = _held_out(spark, data_dir)
+    """Fit on TF-IDF features and on the released embeddings with one split, and compare them."""
+    rows = _held_out(spark, data_dir)
     training = rows.where(_TRAIN)
 
-    def sparse() -> SparseModel:
+    def fit_sparse() -> SparseModel:
         return SparseModel.fit(training, "review", inputs.term_settings(spark, data_dir))
 
-    def dense() -> DenseModel:
+    def fit_dense() -> DenseModel:
         cleaner = inputs.cleaner(spark, data_dir)
         vectors, idf = inputs.saved_embeddings(spark, data_dir)
-        return DenseModel(vectors, idf, fit_on_pooled(cleaner.negated(training), vectors, idf), cleaner)
+        classifier = fit_on_pooled(cleaner.negated(training), vectors, idf)
+        return DenseModel(vectors, idf, classifier, cleaner)
 
-    models = side_by_side(spark, lambda fit: fit(), (sparse, dense))
+    *models, n_train = together(spark, fit_sparse, fit_dense, training.count)
     both = with_both_margins(rows.where(_TEST), *models)
     both = both.withColumn("differ", F.expr("(sparse > 0) != (dense > 0)"))
     scored = checkpoint(row_per_model(both, "label", "differ"))
     only_right = scored.groupBy("model").agg(
         F.count_if(F.col("differ") & is_right()).alias("n_only_right")
     )
-    return _compare(scored, ["model"], n_train).join(only_right, "model")
+    trials = scored.select("model", F.lit(n_train).alias("n_train"), "label", "p_positive")
+    return _compare([trials]).join(only_right, "model")
 
 
-def _held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """The labelled reviews with the standard ``split``, and the number of training rows."""
-    ids = inputs.labelled(read_table(spark, data_dir, "reviews"))
-    split = holdout(ids, ["review_id"])
-    rows = inputs.labelled(inputs.reviews(spark, data_dir)).withColumn("split", split)
-    return rows, ids.where(split == "train").count()
+def _labelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.labelled(read_table(spark, data_dir, "reviews")).select("review_id")
 
 
-def _all_trials[T](
-    spark: SparkSession, trial: Callable[[T], DataFrame], variants: Iterable[T]
-) -> DataFrame:
-    """Run the trials concurrently and put their scored rows in one table."""
-    return reduce(DataFrame.union, side_by_side(spark, trial, variants))
+def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = inputs.labelled(inputs.reviews(spark, data_dir))
+    return labelled.select("review_id", "review", "label", "target")
+
+
+def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled reviews with the standard ``split``."""
+    split = holdout(_labelled_ids(spark, data_dir), ["review_id"])
+    return _examples(spark, data_dir).withColumn("split", split)
+
+
+def _fit_subsets(
+    rows: DataFrame, subsets: list[Column], settings: TermSettings
+) -> list[tuple[DataFrame, int]]:
+    """For each subset: all rows as scored by a sparse model fitted on it alone, and its size."""
+    vectorizers = Vectorizer.fit_subsets(rows, "review", settings, subsets)
+    counts = SharedCounts(rows, "review", vectorizers)
+
+    def fit(number: int) -> tuple[DataFrame, int]:
+        featured = counts.features(vectorizers[number])
+        training = TrainingSet(featured.where(subsets[number]), counts.width)
+        return training.fit().score(featured), training.size
+
+    return side_by_side(rows.sparkSession, fit, range(len(subsets)))
+
+
+def _sparse_trial(rows: DataFrame, settings: TermSettings, **facts: object) -> DataFrame:
+    """The test scores of a sparse model that is fitted on the training rows."""
+    vectorizer = Vectorizer.fit(rows.where(_TRAIN), "review", settings)
+    featured = vectorizer.transform(rows, "review")
+    training = TrainingSet(featured.where(_TRAIN), vectorizer.size)
+    return _test_scores(training.fit().score(featured), **facts, n_train=training.size)
+
+
+def _test_scores(scored: DataFrame, **facts: object) -> DataFrame:
+    """The scored test rows, each with the ``facts`` that describe their trial."""
+    described = [F.lit(value).alias(name) for name, value in facts.items()]
+    return scored.where(_TEST).select(*described, "label", "p_positive")
 
 
-def _compare(scored: DataFrame, by: list[str], n_train: int) -> DataFrame:
-    """One row of sizes and test metrics per variant."""
-    return evaluate(scored, by).selectExpr(*by, f"{n_train}L AS n_train", "n AS n_test", *_REPORTED)
+def _compare(trials: Iterable[DataFrame]) -> DataFrame:
+    """One row per trial, with its facts and its test metrics."""
+    scored = reduce(DataFrame.union, trials).withColumn("n_train", F.col("n_train").cast("long"))
+    facts = scored.drop("label", "p_positive").columns
+    return evaluate(scored, facts).selectExpr(*facts, "n AS n_test", *_REPORTED)

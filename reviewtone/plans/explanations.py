@@ -25,11 +25,11 @@ def explain_predictions(spark: SparkSession, data_dir: str, *, top: int = 5) ->
 
     ranked = F.sort_array(F.transform(sparse_cells(F.col("contributions")), sortable))
     strongest = model.contributions(inputs.messages(spark, data_dir)).select(
-        "message_id", F.slice(ranked, 1, top).alias("terms")
+        "message_id", F.slice(ranked, 1, top).alias("strongest")
     )
     return (
         once_per_message(strongest)
-        .select("message_id", F.posexplode("terms").alias("at", "entry"))
+        .select("message_id", F.posexplode("strongest").alias("at", "entry"))
         .selectExpr("message_id", "at + 1 AS rank", "entry.term", "entry.contribution")
     )
 

@@ -121,7 +121,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     known_pairs = F.filter(
         sparse_cells(F.col("known")), lambda cell: vectorizer.term_at(cell["index"]).contains(" ")
     )
-    per_message = vectorizer.count(termed, "terms", "known").select(
+    per_message = vectorizer.count(termed, F.col("terms"), "known").select(
         "message_id",
         F.col("received_at").cast("date").alias("day"),
         F.size("terms").alias("terms"),
@@ -166,13 +166,13 @@ def refresh_term_stats(
         .join(edits.selectExpr("review_id", "version AS held", "review AS old"), "review_id", "left")
         .where("held IS NULL OR version > held")
     )
-    replaced_originals = original.join(changes.where("held IS NULL"), "review_id", "left_semi")
+    replaced = spread(original).join(changes.where("held IS NULL"), "review_id", "left_semi")
     signed = (
-        changes.selectExpr("review", "1 AS sign")
-        .union(changes.where("old IS NOT NULL").selectExpr("old", "-1"))
-        .union(replaced_originals.selectExpr("review", "-1"))
+        spread(changes)
+        .selectExpr("stack(2, review, 1, old, -1) AS (review, sign)")
+        .union(replaced.selectExpr("review", "-1"))
     )
-    deltas = term_uses(spread(signed), terms, "sign").selectExpr("term", "df * sign", "cf * sign")
+    deltas = term_uses(signed, terms, "sign").selectExpr("term", "df * sign", "cf * sign")
     frequencies = sum_frequencies(state.read("frequencies").union(deltas)).where("df > 0")
     untouched = edits.join(changes, "review_id", "left_anti")
     with publish(spark, folder) as release:

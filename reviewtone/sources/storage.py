@@ -19,6 +19,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewtone.concurrency import side_by_side
+
 _MARKERS = "_published"
 
 
@@ -76,6 +78,11 @@ class Release:
         """Store ``rows`` as ``table`` and return the stored table."""
         return _write_table(rows, f"{self.path}/{table}", partition_by)
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Store several tables at once and return them by name."""
+        stored = side_by_side(self.spark, lambda name: self.write(name, tables[name]), tables)
+        return dict(zip(tables, stored))
+
     def read(self, table: str) -> DataFrame:
         """Read one of the release's tables."""
         return self.spark.read.parquet(f"{self.path}/{table}")

@@ -10,13 +10,14 @@ from reviewtone.functions.metrics import metric
 from reviewtone.models.dense import fused
 from reviewtone.operators.classifier import Classifier
 from reviewtone.operators.evaluation import confusion_counts, is_usable
-from reviewtone.operators.feed import current_versions, once_per_message, version
+from reviewtone.operators.feed import current_versions, version
 from reviewtone.operators.fitting import FitSettings, adjust
 from reviewtone.operators.frames import spread
 from reviewtone.operators.terms import document_frequencies, smooth_idf
 from reviewtone.plans import inputs
 from reviewtone.sources.review_csv import ACCEPTED, vet_uploads
-from reviewtone.sources.storage import is_published, job_folder, latest_release, publish
+from reviewtone.sources.storage import checkpoint, is_published, job_folder, latest_release, publish
+from reviewtone.streaming.repeats import first_deliveries
 from reviewtone.streaming.sinks import Pace, StreamTable
 
 # No token is empty. Every document is given this one, so its frequency is the document count.
@@ -55,7 +56,7 @@ def stream_sparse_scoring(
         return model.score(batch).select("message_id", "review_id", "p_positive", "predicted")
 
     messages = pace.read(spark, data_dir, "review_feed").select("message_id", "review_id", "review")
-    return table.follow(once_per_message(messages), predictions, pace)
+    return table.follow(first_deliveries(messages, ["message_id"]), predictions, pace)
 
 
 def stream_dense_scoring(
@@ -73,7 +74,7 @@ def stream_dense_scoring(
         return model.score(batch).drop("review", "margin")
 
     messages = pace.read(spark, data_dir, "review_feed").select("message_id", "review_id", "review")
-    return table.follow(once_per_message(messages), predictions, pace)
+    return table.follow(first_deliveries(messages, ["message_id"]), predictions, pace)
 
 
 def stream_current_predictions(
@@ -121,7 +122,7 @@ def stream_daily_film_sentiment(
         .where("film_id IS NOT NULL AND written_at IS NOT NULL")
         .selectExpr("message_id", "film_id", "date(written_at) AS day", "review")
     )
-    days = table.follow(once_per_message(messages), figures, pace)
+    days = table.follow(first_deliveries(messages, ["message_id"]), figures, pace)
     return days.withColumn("mean_p", F.expr("sum_p / n_messages")).drop("sum_p")
 
 
@@ -135,12 +136,9 @@ def stream_daily_metrics(
         "run_name string, day date, tp bigint, fn bigint, fp bigint, tn bigint",
         merge=_sum_by("run_name", "day"),
     )
-    scores = (
-        pace.read(spark, data_dir, "score_log")
-        .where(is_usable())
-        .dropDuplicates(["run_name", "review_id"])
-        .withColumn("day", F.col("scored_at").cast("date"))
-    )
+    logged = pace.read(spark, data_dir, "score_log").where(is_usable())
+    dated = logged.withColumn("day", F.col("scored_at").cast("date")).drop("scored_at")
+    scores = first_deliveries(dated, ["run_name", "review_id"])
     counts = table.follow(scores, lambda batch: confusion_counts(batch, ["run_name", "day"]), pace)
     return counts.select("*", metric("accuracy"), metric("f1"))
 
@@ -162,7 +160,7 @@ def stream_word_idf(
         return document_frequencies(cleaner.negated(batch), tokens)
 
     messages = pace.read(spark, data_dir, "review_feed").select("message_id", "review")
-    counts = table.follow(once_per_message(messages), frequencies, pace)
+    counts = table.follow(first_deliveries(messages, ["message_id"]), frequencies, pace)
     is_total = F.col("term") == _EVERY_DOCUMENT
     n_documents = counts.where(is_total).select("df").scalar()
     return counts.where(~is_total).withColumn("idf", smooth_idf(F.col("df"), n_documents))
@@ -191,7 +189,8 @@ def stream_update_classifier(
 
     def learn(files: DataFrame, number: int) -> None:
         if not is_published(spark, folder, number):
-            examples = saved.features(inputs.labelled(spread(vet_uploads(files))))
+            records = checkpoint(vet_uploads(spread(files)).select("review", "sentiment"))
+            examples = saved.features(inputs.labelled(records))
             adjusted = adjust(current(), examples, fitting)
             with publish(spark, folder, number) as release:
                 adjusted.save(release)

@@ -28,9 +28,10 @@ def idf_of(documents: list) -> dict[str, float]:
 
 
 class Tfidf:
-    def __init__(self, data_dir: str, texts: list, max_features: int = 10_000):
-        listed = rows_of(data_dir, "stop_words")
+    def __init__(self, data_dir: str, texts: list, max_features=10_000, pairs=True, keep=()):
+        listed = [row for row in rows_of(data_dir, "stop_words") if row["word"] not in keep]
         self.stop_words = {row["word"] for row in listed if row["list_name"] == "vectorizer"}
+        self.pairs = pairs
         documents = [self.terms(text) for text in texts]
         df = Counter(term for document in documents for term in set(document))
         cf = Counter(term for document in documents for term in document)
@@ -42,7 +43,7 @@ class Tfidf:
     def terms(self, text: str | None) -> list[str]:
         words = re.findall(r"\w{2,}", (text or "").lower())
         words = [word for word in words if word not in self.stop_words]
-        return words + [" ".join(pair) for pair in pairwise(words)]
+        return words + [" ".join(pair) for pair in pairwise(words) if self.pairs]
 
     def matrix(self, texts: list) -> np.ndarray:
         cells = np.zeros((len(texts), len(self.index)))
@@ -91,10 +92,12 @@ def objective(features: np.ndarray, y: np.ndarray, coefficients: np.ndarray, c:
 
 
 def optimum(features: np.ndarray, y: np.ndarray, c: float = 5) -> np.ndarray:
-    """Newton's method, within the span of the examples, where the best weights lie."""
-    basis, _ = np.linalg.qr(features.T)
-    design = np.column_stack([np.ones(len(y)), features @ basis])
-    penalty = np.r_[0, np.ones(basis.shape[1])] / c
+    """Newton's method, in coordinates of the examples' span, where the best weights lie."""
+    squares, directions = np.linalg.eigh(features @ features.T)
+    spanned = squares > 1e-10
+    lengths, directions = np.sqrt(squares[spanned]), directions[:, spanned]
+    design = np.column_stack([np.ones(len(y)), directions * lengths])
+    penalty = np.r_[0, np.ones(len(lengths))] / c
     solution = np.zeros(design.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ solution))
@@ -102,15 +105,15 @@ def optimum(features: np.ndarray, y: np.ndarray, c: float = 5) -> np.ndarray:
         step = np.linalg.solve(hessian, design.T @ (p - y) + penalty * solution)
         solution -= step
         if np.abs(step).max() < 1e-7:
-            return np.r_[solution[0], basis @ solution[1:]]
+            return np.r_[solution[0], directions @ (solution[1:] / lengths) @ features]
     raise AssertionError("Newton's method did not converge")
 
 
 def sparse_probabilities(
-    data_dir: str, texts: list, labels: list, scored: list, max_features: int = 10_000, c: float = 5
+    data_dir: str, texts: list, labels: list, scored: list, c: float = 5, **term_options
 ) -> np.ndarray:
     """What the best TF-IDF model of the labelled ``texts`` says about the texts ``scored``."""
-    tfidf = Tfidf(data_dir, texts, max_features)
+    tfidf = Tfidf(data_dir, texts, **term_options)
     return probabilities(tfidf.matrix(scored), optimum(tfidf.matrix(texts), targets(labels), c))
 
 

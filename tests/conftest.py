@@ -16,7 +16,6 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Far from UTC, so that a job which depends on the session's zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
