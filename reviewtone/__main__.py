@@ -87,8 +87,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewtone", description="Run a review sentiment job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
-        description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--output", help="folder to publish the results in")
         command.add_argument("--show", type=int, default=20, help="number of rows to print")

@@ -14,9 +14,10 @@ def stored_values(vector: Column) -> Column:
 
 
 def sparse_cells(vector: Column) -> Column:
-    """The filled cells of a sparse vector, as an array of ``(index, value)``."""
+    """The filled cells of a sparse or empty vector, as an array of ``(index, value)``."""
     parts = F.unwrap_udt(vector)
-    return F.arrays_zip(parts["indices"].alias("index"), parts["values"].alias("value"))
+    indices = F.coalesce(parts["indices"], F.array())
+    return F.arrays_zip(indices.alias("index"), parts["values"].alias("value"))
 
 
 def dot(numbers: Column, weights: Sequence[float]) -> Column:

@@ -7,15 +7,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtone.functions.arrays import total
 from reviewtone.functions.text import fuse_phrase
 from reviewtone.functions.tokens import join_tokens, split_tokens
 from reviewtone.functions.vectors import dot
 from reviewtone.operators.classifier import Classifier, with_predictions
 from reviewtone.operators.cleaning import Cleaner
 from reviewtone.operators.fitting import FitSettings, TrainingSet
-from reviewtone.operators.lookup import Lookup
+from reviewtone.operators.lookup import MAX_SHIPPED_ENTRIES, TokenSums
 from reviewtone.operators.pooling import pool, weighted_vectors
+from reviewtone.operators.skipgram import SkipGramSettings
 from reviewtone.operators.terms import document_frequencies, smooth_idf
 from reviewtone.sources.storage import Release
 
@@ -28,6 +28,7 @@ class DenseModel:
     idf: DataFrame
     classifier: Classifier
     cleaner: Cleaner
+    max_shipped_entries: int = MAX_SHIPPED_ENTRIES
 
     def __post_init__(self):
         width = len(self.classifier.weights)
@@ -40,25 +41,16 @@ class DenseModel:
         polarity = dot(F.col("vector"), self.classifier.weights).alias("polarity")
         return weighted_vectors(self.vectors, self.idf).select("word", "weight", polarity)
 
-    def known_words(self, rows: DataFrame, tokens: str, name: str) -> DataFrame:
-        """Add each token's ``(weight, pull)``, null if it has no vector.
+    def token_margins(self, rows: DataFrame, tokens: str = "tokens") -> DataFrame:
+        """Add ``n_known`` and ``margin`` to rows that are cleaned already.
 
-        A pull is weight times polarity. The classifier is linear, so the weighted mean of
-        polarities equals the polarity of the mean vector, and scoring needs two numbers per word.
+        The classifier is linear, so the polarity of the mean vector equals the weighted mean of
+        the words' polarities. Scoring thus needs a few numbers per word and no vectors.
         """
-        return self._words.attach(rows, F.col(tokens), name)
-
-    def token_margins(self, rows: DataFrame, tokens: str = "tokens") -> DataFrame:
-        """Add ``n_known`` and ``margin`` to rows that are cleaned already."""
-        known = F.col("_known")
-        mean_polarity = F.try_divide(total(known["pull"]), total(known["weight"]))
-        return (
-            self.known_words(rows, tokens, "_known")
-            .withColumn("_known", F.array_compact("_known"))
-            .withColumn("n_known", F.size("_known").cast("long"))
-            .withColumn("margin", self.classifier.intercept + F.coalesce(mean_polarity, F.lit(0.0)))
-            .drop("_known")
-        )
+        sums = self._word_sums.attach(rows, F.col(tokens))
+        margin = self.classifier.intercept + F.expr("coalesce(try_divide(_pull, _weight), 0)")
+        columns = {"n_known": F.col("_known").cast("long"), "margin": margin}
+        return sums.withColumns(columns).drop("_known", "_weight", "_pull")
 
     def margins(self, rows: DataFrame, text: str = "review") -> DataFrame:
         """Clean the text and add ``n_known`` and ``margin``."""
@@ -88,8 +80,9 @@ class DenseModel:
         )
 
     @cached_property
-    def _words(self) -> Lookup:
-        return Lookup(self.polarities().selectExpr("word", "struct(weight, weight * polarity AS pull)"))
+    def _word_sums(self) -> TokenSums:
+        numbers = ("1D AS _known", "weight AS _weight", "weight * polarity AS _pull")
+        return TokenSums(self.polarities().selectExpr("word", *numbers), self.max_shipped_entries)
 
 
 def fused(tokens: Column) -> Column:
@@ -116,8 +109,6 @@ def fit_on_pooled(
 
 
 def vector_width(vectors: DataFrame) -> int:
-    """The number of dimensions of a table of word vectors."""
+    """The number of dimensions of a table of word vectors; the usual number if it is empty."""
     some = vectors.select(F.size("vector")).first()
-    if some is None:
-        raise ValueError("there are no word vectors")
-    return some[0]
+    return some[0] if some else SkipGramSettings.dimensions

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from reviewtone.functions.arrays import total
 from reviewtone.functions.labels import class_name, probability
 from reviewtone.functions.vectors import stored_values
 from reviewtone.operators.frames import literal_table
+from reviewtone.operators.mllib import multiply_vectors
 from reviewtone.sources.storage import Release
 
 
@@ -23,15 +23,13 @@ class Classifier:
 
     def contributions(self, rows: DataFrame, features: str, name: str) -> DataFrame:
         """Add the vector of each feature times its weight."""
-        if not self.weights.size:
-            return rows.withColumn(name, F.col(features))
-        product = ElementwiseProduct(scalingVec=self.weights, inputCol=features, outputCol=name)
-        return product.transform(rows)
+        return multiply_vectors(rows, features, self.weights, name)
 
     def margins(self, rows: DataFrame, features: str = "features") -> DataFrame:
         """Add ``margin``: the intercept plus all contributions."""
+        parts = self.contributions(rows, features, "_parts")
         margin = self.intercept + total(stored_values(F.col("_parts")))
-        return self.contributions(rows, features, "_parts").withColumn("margin", margin).drop("_parts")
+        return parts.withColumn("margin", margin).drop("_parts")
 
     def score(self, rows: DataFrame, features: str = "features") -> DataFrame:
         """Add ``margin``, ``p_positive`` and ``predicted``."""
@@ -64,4 +62,6 @@ class Classifier:
 def with_predictions(rows: DataFrame) -> DataFrame:
     """Add ``p_positive`` and ``predicted`` to rows that have a ``margin``."""
     margin = F.col("margin")
-    return rows.withColumns({"p_positive": probability(margin), "predicted": class_name(margin > 0)})
+    return rows.withColumns(
+        {"p_positive": probability(margin), "predicted": class_name(margin > 0)}
+    )

@@ -27,7 +27,8 @@ def stop_word_table(stop_words: DataFrame, list_name: str, keep: Sequence[str] =
 def stop_list(stop_words: DataFrame, list_name: str, keep: Sequence[str] = ()) -> tuple[str, ...]:
     """The distinct words of one stop list, without the words to ``keep``."""
     table = stop_word_table(stop_words, list_name, keep)
-    return tuple(sorted({word for (word,) in collect_bounded(table, MAX_STOP_WORDS, "a stop list")}))
+    rows = collect_bounded(table, MAX_STOP_WORDS, "a stop list")
+    return tuple(sorted({word for (word,) in rows}))
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,8 @@ def frequent_items(rows: DataFrame, items: str, k: int, resolution: int) -> Data
     capacity = max(k, resolution)
 
     def shrink(parts: list[pa.Table]) -> pa.Table:
-        summed = pa.concat_tables(parts).group_by("item", use_threads=False).aggregate([("n", "sum")])
+        grouped = pa.concat_tables(parts).group_by("item", use_threads=False)
+        summed = grouped.aggregate([("n", "sum")])
         counts = summed["n_sum"].to_numpy()
         if len(counts) <= capacity:
             return pa.table({"item": summed["item"], "n": counts})
@@ -42,7 +43,8 @@ def frequent_items(rows: DataFrame, items: str, k: int, resolution: int) -> Data
             yield from shrink(parts).to_batches()
 
     summaries = rows.select(items).mapInArrow(summarize, "item string, n bigint")
-    return summaries.groupBy("item").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "item").limit(k)
+    estimates = summaries.groupBy("item").agg(F.sum("n").alias("n"))
+    return estimates.orderBy(F.desc("n"), "item").limit(k)
 
 
 def approximate_auc(scored: DataFrame, by: Sequence[str], points: int = 400) -> DataFrame:
@@ -97,10 +99,7 @@ def bootstrap_intervals(
         *by, *[F.col("cells")[at].alias(count) for at, count in enumerate(COUNTS)]
     )
     tail = (1 - confidence) / 2
-    intervals = (
-        measured(draws)
-        .groupBy(*by, "metric")
-        .agg(F.percentile("value", tail).alias("low"), F.percentile("value", 1 - tail).alias("high"))
-    )
+    low, high = F.percentile("value", tail), F.percentile("value", 1 - tail)
+    intervals = measured(draws).groupBy(*by, "metric").agg(low.alias("low"), high.alias("high"))
     joined = measured(counts).join(intervals, [*by, "metric"])
     return joined.select(*by, "metric", "n", "value", "low", "high")

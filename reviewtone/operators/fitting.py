@@ -88,6 +88,9 @@ class TrainingSet:
     ) -> Iterator[Progress]:
         """Go on from ``progress``, pausing every ``leg`` iterations so that it can be recorded."""
         self._require_both_classes()
+        if not self.n_features:
+            yield Progress(self.fit(settings), finished=True)
+            return
         while not progress.finished:
             allowed = min(leg, settings.max_iter - progress.iterations)
             estimator = self._estimator(settings).setMaxIter(allowed)

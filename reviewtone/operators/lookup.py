@@ -1,10 +1,17 @@
-"""Looking up every token of every document in a table, keeping the tokens' order."""
+"""Looking up every token of every document in a table of words.
 
-from pyspark.sql import Column, DataFrame, Row
+A small table goes to the documents, which are then processed where they lie. A large one stays
+distributed and is joined. Both routes give the same result.
+"""
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtone.functions.arrays import constant
+from reviewtone.functions.arrays import constant, total
+from reviewtone.functions.vectors import stored_values
 from reviewtone.operators.frames import unnest
+from reviewtone.operators.mllib import count_vectors, multiply_vectors
 from reviewtone.sources.storage import materialize
 
 # What may be sent to every task: at most this many entries, none with a longer key.
@@ -15,17 +22,14 @@ _DOCUMENTS_TO_FIND_HOT_KEYS = 1_000_000
 
 
 class Lookup:
-    """A table of ``(key, value)`` with unique string keys, ready to be applied to token arrays.
-
-    A small table becomes a constant of the query, so documents are rewritten where they lie,
-    without a shuffle. A table beyond ``max_entries`` stays distributed and is joined.
-    """
+    """Maps token arrays through a table of ``(key, value)`` with unique keys, keeping the order."""
 
     def __init__(self, table: DataFrame, max_entries: int = MAX_SHIPPED_ENTRIES):
-        self.table = table.toDF("key", "value")
+        self._table = table.toDF("key", "value")
         self._max_entries = max_entries
-        self._value_type = self.table.schema["value"].dataType.simpleString()
-        self._buckets = self._fetch_buckets()
+        self._value_type = self._table.schema["value"].dataType.simpleString()
+        entries = _fetch_if_small(self._table.withColumn("hash", F.hash("key")), max_entries)
+        self._buckets = None if entries is None else _hash_buckets(entries)
 
     def attach(self, rows: DataFrame, keys: Column, name: str, or_key: bool = False) -> DataFrame:
         """Add the array ``name`` with the value of each of ``keys``.
@@ -45,45 +49,47 @@ class Lookup:
         rows = rows if rows.isStreaming else rows.offset(0)
         return rows.withColumn(name, F.transform(keys, value_of))
 
-    def _fetch_buckets(self) -> list[dict] | None:
-        """The table as many tiny maps, or ``None`` if it is too large to ship.
-
-        Spark searches a map from end to end, so the key's hash first picks a map of about two
-        entries.
-        """
-        checked = self.table.select(F.when(is_shippable("key"), F.col("key")), "value", F.hash("key"))
-        entries = checked.limit(self._max_entries + 1).collect()
-        if len(entries) > self._max_entries or any(key is None for key, _, _ in entries):
-            return None
-        buckets = [{} for _ in range(len(entries) // 2 + 1)]
-        for key, value, key_hash in entries:
-            buckets[key_hash % len(buckets)][key] = value.asDict() if isinstance(value, Row) else value
-        return buckets
-
     def _attach_by_join(self, rows: DataFrame, keys: Column, name: str, or_key: bool) -> DataFrame:
-        """Serve the frequent keys by broadcast and shuffle only the rare ones, so none is hot."""
-        rows = materialize(
-            rows.withColumns({"_row": F.monotonically_increasing_id(), "_keys": keys})
-        )
-        hot = hot_keys(rows, "_keys", self._max_entries)
-        hot = materialize(hot.join(self.table, "key", "left").withColumn("is_hot", F.lit(True)))
-        uses = rows.select("_row", F.posexplode("_keys").alias("at", "key")).join(
-            F.broadcast(hot), "key", "left"
-        )
-        served = uses.where("is_hot").drop("is_hot")
-        joined = uses.where("is_hot IS NULL").drop("is_hot", "value").join(self.table, "key", "left")
-
+        numbered, uses = _join_each_key(rows, keys, self._table, self._max_entries)
         value = F.coalesce("value", "key") if or_key else F.col("value")
         in_order = F.sort_array(F.collect_list(F.struct("at", value.alias("value"))))
-        values = served.unionByName(joined).groupBy("_row").agg(in_order["value"].alias("_values"))
+        values = uses.groupBy("_row").agg(in_order["value"].alias("_values"))
         nothing = F.array().cast(f"array<{self._value_type}>")
         return (
-            rows.join(values, "_row", "left")
+            numbered.join(values, "_row", "left")
             .withColumn(name, F.coalesce("_values", nothing))
-            .drop("_row", "_keys", "_values")
+            .drop("_row", "_values")
         )
 
 
+class TokenSums:
+    """Adds up per-word numbers over each document, from a table of a word and double columns."""
+
+    def __init__(self, table: DataFrame, max_entries: int = MAX_SHIPPED_ENTRIES):
+        self._numbers = table.columns[1:]
+        self._table = table.toDF("key", *self._numbers)
+        self._max_entries = max_entries
+        self._entries = _fetch_if_small(self._table, max_entries)
+
+    def attach(self, rows: DataFrame, tokens: Column) -> DataFrame:
+        """Add ``n_known``, the tokens found, and the sum of each number under its own name."""
+        if self._entries is None:
+            return self._attach_by_join(rows, tokens)
+        rows = count_vectors(rows, tokens, self._entries["key"].to_pylist(), "n_known")
+        for name in self._numbers:
+            rows = multiply_vectors(rows, "n_known", self._entries[name].to_numpy(), name)
+        sums = {name: total(stored_values(F.col(name))) for name in ("n_known", *self._numbers)}
+        return rows.withColumns(sums | {"n_known": sums["n_known"].cast("long")})
+
+    def _attach_by_join(self, rows: DataFrame, tokens: Column) -> DataFrame:
+        numbered, uses = _join_each_key(rows, tokens, self._table, self._max_entries)
+        sums = uses.groupBy("_row").agg(
+            F.count(self._numbers[0]).alias("n_known"),
+            *[F.sum(name).alias(name) for name in self._numbers],
+        )
+        return numbered.join(sums, "_row", "left").fillna(0, sums.columns).drop("_row")
+
+
 def is_shippable(key: str) -> Column:
     """Whether a key is short enough for a table that is sent to every task."""
     return F.octet_length(key) <= MAX_SHIPPED_KEY_BYTES
@@ -98,3 +104,35 @@ def hot_keys(rows: DataFrame, keys: str, limit: int) -> DataFrame:
     fraction = min(1.0, _DOCUMENTS_TO_FIND_HOT_KEYS / max(rows.count(), 1))
     uses = unnest(rows.sample(fraction=fraction, seed=0), keys, "key").where(is_shippable("key"))
     return uses.groupBy("key").count().orderBy(F.desc("count"), "key").limit(limit).select("key")
+
+
+def _fetch_if_small(table: DataFrame, max_entries: int) -> pa.Table | None:
+    """The whole table in key order, or ``None`` if it has too many or too long keys."""
+    checked = table.withColumn("key", F.when(is_shippable("key"), F.col("key")))
+    entries = checked.limit(max_entries + 1).toArrow()
+    if entries.num_rows > max_entries or entries["key"].null_count:
+        return None
+    return entries.sort_by("key")
+
+
+def _hash_buckets(entries: pa.Table) -> list[dict]:
+    """Spark searches a map from end to end, so a hash first picks one of about two entries."""
+    buckets = [{} for _ in range(entries.num_rows // 2 + 1)]
+    for key, value, key_hash in zip(*entries.to_pydict().values()):
+        buckets[key_hash % len(buckets)][key] = value
+    return buckets
+
+
+def _join_each_key(
+    rows: DataFrame, keys: Column, table: DataFrame, max_hot_keys: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with a number ``_row``, and each ``(_row, at, key)`` with the table's columns.
+
+    The frequent keys are served by broadcast. Only the rare ones are shuffled, so none is hot.
+    """
+    rows = materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_keys": keys}))
+    hot = hot_keys(rows, "_keys", max_hot_keys).join(table, "key", "left")
+    uses = rows.select("_row", F.posexplode("_keys").alias("at", "key"))
+    hot = F.broadcast(materialize(hot))
+    rare = uses.join(hot, "key", "left_anti").join(table, "key", "left")
+    return rows.drop("_keys"), uses.join(hot, "key").unionByName(rare)

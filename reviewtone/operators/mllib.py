@@ -1,4 +1,7 @@
-"""Two MLlib calls that the Python wrappers lack or make slow, kept apart from everything else."""
+"""MLlib stages with parameters that were worked out elsewhere.
+
+Two of them need a call that the Python wrappers lack or make slow, and go to the JVM directly.
+"""
 
 import json
 from collections.abc import Sequence
@@ -6,18 +9,31 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.common import _py2java
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def count_vectorizer(spark: SparkSession, vocabulary: Sequence[str]) -> CountVectorizerModel:
-    """``CountVectorizerModel.from_vocabulary`` in one call to the JVM, not two per term."""
-    jvm = spark._jvm
-    string_array = spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0).getClass()
-    mapper = jvm.com.fasterxml.jackson.databind.ObjectMapper()
-    terms = mapper.readValue(json.dumps(list(vocabulary)), string_array)
-    return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+def count_vectors(
+    rows: DataFrame, items: Column, vocabulary: Sequence[str], name: str
+) -> DataFrame:
+    """Add the sparse vector of how often each entry of ``vocabulary`` is in the array ``items``."""
+    if not vocabulary:
+        return rows.withColumn(name, array_to_vector(F.array().cast("array<double>")))
+    counter = _count_vectorizer(rows.sparkSession, vocabulary).setInputCol("_items")
+    counted = counter.setOutputCol(name).transform(rows.withColumn("_items", items))
+
+    # The column's metadata lists every position, and would slow down each later step of planning.
+    return counted.drop("_items").withMetadata(name, {"ml_attr": {"num_attrs": len(vocabulary)}})
+
+
+def multiply_vectors(rows: DataFrame, vector: str, factors: np.ndarray, name: str) -> DataFrame:
+    """Add the column ``vector`` times ``factors``, position by position."""
+    if not factors.size:
+        return rows.withColumn(name, F.col(vector))
+    return ElementwiseProduct(scalingVec=factors, inputCol=vector, outputCol=name).transform(rows)
 
 
 def start_from(
@@ -27,3 +43,12 @@ def start_from(
     coefficients = _py2java(spark.sparkContext, Vectors.dense(weights))
     model = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
     estimator._java_obj.setInitialModel(model(estimator.uid, coefficients, float(intercept)))
+
+
+def _count_vectorizer(spark: SparkSession, vocabulary: Sequence[str]) -> CountVectorizerModel:
+    """``CountVectorizerModel.from_vocabulary`` in one call to the JVM, not two per term."""
+    jvm = spark._jvm
+    string_array = spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0).getClass()
+    mapper = jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    terms = mapper.readValue(json.dumps(list(vocabulary)), string_array)
+    return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))

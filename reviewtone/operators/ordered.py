@@ -42,7 +42,8 @@ def running_totals(
             *[F.sum(count).over(whole).alias(f"{count}_total") for count in counts],
         )
     )
-    inside = Window.partitionBy(*by, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    one_range = Window.partitionBy(*by, RANGE).orderBy(*order)
+    inside = one_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = {
         f"{count}_so_far": F.zeroifnull(f"{count}_so_far") + F.sum(count).over(inside)
         for count in counts

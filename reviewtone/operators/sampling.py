@@ -25,7 +25,9 @@ _BITS_PER_STEP = 10
 _MAX_ROWS_AT_A_CUT = 50_000
 
 
-def draw_negatives(templates: DataFrame, count: int = SYNTHETIC_ROWS, seed: int = SEED) -> DataFrame:
+def draw_negatives(
+    templates: DataFrame, count: int = SYNTHETIC_ROWS, seed: int = SEED
+) -> DataFrame:
     """``(draw, review, sentiment)``: negative rows 1 to ``count``, drawn with replacement."""
     rows = collect_bounded(templates.select("sentence"), _MAX_TEMPLATES, "the template table")
     sentences = sorted(sentence for (sentence,) in rows)
@@ -79,7 +81,7 @@ def folds(rows: DataFrame, id_columns: Sequence[str], n_folds: int, seed: int =
 def _random_parts(
     rows: DataFrame, id_columns: Sequence[str], boundaries: Callable[[int], list[int]], seed: int
 ) -> Column:
-    """Shuffle the rows in thought only, and cut them at the ranks that ``boundaries`` names.
+    """Number the parts that result from cutting a random order of the rows at ``boundaries``.
 
     Only the rows at the cuts are looked for. Every row can then tell its part by comparing itself
     with them, so the table is neither sorted nor shuffled, and only its ids are read here.

@@ -40,7 +40,7 @@ class TermSettings:
 def count_terms(documents: DataFrame, terms: Column, *keep: str) -> DataFrame:
     """One row per document and distinct term, with its count ``tf``. Nothing is shuffled."""
     counted = unnest(documents, tally(terms), "counted", *keep)
-    return counted.select(*keep, F.col("counted.item").alias("term"), F.col("counted.n").alias("tf"))
+    return counted.selectExpr(*keep, "counted.item AS term", "counted.n AS tf")
 
 
 def term_uses(documents: DataFrame, terms: Column, *keep: str) -> DataFrame:

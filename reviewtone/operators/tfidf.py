@@ -5,8 +5,7 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from reviewtone.concurrency import side_by_side
 from reviewtone.functions.arrays import constant
 from reviewtone.functions.vectors import sparse_cells
 from reviewtone.operators.frames import unnest
-from reviewtone.operators.mllib import count_vectorizer
+from reviewtone.operators.mllib import count_vectors, multiply_vectors
 from reviewtone.operators.terms import TermSettings, smooth_idf, term_frequencies, term_uses
 from reviewtone.sources.storage import Release, checkpoint, materialize
 
@@ -108,13 +107,9 @@ class Vectorizer:
         kept = ranked.slice(0, max_features).drop_columns("term_index")
         return Vectorizer(replace(self.settings, max_features=max_features), _numbered(kept))
 
-    def count(self, rows: DataFrame, terms: Column, name: str) -> DataFrame:
-        """Add the sparse vector of the known terms' counts in the array ``terms``."""
-        return _count(rows, terms, self.terms, name)
-
     def transform(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``features``: counts times IDF, scaled to length 1. Nothing is shuffled."""
-        counted = self.count(rows, self.settings.terms(F.col(text)), "_counts")
+        counted = count_vectors(rows, self.settings.terms(F.col(text)), self.terms, "_counts")
         return _weigh(counted, self.idf)
 
     def term_at(self, term_index: Column) -> Column:
@@ -159,7 +154,7 @@ class SharedCounts:
         self.width = len(union)
         self._position = {term: at for at, term in enumerate(union)}
         terms = vectorizers[0].settings.terms(F.col(text))
-        self._counted = checkpoint(_count(rows, terms, union, "_counts").drop(text))
+        self._counted = checkpoint(count_vectors(rows, terms, union, "_counts").drop(text))
 
     def positions(self, vectorizer: Vectorizer) -> list[int]:
         """Where each of the vectorizer's terms stands in the shared space."""
@@ -172,20 +167,11 @@ class SharedCounts:
         return _weigh(self._counted, idf)
 
 
-def _count(rows: DataFrame, terms: Column, vocabulary: list[str], name: str) -> DataFrame:
-    if not vocabulary:
-        return rows.withColumn(name, array_to_vector(F.array().cast("array<double>")))
-    counter = count_vectorizer(rows.sparkSession, vocabulary).setInputCol("_terms")
-    return counter.setOutputCol(name).transform(rows.withColumn("_terms", terms)).drop("_terms")
-
-
 def _weigh(counted: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Turn ``_counts`` into ``features``. MLlib's stages refuse vectors of width 0."""
-    if not idf.size:
-        return counted.withColumnRenamed("_counts", "features")
-    weigh = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted")
+    """Turn ``_counts`` into ``features``."""
+    weighted = multiply_vectors(counted, "_counts", idf, "_weighted")
     scale = Normalizer(p=2.0, inputCol="_weighted", outputCol="features")
-    return scale.transform(weigh.transform(counted)).drop("_counts", "_weighted")
+    return scale.transform(weighted).drop("_counts", "_weighted")
 
 
 def _numbered(terms: pa.Table) -> pa.Table:

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewtone.models.dense import fit_on_pooled
 from reviewtone.models.sparse import SparseModel

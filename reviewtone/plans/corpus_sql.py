@@ -13,7 +13,8 @@ def _value(number: int) -> str:
 # A physical line starts a record if the quotes before it are balanced.
 _RECORDS = rf"""
 WITH physical AS (
-    SELECT file_id, unnest(parts) AS part, generate_subscripts(parts, 1) AS place, len(parts) AS last
+    SELECT file_id, unnest(parts) AS part, generate_subscripts(parts, 1) AS place,
+           len(parts) AS last
     FROM (SELECT file_id, string_split(regexp_replace(content, '^\x{{feff}}', ''), chr(10)) AS parts
           FROM review_files)),
 balanced AS (
@@ -32,7 +33,8 @@ lines AS (
            {_value(1)} AS review, {_value(2)} AS sentiment
     FROM logical WHERE line != ''),
 headed AS (
-    SELECT file_id FROM lines WHERE record_no = 0 AND review = 'review' AND sentiment = 'sentiment'),
+    SELECT file_id FROM lines
+    WHERE record_no = 0 AND review = 'review' AND sentiment = 'sentiment'),
 records AS (SELECT * FROM lines JOIN headed USING (file_id) WHERE record_no > 0)
 """
 
@@ -46,7 +48,8 @@ REVIEW_FILE_AUDIT = f"""
 {_RECORDS}
 SELECT file_id,
        CASE WHEN file_id IN (SELECT file_id FROM headed) THEN 'ok'
-            WHEN file_id IN (SELECT file_id FROM lines) THEN 'bad_header' ELSE 'empty' END AS status,
+            WHEN file_id IN (SELECT file_id FROM lines) THEN 'bad_header'
+            ELSE 'empty' END AS status,
        count(record_no) AS n_records,
        count(*) FILTER (NOT well_formed) AS n_malformed,
        count(*) FILTER (sentiment = 'positive') AS n_positive,
@@ -58,7 +61,8 @@ FROM review_files LEFT JOIN records USING (file_id) GROUP BY file_id
 
 CORPUS_PROFILE = """
 SELECT unnest(['review_id', 'film_id', 'posted_at', 'review', 'sentiment']) AS column_name,
-       unnest([0, 1, 2, 3, 4]) AS position, n_rows, 5 AS n_columns, n_rows - unnest(filled) AS n_null
+       unnest([0, 1, 2, 3, 4]) AS position, n_rows, 5 AS n_columns,
+       n_rows - unnest(filled) AS n_null
 FROM (SELECT count(*) AS n_rows,
              [count(review_id), count(film_id), count(posted_at), count(review), count(sentiment)]
              AS filled
@@ -66,7 +70,8 @@ FROM (SELECT count(*) AS n_rows,
 """
 
 LABEL_COUNTS = """
-SELECT sentiment, n, n / sum(n) OVER () AS share, row_number() OVER (ORDER BY n DESC, sentiment) AS rank
+SELECT sentiment, n, n / sum(n) OVER () AS share,
+       row_number() OVER (ORDER BY n DESC, sentiment) AS rank
 FROM (SELECT sentiment, count(*) AS n FROM reviews WHERE sentiment IS NOT NULL GROUP BY sentiment)
 """
 

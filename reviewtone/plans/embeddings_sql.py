@@ -3,7 +3,8 @@
 from reviewtone.plans.shared_sql import REVIEWS, over
 
 FUSED_IDF = """
-SELECT term, count(DISTINCT id) AS df, ln((1 + (SELECT count(*) FROM documents)) / (1 + df)) + 1 AS idf
+SELECT term, count(DISTINCT id) AS df,
+       ln((1 + (SELECT count(*) FROM documents)) / (1 + df)) + 1 AS idf
 FROM (SELECT id, unnest(string_split(replace(text, 'not bad', 'not_bad'), ' ')) AS term
       FROM negated_text WHERE text != '')
 GROUP BY term

@@ -109,7 +109,8 @@ def metrics_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     n_words = F.size(split_tokens(or_empty(F.col("review"))))
     band = F.expr("if(n_words = 0, 0, shiftleft(1, length(bin(n_words)) - 1))")
     reviews = inputs.reviews(spark, data_dir).withColumn("n_words", n_words)
-    return _metrics_by(inputs.scores(spark, data_dir), reviews.withColumn("min_words", band), "min_words")
+    banded = reviews.withColumn("min_words", band)
+    return _metrics_by(inputs.scores(spark, data_dir), banded, "min_words")
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:

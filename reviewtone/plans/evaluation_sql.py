@@ -12,7 +12,8 @@ SCORES = """(
 def _metrics(rows: str, by: str) -> str:
     """The five metrics per group; the AUC is the Mann-Whitney statistic, from mid-ranks."""
     return f"""
-    SELECT {by}, n, {ACCURACY} AS accuracy, {PRECISION} AS precision, {RECALL} AS recall, {F1} AS f1,
+    SELECT {by}, n, {ACCURACY} AS accuracy, {PRECISION} AS precision, {RECALL} AS recall,
+           {F1} AS f1,
            (rank_sum - (tp + fn) * (tp + fn + 1) / 2) / nullif((tp + fn) * (fp + tn), 0) AS roc_auc
     FROM (
         SELECT {by}, count(*) AS n, {CONFUSION_COUNTS},
@@ -51,13 +52,14 @@ SELECT *, n > max(n) OVER (PARTITION BY run_name) / 2 AS is_high FROM (
 """
 
 ROC_CURVE = f"""
-SELECT run_name, threshold, tp, fp, tp / nullif(positives, 0) AS tpr, fp / nullif(negatives, 0) AS fpr,
-       tp / (tp + fp) AS precision
+SELECT run_name, threshold, tp, fp, tp / nullif(positives, 0) AS tpr,
+       fp / nullif(negatives, 0) AS fpr, tp / (tp + fp) AS precision
 FROM {_THRESHOLDS}
 """
 
 BEST_THRESHOLD = f"""
-SELECT * FROM (SELECT run_name, threshold, tp, fp, positives - tp AS fn, {F1} AS f1 FROM {_THRESHOLDS})
+SELECT *
+FROM (SELECT run_name, threshold, tp, fp, positives - tp AS fn, {F1} AS f1 FROM {_THRESHOLDS})
 JOIN (SELECT run_name, {F1} AS default_f1
       FROM (SELECT run_name, {CONFUSION_COUNTS} FROM {SCORES} GROUP BY run_name)) USING (run_name)
 QUALIFY row_number() OVER (PARTITION BY run_name ORDER BY f1 DESC, threshold DESC) = 1

@@ -8,6 +8,7 @@ from reviewtone.functions.labels import class_name
 from reviewtone.functions.vectors import sparse_cells
 from reviewtone.operators.feed import once_per_message
 from reviewtone.operators.frames import unnest
+from reviewtone.operators.lookup import Lookup
 from reviewtone.operators.ordered import top_per_group
 from reviewtone.plans import inputs
 
@@ -58,22 +59,17 @@ def dense_word_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = inputs.saved_dense_model(spark, data_dir)
     reviews = model.cleaner.negated(inputs.reviews(spark, data_dir))
-    weights = F.col("known.weight")
+    weights = Lookup(model.polarities().select("word", "weight"))
 
     def shares(review_weight: Column) -> Column:
-        return F.zip_with(
-            "tokens",
-            weights,
-            lambda word, weight: F.when(
-                weight.isNotNull(), F.struct(word.alias("word"), (weight / review_weight).alias("share"))
-            ),
-        )
+        def share(word: Column, weight: Column) -> Column:
+            entry = F.struct(word.alias("word"), (weight / review_weight).alias("share"))
+            return F.when(weight.isNotNull(), entry)
 
-    uses = unnest(
-        model.known_words(reviews, "tokens", "known"),
-        using(total(F.array_compact(weights)), shares),
-        "use",
-    )
+        return F.zip_with("tokens", "weights", share)
+
+    weighted = weights.attach(reviews, F.col("tokens"), "weights")
+    uses = unnest(weighted, using(total(F.array_compact("weights")), shares), "use")
     masses = uses.groupBy("use.word").agg(F.count("*").alias("n"), F.sum("use.share").alias("mass"))
     return masses.join(model.polarities(), "word").selectExpr(
         "word", "n", "polarity", "mass", "mass * polarity AS influence"

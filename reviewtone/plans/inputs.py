@@ -35,7 +35,7 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled(corpus: DataFrame) -> DataFrame:
-    """The rows whose ``sentiment`` is one of the two classes, with it as ``label`` and ``target``."""
+    """The rows whose ``sentiment`` is a known class, with it as ``label`` and ``target``."""
     sentiment = F.col("sentiment")
     return corpus.where(is_labelled(sentiment)).withColumns(
         {"label": sentiment, "target": binarize(sentiment)}
@@ -64,7 +64,7 @@ def term_settings(
     settings: TermSettings = TermSettings(),
     keep: Sequence[str] = (),
 ) -> TermSettings:
-    """``settings`` with the folder's ``vectorizer`` stop list, less ``keep``, added to their own."""
+    """``settings`` with the folder's ``vectorizer`` stop words added, except those in ``keep``."""
     listed = stop_list(read_table(spark, data_dir, "stop_words"), "vectorizer", keep)
     return replace(settings, stop_words=(*settings.stop_words, *listed))
 

@@ -48,7 +48,8 @@ MODEL_DISAGREEMENT = over(
     MESSAGES,
     """
     SELECT message_id, review_id, sparse.p_positive AS p_sparse, dense.p_positive AS p_dense,
-           sparse.predicted AS sparse_predicted, id IN (SELECT id FROM scoped WHERE marked) AS negated
+           sparse.predicted AS sparse_predicted,
+           id IN (SELECT id FROM scoped WHERE marked) AS negated
     FROM documents JOIN sparse_scores AS sparse USING (id) JOIN dense_scores AS dense USING (id)
     WHERE sparse.predicted != dense.predicted
     """,

@@ -110,7 +110,7 @@ def _cleaning(name: str, token: str) -> str:
 
 
 def terms(name: str, source: str, text: str, protected: str = "false") -> str:
-    """``<name>(id, term, tf)``: the words and pairs of ``text``; ``protected`` words always stay."""
+    """``<name>(id, term, tf)``: the words and pairs of ``text``; ``protected`` words stay."""
     words = rf"regexp_extract_all({lowered(text)}, '[\p{{L}}\p{{N}}_]{{2,}}')"
     return f"""
 {name} AS (

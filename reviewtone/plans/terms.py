@@ -9,6 +9,7 @@ from reviewtone.functions.tokens import ngrams
 from reviewtone.functions.vectors import sparse_cells, stored_values
 from reviewtone.operators.feed import current_texts, once_per_message, without_versions
 from reviewtone.operators.frames import spread
+from reviewtone.operators.mllib import count_vectors
 from reviewtone.operators.terms import count_terms, sum_frequencies, term_frequencies, term_uses
 from reviewtone.operators.tfidf import Vectorizer
 from reviewtone.plans import inputs
@@ -85,7 +86,7 @@ def negation_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare a freshly learned vocabulary with the released one, to see what retraining changes."""
+    """Compare a fresh vocabulary with the released one, to see what retraining changes."""
     settings = inputs.term_settings(spark, data_dir)
     saved = read_table(spark, data_dir, "saved_vocabulary").selectExpr("term", "idf AS saved_idf")
 
@@ -121,7 +122,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     known_pairs = F.filter(
         sparse_cells(F.col("known")), lambda cell: vectorizer.term_at(cell["index"]).contains(" ")
     )
-    per_message = vectorizer.count(termed, F.col("terms"), "known").select(
+    per_message = count_vectors(termed, F.col("terms"), vectorizer.terms, "known").select(
         "message_id",
         F.col("received_at").cast("date").alias("day"),
         F.size("terms").alias("terms"),
@@ -161,9 +162,10 @@ def refresh_term_stats(
             state.write("frequencies", term_frequencies(spread(original), terms))
     edits = state.read("edits") if state.has("edits") else without_versions(original.limit(0))
 
+    applied = edits.selectExpr("review_id", "version AS held", "review AS old")
     changes = materialize(
         current_texts(read_table(spark, data_dir, "review_feed"))
-        .join(edits.selectExpr("review_id", "version AS held", "review AS old"), "review_id", "left")
+        .join(applied, "review_id", "left")
         .where("held IS NULL OR version > held")
     )
     replaced = spread(original).join(changes.where("held IS NULL"), "review_id", "left_semi")

@@ -34,7 +34,8 @@ FEATURE_MATRIX_SHAPE = over(
     """
     SELECT *, n_nonzero / nullif(n_rows * n_features, 0) AS density FROM (
         SELECT count(*) AS n_rows, (SELECT count(*) FROM fresh_vocabulary) AS n_features,
-               coalesce(sum(filled), 0)::BIGINT AS n_nonzero, count(*) - count(filled) AS n_zero_rows,
+               coalesce(sum(filled), 0)::BIGINT AS n_nonzero,
+               count(*) - count(filled) AS n_zero_rows,
                coalesce(max(filled), 0) AS max_nonzero
         FROM documents LEFT JOIN (
             SELECT id, count(*) AS filled FROM raw_terms JOIN fresh_vocabulary USING (term)

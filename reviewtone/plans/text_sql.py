@@ -17,7 +17,8 @@ EXPAND_CONTRACTIONS = over(REVIEWS, "SELECT id AS review_id, text AS expanded FR
 MARK_NEGATION = over(
     REVIEWS,
     """
-    SELECT id AS review_id, string_agg(if(s.marked, 'NOT_', '') || piece, ' ' ORDER BY place) AS marked,
+    SELECT id AS review_id,
+           string_agg(if(s.marked, 'NOT_', '') || piece, ' ' ORDER BY place) AS marked,
            count(*) FILTER (s.marked) AS n_marked
     FROM scoped AS s GROUP BY id
     """,

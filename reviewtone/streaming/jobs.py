@@ -114,7 +114,11 @@ def stream_daily_film_sentiment(
 
     def figures(batch: DataFrame) -> DataFrame:
         return model.score(batch).selectExpr(
-            "film_id", "day", "1L AS n_messages", "bigint(margin > 0) AS n_positive", "p_positive AS sum_p"
+            "film_id",
+            "day",
+            "1L AS n_messages",
+            "bigint(margin > 0) AS n_positive",
+            "p_positive AS sum_p",
         )
 
     messages = (

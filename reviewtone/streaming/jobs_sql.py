@@ -19,7 +19,10 @@ FROM ({INGEST_REVIEW_FILES}) JOIN review_files USING (file_id)
 
 STREAM_SPARSE_SCORING = over(
     MESSAGES,
-    "SELECT message_id, review_id, p_positive, predicted FROM documents JOIN sparse_scores USING (id)",
+    """
+    SELECT message_id, review_id, p_positive, predicted
+    FROM documents JOIN sparse_scores USING (id)
+    """,
 )
 
 STREAM_DENSE_SCORING = over(
@@ -32,7 +35,10 @@ STREAM_DENSE_SCORING = over(
 
 STREAM_CURRENT_PREDICTIONS = over(
     f"SELECT message_id AS id, * FROM ({CURRENT_MESSAGES})",
-    "SELECT review_id, message_id, p_positive, predicted FROM documents JOIN sparse_scores USING (id)",
+    """
+    SELECT review_id, message_id, p_positive, predicted
+    FROM documents JOIN sparse_scores USING (id)
+    """,
 )
 
 STREAM_DAILY_FILM_SENTIMENT = over(

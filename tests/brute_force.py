@@ -16,6 +16,11 @@ def rows_of(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 
 
+def labelled_reviews(data_dir: str) -> list[dict]:
+    reviews = rows_of(data_dir, "reviews")
+    return [row for row in reviews if row["sentiment"] in ("positive", "negative")]
+
+
 def cleaned_texts(data_dir: str, documents: str, cleaner: str) -> dict:
     """The ``plain`` or ``negated`` text of each id of a SQL selection of ``(id, review)``."""
     table = run_sql(over(documents, f"SELECT id, text FROM {cleaner}_text"), data_dir)
@@ -74,7 +79,8 @@ def pooled(texts: list[str], vectors: dict, idf: dict) -> np.ndarray:
 
 def saved_pooled(data_dir: str, texts: list[str]) -> np.ndarray:
     vectors = {row["word"]: np.array(row["vector"]) for row in rows_of(data_dir, "word_vectors")}
-    return pooled(texts, vectors, {row["term"]: row["idf"] for row in rows_of(data_dir, "word_idf")})
+    idf = {row["term"]: row["idf"] for row in rows_of(data_dir, "word_idf")}
+    return pooled(texts, vectors, idf)
 
 
 def targets(labels: list[str]) -> np.ndarray:

@@ -43,5 +43,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
                 ours.fill_null(0), theirs.fill_null(0), rtol=1e-9, atol=1e-11, err_msg=name
             )
         else:
-            differing = [pair for pair in zip(ours.to_pylist(), theirs.to_pylist()) if pair[0] != pair[1]]
-            assert not differing[:3], name
+            pairs = zip(ours.to_pylist(), theirs.to_pylist())
+            assert not [pair for pair in pairs if pair[0] != pair[1]][:3], name

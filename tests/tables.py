@@ -40,8 +40,8 @@ AWKWARD_TEXTS = [
     "A well-made café, awwww",
     "They've seen the actor's snake_case; it isn’t curly, n't's 'd've",
     "Great<br />films: http://example.com/a 10/10 <b\n>open <a<b> www",
-    "HTTP://EXAMPLE.COM/A wolves boxes\x1cwomen​children\x85axes　stories",
-    "İSTANBUL ΟΔΟΣ STRAßE x² 映画 🎬 𝒜𝒜 ée",
+    "HTTP://EXAMPLE.COM/A\xa0wolves\u2028boxes\x1cwomen\u200bchildren\x85axes\u3000stories",
+    "İSTANBUL ΟΔΟΣ STRAßE x² 映画 🎬 𝒜𝒜 e\u0301e",
     'quotes "and", commas\\ and\r\nline breaks',
     "film film film film film",
     "_plot __plot plot not _plot plot i it",
@@ -97,11 +97,11 @@ def _review_files() -> list[tuple]:
         as_csv([(text, "positive") for text in AWKWARD_TEXTS]),
         None,
         "",
-        "﻿\r\n\n",
+        "\ufeff\r\n\n",
         "review,sentiment",
         "sentiment,review\npositive,fine\n",
         "review,sentiment,stars\nfine,positive,5\n",
-        '﻿\n"review","sentiment"\r\n\r\n"a ""b"", c\r\n\r\nd",negative\r\n"",""\r\n,\r\n',
+        '\ufeff\n"review","sentiment"\r\n\r\n"a ""b"", c\r\n\r\nd",negative\r\n"",""\r\n,\r\n',
         'review,sentiment\none field\na,b,c\n ok ,positive\nx,Positive\n"ends\\",negative\n \n',
         'review,sentiment\nfine,positive\n"cut off,negative\nmore,positive\n',
     ]
@@ -180,7 +180,8 @@ def write_file(path: Path, table: str, rows: list[tuple]) -> None:
     fields = [field.split() for field in SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, schema), path)
 
 
 def deliver(data_dir: str, table: str, rows: list[tuple]) -> None:

@@ -49,15 +49,16 @@ def assert_covers(trained, texts):
 
 def two_topics(spark, copies=0):
     """Documents that use either words a0 to a29 or words b0 to b29, and copies of one advert."""
-    numbers = np.random.default_rng(0)
-    documents = [[f"{'ab'[at % 2]}{n}" for n in numbers.integers(30, size=12)] for at in range(4000)]
+    drawn = np.random.default_rng(0).integers(30, size=(4000, 12))
+    documents = [[f"{'ab'[at % 2]}{n}" for n in numbers] for at, numbers in enumerate(drawn)]
     documents += [["buy", "now"] * 6] * copies + [["alone"], []]
     return literal_table(spark, id=range(len(documents)), tokens=documents)
 
 
 def assert_topics_apart(vectors):
     similarity = cosines([vectors[f"{topic}{n}"] for topic in "ab" for n in range(30)])
-    assert min(similarity[:30, :30].min(), similarity[30:, 30:].min()) > similarity[:30, 30:].max() + 0.3
+    least_within = min(similarity[:30, :30].min(), similarity[30:, 30:].min())
+    assert least_within > similarity[:30, 30:].max() + 0.3
 
 
 def test_word_vectors(spark, data_dir, output_dir):
@@ -84,7 +85,8 @@ def test_contexts_stay_within_documents_even_if_a_third_are_copies(spark, max_sh
 def test_training_does_not_depend_on_the_layout(spark):
     documents, settings = two_topics(spark), SkipGramSettings(dimensions=8, max_shard_tokens=20_000)
     first = train_skip_gram(documents, ["id"], settings).collect()
-    assert sorted(train_skip_gram(documents.repartition(5), ["id"], settings).collect()) == sorted(first)
+    second = train_skip_gram(documents.repartition(5), ["id"], settings).collect()
+    assert sorted(second) == sorted(first)
 
 
 def test_minimum_count(spark):

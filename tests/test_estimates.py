@@ -107,7 +107,8 @@ def test_intervals_agree_with_resampling_the_rows(spark, data_dir):
     for row in rows:
         run = log[log.run_name == row.run_name]
         drawn = np.random.default_rng(2).integers(len(run), size=(5000, len(run)))
-        actual, said = ((run[name] == "positive").to_numpy()[drawn] for name in ("label", "predicted"))
+        actual = (run.label == "positive").to_numpy()[drawn]
+        said = (run.predicted == "positive").to_numpy()[drawn]
         hits = (actual & said).sum(axis=1)
         values = {
             "accuracy": (actual == said).mean(axis=1),

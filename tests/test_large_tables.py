@@ -12,7 +12,7 @@ from reviewtone.operators.lookup import MAX_SHIPPED_KEY_BYTES, Lookup
 from reviewtone.operators.packed_vectors import mean_by_key, pack, unpack
 from reviewtone.operators.phrases import join_phrases
 from reviewtone.operators.pooling import pool, weighted_vectors
-from reviewtone.plans import embeddings_sql, inputs, text_sql
+from reviewtone.plans import embeddings_sql, inputs, scoring, scoring_sql, text_sql
 from tests.comparing import assert_matches_sql
 
 
@@ -22,7 +22,8 @@ def test_lookup_keeps_order_repeats_and_misses(spark, max_entries):
     rows = literal_table(spark, id=[1, 2, 3], keys=[["c", "x", "a", "c", "é\""], [], ["x"]])
     found = Lookup(table, max_entries).attach(rows, F.col("keys"), "found")
     assert found.columns == ["id", "keys", "found"]
-    assert dict(found.select("id", "found.n").collect()) == {1: [3, None, 1, 3, 2], 2: [], 3: [None]}
+    values = dict(found.select("id", "found.n").collect())
+    assert values == {1: [3, None, 1, 3, 2], 2: [], 3: [None]}
 
 
 def test_lookup_with_an_oversized_key_or_no_keys(spark):
@@ -30,7 +31,8 @@ def test_lookup_with_an_oversized_key_or_no_keys(spark):
     table = literal_table(spark, key=[huge], value=["short"])
     rows = literal_table(spark, keys=[[huge, "b"]])
     for entries, expected in ((table, ["short", "b"]), (table.limit(0), [huge, "b"])):
-        assert Lookup(entries).attach(rows, F.col("keys"), "keys", or_key=True).first()[0] == expected
+        found = Lookup(entries).attach(rows, F.col("keys"), "keys", or_key=True)
+        assert found.first()[0] == expected
 
 
 def test_cleaning_by_join(spark, sample_dir):
@@ -41,6 +43,12 @@ def test_cleaning_by_join(spark, sample_dir):
     assert_matches_sql(cleaned, text_sql.CLEAN_NEGATED, sample_dir)
 
 
+def test_dense_scoring_by_join(spark, data_dir, output_dir):
+    model = replace(inputs.saved_dense_model(spark, data_dir), max_shipped_entries=5)
+    scored = scoring.label_messages(model, inputs.messages(spark, data_dir), output_dir)
+    assert_matches_sql(scored, scoring_sql.DENSE_SCORE_TEXTS, data_dir)
+
+
 def test_pooling_by_join(spark, data_dir):
     documents = inputs.negated_reviews(spark, data_dir).select("review_id", "tokens")
     embeddings = weighted_vectors(*inputs.saved_embeddings(spark, data_dir))
@@ -71,7 +79,8 @@ def test_mean_by_key_carries_a_hot_key_across_batches(spark):
     weights, vectors = numbers.random(len(keys)) + 1, numbers.normal(size=(len(keys), 3))
     parts = literal_table(spark, key=keys, weight=weights, packed=pack(vectors))
     means = mean_by_key(parts.repartition(1).sortWithinPartitions("key"), 3, np.float64).toArrow()
-    expected = [np.bincount(keys, weights * column) / np.bincount(keys, weights) for column in vectors.T]
+    sums = np.array([np.bincount(keys, weights * column) for column in vectors.T])
+    expected = sums / np.bincount(keys, weights)
     assert means["key"].to_pylist() == list(range(6_000))
     np.testing.assert_allclose(unpack(means["packed"], 3, np.float64).T, expected)
 

@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from reviewtone.operators.evaluation import evaluate, threshold_counts
 from reviewtone.operators.frames import literal_table
@@ -27,11 +26,12 @@ def scored():
     numbers = np.random.default_rng(0)
     y = numbers.integers(2, size=4000)
     noisy = y + numbers.normal(size=len(y))
+    tied, bunched = noisy.clip(0, 1).round(1), 0.5 + noisy / 1e9
     return pd.DataFrame(
         {
             "group": numbers.zipf(2.0, len(y)) - 1,
             "label": np.where(y, "positive", "negative"),
-            "p_positive": np.where(np.arange(len(y)) % 2, noisy.clip(0, 1).round(1), 0.5 + noisy / 1e9),
+            "p_positive": np.where(np.arange(len(y)) % 2, tied, bunched),
         }
     )
 
@@ -66,13 +66,14 @@ def test_threshold_counts(spark, scored):
     groups, scores = scored.group.to_numpy(), scored.p_positive.to_numpy()
     positive = (scored.label == "positive").to_numpy()
     for row in rows:
-        accepted, actual = scores[groups == row.group] >= row.threshold, positive[groups == row.group]
+        own = groups == row.group
+        accepted, actual = scores[own] >= row.threshold, positive[own]
         cells = [accepted & actual, ~accepted & actual, accepted & ~actual, ~accepted & ~actual]
         assert [row.tp, row.fn, row.fp, row.tn] == [cell.sum() for cell in cells]
 
 
 def test_medians(spark, scored):
-    levels = spark.createDataFrame(scored).groupBy("group", "p_positive").agg(F.count("*").alias("n"))
-    totals = running_totals(levels, ["group"], ["p_positive"], ["n"])
-    medians = dict(totals.groupBy("group").agg(median_of_counted("p_positive", "n")).collect())
+    levels = spark.createDataFrame(scored).groupBy("group", "p_positive").count()
+    totals = running_totals(levels, ["group"], ["p_positive"], ["count"])
+    medians = dict(totals.groupBy("group").agg(median_of_counted("p_positive", "count")).collect())
     assert medians == scored.groupby("group").p_positive.median().to_dict()

@@ -55,7 +55,8 @@ def test_a_release_takes_effect_only_when_it_is_whole(spark, output_dir):
 
 def test_a_vocabulary_loads_back_unchanged(spark, odd_dir, output_dir):
     terms.fit_vocabulary(spark, odd_dir, output_dir)
-    loaded, fitted = Vectorizer.load(current_release(spark, output_dir)), inputs.fresh_vectorizer(spark, odd_dir)
+    loaded = Vectorizer.load(current_release(spark, output_dir))
+    fitted = inputs.fresh_vectorizer(spark, odd_dir)
     assert loaded.settings == fitted.settings
     assert loaded.vocabulary.to_pylist() == fitted.vocabulary.to_pylist()
 
@@ -92,7 +93,8 @@ def test_upserts_survive_stops_repeats_and_late_feeds(spark, make_data, output_d
     corpus.corpus_upsert(spark, data_dir, output_dir)
     merged = corpus.corpus_upsert(spark, data_dir, output_dir).drop("action")
     replace_table(data_dir, "review_feed", FEED)
-    assert_matches_sql(merged, f"SELECT * EXCLUDE action FROM ({corpus_sql.CORPUS_UPSERT})", data_dir)
+    at_once = f"SELECT * EXCLUDE action FROM ({corpus_sql.CORPUS_UPSERT})"
+    assert_matches_sql(merged, at_once, data_dir)
 
 
 def test_term_frequencies_count_nothing_twice(spark, make_data, output_dir, monkeypatch):
@@ -126,7 +128,8 @@ def test_a_stopped_backfill_skips_its_finished_months(spark, odd_dir, output_dir
 
     resumed = backfill.backfill_predictions(spark, odd_dir, output_dir)
     assert_matches_sql(resumed, backfill_sql.BACKFILL_PREDICTIONS, odd_dir)
-    first, last = (entry.read_json("months.json") for entry in releases(spark, f"{output_dir}/ledger"))
+    ledger = releases(spark, f"{output_dir}/ledger")
+    first, last = (entry.read_json("months.json") for entry in ledger)
     assert first.items() < last.items()
 
 
@@ -134,7 +137,8 @@ def test_redoing_a_month_leaves_the_others_alone(spark, make_data, output_dir):
     data_dir = make_data()
     before = backfill.backfill_predictions(spark, data_dir, output_dir).collect()
     models = tables.awkward_tables()["saved_classifiers"]
-    replace_table(data_dir, "saved_classifiers", [(name, 99.0, weights) for name, _, weights in models])
+    always_positive = [(name, 99.0, weights) for name, _, weights in models]
+    replace_table(data_dir, "saved_classifiers", always_positive)
     after = backfill.backfill_predictions(spark, data_dir, output_dir, redo=["2025-02"]).collect()
-    expected = [(*row[:3], 1.0, "positive") if row.month == "2025-02" else tuple(row) for row in before]
-    assert sorted(map(tuple, after)) == sorted(expected)
+    expected = [(*row[:3], 1.0, "positive") if row.month == "2025-02" else row for row in before]
+    assert sorted(after) == sorted(expected)

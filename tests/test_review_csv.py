@@ -6,7 +6,12 @@ from pyspark.errors import PySparkException
 
 from reviewtone.operators.frames import literal_table
 from reviewtone.plans import corpus
-from reviewtone.sources.review_csv import read_review_csv, read_uploads, vet_uploads, write_review_csv
+from reviewtone.sources.review_csv import (
+    read_review_csv,
+    read_uploads,
+    vet_uploads,
+    write_review_csv,
+)
 from reviewtone.sources.storage import current_release
 from tests import tables
 
@@ -72,7 +77,9 @@ def test_files_on_storage_round_trip(spark, output_dir):
     assert sorted(map(tuple, uploads.collect())) == sorted(records)
 
 
-@pytest.mark.parametrize("content", ["sentiment,review\npositive,fine\n", "review,sentiment\na,b,c\n"])
+@pytest.mark.parametrize(
+    "content", ["sentiment,review\npositive,fine\n", "review,sentiment\na,b,c\n"]
+)
 def test_the_trusting_reader_fails_on_a_broken_file(spark, tmp_path, content):
     (tmp_path / "broken.csv").write_text(content)
     with pytest.raises((PySparkException, Py4JJavaError)):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reviewtone.operators import sampling
 from reviewtone.plans import corpus
 from reviewtone.sources.storage import current_release
-from tests.brute_force import rows_of
+from tests.brute_force import labelled_reviews, rows_of
 
 
 def held_out(rows, **options):
@@ -48,7 +48,7 @@ def test_fold_sizes_differ_by_at_most_one(spark, total):
 
 def test_holdout_split_is_uniform_and_stored(spark, sample_dir, output_dir):
     rows = sorted(corpus.holdout_split(spark, sample_dir, output_dir).collect())
-    labelled = [r for r in rows_of(sample_dir, "reviews") if r["sentiment"] in ("positive", "negative")]
+    labelled = labelled_reviews(sample_dir)
     assert [row[:2] for row in rows] == sorted((r["review_id"], r["sentiment"]) for r in labelled)
 
     n_test = math.ceil(len(rows) / 5)
@@ -61,7 +61,8 @@ def test_holdout_split_is_uniform_and_stored(spark, sample_dir, output_dir):
 
 def test_augmentation_adds_repeatable_uniform_draws(spark, odd_dir):
     rows = sorted(corpus.augment_negatives(spark, odd_dir).collect())
-    stored = [(r["review_id"], r["review"], r["sentiment"], False) for r in rows_of(odd_dir, "reviews")]
+    reviews = rows_of(odd_dir, "reviews")
+    stored = [(r["review_id"], r["review"], r["sentiment"], False) for r in reviews]
     real, added = rows[:-500], rows[-500:]
     assert list(map(tuple, real)) == sorted(stored)
     assert [row.review_id - real[-1].review_id for row in added] == list(range(1, 501))
