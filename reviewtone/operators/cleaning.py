@@ -73,6 +73,11 @@ class Cleaner:
         """Add the tokens of :meth:`negated`, joined by spaces."""
         return self.negated(rows, text, name).withColumn(name, join_tokens(F.col(name)))
 
+    def prepared(self) -> "Cleaner":
+        """This cleaner, with its table fetched now instead of on first use."""
+        _ = self._lookup
+        return self
+
     def save(self, release: Release) -> None:
         """Store the table of rewrites in ``release``."""
         release.write("cleaner", self.rewrites)

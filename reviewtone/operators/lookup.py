@@ -50,15 +50,22 @@ class Lookup:
         return rows.withColumn(name, F.transform(keys, value_of))
 
     def _attach_by_join(self, rows: DataFrame, keys: Column, name: str, or_key: bool) -> DataFrame:
-        numbered, uses = _join_each_key(rows, keys, self._table, self._max_entries)
-        value = F.coalesce("value", "key") if or_key else F.col("value")
-        in_order = F.sort_array(F.collect_list(F.struct("at", value.alias("value"))))
-        values = uses.groupBy("_row").agg(in_order["value"].alias("_values"))
-        nothing = F.array().cast(f"array<{self._value_type}>")
+        """Only the keys that were found are regrouped; nulls then fill the places between them."""
+        numbered, hits = _join_each_key(rows, keys, self._table, self._max_entries)
+        found = hits.groupBy("_row").agg(
+            F.sort_array(F.collect_list(F.struct("at", "value"))).alias("_found")
+        )
+        null = f"CAST(NULL AS {self._value_type})"
+        otherwise = "_keys" if or_key else f"array_repeat({null}, size(_keys))"
+        in_place = f"""
+            flatten(transform(coalesce(_found, array()), (hit, i) -> array_append(
+                array_repeat({null}, hit.at - coalesce(get(_found, i - 1).at + 1, 0)), hit.value)))
+        """
         return (
-            numbered.join(values, "_row", "left")
-            .withColumn(name, F.coalesce("_values", nothing))
-            .drop("_row", "_values")
+            numbered.withColumn("_keys", F.expr(otherwise))
+            .join(found, "_row", "left")
+            .withColumn(name, F.expr(f"zip_with({in_place}, _keys, (a, b) -> coalesce(a, b))"))
+            .drop("_row", "_keys", "_found")
         )
 
 
@@ -82,12 +89,11 @@ class TokenSums:
         return rows.withColumns(sums | {"n_known": sums["n_known"].cast("long")})
 
     def _attach_by_join(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        numbered, uses = _join_each_key(rows, tokens, self._table, self._max_entries)
-        sums = uses.groupBy("_row").agg(
-            F.count(self._numbers[0]).alias("n_known"),
-            *[F.sum(name).alias(name) for name in self._numbers],
+        numbered, hits = _join_each_key(rows, tokens, self._table, self._max_entries)
+        sums = hits.groupBy("_row").agg(
+            F.count("*").alias("n_known"), *[F.sum(name).alias(name) for name in self._numbers]
         )
-        return numbered.join(sums, "_row", "left").fillna(0, sums.columns).drop("_row")
+        return numbered.join(sums, "_row", "left").fillna(0, sums.columns).drop("_row", "_keys")
 
 
 def is_shippable(key: str) -> Column:
@@ -126,13 +132,14 @@ def _hash_buckets(entries: pa.Table) -> list[dict]:
 def _join_each_key(
     rows: DataFrame, keys: Column, table: DataFrame, max_hot_keys: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows with a number ``_row``, and each ``(_row, at, key)`` with the table's columns.
+    """The rows with ``_row`` and ``_keys``, and the table's row for each ``(_row, at)`` it holds.
 
-    The frequent keys are served by broadcast. Only the rare ones are shuffled, so none is hot.
+    The frequent keys are served by broadcast, whether or not the table holds them. Only the rare
+    ones are shuffled, so none is hot.
     """
     rows = materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_keys": keys}))
-    hot = hot_keys(rows, "_keys", max_hot_keys).join(table, "key", "left")
+    hot = materialize(hot_keys(rows, "_keys", max_hot_keys))
     uses = rows.select("_row", F.posexplode("_keys").alias("at", "key"))
-    hot = F.broadcast(materialize(hot))
-    rare = uses.join(hot, "key", "left_anti").join(table, "key", "left")
-    return rows.drop("_keys"), uses.join(hot, "key").unionByName(rare)
+    frequent = uses.join(F.broadcast(table.join(F.broadcast(hot), "key")), "key")
+    rare = uses.join(F.broadcast(hot), "key", "left_anti").join(table, "key")
+    return rows, frequent.unionByName(rare)

@@ -1,6 +1,7 @@
 """Document vectors: the IDF-weighted mean of a document's word vectors."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,21 +85,25 @@ def _pool_by_broadcast(
         words, weights, matrix = shipped.value
         flat = documents.flatten()
         found = pc.index_in(flat, words).fill_null(-1).to_numpy()
-        ends = np.cumsum(documents.value_lengths().fill_null(0).to_numpy())
-        n_known = np.zeros(len(documents), np.int64)
-        total_weight = np.zeros(len(documents))
+        known = found >= 0
+        owners = pc.list_parent_indices(documents).to_numpy()[known]
+        n_known = np.bincount(owners, minlength=len(documents))
+
+        # A word is taken once per document, so even a huge one gathers at most the vocabulary.
+        cells, counts = np.unique(owners << 32 | found[known], return_counts=True)
+        rows, held = cells >> 32, cells & 0xFFFFFFFF
+        shares = weights[held] * counts
+        total_weight = np.bincount(rows, shares, len(documents)).astype(np.float64)
+        shares /= total_weight[rows]
         means = np.zeros((len(documents), width))
-        for row, positions in enumerate(np.split(found, ends)[:-1]):
-            known = positions[positions >= 0]
-            if known.size:
-                distinct, counts = np.unique(known, return_counts=True)
-                shares = weights[distinct] * counts
-                n_known[row], total_weight[row] = known.size, shares.sum()
-                means[row] = shares @ matrix[distinct] / total_weight[row]
+        for row, (first, end) in enumerate(pairwise(rows.searchsorted(range(len(means) + 1)))):
+            means[row] = shares[first:end] @ matrix[held[first:end]]
+
         fields = {"n_known": n_known, "total_weight": total_weight, "vector": to_lists(means)}
         if list_rest:
-            offsets = np.r_[0, ends - np.cumsum(n_known)].astype(np.int32)
-            fields["rest"] = pa.ListArray.from_arrays(offsets, flat.filter(found < 0))
+            n_rest = documents.value_lengths().fill_null(0).to_numpy() - n_known
+            offsets = np.r_[0, np.cumsum(n_rest)].astype(np.int32)
+            fields["rest"] = pa.ListArray.from_arrays(offsets, flat.filter(~known))
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     rest = ", rest array<string>" if list_rest else ""

@@ -134,7 +134,7 @@ def compare_cleaners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether cleaning, with or without negation marks, improves the sparse model."""
     rows = _held_out(spark, data_dir)
     settings = inputs.term_settings(spark, data_dir)
-    cleaner = inputs.cleaner(spark, data_dir)
+    cleaner = inputs.cleaner(spark, data_dir).prepared()
     cleaners = {"raw": None, "plain": cleaner.plain_text, "negated": cleaner.negated_text}
 
     def trial(preparation: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtone.concurrency import together
 from reviewtone.functions.labels import binarize, is_labelled
 from reviewtone.models.dense import DenseModel
 from reviewtone.models.sparse import SparseModel
@@ -87,11 +88,13 @@ def saved_embeddings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def saved_sparse_model(spark: SparkSession, data_dir: str) -> SparseModel:
     """The released sparse model."""
-    return SparseModel(
-        saved_vectorizer(spark, data_dir),
-        _saved_classifier(spark, data_dir, "sparse"),
-        cleaner(spark, data_dir),
+    parts = together(
+        spark,
+        lambda: saved_vectorizer(spark, data_dir),
+        lambda: _saved_classifier(spark, data_dir, "sparse"),
+        lambda: cleaner(spark, data_dir).prepared(),
     )
+    return SparseModel(*parts)
 
 
 def saved_dense_model(

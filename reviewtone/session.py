@@ -8,7 +8,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # A training job runs more distinct stages than the default cache of 100 holds code for.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
