@@ -13,7 +13,7 @@ def constant(values: list, data_type: str) -> Column:
     ``F.lit`` builds one expression per element, which takes seconds for a vocabulary. Parsing
     JSON is one expression, and the optimizer folds it into a constant before any row is read.
     """
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+    return F.from_json(F.lit(json.dumps(values)), data_type, {"mode": "FAILFAST"})
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:

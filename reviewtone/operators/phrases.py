@@ -28,12 +28,16 @@ class NeighbourCounts:
             F.col("tokens"), lambda first, second: F.struct(first.alias("w1"), second.alias("w2"))
         )
         pairs = unnest(documents, neighbours, "pair").select("pair.*")
-        self._counts = materialize(pairs.groupBy("w1", "w2").agg(F.count("*").alias("n")))
-        self.pairs = self._counts.where("w2 IS NOT NULL")
-        self.words = self._counts.groupBy("w1").agg(F.sum("n")).toDF("word", "n")
+        counts = materialize(pairs.groupBy("w1", "w2").agg(F.count("*").alias("n")))
+        self.pairs = counts.where("w2 IS NOT NULL")
+        self.words = materialize(counts.groupBy("w1").agg(F.sum("n")).toDF("word", "n"))
 
     def pairs_with_word_counts(self) -> DataFrame:
-        """``(w1, w2, n, n1, n2)``. The joins see each pair once, however often it occurs."""
+        """``(w1, w2, n, n1, n2)``.
+
+        The joins see each pair once, however often it occurs. Both sides are stored tables, which
+        lets adaptive execution split the partition of a word with very many partners.
+        """
         return (
             self.pairs.join(self.words.toDF("w1", "n1"), "w1")
             .join(self.words.toDF("w2", "n2"), "w2")
@@ -44,7 +48,7 @@ class NeighbourCounts:
         """``(w1, w2, n, score)`` for the pairs that score strictly above ``threshold``."""
         if threshold < 0:
             raise ValueError(f"the phrase threshold must not be negative: {threshold}")
-        entries = self._counts.agg(F.count_distinct("w1") + F.count("w2")).scalar()
+        entries = sum(table.agg(F.count("*")).scalar() for table in (self.words, self.pairs))
         surplus = (F.col("n") - min_count).cast("double")
         score = surplus * entries / F.expr("double(n1) * n2")
         return (

@@ -1,6 +1,6 @@
 """Jobs that estimate sizes and metrics from mergeable summaries, with a stated error."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewtone.functions.tokens import ngrams
@@ -13,6 +13,9 @@ from reviewtone.plans import inputs
 # A distinct-count sketch with 2**16 registers has a standard error of 0.4%.
 _SKETCH_BITS = 16
 
+# Sketches are merged in this many groups first, so that no task has to merge those of all others.
+_RELAYS = 256
+
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the sizes of the embedding, phrase and term tables, shuffling only sketches."""
@@ -25,10 +28,13 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.negated_reviews(spark, data_dir)
         .select(F.posexplode_outer(F.array(*kinds.values())).alias("at", "items"))
         .select("at", F.explode_outer("items").alias("item"))
+        .withColumn("relay", F.spark_partition_id() % _RELAYS)
+        .groupBy("at", "relay")
+        .agg(F.count("item").alias("n"), F.hll_sketch_agg("item", _SKETCH_BITS).alias("sketch"))
         .groupBy("at")
         .agg(
-            F.count("item").alias("n_occurrences"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("item", _SKETCH_BITS)).alias("n_distinct"),
+            F.sum("n").alias("n_occurrences"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
         )
     )
     names = literal_table(spark, at=range(len(kinds)), kind=list(kinds))
@@ -47,16 +53,23 @@ def approx_top_terms(
 def approx_length_quantiles(
     spark: SparkSession, data_dir: str, *, percentiles: tuple[int, ...] = (1, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Estimate percentiles of the cleaned review length in each class, to 0.01% in rank."""
+    """Give percentiles of the cleaned review length in each class, from a histogram of lengths.
+
+    T tokens allow at most about ``sqrt(2 * T)`` distinct lengths, so the histogram stays small
+    and needs no rounding.
+    """
     reviews = inputs.labelled(inputs.negated_reviews(spark, data_dir))
-    lengths = F.percentile_approx(F.size("tokens"), [p / 100 for p in percentiles], 10_000)
-    classes = reviews.groupBy("sentiment").agg(F.count("*").alias("n"), lengths.alias("lengths"))
-    return classes.select("*", F.posexplode("lengths").alias("at", "n_tokens")).select(
-        "sentiment",
-        F.get(F.lit(list(percentiles)), "at").alias("percentile"),
-        "n",
-        F.col("n_tokens").cast("long"),
-    )
+    length = F.size("tokens").cast("long").alias("length")
+    same_class = Window.partitionBy("sentiment")
+    histogram = reviews.groupBy("sentiment", length).count()
+    candidates = histogram.withColumns(
+        {
+            "n": F.sum("count").over(same_class),
+            "up_to_here": F.sum("count").over(same_class.orderBy("length")),
+        }
+    ).withColumn("percentile", F.explode(F.lit(list(percentiles))))
+    reached = candidates.where("100 * up_to_here >= percentile * n")
+    return reached.groupBy("sentiment", "percentile", "n").agg(F.min("length").alias("n_tokens"))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """``output_dir`` if one is given, else a new folder for this run in the shared folder."""
-    return output_dir or f"{shared_folder(spark)}/reviewtone/{job}-{uuid.uuid4().hex}"
+    if output_dir:
+        return output_dir.rstrip("/")
+    return f"{shared_folder(spark)}/reviewtone/{job}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

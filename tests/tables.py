@@ -185,9 +185,11 @@ def write_file(path: Path, table: str, rows: list[tuple]) -> None:
 
 
 def deliver(data_dir: str, table: str, rows: list[tuple]) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table, in one step, as a running stream expects."""
     folder = Path(data_dir) / f"{table}.parquet"
-    write_file(folder / f"part-{len(list(folder.glob('*')))}.parquet", table, rows)
+    name = f"part-{len(list(folder.glob('*')))}.parquet"
+    write_file(folder / f"_{name}", table, rows)
+    (folder / f"_{name}").rename(folder / name)
 
 
 def write_folder(folder: Path, **replaced: list[tuple]) -> str:
