@@ -15,8 +15,14 @@ def spread(rows: DataFrame) -> DataFrame:
     run it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= 0.75 * cores:
+    n_partitions = rows.rdd.getNumPartitions()
+    if n_partitions > 2 * cores:
         return rows
+    if n_partitions > cores / 2:
+        # A file with a few large row groups has many splits, but most of them are empty.
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        if max(sizes, default=0) * cores <= 1.5 * sum(sizes):
+            return rows
     return rows.repartition(cores)
 
 

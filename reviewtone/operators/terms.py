@@ -1,6 +1,7 @@
 """Terms of the sparse model (words and word pairs) and how often they occur."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,13 @@ class TermSettings:
     max_df: float = 0.95
     max_features: int = 10_000
 
-    def words(self, text: Column) -> Column:
-        """The text's words without the stop words."""
-        return drop_words(word_tokens(text), self.stop_words)
+    def words(self, text: str) -> Column:
+        """The words of the column ``text``, without the stop words."""
+        return drop_words(word_tokens(F.col(text)), self.stop_words)
 
-    def terms(self, text: Column) -> Column:
-        """The text's terms. Stop words go first, so pairs bridge the gaps they leave."""
-        return ngrams(self.words(text), self.ngram_range)
+    def terms(self, text: str) -> Column:
+        """The terms of the column ``text``. Stop words go first, so pairs bridge their gaps."""
+        return _terms_expression(self, text)
 
     def frequency_status(self, df: Column, n_documents: Column | int) -> Column:
         """``rare``, ``common`` or ``kept``; a term that sits on either limit is kept."""
@@ -37,6 +38,12 @@ class TermSettings:
         )
 
 
+@lru_cache(maxsize=16)
+def _terms_expression(settings: TermSettings, text: str) -> Column:
+    """Building this takes several calls to the JVM per stop word, and one job needs it often."""
+    return ngrams(settings.words(text), settings.ngram_range)
+
+
 def count_terms(documents: DataFrame, terms: Column, *keep: str) -> DataFrame:
     """One row per document and distinct term, with its count ``tf``. Nothing is shuffled."""
     counted = unnest(documents, tally(terms), "counted", *keep)

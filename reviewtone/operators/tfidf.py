@@ -46,7 +46,7 @@ class Vectorizer:
     @classmethod
     def fit(cls, documents: DataFrame, text: str, settings: TermSettings) -> "Vectorizer":
         """Learn vocabulary and IDF from ``documents``; empty ones count towards the IDF."""
-        frequencies = term_frequencies(documents, settings.terms(F.col(text)))
+        frequencies = term_frequencies(documents, settings.terms(text))
         return cls.from_frequencies(frequencies, documents.count(), settings)
 
     @classmethod
@@ -63,7 +63,7 @@ class Vectorizer:
             for count in ("df", "cf")
         ]
         frequencies = materialize(
-            term_uses(flagged, settings.terms(F.col(text)), *flags)
+            term_uses(flagged, settings.terms(text), *flags)
             .groupBy("term")
             .agg(F.sum("df").alias("df"), *sums)
             .where(F.col("df") >= settings.min_df)
@@ -109,7 +109,7 @@ class Vectorizer:
 
     def transform(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``features``: counts times IDF, scaled to length 1. Nothing is shuffled."""
-        counted = count_vectors(rows, self.settings.terms(F.col(text)), self.terms, "_counts")
+        counted = count_vectors(rows, self.settings.terms(text), self.terms, "_counts")
         return _weigh(counted, self.idf)
 
     def term_at(self, term_index: Column) -> Column:
@@ -153,7 +153,7 @@ class SharedCounts:
         union = sorted({term for vectorizer in vectorizers for term in vectorizer.terms})
         self.width = len(union)
         self._position = {term: at for at, term in enumerate(union)}
-        terms = vectorizers[0].settings.terms(F.col(text))
+        terms = vectorizers[0].settings.terms(text)
         self._counted = checkpoint(count_vectors(rows, terms, union, "_counts").drop(text))
 
     def positions(self, vectorizer: Vectorizer) -> list[int]:

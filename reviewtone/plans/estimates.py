@@ -22,7 +22,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = {
         "words": F.col("tokens"),
         "pairs": ngrams(F.col("tokens"), (2, 2)),
-        "terms": inputs.term_settings(spark, data_dir).terms(F.col("review")),
+        "terms": inputs.term_settings(spark, data_dir).terms("review"),
     }
     sizes = (
         inputs.negated_reviews(spark, data_dir)
@@ -45,7 +45,7 @@ def approx_top_terms(
     spark: SparkSession, data_dir: str, *, top: int = 10_000, resolution: int = 500_000
 ) -> DataFrame:
     """Find the most frequent terms, to within one ``resolution``-th of all term occurrences."""
-    terms = inputs.term_settings(spark, data_dir).terms(F.col("review"))
+    terms = inputs.term_settings(spark, data_dir).terms("review")
     documents = inputs.reviews(spark, data_dir).select(terms.alias("terms"))
     return frequent_items(documents, "terms", top, resolution).toDF("term", "cf")
 

@@ -19,14 +19,14 @@ from reviewtone.sources.tables import read_table
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words and word pairs of each raw review, as the sparse model sees them."""
-    terms = inputs.term_settings(spark, data_dir).terms(F.col("review"))
+    terms = inputs.term_settings(spark, data_dir).terms("review")
     return count_terms(inputs.reviews(spark, data_dir), terms, "review_id")
 
 
 def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every term's frequencies, and whether it is too rare or too common for a vocabulary."""
     settings = inputs.term_settings(spark, data_dir)
-    frequencies = term_frequencies(inputs.reviews(spark, data_dir), settings.terms(F.col("review")))
+    frequencies = term_frequencies(inputs.reviews(spark, data_dir), settings.terms("review"))
     n_reviews = read_table(spark, data_dir, "reviews").count()
     return frequencies.withColumn("status", settings.frequency_status(F.col("df"), n_reviews))
 
@@ -72,7 +72,7 @@ def feature_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negation_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count by class the pairs such as ``not good`` that the vectorizer's stop list hides."""
-    words = inputs.term_settings(spark, data_dir, keep=NEGATORS).words(F.col("review"))
+    words = inputs.term_settings(spark, data_dir, keep=NEGATORS).words("review")
     negated = F.filter(
         ngrams(words, (2, 2)), lambda pair: F.substring_index(pair, " ", 1).isin(*NEGATORS)
     )
@@ -92,7 +92,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # One count serves both vocabularies. Most terms are too rare for either and are not stored.
     frequencies = materialize(
-        term_frequencies(inputs.reviews(spark, data_dir), settings.terms(F.col("review")))
+        term_frequencies(inputs.reviews(spark, data_dir), settings.terms("review"))
         .join(saved, "term", "left")
         .where(f"df >= {settings.min_df} OR saved_idf IS NOT NULL")
     )
@@ -118,7 +118,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track day by day how much of the incoming text the released vocabulary still knows."""
     vectorizer = inputs.saved_vectorizer(spark, data_dir)
     cleaned = inputs.cleaner(spark, data_dir).plain_text(inputs.messages(spark, data_dir))
-    termed = cleaned.withColumn("terms", vectorizer.settings.terms(F.col("cleaned")))
+    termed = cleaned.withColumn("terms", vectorizer.settings.terms("cleaned"))
     known_pairs = F.filter(
         sparse_cells(F.col("known")), lambda cell: vectorizer.term_at(cell["index"]).contains(" ")
     )
@@ -153,7 +153,7 @@ def refresh_term_stats(
     its terms and a replaced one gives its terms back. The frequencies are published together with
     the edits they include, so a feed that is applied again changes nothing.
     """
-    terms = inputs.term_settings(spark, data_dir).terms(F.col("review"))
+    terms = inputs.term_settings(spark, data_dir).terms("review")
     original = read_table(spark, data_dir, "reviews").select("review_id", "review")
     folder = job_folder(spark, output_dir, "term-stats")
     state = latest_release(spark, folder)
