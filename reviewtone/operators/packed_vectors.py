@@ -45,16 +45,17 @@ def mean_by_key(parts: DataFrame, width: int, dtype: type) -> DataFrame:
     ``parts`` must be partitioned and sorted by ``key``. Only the running sum of the current key
     is carried from one batch to the next, so a key may have any number of rows.
     """
+    precise = np.promote_types(dtype, np.float32)
 
     def means(keys: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        packed = pack(sums / weights[:, None].astype(dtype))
+        packed = pack((sums / weights[:, None].astype(precise)).astype(dtype, copy=False))
         return pa.record_batch({"key": keys, "weight": weights, "packed": packed})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = None
         for batch in filter(len, batches):
             keys, weights = batch["key"].to_numpy(), batch["weight"].to_numpy()
-            weighted = unpack(batch["packed"], width, dtype) * weights[:, None].astype(dtype)
+            weighted = unpack(batch["packed"], width, dtype) * weights[:, None].astype(precise)
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             keys = keys[starts]
             weights, sums = np.add.reduceat(weights, starts), np.add.reduceat(weighted, starts)
