@@ -43,6 +43,8 @@ _FURNITURE_WORDS = frozenset(
 # Classes such as "has-sidebar" or "tag-social" describe the content, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:^|[\s_-])(?:has|with|no|tag|category)[_-]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 _HIDDEN, _LINK, _HEADING, _ARTICLE, _HEADER, _FURNITURE, _FORM = (1 << bit for bit in range(7))
 _MARK_OF_TAG = {"form": _FORM} | {f"h{level}": _HEADING for level in range(1, 7)}
@@ -75,11 +77,13 @@ def text_blocks(html: Column) -> Column:
 def split_blocks(html: str) -> list[Block]:
     """The blocks of one page, with references decoded and white space squeezed.
 
-    Tags need not be closed. One ``<br>`` is a space, and two in a row end the block.
+    Elements need not be closed. One ``<br>`` is a space, and two in a row end the block. A tag or
+    comment that is still open at the page's end is dropped, as in a browser.
     """
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}"))
     splitter = _Splitter()
-    splitter.feed(html.removeprefix("﻿"))
-    splitter.close()
+    # A line end flushes the last text. Closing would too, but takes quadratic time on open tags.
+    splitter.feed(html + "\n")
     splitter.end_block()
     return splitter.blocks
 
@@ -129,6 +133,10 @@ class _Splitter(HTMLParser):
             self._pieces.append((data, self._open[-1].marks))
             self._after_break &= data.isspace()
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![…>`` like a comment; the standard parser fails on keywords it does not know."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         """Turn the text since the last block into one. It has the marks that all of it has."""
         pieces, self._pieces = self._pieces, []

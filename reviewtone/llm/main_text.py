@@ -71,7 +71,7 @@ class MainTextExtractor:
     tree: Split | bool
 
     @classmethod
-    def fit(cls, pages: DataFrame, max_depth: int = 8) -> Self:
+    def fit(cls, pages: DataFrame, max_depth: int = 12) -> Self:
         """Learn from ``pages`` (html, main_text), such as :func:`labelled_pages`.
 
         A block is main text if it is a line of ``main_text``. Rows with a null there teach
