@@ -34,7 +34,8 @@ from reviewtone.sources.storage import materialize
 _FOLDS = 4
 _COUNTS = [f"n_{label}_{fold}" for label in (0, 1) for fold in range(_FOLDS)]
 _SHORTEST_FRAGMENT, _LONGEST_FRAGMENT = 3, 12
-_MAX_SAVING = 12
+# Lengths are rounded to whole bytes, so a saving of one byte means nothing.
+_MIN_SAVING, _MAX_SAVING = 2, 12
 
 _ASCII_PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 # A wide word edge makes a match at the start of a word worth more than one inside a word.
@@ -129,7 +130,7 @@ class ToxicityModel:
         dictionaries = _train(fragments, words, settings)
         if len(set(outcomes)) < 2:
             only = Calibration.constant(float(outcomes.any()))
-            return cls(dictionaries, settings.window_words, 1, 1.0, only)
+            return cls(dictionaries, settings.window_words, _MIN_SAVING, 1.0, only)
         weights = (np.array([n_labelled[0], n_labelled[1]]) / np.bincount(outcomes))[outcomes]
         return cls(dictionaries, settings.window_words, *_calibrate(savings, outcomes, weights))
 
@@ -231,8 +232,9 @@ def _longest(strings: set[str]) -> list[str]:
 
 
 def _content(strings: Sequence[str]) -> bytes:
-    # zstandard ignores a dictionary of under 8 bytes and does not index the last 8 of any.
-    return b"\0".join(string.encode().replace(b" ", _EDGE) for string in strings) + bytes(8)
+    # zstandard finds no match at the very start of a dictionary or in its last 8 bytes.
+    entries = [string.encode().replace(b" ", _EDGE) for string in strings]
+    return b"\0".join([bytes(8), *entries, bytes(8)])
 
 
 def _unseen_savings(
@@ -253,14 +255,20 @@ def _unseen_savings(
 def _calibrate(
     savings: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
 ) -> tuple[int, float, Calibration]:
-    """The alarm threshold whose calibrated scores err least, with its false alarms and curve."""
+    """The alarm threshold whose calibrated scores err least, with its false alarms and curve.
+
+    Errors are measured as they are and again with every example pushed towards the other class,
+    so of several thresholds that separate the examples, the one with the widest gap wins.
+    """
     ordinary = savings[outcomes == 0].sum(axis=0)
     trials = []
-    for min_saving in range(1, _MAX_SAVING + 1):
+    for min_saving in range(_MIN_SAVING, _MAX_SAVING + 1):
         rate = float((ordinary[min_saving] + 1) / (ordinary[0] + 1))
         excess = _excess_alarms(savings, min_saving, rate)
         curve = Calibration.fit(excess, outcomes, weights)
-        trials.append((weights @ (curve(excess) - outcomes) ** 2, min_saving, rate, curve))
+        pushed = [curve(excess + push * (1 - 2 * outcomes)) for push in range(4)]
+        error = sum(weights @ (each - outcomes) ** 2 / 10**push for push, each in enumerate(pushed))
+        trials.append((error, min_saving, rate, curve))
     return min(trials)[1:]
 
 
