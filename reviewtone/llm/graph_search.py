@@ -5,7 +5,6 @@ A query walks the graph of every shard, what it finds is scored exactly, and the
 are merged.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.llm.small_world import NO_NODE, SmallWorld
-from reviewtone.llm.tiles import as_matrices, dealt_to, hits_table, search_tiles, usable_vectors
+from reviewtone.llm.tiles import (
+    as_matrices,
+    count_parts,
+    dealt_to,
+    hits_table,
+    search_tiles,
+    usable_vectors,
+)
 from reviewtone.sources.storage import materialize
 
 _PROBES, _PROBE_NEIGHBOURS = 100, 10
@@ -52,7 +58,7 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     Rows with a null id, or a vector that is null, empty, zero or not finite, take no part. A
     repeated id counts once, with its least vector. A short vector is read as padded with zeros.
     """
-    n_shards = max(settings.min_shards, math.ceil(vectors.count() / settings.max_shard_rows))
+    n_shards = max(settings.min_shards, count_parts(vectors, settings.max_shard_rows))
     vectors = _with_direction(vectors)
 
     def index_shard(rows: pa.Table) -> pa.Table:

@@ -9,7 +9,6 @@ Pivots rule out most candidates where vectors form clusters or have few effectiv
 evenly spread vectors of many dimensions they rule out few, and the work nears that of a full scan.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewtone.llm.tiles import (
     as_matrices,
+    count_parts,
     dealt_to,
     hits_table,
     is_finite,
@@ -28,7 +28,6 @@ from reviewtone.llm.tiles import (
 from reviewtone.operators.packed_vectors import to_lists
 from reviewtone.sources.storage import materialize
 
-_MIN_SHARD_ROWS = 128
 # Far above the rounding error of single-precision distances, so a cap is never too low.
 _SLACK = 1e-6
 
@@ -37,12 +36,14 @@ _SLACK = 1e-6
 class PivotSettings:
     """The layout of the search, none of which affects the result.
 
-    ``n_pivots`` are picked from a sample of ``pivot_sample`` candidates. A task holds about
-    ``max_shard_rows`` candidates and ``max_block_rows`` queries at most.
+    ``n_pivots`` are picked from a sample of ``pivot_sample`` candidates. There are at least
+    ``min_shards`` shards, and a task holds about ``max_shard_rows`` candidates and
+    ``max_block_rows`` queries at most.
     """
 
     n_pivots: int = 24
     pivot_sample: int = 2_000
+    min_shards: int = 6
     max_shard_rows: int = 131_072
     max_block_rows: int = 16_384
 
@@ -79,9 +80,7 @@ def top_inner_products(
         questions = zip(block["vec_id"].to_pylist(), asked, measured)
         return hits_table(block, [table.search(*question, k)[:2] for question in questions])
 
-    n_rows, cores = candidates.count(), candidates.sparkSession.sparkContext.defaultParallelism
-    n_busy = min(cores, n_rows // _MIN_SHARD_ROWS)
-    n_shards = max(1, n_busy, math.ceil(n_rows / settings.max_shard_rows))
+    n_shards = max(settings.min_shards, count_parts(candidates, settings.max_shard_rows))
     shards = candidates.withColumns({"distances": to_pivots("vector"), "shard": dealt_to(n_shards)})
     queries = usable_vectors(queries).withColumn("distances", to_pivots("vector"))
     return search_tiles(shards, n_shards, queries, settings.max_block_rows, search, "bigint", k)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from reviewtone.operators.ordered import top_per_group
 
+# The most vector components in a shard or a block, which makes parts of wide vectors shorter.
+MAX_PART_CELLS = 2**23
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is not null and holds no null, NaN or infinite component."""
@@ -27,6 +30,12 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long")).agg(F.min("vector").alias("vector"))
 
 
+def count_parts(rows: DataFrame, max_rows: int) -> int:
+    """Into how many parts the rows must be dealt for a task to hold one of them."""
+    n_rows, width = rows.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    return max(1, math.ceil(n_rows * max(1 / max_rows, (width or 0) / MAX_PART_CELLS)))
+
+
 def dealt_to(n_parts: int) -> Column:
     """A row's part, from a hash of its id, so that no crowd of similar vectors fills one part."""
     return F.pmod(F.xxhash64("vec_id"), n_parts).cast("int")
@@ -46,7 +55,7 @@ def search_tiles(
     ``search(shard, block)`` gives one row for each query, with its ``query_id`` and the lists
     ``vec_id`` and ``score``. Higher scores come first, and then smaller ids.
     """
-    n_blocks = max(1, math.ceil(queries.count() / max_block_rows))
+    n_blocks = count_parts(queries, max_block_rows)
 
     def by_tile(rows: DataFrame, missing: str, n_missing: int):
         repeated = rows.withColumn(missing, F.explode(F.sequence(F.lit(0), F.lit(n_missing - 1))))
