@@ -2,10 +2,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reviewtone.operators import skipgram
 from reviewtone.operators.frames import literal_table
 from reviewtone.operators.phrases import NeighbourCounts
-from reviewtone.operators.skipgram import SkipGramSettings, train_skip_gram
+from reviewtone.operators.skipgram import SkipGramSettings, draw_examples, train_skip_gram
 from reviewtone.plans import embeddings, phrases_sql
 from reviewtone.plans.shared_sql import MESSAGES, REVIEWS
 from reviewtone.sources.storage import current_release
@@ -74,7 +76,46 @@ def test_phrase_vectors(spark, data_dir, output_dir):
     assert_matches_sql(phrases, phrases_sql.DETECT_PHRASES, data_dir)
 
 
-@pytest.mark.parametrize("max_shard_tokens", [10**6, 15_000])
+def test_the_cosine_law_holds_with_many_shards(spark, large_sample_dir):
+    settings = SkipGramSettings(min_shards=32)
+    trained = embeddings.train_word_vectors(spark, large_sample_dir, embedding=settings)
+    assert_covers(trained, cleaned_texts(large_sample_dir, REVIEWS, "negated").values())
+
+
+def test_even_a_small_corpus_trains_in_several_tasks_every_pass(spark, sample_dir, monkeypatch):
+    merge, n_tasks = skipgram._Shards.merge, []
+
+    def count_tasks(shards, copies):
+        n_tasks.append(copies.select(F.spark_partition_id()).distinct().count())
+        return merge(shards, copies)
+
+    monkeypatch.setattr(skipgram._Shards, "merge", count_tasks)
+    settings = SkipGramSettings(dimensions=4, passes=2)
+    embeddings.train_word_vectors(spark, sample_dir, embedding=settings)
+    assert n_tasks == [8, 8]
+
+
+def test_examples_follow_the_corpus_wide_counts(spark):
+    uses = "transform(sequence(0L, 19L), at -> struct(at AS key, if(at = 19, 10000, 1) AS n))"
+    texts = spark.range(2_000).selectExpr("id AS document", "0 AS shard", f"{uses} AS uses")
+    rows = draw_examples(texts, 100_000, 0, SkipGramSettings()).collect()
+    for column, chance in (("words", 0.01**0.5 + 0.01), ("negatives", 10_000**-0.25)):
+        counts = Counter(key for row in rows for key in row[column])
+        assert counts[0] == 2_000 and counts[19] == pytest.approx(2_000 * chance, rel=0.2)
+    reaches = range(1, 8)
+    assert {tuple(row.contexts[0]) for row in rows} == {tuple(range(1, n + 1)) for n in reaches}
+    middle = {(*range(9 - n, 9), *range(10, 10 + n)) for n in reaches}
+    assert {tuple(row.contexts[9]) for row in rows} == middle
+
+
+def test_a_word_that_fills_whole_steps_does_not_run_away(spark):
+    documents = literal_table(spark, id=[1], tokens=[["spam"] * 20_000 + ["egg"]])
+    settings = SkipGramSettings(dimensions=25, subsample=1, passes=2)
+    _, vectors = as_dicts(train_skip_gram(documents, ["id"], settings))
+    assert np.abs(list(vectors.values())).max() < 3
+
+
+@pytest.mark.parametrize("max_shard_tokens", [10**6, 4_000])
 def test_contexts_stay_within_documents_even_if_a_third_are_copies(spark, max_shard_tokens):
     settings = SkipGramSettings(dimensions=25, max_shard_tokens=max_shard_tokens)
     _, vectors = as_dicts(train_skip_gram(two_topics(spark, copies=2000), ["id"], settings))
