@@ -36,6 +36,11 @@ class DenseModel:
         if misfit:
             raise ValueError(f"the classifier has {width} weights, but a vector has {misfit.n}")
 
+    @property
+    def is_row_wise(self) -> bool:
+        """Whether scoring needs no join, so that it works on a stream."""
+        return self.cleaner.is_row_wise and self._word_sums.is_shipped
+
     def polarities(self) -> DataFrame:
         """``(word, weight, polarity)``, where polarity is the word's vector times the weights."""
         polarity = dot(F.col("vector"), self.classifier.weights).alias("polarity")
@@ -103,9 +108,9 @@ def fit_on_pooled(
 ) -> Classifier:
     """Fit the classifier on the pooled ``tokens`` of rows with a ``target``."""
     width = vector_width(vectors)
-    pooled = pool(examples.select("tokens", "target"), weighted_vectors(vectors, idf), width)
-    featured = pooled.withColumn("features", array_to_vector("vector"))
-    return TrainingSet(featured, width).fit_dense(fitting)
+    with pool(examples.select("tokens", "target"), weighted_vectors(vectors, idf), width) as pooled:
+        training = TrainingSet(pooled.withColumn("features", array_to_vector("vector")), width)
+    return training.fit_dense(fitting)
 
 
 def vector_width(vectors: DataFrame) -> int:

@@ -54,6 +54,11 @@ class SparseModel:
         training = TrainingSet(vectorizer.transform(examples, text), vectorizer.size)
         return cls(vectorizer, training.fit(fitting))
 
+    @property
+    def is_row_wise(self) -> bool:
+        """Whether scoring needs no join, so that it works on a stream."""
+        return self.cleaner is None or self.cleaner.is_row_wise
+
     def features(self, rows: DataFrame, text: str = "review") -> DataFrame:
         """Add the TF-IDF vector ``features``."""
         if self.cleaner is None:

@@ -50,6 +50,11 @@ class Cleaner:
         erased = stop_word_table(stop_words, "cleaner", keep=NEGATORS)
         return cls(inflected_forms(nouns, irregular, erased).toDF("token", "replacement"))
 
+    @property
+    def is_row_wise(self) -> bool:
+        """Whether cleaning needs no join, so that it works on a stream."""
+        return self._lookup.is_shipped
+
     def plain(self, rows: DataFrame, text: str = "review", name: str = "tokens") -> DataFrame:
         """Add the cleaned tokens. Negation leaves no mark: ``can't stand it`` → ``not stand``."""
         return self._finish(rows, keep_letters(normalize(F.col(text))), name)

@@ -5,7 +5,7 @@ distributed and is joined. Both routes give the same result.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtone.functions.arrays import constant, total
@@ -14,7 +14,7 @@ from reviewtone.operators.frames import unnest
 from reviewtone.operators.mllib import count_vectors, multiply_vectors
 from reviewtone.sources.storage import materialize
 
-# What may be sent to every task: at most this many entries, none with a longer key.
+# What may be sent to every task: this many entries, one with a longer key counting as several.
 MAX_SHIPPED_ENTRIES = 200_000
 MAX_SHIPPED_KEY_BYTES = 256
 
@@ -31,6 +31,11 @@ class Lookup:
         entries = _fetch_if_small(self._table.withColumn("hash", F.hash("key")), max_entries)
         self._buckets = None if entries is None else _hash_buckets(entries)
 
+    @property
+    def is_shipped(self) -> bool:
+        """Whether the table goes to the rows, which may then be a stream."""
+        return self._buckets is not None
+
     def attach(self, rows: DataFrame, keys: Column, name: str, or_key: bool = False) -> DataFrame:
         """Add the array ``name`` with the value of each of ``keys``.
 
@@ -78,6 +83,11 @@ class TokenSums:
         self._max_entries = max_entries
         self._entries = _fetch_if_small(self._table, max_entries)
 
+    @property
+    def is_shipped(self) -> bool:
+        """Whether the table goes to the rows, which may then be a stream."""
+        return self._entries is not None
+
     def attach(self, rows: DataFrame, tokens: Column) -> DataFrame:
         """Add ``n_known``, the tokens found, and the sum of each number under its own name."""
         if self._entries is None:
@@ -96,29 +106,37 @@ class TokenSums:
         return numbered.join(sums, "_row", "left").fillna(0, sums.columns).drop("_row", "_keys")
 
 
-def is_shippable(key: str) -> Column:
-    """Whether a key is short enough for a table that is sent to every task."""
-    return F.octet_length(key) <= MAX_SHIPPED_KEY_BYTES
+def entries_taken(key: str) -> Column:
+    """As how many entries a key counts in a table that is sent to every task."""
+    return F.greatest(F.ceil(F.octet_length(key) / MAX_SHIPPED_KEY_BYTES), F.lit(1))
 
 
 def hot_keys(rows: DataFrame, keys: str, limit: int) -> DataFrame:
-    """At most ``limit`` of the most frequent elements of the array ``keys``, as column ``key``.
+    """The most frequent elements of the array ``keys``, as column ``key``, up to ``limit`` entries.
 
     They are estimated from a sample. The choice only decides which route a key takes to its
     value, never the result.
     """
     fraction = min(1.0, _DOCUMENTS_TO_FIND_HOT_KEYS / max(rows.count(), 1))
-    uses = unnest(rows.sample(fraction=fraction, seed=0), keys, "key").where(is_shippable("key"))
-    return uses.groupBy("key").count().orderBy(F.desc("count"), "key").limit(limit).select("key")
+    counts = unnest(rows.sample(fraction=fraction, seed=0), keys, "key").groupBy("key").count()
+    order = [(F.col("count") / entries_taken("key")).desc(), "key"]
+    taken = F.sum(entries_taken("key")).over(Window.orderBy(*order))
+    hottest = counts.orderBy(*order).limit(limit).withColumn("taken", taken)
+    return hottest.where(F.col("taken") <= limit).select("key")
 
 
 def _fetch_if_small(table: DataFrame, max_entries: int) -> pa.Table | None:
-    """The whole table in key order, or ``None`` if it has too many or too long keys."""
-    checked = table.withColumn("key", F.when(is_shippable("key"), F.col("key")))
+    """The whole table in key order, or ``None`` if it takes too many entries.
+
+    Long keys are left behind until the size of the table is known.
+    """
+    taken = entries_taken("key")
+    checked = table.withColumns({"key": F.when(taken == 1, F.col("key")), "_taken": taken})
     entries = checked.limit(max_entries + 1).toArrow()
-    if entries.num_rows > max_entries or entries["key"].null_count:
+    if entries["_taken"].to_numpy().sum() > max_entries:
         return None
-    return entries.sort_by("key")
+    whole = table.toArrow() if entries["key"].null_count else entries.drop_columns("_taken")
+    return whole.sort_by("key")
 
 
 def _hash_buckets(entries: pa.Table) -> list[dict]:

@@ -1,23 +1,27 @@
 """Document vectors: the IDF-weighted mean of a document's word vectors."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtone.functions.arrays import tally
 from reviewtone.operators.frames import unnest
-from reviewtone.operators.lookup import hot_keys, is_shippable
+from reviewtone.operators.lookup import MAX_SHIPPED_KEY_BYTES, entries_taken, hot_keys
 from reviewtone.operators.packed_vectors import from_lists, mean_by_key, pack, to_lists, unpack
 from reviewtone.sources.storage import materialize
 
 # The most vector data that is sent to every Python worker.
 MAX_BROADCAST_BYTES = 256 * 2**20
 
+# Few enough weighted vectors to stay in the processor's cache while they are summed.
+_CELLS_AT_ONCE = 512
+
 
 def weighted_vectors(vectors: DataFrame, idf: DataFrame) -> DataFrame:
     """``(word, vector, weight)``: each word weighs its IDF, or 1 if it has none."""
@@ -27,51 +31,53 @@ def weighted_vectors(vectors: DataFrame, idf: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
 def pool(
     documents: DataFrame,
     embeddings: DataFrame,
     width: int,
     tokens: str = "tokens",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Add ``n_known``, ``total_weight`` and the mean ``vector`` of the tokens that have one.
 
     Every occurrence counts. Tokens without a vector stay out of the divisor, and a document
     without a known token gets zeros. ``embeddings`` comes from :func:`weighted_vectors`.
 
     Embeddings within ``max_broadcast_bytes`` go to the documents, and nothing is shuffled. Of a
-    larger table only the frequent words do, and the rare ones, none of them a hot key, are joined.
+    larger table only the frequent words do, and the rare ones, none of them a hot key, are joined
+    to the documents that hold any. The executors let go of the broadcast when the block ends.
     """
-    capacity = max_broadcast_bytes // (4 * width)
-    n_words, n_shippable = embeddings.agg(F.count("*"), F.count_if(is_shippable("word"))).first()
-    if n_words == n_shippable <= capacity:
-        pooled = documents.withColumn("_pooled", _pool_by_broadcast(embeddings, width, tokens))
-        return pooled.select(
-            *documents.columns, "_pooled.n_known", "_pooled.total_weight", "_pooled.vector"
-        )
+    capacity = max_broadcast_bytes // max(4 * width, MAX_SHIPPED_KEY_BYTES)
+    if (embeddings.agg(F.sum(entries_taken("word"))).first()[0] or 0) <= capacity:
+        with _shipped(embeddings, width) as everything:
+            pooled = documents.withColumn("_pooled", _pool_by_broadcast(everything, tokens))
+            yield pooled.select(*documents.columns, "_pooled.*")
+        return
 
     numbered = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
-    frequent = hot_keys(numbered, tokens, capacity).toDF("word")
-    head = _pool_by_broadcast(embeddings.join(frequent, "word"), width, tokens, list_rest=True)
-    started = materialize(numbered.withColumn("_head", head))
-    tail = _pool_by_join(started.select("_row", "_head.rest"), embeddings, width)
+    frequent_words = hot_keys(numbered, tokens, capacity).toDF("word")
     blended = """
         zip_with(_head.vector, _tail.vector, (head, tail) ->
             (head * _head.total_weight + tail * _tail.total_weight)
             / (_head.total_weight + _tail.total_weight))
     """
-    return started.join(tail, "_row", "left").select(
-        *documents.columns,
-        F.expr("_head.n_known + coalesce(_tail.n_known, 0) AS n_known"),
-        F.expr("_head.total_weight + coalesce(_tail.total_weight, 0) AS total_weight"),
-        F.expr(f"coalesce({blended}, _head.vector) AS vector"),
-    )
+    with _shipped(embeddings.join(frequent_words, "word"), width) as frequent:
+        rest = _tokens_outside(frequent, tokens)
+        tails = _pool_by_join(numbered.select("_row", rest.alias("rest")), embeddings, width)
+        with_rare = numbered.where(F.size(rest) > 0).join(tails, "_row", "left")
+        rows = numbered.where(F.size(rest) == 0).unionByName(with_rare, allowMissingColumns=True)
+        yield rows.withColumn("_head", _pool_by_broadcast(frequent, tokens)).select(
+            *documents.columns,
+            F.expr("_head.n_known + coalesce(_tail.n_known, 0) AS n_known"),
+            F.expr("_head.total_weight + coalesce(_tail.total_weight, 0) AS total_weight"),
+            F.expr(f"coalesce({blended}, _head.vector) AS vector"),
+        )
 
 
-def _pool_by_broadcast(
-    embeddings: DataFrame, width: int, tokens: str, list_rest: bool = False
-) -> Column:
-    """Pool with a table of checked size; ``rest`` can list the tokens that it does not hold."""
+@contextmanager
+def _shipped(embeddings: DataFrame, width: int) -> Iterator[Broadcast]:
+    """The words, weights and matrix of a table of checked size."""
     table = embeddings.toArrow()
     shipped = embeddings.sparkSession.sparkContext.broadcast(
         (
@@ -80,37 +86,51 @@ def _pool_by_broadcast(
             from_lists(table["vector"].combine_chunks(), width),
         )
     )
+    try:
+        yield shipped
+    finally:
+        shipped.unpersist()
+
 
+def _pool_by_broadcast(shipped: Broadcast, tokens: str) -> Column:
     def pool_batch(documents: pa.Array) -> pa.Array:
         words, weights, matrix = shipped.value
-        flat = documents.flatten()
-        found = pc.index_in(flat, words).fill_null(-1).to_numpy()
+        found = pc.index_in(documents.flatten(), words).fill_null(-1).to_numpy()
         known = found >= 0
         owners = pc.list_parent_indices(documents).to_numpy()[known]
         n_known = np.bincount(owners, minlength=len(documents))
 
-        # A word is taken once per document, so even a huge one gathers at most the vocabulary.
         cells, counts = np.unique(owners << 32 | found[known], return_counts=True)
         rows, held = cells >> 32, cells & 0xFFFFFFFF
         shares = weights[held] * counts
         total_weight = np.bincount(rows, shares, len(documents)).astype(np.float64)
         shares /= total_weight[rows]
-        means = np.zeros((len(documents), width))
-        for row, (first, end) in enumerate(pairwise(rows.searchsorted(range(len(means) + 1)))):
-            means[row] = shares[first:end] @ matrix[held[first:end]]
+        means = np.zeros((len(documents), matrix.shape[1]))
+        for start in range(0, len(rows), _CELLS_AT_ONCE):
+            chunk = slice(start, start + _CELLS_AT_ONCE)
+            reached, firsts = np.unique(rows[chunk], return_index=True)
+            means[reached] += np.add.reduceat(matrix[held[chunk]] * shares[chunk, None], firsts)
 
         fields = {"n_known": n_known, "total_weight": total_weight, "vector": to_lists(means)}
-        if list_rest:
-            n_rest = documents.value_lengths().fill_null(0).to_numpy() - n_known
-            offsets = np.r_[0, np.cumsum(n_rest)].astype(np.int32)
-            fields["rest"] = pa.ListArray.from_arrays(offsets, flat.filter(~known))
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    rest = ", rest array<string>" if list_rest else ""
-    schema = f"n_known bigint, total_weight double, vector array<double>{rest}"
+    schema = "n_known bigint, total_weight double, vector array<double>"
     return F.arrow_udf(pool_batch, schema)(tokens)
 
 
+def _tokens_outside(shipped: Broadcast, tokens: str) -> Column:
+    """The tokens that the shipped table does not hold; none for a null document."""
+
+    def outside(documents: pa.Array) -> pa.Array:
+        flat = documents.flatten()
+        missing = pc.invert(pc.is_in(flat, shipped.value[0]))
+        owners = pc.list_parent_indices(documents).filter(missing).to_numpy()
+        offsets = owners.searchsorted(np.arange(len(documents) + 1))
+        return pa.ListArray.from_arrays(offsets, flat.filter(missing))
+
+    return F.arrow_udf(outside, "array<string>")(tokens)
+
+
 def _pool_by_join(documents: DataFrame, embeddings: DataFrame, width: int) -> DataFrame:
     """Pool the tokens ``rest`` of each ``_row`` by a join, giving the struct ``_tail``."""
 
