@@ -4,7 +4,7 @@ Results are never overwritten. Each run writes a new numbered release and then c
 marker file for it, which is atomic on every file system and object store::
 
     <folder>/000002-5f1c0a9e/<table>/part-*.parquet
-    <folder>/_published/000002-5f1c0a9e
+    <folder>/_published/000002/5f1c0a9e
 
 Readers only follow markers. A run that stops half-way therefore leaves the previous release in
 force, and a rerun replaces all of a job's tables at once. A folder has one writer at a time.
@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,7 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/reviewtone/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder and read them back.
 
     This cuts the lineage, so the loss of an executor costs a re-read and not a recomputation.
@@ -51,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = job_folder(spark, None, "scratch")
-    stored = _write_table(rows, folder)
+    stored = _write_table(rows, folder, partition_by)
     files, path = _locate(spark, folder)
     files.deleteOnExit(path)
     return stored
@@ -91,8 +92,12 @@ class Release:
 
     def has(self, name: str) -> bool:
         """Whether the release holds a table or document of this name."""
-        files, path = _locate(self.spark, f"{self.path}/{name}")
-        return files.exists(path)
+        return exists(self.spark, f"{self.path}/{name}")
+
+    def size(self, table: str) -> int:
+        """The bytes that a table takes on storage."""
+        files, path = _locate(self.spark, f"{self.path}/{table}")
+        return files.getContentSummary(path).getLength()
 
     def write_json(self, name: str, document: dict) -> None:
         """Store settings or other small facts beside the tables."""
@@ -105,29 +110,37 @@ class Release:
 
     def read_json(self, name: str) -> dict:
         """Read a document stored by :meth:`write_json`."""
-        return json.loads(self.spark.read.text(f"{self.path}/{name}", wholetext=True).first()[0])
+        files, path = _locate(self.spark, f"{self.path}/{name}")
+        stream = files.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
 
 
-def releases(spark: SparkSession, folder: str) -> list[Release]:
-    """The published releases in ``folder``, oldest first."""
-    files, markers = _locate(spark, f"{folder}/{_MARKERS}")
-    if not files.exists(markers):
-        return []
-    names = [status.getPath().getName() for status in files.listStatus(markers)]
-    found = [Release(spark, f"{folder}/{name}", int(name.split("-")[0])) for name in names]
-    return sorted(found, key=lambda release: (release.number, release.path))
+def find_release(spark: SparkSession, folder: str, number: int) -> Release | None:
+    """The release of this number, or ``None`` if it has not been published."""
+    files, markers = _locate(spark, f"{folder}/{_MARKERS}/{number:06d}")
+    if not (files.exists(markers) and (found := files.listStatus(markers))):
+        return None
+    return Release(spark, f"{folder}/{number:06d}-{found[0].getPath().getName()}", number)
 
 
-def is_published(spark: SparkSession, folder: str, number: int) -> bool:
-    """Whether ``folder`` has a published release of this number."""
-    files, pattern = _locate(spark, f"{folder}/{_MARKERS}/{number:06d}-*")
-    return bool(files.globStatus(pattern))
+def releases(spark: SparkSession, folder: str) -> list[Release]:
+    """The published releases in ``folder``, oldest first."""
+    return list(takewhile(bool, (find_release(spark, folder, number) for number in count())))
 
 
 def latest_release(spark: SparkSession, folder: str) -> Release | None:
-    """The release now in force, or ``None`` if nothing has been published yet."""
-    published = releases(spark, folder)
-    return published[-1] if published else None
+    """The release now in force, or ``None`` if nothing has been published yet.
+
+    Numbers have no gaps, so a few probes find the last, however long a stream has been running.
+    """
+    latest, stride = find_release(spark, folder, 0), 1
+    while latest and stride:
+        later = find_release(spark, folder, latest.number + stride)
+        latest, stride = (later, 2 * stride) if later else (latest, stride // 2)
+    return latest
 
 
 def current_release(spark: SparkSession, folder: str) -> Release:
@@ -144,12 +157,18 @@ def publish(spark: SparkSession, folder: str, number: int | None = None) -> Iter
     if number is None:
         previous = latest_release(spark, folder)
         number = previous.number + 1 if previous else 0
-    name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
-    yield Release(spark, f"{folder}/{name}", number)
-    files, marker = _locate(spark, f"{folder}/{_MARKERS}/{name}")
+    attempt = uuid.uuid4().hex[:8]
+    yield Release(spark, f"{folder}/{number:06d}-{attempt}", number)
+    files, marker = _locate(spark, f"{folder}/{_MARKERS}/{number:06d}/{attempt}")
     files.create(marker, False).close()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location on any storage that Spark reads."""
+    files, path = _locate(spark, location)
+    return files.exists(path)
+
+
 def _write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from reviewtone.sources.storage import is_published, publish, releases
+from reviewtone.sources.segments import SegmentedTable
+from reviewtone.sources.storage import find_release
 from reviewtone.sources.tables import read_table_stream
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MAX_LISTED_FILES = 10_000
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,13 @@ class Pace:
         """An input table as a stream."""
         return read_table_stream(spark, data_dir, table, self.files_per_batch)
 
+    def list_files(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The ``path`` of each file that arrives in a folder, a bounded number at a time."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        at_once = self.files_per_batch or _MAX_LISTED_FILES
+        files = spark.readStream.load(folder, "binaryFile", schema, maxFilesPerTrigger=at_once)
+        return files.select("path")
+
     def run(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
         """Run a stream with its checkpoint in ``folder``.
 
@@ -45,20 +54,8 @@ class Pace:
             query.stop()
 
 
-@dataclass(frozen=True)
-class StreamTable:
-    """A table that grows by one release per micro-batch.
-
-    With ``merge``, a function that combines the rows of equal keys, it is a keyed table. A batch
-    writes only its own rows, and reading merges them. Every ``snapshot_every``-th batch writes the
-    merged table instead, so a reader never needs more releases than that.
-    """
-
-    spark: SparkSession
-    folder: str
-    schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 20
+class StreamTable(SegmentedTable):
+    """A table that grows by one step per micro-batch."""
 
     def follow(
         self, stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame], pace: Pace
@@ -66,29 +63,11 @@ class StreamTable:
         """Add ``rows_of`` each micro-batch of ``stream``, and return the table when it stops."""
 
         def add_batch(batch: DataFrame, number: int) -> None:
-            if is_published(self.spark, self.folder, number):
+            if find_release(self.spark, self.folder, number):
                 # A replayed batch must still be read to its end for Spark to commit its state.
                 batch.write.format("noop").mode("append").save()
             else:
-                self._add(rows_of(batch), number)
+                self.add(rows_of(batch), number)
 
         pace.run(self.spark, stream.writeStream.foreachBatch(add_batch), self.folder)
         return self.read()
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        paths = []
-        for release in reversed(releases(self.spark, self.folder)):
-            if self.merge and release.has("snapshot"):
-                paths.append(f"{release.path}/snapshot")
-                break
-            paths.append(f"{release.path}/rows")
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return self.merge(rows) if self.merge else rows
-
-    def _add(self, rows: DataFrame, number: int) -> None:
-        with publish(self.spark, self.folder, number) as release:
-            if self.merge and (number + 1) % self.snapshot_every == 0:
-                release.write("snapshot", self.merge(rows.unionByName(self.read())))
-            else:
-                release.write("rows", self.merge(rows) if self.merge else rows)
