@@ -31,12 +31,12 @@ def draw_negatives(
     """``(draw, review, sentiment)``: negative rows 1 to ``count``, drawn with replacement."""
     rows = collect_bounded(templates.select("sentence"), _MAX_TEMPLATES, "the template table")
     sentences = sorted(sentence for (sentence,) in rows)
-    if not sentences:
+    if count and not sentences:
         raise ValueError("synthetic rows need at least one template")
-    choice = F.pmod(F.xxhash64(F.lit("template"), F.lit(seed), "id"), len(sentences)).cast("int")
+    choice = F.pmod(F.xxhash64(F.lit("template"), F.lit(seed), "id"), len(sentences) or 1)
     return templates.sparkSession.range(1, count + 1, numPartitions=count // 10**6 + 1).select(
         F.col("id").alias("draw"),
-        F.get(constant(sentences, "array<string>"), choice).alias("review"),
+        F.get(constant(sentences, "array<string>"), choice.cast("int")).alias("review"),
         F.lit(NEGATIVE).alias("sentiment"),
     )
 

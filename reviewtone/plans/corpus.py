@@ -5,9 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtone.functions.labels import NEGATIVE, POSITIVE, binarize, is_labelled, label_status
-from reviewtone.operators.feed import upsert, without_versions
-from reviewtone.operators.frames import spread
+from reviewtone.functions.labels import binarize, is_labelled, label_status
+from reviewtone.operators.feed import (
+    VERSION_TYPE,
+    changed_rows,
+    current_versions,
+    overlay,
+    without_versions,
+)
 from reviewtone.operators.ordered import running_totals
 from reviewtone.operators.sampling import (
     SEED,
@@ -17,43 +22,36 @@ from reviewtone.operators.sampling import (
     holdout,
     synthetic_reviews,
 )
-from reviewtone.sources.review_csv import ACCEPTED, store_uploads, vet_uploads
-from reviewtone.sources.storage import job_folder, latest_release, publish
-from reviewtone.sources.tables import read_as_stored, read_table
+from reviewtone.plans import inputs
+from reviewtone.sources.review_csv import accepted, audit_files, store_records
+from reviewtone.sources.segments import SegmentedTable
+from reviewtone.sources.storage import job_folder, publish
+from reviewtone.sources.tables import SCHEMAS, read_as_stored, read_table
 
 log = logging.getLogger(__name__)
 
 
 def ingest_review_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_path: str | None = None,
 ) -> DataFrame:
     """Load uploaded CSV files into a table, setting bad files and records aside with a reason.
 
-    A row's id is its file and its place in that file, so a rerun gives the same ids.
+    The files are those in ``csv_path`` or, without one, in the table ``review_files``. A row's id
+    is its file and its place in that file, so a rerun gives the same ids.
     """
-    files = spread(read_table(spark, data_dir, "review_files"))
     with publish(spark, job_folder(spark, output_dir, "ingest")) as release:
-        return store_uploads(files, release)
+        return accepted(store_records(inputs.uploads(spark, data_dir, csv_path), release))
 
 
-def review_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_file_audit(
+    spark: SparkSession, data_dir: str, *, csv_path: str | None = None
+) -> DataFrame:
     """Tell for each uploaded file whether it can be read and what became of its records."""
-    records = vet_uploads(spread(read_table(spark, data_dir, "review_files")), keep_headers=True)
-    conditions = {
-        "n_records": "record_no IS NOT NULL",
-        "n_malformed": "verdict = 'malformed'",
-        "n_positive": f"sentiment = '{POSITIVE}'",
-        "n_negative": f"sentiment = '{NEGATIVE}'",
-        "n_unlabelled": f"verdict = '{ACCEPTED}' AND sentiment IS NULL",
-        "n_bad_label": "verdict = 'bad_label'",
-    }
-    files = records.groupBy("file_id").agg(
-        F.expr("bool_or(verdict = 'empty') AS empty"),
-        F.expr("bool_or(verdict = 'bad_header') AS bad_header"),
-        *[F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()],
-    )
-    status = "CASE WHEN empty THEN 'empty' WHEN bad_header THEN 'bad_header' ELSE 'ok' END"
-    return files.selectExpr("file_id", f"{status} AS status", *conditions)
+    return audit_files(inputs.uploads(spark, data_dir, csv_path, keep_headers=True))
 
 
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,16 +141,28 @@ def holdout_split(
 def corpus_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and edited reviews into the stored corpus, which starts as ``reviews``.
 
-    The merged table replaces the old one in a single step. It remembers which message each text
-    came from, so a feed can be merged again, or after a newer one, without harm.
+    A merge writes only the rows that change, and they take effect in a single step. The corpus
+    remembers which message each text came from, so a feed can be merged again, or after a newer
+    one, without harm. :func:`read_corpus` gives the stored corpus with all its columns.
     """
     folder = job_folder(spark, output_dir, "corpus")
-    previous = latest_release(spark, folder)
-    if previous:
-        corpus = previous.read("corpus").drop("action")
-    else:
-        original = read_table(spark, data_dir, "reviews")
-        corpus = without_versions(original.select("review_id", "review", "sentiment"))
-    with publish(spark, folder) as release:
-        merged = release.write("corpus", upsert(corpus, read_table(spark, data_dir, "review_feed")))
-    return merged.drop("version")
+    table = _corpus_table(spark, folder)
+    if not table.segments():
+        table.add(without_versions(read_table(spark, data_dir, "reviews")), merged=True)
+    corpus = read_corpus(spark, folder)
+    feed = read_table(spark, data_dir, "review_feed")
+    changes = table.add(changed_rows(corpus, feed), merged=True)
+    merged = overlay(corpus.withColumn("action", F.lit("kept")), changes)
+    return merged.select("review_id", "review", "sentiment", "action")
+
+
+def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus that :func:`corpus_upsert` keeps: the columns of ``reviews``, and ``version``."""
+    table = _corpus_table(spark, folder)
+    segments = list(table.segments())
+    return overlay(table.read(segments[:1]), table.read(segments[1:]))
+
+
+def _corpus_table(spark: SparkSession, folder: str) -> SegmentedTable:
+    schema = f"{SCHEMAS['reviews']}, version {VERSION_TYPE}"
+    return SegmentedTable(spark, folder, schema, merge=current_versions)

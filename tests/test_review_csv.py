@@ -1,18 +1,21 @@
 import random
+from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reviewtone.operators.frames import literal_table
 from reviewtone.plans import corpus
 from reviewtone.sources.review_csv import (
     read_review_csv,
-    read_uploads,
+    vet_files,
     vet_uploads,
     write_review_csv,
 )
 from reviewtone.sources.storage import current_release
+from reviewtone.streaming.jobs import stream_ingest_files
 from tests import tables
 
 
@@ -73,10 +76,48 @@ def test_files_on_storage_round_trip(spark, output_dir):
     texts, labels = zip(*records)
     write_review_csv(literal_table(spark, review=texts, sentiment=labels), output_dir)
     assert sorted(map(tuple, read_review_csv(spark, output_dir).collect())) == sorted(records)
-    uploads = vet_uploads(read_uploads(spark, output_dir)).select("review", "sentiment")
+    uploads = vet_files(spark, output_dir).select("review", "sentiment")
     assert sorted(map(tuple, uploads.collect())) == sorted(records)
 
 
+def test_files_read_in_many_blocks_are_vetted_like_whole_uploads(spark, tmp_path):
+    chance = random.Random(1)
+    noise = ["".join(chance.choices('aa"",,\n\n\r', k=3_000)) + "\n" for _ in range(8)]
+    contents = [
+        *(content for _, _, content in tables.awkward_tables()["review_files"]),
+        *(f"review,sentiment\n{text}" for text in noise),
+        tables.as_csv([*random_records(500), ("a field over many blocks\n" * 200, "negative")]),
+    ]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes((content or "").encode())
+    uploads = literal_table(spark, file_id=range(len(contents)), content=contents)
+    whole = vet_uploads(uploads.withColumn("uploaded_at", F.lit(None)), keep_headers=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    try:
+        in_blocks = vet_files(spark, str(tmp_path), keep_headers=True)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    # A record that a quote leaves open to the file's end is kept without its last line end.
+    rejected = F.regexp_replace("rejected", r"[\r\n]+\z", "")
+    found, expected = (
+        Counter(records.drop("uploaded_at").withColumn("rejected", rejected).collect())
+        for records in (in_blocks, whole)
+    )
+    assert found == expected
+
+
+def test_the_ingest_jobs_take_a_path(spark, tmp_path):
+    (tmp_path / "7.csv").write_text('review,sentiment\n"two\nlines",positive\nbroken\n')
+    (tmp_path / "no records.csv").touch()
+    options = {"data_dir": "unused", "csv_path": str(tmp_path)}
+    expected = [(7, 1, "two\nlines", "positive")]
+    assert corpus.ingest_review_files(spark, **options).collect() == expected
+    assert stream_ingest_files(spark, **options).drop("upload_day").collect() == expected
+    audit = corpus.review_file_audit(spark, **options).collect()
+    assert sorted(row[1:4] for row in audit) == [("empty", 0, 0), ("ok", 2, 1)]
+
+
 @pytest.mark.parametrize(
     "content", ["sentiment,review\npositive,fine\n", "review,sentiment\na,b,c\n"]
 )
