@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtone.models.dense import fit_on_pooled
+from reviewtone.models.dense import DenseModel, fit_on_pooled
 from reviewtone.models.sparse import SparseModel
 from reviewtone.operators.classifier import Classifier
 from reviewtone.operators.fitting import FitSettings, Progress, TrainingSet
@@ -25,7 +25,7 @@ def fit_sparse_classifier(
     vectorizer = inputs.fresh_vectorizer(spark, data_dir)
     model = SparseModel.fit_weights(examples, "review", vectorizer, fitting)
     with publish(spark, job_folder(spark, output_dir, "sparse-classifier")) as release:
-        model.save(release)
+        replace(model, cleaner=inputs.cleaner(spark, data_dir)).save(release)
     return model.term_weights(spark)
 
 
@@ -34,13 +34,16 @@ def fit_dense_classifier(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     fitting: FitSettings = FitSettings(),
 ) -> DataFrame:
     """Fit on review vectors pooled from the released embeddings, which stay as they are."""
-    examples = inputs.labelled(inputs.negated_reviews(spark, data_dir))
-    classifier = fit_on_pooled(examples, *inputs.saved_embeddings(spark, data_dir), fitting)
+    vectors, idf = inputs.saved_embeddings(spark, data_dir, model_dir)
+    cleaner = inputs.saved_cleaner(spark, data_dir, model_dir, "dense")
+    examples = inputs.labelled(cleaner.negated(inputs.reviews(spark, data_dir)))
+    classifier = fit_on_pooled(examples, vectors, idf, fitting)
     with publish(spark, job_folder(spark, output_dir, "dense-classifier")) as release:
-        classifier.save(release)
+        DenseModel(vectors, idf, classifier, cleaner).save(release)
     return literal_table(spark, **classifier.columns("dimension"))
 
 
@@ -49,15 +52,16 @@ def resume_classifier_fit(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     fitting: FitSettings = FitSettings(),
     record_every: int = 25,
 ) -> DataFrame:
     """Refit the released sparse classifier on today's corpus, starting from its weights.
 
-    The weights are published every ``record_every`` iterations, beside the released ones. Run
-    again with the same ``output_dir``, the job goes on from the last of them.
+    A whole model is published every ``record_every`` iterations, the last one beside the released
+    weights. Run again with the same ``output_dir``, the job goes on from the latest.
     """
-    saved = inputs.saved_sparse_model(spark, data_dir)
+    saved = inputs.saved_sparse_model(spark, data_dir, model_dir)
     folder = job_folder(spark, output_dir, "refit")
     progress = Progress(saved.classifier)
     if recorded := latest_release(spark, folder):
@@ -68,7 +72,7 @@ def resume_classifier_fit(
         training = TrainingSet(examples, saved.vectorizer.size)
         for progress in training.fit_in_legs(progress, fitting, record_every):
             with publish(spark, folder) as release:
-                progress.classifier.save(release)
+                replace(saved, classifier=progress.classifier).save(release)
                 if progress.finished:
                     saved.classifier.save(release, "previous_classifier")
                 facts = {"iterations": progress.iterations, "finished": progress.finished}

@@ -79,7 +79,8 @@ def tune_sparse_classifier(
     vectorizer, winner = vectorizers[best.max_features], fitted[grid.index(best[:2])]
     weights = winner.weights[counts.positions(vectorizer)]
     with publish(spark, job_folder(spark, output_dir, "tuning")) as release:
-        SparseModel(vectorizer, replace(winner, weights=weights)).save(release)
+        cleaner = inputs.cleaner(spark, data_dir)
+        SparseModel(vectorizer, replace(winner, weights=weights), cleaner).save(release)
         release.write_json("best.json", best.asDict())
         return release.write("trials", results.withColumn("best", is_best))
 
@@ -178,7 +179,9 @@ def compare_augmentation(
     )
 
 
-def compare_sparse_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_sparse_dense(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Fit on TF-IDF features and on the released embeddings with one split, and compare them."""
     rows = _held_out(spark, data_dir)
     training = rows.where(_TRAIN)
@@ -187,8 +190,8 @@ def compare_sparse_dense(spark: SparkSession, data_dir: str) -> DataFrame:
         return SparseModel.fit(training, "review", inputs.term_settings(spark, data_dir))
 
     def fit_dense() -> DenseModel:
-        cleaner = inputs.cleaner(spark, data_dir)
-        vectors, idf = inputs.saved_embeddings(spark, data_dir)
+        cleaner = inputs.saved_cleaner(spark, data_dir, model_dir, "dense")
+        vectors, idf = inputs.saved_embeddings(spark, data_dir, model_dir)
         classifier = fit_on_pooled(cleaner.negated(training), vectors, idf)
         return DenseModel(vectors, idf, classifier, cleaner)
 

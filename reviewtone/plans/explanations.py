@@ -13,9 +13,11 @@ from reviewtone.operators.ordered import top_per_group
 from reviewtone.plans import inputs
 
 
-def explain_predictions(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
+def explain_predictions(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, top: int = 5
+) -> DataFrame:
     """Give the terms that weigh most, for or against, in each new review's sparse score."""
-    model = inputs.saved_sparse_model(spark, data_dir)
+    model = inputs.saved_sparse_model(spark, data_dir, model_dir)
 
     def sortable(cell: Column) -> Column:
         return F.struct(
@@ -35,9 +37,11 @@ def explain_predictions(spark: SparkSession, data_dir: str, *, top: int = 5) ->
     )
 
 
-def film_sentiment_terms(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+def film_sentiment_terms(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, top: int = 10
+) -> DataFrame:
     """Give the terms that most lift, and that most lower, each film's predicted sentiment."""
-    model = inputs.saved_sparse_model(spark, data_dir)
+    model = inputs.saved_sparse_model(spark, data_dir, model_dir)
     reviews = model.contributions(inputs.reviews(spark, data_dir).where("film_id IS NOT NULL"))
     totals = (
         unnest(reviews, sparse_cells(F.col("contributions")), "cell", "film_id")
@@ -52,12 +56,14 @@ def film_sentiment_terms(spark: SparkSession, data_dir: str, *, top: int = 10) -
     return ranked.select("film_id", "direction", "rank", "term", "contribution", "n_reviews")
 
 
-def dense_word_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_word_influence(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Give each word's polarity in the dense model and its total pull on the corpus's scores.
 
     A word's ``mass`` adds up its shares of the reviews that it stands in.
     """
-    model = inputs.saved_dense_model(spark, data_dir)
+    model = inputs.saved_dense_model(spark, data_dir, model_dir)
     reviews = model.cleaner.negated(inputs.reviews(spark, data_dir))
     weights = Lookup(model.polarities().select("word", "weight"))
 

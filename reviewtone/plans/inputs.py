@@ -1,4 +1,8 @@
-"""What the jobs start from: a data folder's tables, word lists and released models."""
+"""What the jobs start from: a data folder's tables, word lists and released models.
+
+The released models are those in the data folder's tables, unless a job is given a ``model_dir``.
+That is the output folder of any job that saves a model, or the model's own folder within it.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -16,8 +20,13 @@ from reviewtone.operators.evaluation import usable_scores
 from reviewtone.operators.frames import spread
 from reviewtone.operators.terms import TermSettings
 from reviewtone.operators.tfidf import Vectorizer
-from reviewtone.sources.storage import materialize
-from reviewtone.sources.tables import read_table
+from reviewtone.sources.review_csv import vet_files, vet_uploads
+from reviewtone.sources.storage import Release, latest_release, materialize
+from reviewtone.sources.tables import SCHEMAS, read_table
+from reviewtone.sources.word_lists import WORD_LISTS, read_word_list
+
+# The table by which a release shows that it holds a model of each kind.
+_MARK_OF_KIND = {"sparse": "vocabulary", "dense": "word_vectors"}
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +39,22 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "review_feed"))
 
 
+def uploads(
+    spark: SparkSession, data_dir: str, csv_path: str | None = None, keep_headers: bool = False
+) -> DataFrame:
+    """The vetted records of the CSV files in ``csv_path``, or else of the table of uploads."""
+    if csv_path:
+        return vet_files(spark, csv_path, keep_headers)
+    return vet_uploads(spread(read_table(spark, data_dir, "review_files")), keep_headers)
+
+
+def templates(spark: SparkSession, data_dir: str, n_wanted: int) -> DataFrame:
+    """The sentences for synthetic complaints; the table is not needed if none are wanted."""
+    if not n_wanted:
+        return spark.createDataFrame([], SCHEMAS["complaint_templates"])
+    return read_table(spark, data_dir, "complaint_templates")
+
+
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the score log, each once."""
     return usable_scores(read_table(spark, data_dir, "score_log"))
@@ -43,10 +68,9 @@ def labelled(corpus: DataFrame) -> DataFrame:
     )
 
 
-def cleaner(spark: SparkSession, data_dir: str) -> Cleaner:
-    """The cleaner for the folder's stop words and noun lexicon."""
-    names = ("stop_words", "noun_lemmas", "irregular_nouns")
-    return Cleaner.from_word_lists(*(read_table(spark, data_dir, name) for name in names))
+def cleaner(spark: SparkSession, data_dir: str | None) -> Cleaner:
+    """The cleaner for the folder's stop words and noun lexicon, or for the built-in ones."""
+    return Cleaner.from_word_lists(*(read_word_list(spark, data_dir, name) for name in WORD_LISTS))
 
 
 def negated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +85,12 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_settings(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     settings: TermSettings = TermSettings(),
     keep: Sequence[str] = (),
 ) -> TermSettings:
     """``settings`` with the folder's ``vectorizer`` stop words added, except those in ``keep``."""
-    listed = stop_list(read_table(spark, data_dir, "stop_words"), "vectorizer", keep)
+    listed = stop_list(read_word_list(spark, data_dir, "stop_words"), "vectorizer", keep)
     return replace(settings, stop_words=(*settings.stop_words, *listed))
 
 
@@ -75,43 +99,92 @@ def fresh_vectorizer(spark: SparkSession, data_dir: str) -> Vectorizer:
     return Vectorizer.fit(reviews(spark, data_dir), "review", term_settings(spark, data_dir))
 
 
-def saved_vectorizer(spark: SparkSession, data_dir: str) -> Vectorizer:
+def saved_vectorizer(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> Vectorizer:
     """The vocabulary of the released sparse model."""
-    vocabulary = read_table(spark, data_dir, "saved_vocabulary")
-    return Vectorizer.from_table(vocabulary, term_settings(spark, data_dir))
+    source = _model_source(spark, data_dir, model_dir, "sparse")
+    if isinstance(source, Release):
+        return Vectorizer.load(source)
+    vocabulary = read_table(spark, source, "saved_vocabulary")
+    return Vectorizer.from_table(vocabulary, term_settings(spark, source))
 
 
-def saved_embeddings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def saved_embeddings(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The word vectors and the IDF table of the released dense model."""
-    return read_table(spark, data_dir, "word_vectors"), read_table(spark, data_dir, "word_idf")
+    source = _model_source(spark, data_dir, model_dir, "dense")
+    if isinstance(source, Release):
+        vectors, idf = source.read("word_vectors"), source.read("word_idf")
+        return vectors.select("word", "vector"), idf.select("term", "idf")
+    return read_table(spark, source, "word_vectors"), read_table(spark, source, "word_idf")
 
 
-def saved_sparse_model(spark: SparkSession, data_dir: str) -> SparseModel:
+def saved_cleaner(spark: SparkSession, data_dir: str, model_dir: str | None, kind: str) -> Cleaner:
+    """The cleaner that goes with the released ``sparse`` or ``dense`` model."""
+    source = _model_source(spark, data_dir, model_dir, kind)
+    if isinstance(source, Release):
+        return Cleaner.load(source) if source.has("cleaner") else cleaner(spark, data_dir)
+    return cleaner(spark, source)
+
+
+def saved_sparse_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> SparseModel:
     """The released sparse model."""
+    source = _model_source(spark, data_dir, model_dir, "sparse")
+    if isinstance(source, Release):
+        return SparseModel.load(source)
     parts = together(
         spark,
-        lambda: saved_vectorizer(spark, data_dir),
-        lambda: _saved_classifier(spark, data_dir, "sparse"),
-        lambda: cleaner(spark, data_dir).prepared(),
+        lambda: saved_vectorizer(spark, source),
+        lambda: _saved_classifier(spark, source, "sparse"),
+        lambda: cleaner(spark, source).prepared(),
     )
     return SparseModel(*parts)
 
 
 def saved_dense_model(
-    spark: SparkSession, data_dir: str, shared_cleaner: Cleaner | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DenseModel:
     """The released dense model."""
-    return DenseModel(
-        *saved_embeddings(spark, data_dir),
-        _saved_classifier(spark, data_dir, "dense"),
-        shared_cleaner or cleaner(spark, data_dir),
-    )
-
-
-def saved_models(spark: SparkSession, data_dir: str) -> tuple[SparseModel, DenseModel]:
-    """Both released models."""
-    sparse = saved_sparse_model(spark, data_dir)
-    return sparse, saved_dense_model(spark, data_dir, sparse.cleaner)
+    source = _model_source(spark, data_dir, model_dir, "dense")
+    if isinstance(source, Release):
+        return DenseModel.load(source)
+    classifier = _saved_classifier(spark, source, "dense")
+    return DenseModel(*saved_embeddings(spark, source), classifier, cleaner(spark, source))
+
+
+def saved_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> tuple[SparseModel, DenseModel]:
+    """Both released models. If ``model_dir`` holds only one, the other is the data folder's."""
+    held = [kind for kind in _MARK_OF_KIND if model_dir and _find_model(spark, model_dir, kind)]
+    folders = dict.fromkeys(held or _MARK_OF_KIND, model_dir)
+    sparse = saved_sparse_model(spark, data_dir, folders.get("sparse"))
+    dense = saved_dense_model(spark, data_dir, folders.get("dense"))
+    return sparse, dense if model_dir else replace(dense, cleaner=sparse.cleaner)
+
+
+def _model_source(
+    spark: SparkSession, data_dir: str, model_dir: str | None, kind: str
+) -> Release | str:
+    """The release that holds a whole model, or the folder that holds it as input tables."""
+    source = _find_model(spark, model_dir, kind) if model_dir else data_dir
+    if source is None:
+        raise FileNotFoundError(f"no {kind} model has been published in {model_dir}")
+    return source
+
+
+def _find_model(spark: SparkSession, model_dir: str, kind: str) -> Release | str | None:
+    for folder in (model_dir, f"{model_dir}/{kind}_model"):
+        release = latest_release(spark, folder)
+        if release and release.has("saved_classifiers.parquet"):
+            return release.path
+        if release and release.has(_MARK_OF_KIND[kind]):
+            return release
+    return None
 
 
 def _saved_classifier(spark: SparkSession, data_dir: str, name: str) -> Classifier:

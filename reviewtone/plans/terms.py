@@ -48,10 +48,13 @@ def tfidf_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     return vectorizer.long_form(stored, "features", "review_id")
 
 
-def tfidf_saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_saved_vocabulary(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Turn new reviews into TF-IDF features with the released vocabulary; nothing is learned."""
-    vectorizer = inputs.saved_vectorizer(spark, data_dir)
-    cleaned = inputs.cleaner(spark, data_dir).plain_text(inputs.messages(spark, data_dir))
+    vectorizer = inputs.saved_vectorizer(spark, data_dir, model_dir)
+    cleaner = inputs.saved_cleaner(spark, data_dir, model_dir, "sparse")
+    cleaned = cleaner.plain_text(inputs.messages(spark, data_dir))
     featured = vectorizer.transform(cleaned, "cleaned").select("message_id", "features")
     return vectorizer.long_form(once_per_message(featured), "features", "message_id")
 
@@ -85,10 +88,13 @@ def negation_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where("n_positive + n_negative >= 2")
 
 
-def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_drift(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Compare a fresh vocabulary with the released one, to see what retraining changes."""
-    settings = inputs.term_settings(spark, data_dir)
-    saved = read_table(spark, data_dir, "saved_vocabulary").selectExpr("term", "idf AS saved_idf")
+    released = inputs.saved_vectorizer(spark, data_dir, model_dir)
+    settings = released.settings
+    saved = released.table(spark).selectExpr("term", "idf AS saved_idf")
 
     # One count serves both vocabularies. Most terms are too rare for either and are not stored.
     frequencies = materialize(
@@ -114,10 +120,13 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_coverage(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Track day by day how much of the incoming text the released vocabulary still knows."""
-    vectorizer = inputs.saved_vectorizer(spark, data_dir)
-    cleaned = inputs.cleaner(spark, data_dir).plain_text(inputs.messages(spark, data_dir))
+    vectorizer = inputs.saved_vectorizer(spark, data_dir, model_dir)
+    cleaner = inputs.saved_cleaner(spark, data_dir, model_dir, "sparse")
+    cleaned = cleaner.plain_text(inputs.messages(spark, data_dir))
     termed = cleaned.withColumn("terms", vectorizer.settings.terms("cleaned"))
     known_pairs = F.filter(
         sparse_cells(F.col("known")), lambda cell: vectorizer.term_at(cell["index"]).contains(" ")

@@ -1,9 +1,15 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from reviewtone.__main__ import all_jobs, main
+from reviewtone.operators.frames import literal_table
+from reviewtone.plans import inputs
+from reviewtone.plans.shared_sql import MESSAGES
 from reviewtone.sources.storage import current_release
+from tests import tables
+from tests.brute_force import cleaned_texts
 
 
 @pytest.fixture(autouse=True)
@@ -18,6 +24,19 @@ def test_a_report_is_shown_and_published(spark, odd_dir, output_dir, capsys):
     assert {row.bin for row in stored.collect()} == {0, 1}
 
 
+def test_a_model_trained_on_csv_files_cleans_what_it_scores(spark, odd_dir, tmp_path):
+    uploads, out, labels = (f"{tmp_path}/{name}" for name in ("uploads.csv", "out", "labels"))
+    Path(uploads).write_bytes(tables.as_csv(tables.made_up_reviews(60, seed=8)).encode())
+    main(["sparse_train_evaluate", odd_dir, "--output", out, "--set", f"csv_path={uploads}"])
+    main(["sparse_score_texts", odd_dir, "--output", labels, "--set", f"model_dir={out}"])
+
+    texts = cleaned_texts(odd_dir, MESSAGES, "plain")
+    cleaned = literal_table(spark, message_id=list(texts), review=list(texts.values()))
+    as_given = replace(inputs.saved_sparse_model(spark, odd_dir, out), cleaner=None)
+    scored = current_release(spark, labels).read("predictions")
+    assert sorted(scored.collect()) == sorted(as_given.score(cleaned).drop("review").collect())
+
+
 def test_settings_within_a_group(spark, odd_dir, output_dir):
     settings = ["--set", "embedding.dimensions=4", "--set", "embedding.passes=1"]
     main(["train_word_vectors", odd_dir, "--output", output_dir, *settings])
