@@ -13,10 +13,14 @@ def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
     """Run ``work`` for each item concurrently, and return the results in order.
 
     Iterative fits and small reads or writes leave most cores idle, which their neighbours can use.
+    After a failure, the items that have not begun are given up.
     """
     with ThreadPoolExecutor(_MAX_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in started]
+        try:
+            return [future.result() for future in started]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -1,20 +1,21 @@
-"""Scoring the whole archive into a table laid out by model and month, in resumable steps.
+"""Scoring the whole archive into a table laid out by month and model, one month at a time.
 
-Rows are only ever appended, under ``predictions/model=…/month=…/attempt=…``. A published ledger
+Rows are only ever appended, under ``predictions/month=…/attempt=…/model=…``. A published ledger
 names the attempt that holds each finished month. Rows of a stopped or superseded attempt are thus
 never read, and redoing a month switches over in one step.
 """
 
 import uuid
 from collections.abc import Sequence
-from itertools import batched
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtone.concurrency import side_by_side
 from reviewtone.models.pair import row_per_model, with_both_margins
 from reviewtone.plans import inputs
-from reviewtone.sources.storage import job_folder, latest_release, publish
+from reviewtone.sources.storage import job_folder, latest_release, materialize, publish
 from reviewtone.sources.tables import read_table
 
 _COLUMNS = "review_id bigint, model string, month string, p_positive double, predicted string"
@@ -26,48 +27,48 @@ def backfill_predictions(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     redo: Sequence[str] = (),
-    months_per_step: int = 25,
 ) -> DataFrame:
     """Score every review with both released models, skipping the months that are finished.
 
+    One scan sorts the pending reviews into a scratch table by month. Each month is then scored
+    and committed on its own, a few side by side, so a stop loses only the months in progress.
     ``redo`` names finished months, as ``YYYY-MM`` or ``unknown``, that are to be scored again.
     """
     folder = job_folder(spark, output_dir, "backfill")
-    finished = _finished_months(spark, folder)
+    finished, one_writer = _finished_months(spark, folder), Lock()
+    reviews = read_table(spark, data_dir, "reviews").withColumn("month", F.expr(_MONTH))
+    pending = reviews.where(~F.col("month").isin(sorted(finished.keys() - set(redo))))
+    by_month = pending.select("review_id", "review", "month").hint("rebalance", "month")
+    pending = materialize(by_month, partition_by=["month"])
+    models = inputs.saved_models(spark, data_dir, model_dir)
+    scored = row_per_model(with_both_margins(pending, *models), "review_id", "month")
 
-    # One row per calendar month, however large the archive is.
-    months = (
-        read_table(spark, data_dir, "reviews")
-        .groupBy(F.expr(_MONTH).alias("month"))
-        .agg(F.min("posted_at").cast("string"), F.max("posted_at").cast("string"))
-        .collect()
-    )
-    pending = sorted(row for row in months if row.month not in finished or row.month in redo)
-    if pending:
-        reviews = inputs.reviews(spark, data_dir).withColumn("month", F.expr(_MONTH))
-        models = inputs.saved_models(spark, data_dir)
-        for step in batched(pending, months_per_step):
-            attempt = uuid.uuid4().hex[:12]
-            margins = with_both_margins(_within(reviews, step), *models)
-            scored = row_per_model(margins.hint("rebalance", "month"), "review_id", "month")
-            scored.drop("margin").withColumn("attempt", F.lit(attempt)).write.parquet(
-                f"{folder}/predictions", mode="append", partitionBy=["model", "month", "attempt"]
-            )
-            finished |= {row.month: attempt for row in step}
+    def finish(month: str) -> None:
+        attempt = uuid.uuid4().hex[:12]
+        scored.where(F.col("month") == month).drop("month", "margin").write.parquet(
+            _attempt_folder(folder, month, attempt), partitionBy="model"
+        )
+        with one_writer:
             with publish(spark, f"{folder}/ledger") as ledger:
-                ledger.write_json("months.json", finished)
+                ledger.write_json("months.json", finished | {month: attempt})
+            finished[month] = attempt
+
+    # One row per calendar month, however large the archive is.
+    months = sorted(month for (month,) in pending.select("month").distinct().collect())
+    side_by_side(spark, finish, months)
     return read_backfill(spark, folder)
 
 
 def read_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The predictions of all finished months."""
-    current = [f"{month}/{attempt}" for month, attempt in _finished_months(spark, folder).items()]
-    if not current:
+    paths = [_attempt_folder(folder, *entry) for entry in _finished_months(spark, folder).items()]
+    if not paths:
         return spark.createDataFrame([], _COLUMNS)
-    stored = spark.read.schema(f"{_COLUMNS}, attempt string").parquet(f"{folder}/predictions")
-    in_force = stored.where(F.concat_ws("/", "month", "attempt").isin(current))
-    return in_force.select("review_id", "model", "month", "p_positive", "predicted")
+    reader = spark.read.schema(f"{_COLUMNS}, attempt string")
+    stored = reader.option("basePath", f"{folder}/predictions").parquet(*paths)
+    return stored.select("review_id", "model", "month", "p_positive", "predicted")
 
 
 def _finished_months(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -75,12 +76,5 @@ def _finished_months(spark: SparkSession, folder: str) -> dict[str, str]:
     return ledger.read_json("months.json") if ledger else {}
 
 
-def _within(reviews: DataFrame, step: Sequence[tuple]) -> DataFrame:
-    """The reviews of some ``(month, first time, last time)``, by a filter that reaches the scan."""
-    spans = [
-        f"posted_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        if first
-        else "posted_at IS NULL"
-        for _, first, last in step
-    ]
-    return reviews.where(" OR ".join(spans))
+def _attempt_folder(folder: str, month: str, attempt: str) -> str:
+    return f"{folder}/predictions/month={month}/attempt={attempt}"

@@ -81,13 +81,13 @@ def test_a_new_report_replaces_the_old_one(spark, odd_dir, make_data, output_dir
 
 def test_upserts_survive_stops_repeats_and_late_feeds(spark, make_data, output_dir, monkeypatch):
     data_dir = make_data(review_feed=FEED[30:])
-    before = sorted(corpus.corpus_upsert(spark, data_dir, output_dir).collect())
+    before = sorted(corpus.corpus_upsert(spark, data_dir, output_dir).drop("action").collect())
 
     replace_table(data_dir, "review_feed", FEED[:30])
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        stop_after_writing(patched, "corpus")
+        stop_after_writing(patched, "rows")
         corpus.corpus_upsert(spark, data_dir, output_dir)
-    in_force = current_release(spark, output_dir).read("corpus").select(*before[0].asDict())
+    in_force = corpus.read_corpus(spark, output_dir).select(*before[0].asDict())
     assert sorted(in_force.collect()) == before
 
     corpus.corpus_upsert(spark, data_dir, output_dir)
@@ -97,6 +97,21 @@ def test_upserts_survive_stops_repeats_and_late_feeds(spark, make_data, output_d
     assert_matches_sql(merged, at_once, data_dir)
 
 
+def test_a_merge_writes_only_changed_rows_and_keeps_all_columns(spark, make_data, output_dir):
+    reviews = tables.awkward_tables()["reviews"]
+    edit = (1, reviews[1][0], 99, None, tables.START, "edited")
+    data_dir = make_data(review_feed=[edit])
+    corpus.corpus_upsert(spark, data_dir, output_dir)
+    replace_table(data_dir, "review_feed", [edit, (2, 5, 8, tables.START, tables.START, "new")])
+    corpus.corpus_upsert(spark, data_dir, output_dir)
+    release = current_release(spark, output_dir)
+    assert release.read("rows").count() == 1 and not release.has("combined")
+
+    reviews[1] = (*reviews[1][:3], "edited", reviews[1][4])
+    stored = corpus.read_corpus(spark, output_dir).drop("version")
+    assert sorted(stored.collect()) == [(5, 8, tables.START, "new", None), *reviews]
+
+
 def test_term_frequencies_count_nothing_twice(spark, make_data, output_dir, monkeypatch):
     data_dir = make_data(review_feed=FEED[30:])
     terms.refresh_term_stats(spark, data_dir, output_dir)
@@ -115,22 +130,22 @@ def test_term_frequencies_count_nothing_twice(spark, make_data, output_dir, monk
 def test_a_stopped_backfill_skips_its_finished_months(spark, odd_dir, output_dir, monkeypatch):
     write_json = Release.write_json
 
-    def stop_before_the_second_entry(release, *arguments):
-        if release.number == 1:
+    def stop_before_the_third_entry(release, *arguments):
+        if release.number == 2:
             raise InterruptedError
         write_json(release, *arguments)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Release, "write_json", stop_before_the_second_entry)
-        backfill.backfill_predictions(spark, odd_dir, output_dir, months_per_step=2)
+        patched.setattr(Release, "write_json", stop_before_the_third_entry)
+        backfill.backfill_predictions(spark, odd_dir, output_dir)
     visible = backfill.read_backfill(spark, output_dir)
-    assert {row.month for row in visible.collect()} == {"2025-01", "2025-02"}
+    assert len({row.month for row in visible.collect()}) == 2
 
     resumed = backfill.backfill_predictions(spark, odd_dir, output_dir)
     assert_matches_sql(resumed, backfill_sql.BACKFILL_PREDICTIONS, odd_dir)
-    ledger = releases(spark, f"{output_dir}/ledger")
-    first, last = (entry.read_json("months.json") for entry in ledger)
-    assert first.items() < last.items()
+    assert set(visible.inputFiles()) < set(resumed.inputFiles())
+    ledger = [entry.read_json("months.json") for entry in releases(spark, f"{output_dir}/ledger")]
+    assert [len(months) for months in ledger] == [1, 2, 3, 4, 5]
 
 
 def test_redoing_a_month_leaves_the_others_alone(spark, make_data, output_dir):
