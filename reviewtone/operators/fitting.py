@@ -14,9 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,16 +107,6 @@ class TrainingSet:
             )
             yield progress
 
-    def fit_with_offset(self, settings: FitSettings) -> np.ndarray:
-        """Fit without an intercept, holding the weight of the last feature at 1."""
-        free = np.full(self.n_features - 1, np.inf)
-        estimator = self._estimator(settings).setParams(
-            fitIntercept=False,
-            lowerBoundsOnCoefficients=DenseMatrix(1, self.n_features, np.r_[-free, 1.0]),
-            upperBoundsOnCoefficients=DenseMatrix(1, self.n_features, np.r_[free, 1.0]),
-        )
-        return self._solve(estimator, self._examples, settings).coefficients.toArray()[:-1]
-
     def _require_both_classes(self) -> None:
         if not 0 < self.n_positive < self.size:
             raise ValueError(
@@ -145,22 +134,6 @@ class TrainingSet:
         return estimator.fit(weighted.coalesce(self._max_tasks))
 
 
-def adjust(classifier: Classifier, examples: DataFrame, settings: FitSettings) -> Classifier:
-    """Move a classifier towards new examples without forgetting what it has learned.
-
-    This minimizes ``c`` times the loss on the new examples plus half the squared *change* of the
-    coefficients, so a term that they do not hold keeps its weight. One class alone is fine.
-    """
-    scored = classifier.margins(examples).withColumn("one", F.lit(1.0))
-    assembler = VectorAssembler(inputCols=["features", "one", "margin"], outputCol="extended")
-    extended = assembler.transform(scored).selectExpr("extended AS features", "target")
-    training = TrainingSet(extended, len(classifier.weights) + 2)
-    if not training.size:
-        return classifier
-    change = training.fit_with_offset(settings)
-    return Classifier(classifier.weights + change[:-1], classifier.intercept + float(change[-1]))
-
-
 def _variance_floor(spark: SparkSession, n_features: int, c: float) -> DataFrame:
     """One all but weightless example that lets the solver converge several times sooner.
 

@@ -8,88 +8,153 @@ from pyspark.sql import functions as F
 
 from reviewtone.functions.metrics import metric
 from reviewtone.models.dense import fused
-from reviewtone.operators.classifier import Classifier
 from reviewtone.operators.evaluation import confusion_counts, is_usable
-from reviewtone.operators.feed import current_versions, version
-from reviewtone.operators.fitting import FitSettings, adjust
+from reviewtone.operators.feed import VERSION_TYPE, current_versions, version
+from reviewtone.operators.fitting import FitSettings
 from reviewtone.operators.frames import spread
+from reviewtone.operators.online import OnlineClassifier
 from reviewtone.operators.terms import document_frequencies, smooth_idf
 from reviewtone.plans import inputs
-from reviewtone.sources.review_csv import ACCEPTED, vet_uploads
-from reviewtone.sources.storage import checkpoint, is_published, job_folder, latest_release, publish
+from reviewtone.sources.review_csv import ACCEPTED, VETTED_SCHEMA, vet_files, vet_uploads
+from reviewtone.sources.storage import checkpoint, find_release, job_folder, latest_release, publish
 from reviewtone.streaming.repeats import first_deliveries
 from reviewtone.streaming.sinks import Pace, StreamTable
+from reviewtone.streaming.weekly import WeeklyReleases, next_monday
 
 # No token is empty. Every document is given this one, so its frequency is the document count.
 _EVERY_DOCUMENT = ""
 
 
 def stream_ingest_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_path: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Append uploaded CSV files to the corpus as they arrive; bad ones go to quarantine.
 
-    The table ``records`` is laid out by verdict, so both commit together.
+    The files arrive in the folder ``csv_path`` or, without one, in the table ``review_files``.
+    One table holds all records with their verdicts, so corpus and quarantine commit together.
     """
-    folder = job_folder(spark, output_dir, "stream-ingest")
-    vetted = vet_uploads(pace.read(spark, data_dir, "review_files"))
-    writer = vetted.writeStream.format("parquet").partitionBy("verdict")
-    pace.run(spark, writer.option("path", f"{folder}/records"), folder)
-    records = spark.read.schema(vetted.schema).parquet(f"{folder}/records")
+    table = StreamTable(spark, job_folder(spark, output_dir, "stream-ingest"), VETTED_SCHEMA)
+
+    def vet_listed(batch: DataFrame) -> DataFrame:
+        paths = batch.toArrow()["path"].to_pylist()
+        return vet_files(spark, paths) if paths else table.read([])
+
+    if csv_path:
+        records = table.follow(pace.list_files(spark, csv_path), vet_listed, pace)
+    else:
+        records = table.follow(pace.read(spark, data_dir, "review_files"), vet_uploads, pace)
     return records.where(F.col("verdict") == ACCEPTED).selectExpr(
         "file_id", "record_no", "date(uploaded_at) AS upload_day", "review", "sentiment"
     )
 
 
 def stream_sparse_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Label each message once with the released TF-IDF model as it arrives."""
-    model = inputs.saved_sparse_model(spark, data_dir)
+    model = inputs.saved_sparse_model(spark, data_dir, model_dir)
     table = StreamTable(
         spark,
         job_folder(spark, output_dir, "stream-sparse"),
         "message_id bigint, review_id bigint, p_positive double, predicted string",
     )
 
-    def predictions(batch: DataFrame) -> DataFrame:
-        return model.score(batch).select("message_id", "review_id", "p_positive", "predicted")
+    def predictions(rows: DataFrame) -> DataFrame:
+        return model.score(rows).select("message_id", "review_id", "p_positive", "predicted")
 
     messages = pace.read(spark, data_dir, "review_feed").select("message_id", "review_id", "review")
-    return table.follow(first_deliveries(messages, ["message_id"]), predictions, pace)
+    return _follow_messages(table, messages, predictions, model.is_row_wise, pace)
 
 
 def stream_dense_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Label each message once with the released word-embedding model as it arrives."""
-    model = inputs.saved_dense_model(spark, data_dir)
+    model = inputs.saved_dense_model(spark, data_dir, model_dir)
     table = StreamTable(
         spark,
         job_folder(spark, output_dir, "stream-dense"),
         "message_id bigint, review_id bigint, n_known bigint, p_positive double, predicted string",
     )
 
-    def predictions(batch: DataFrame) -> DataFrame:
-        return model.score(batch).drop("review", "margin")
+    def predictions(rows: DataFrame) -> DataFrame:
+        return model.score(rows).drop("review", "margin")
 
     messages = pace.read(spark, data_dir, "review_feed").select("message_id", "review_id", "review")
-    return table.follow(first_deliveries(messages, ["message_id"]), predictions, pace)
+    return _follow_messages(table, messages, predictions, model.is_row_wise, pace)
+
+
+def stream_weekly_releases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Retrain the TF-IDF model weekly, and label each message with the release live on arrival.
+
+    After each week with labelled uploads, a model of all uploads so far goes live on Monday at
+    00:00 UTC. The running stream trains it when the feed reaches that day, and saves it under
+    ``releases``. Until the first release, ``release_day`` is null and the released model applies.
+    """
+    saved = inputs.saved_sparse_model(spark, data_dir, model_dir)
+    table = StreamTable(
+        spark,
+        job_folder(spark, output_dir, "stream-weekly"),
+        "message_id bigint, release_day date, n_terms bigint, p_positive double, predicted string",
+    )
+    weekly = WeeklyReleases(spark, data_dir, table.folder, saved)
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        return saved.cleaner.plain_text(rows).drop("review")
+
+    def predictions(rows: DataFrame) -> DataFrame:
+        rows, scored = checkpoint(rows), table.read([])
+        mondays = [monday for (monday,) in rows.select("monday").distinct().collect()]
+        for monday, day, model in weekly.live_on(mondays):
+            week = rows.where(F.col("monday") == monday).withColumn("release_day", F.lit(day))
+            labelled = replace(model, cleaner=None).score(week, "cleaned")
+            scored = scored.union(labelled.select(scored.columns))
+        return scored
+
+    monday = F.date_sub(next_monday("received_at"), 7).alias("monday")
+    messages = pace.read(spark, data_dir, "review_feed").select("message_id", monday, "review")
+    return _follow_messages(table, messages, cleaned, saved.is_row_wise, pace, predictions)
 
 
 def stream_current_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep one prediction per review, that of its latest edit, however the edits arrive.
 
     The latest version wins whenever rows are merged, so repeats need no stream state.
     """
-    model = inputs.saved_sparse_model(spark, data_dir)
+    model = inputs.saved_sparse_model(spark, data_dir, model_dir)
     table = StreamTable(
         spark,
         job_folder(spark, output_dir, "stream-current"),
-        "review_id bigint, version struct<written_at: timestamp_ntz, message_id: bigint>, "
-        "p_positive double, predicted string",
+        f"review_id bigint, version {VERSION_TYPE}, p_positive double, predicted string",
         merge=current_versions,
     )
 
@@ -101,10 +166,15 @@ def stream_current_predictions(
 
 
 def stream_daily_film_sentiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Follow each film's predicted sentiment by the day of writing; no message is too late."""
-    model = inputs.saved_sparse_model(spark, data_dir)
+    model = inputs.saved_sparse_model(spark, data_dir, model_dir)
     table = StreamTable(
         spark,
         job_folder(spark, output_dir, "stream-films"),
@@ -112,8 +182,9 @@ def stream_daily_film_sentiment(
         merge=_sum_by("film_id", "day"),
     )
 
-    def figures(batch: DataFrame) -> DataFrame:
-        return model.score(batch).selectExpr(
+    def figures(rows: DataFrame) -> DataFrame:
+        return model.score(rows).selectExpr(
+            "message_id",
             "film_id",
             "day",
             "1L AS n_messages",
@@ -126,7 +197,9 @@ def stream_daily_film_sentiment(
         .where("film_id IS NOT NULL AND written_at IS NOT NULL")
         .selectExpr("message_id", "film_id", "date(written_at) AS day", "review")
     )
-    days = table.follow(first_deliveries(messages, ["message_id"]), figures, pace)
+    days = _follow_messages(
+        table, messages, figures, model.is_row_wise, pace, lambda rows: rows.drop("message_id")
+    )
     return days.withColumn("mean_p", F.expr("sum_p / n_messages")).drop("sum_p")
 
 
@@ -159,12 +232,15 @@ def stream_word_idf(
     folder = job_folder(spark, output_dir, "stream-idf")
     table = StreamTable(spark, folder, "term string, df bigint", merge=_sum_by("term"))
 
-    def frequencies(batch: DataFrame) -> DataFrame:
-        tokens = F.array_append(fused(F.col("tokens")), _EVERY_DOCUMENT)
-        return document_frequencies(cleaner.negated(batch), tokens)
+    def terms(rows: DataFrame) -> DataFrame:
+        distinct = F.array_distinct(fused(F.col("tokens"))).alias("terms")
+        return cleaner.negated(rows).select("message_id", distinct)
+
+    def frequencies(rows: DataFrame) -> DataFrame:
+        return document_frequencies(rows, F.array_append("terms", _EVERY_DOCUMENT))
 
     messages = pace.read(spark, data_dir, "review_feed").select("message_id", "review")
-    counts = table.follow(first_deliveries(messages, ["message_id"]), frequencies, pace)
+    counts = _follow_messages(table, messages, terms, cleaner.is_row_wise, pace, frequencies)
     is_total = F.col("term") == _EVERY_DOCUMENT
     n_documents = counts.where(is_total).select("df").scalar()
     return counts.where(~is_total).withColumn("idf", smooth_idf(F.col("df"), n_documents))
@@ -175,33 +251,65 @@ def stream_update_classifier(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    model_dir: str | None = None,
     pace: Pace = Pace(),
     fitting: FitSettings = FitSettings(c=1.0, max_iter=100, tolerance=1e-4),
 ) -> DataFrame:
-    """Adjust the released sparse classifier with each batch of uploaded labelled reviews.
+    """Adjust the released sparse classifier with each uploaded file of labelled reviews.
 
-    Only the weights are carried from batch to batch, so old files are never needed again;
-    ``fitting.c`` says how far one batch may move them. Unlike the other streams, the result
-    depends on the order of the batches. Each term comes with its released and its new weight.
+    Files take effect in the order of their upload days, each with an update of its own, and
+    ``fitting.c`` says how far one file may move the weights. Batch boundaries and restarts change
+    nothing, and old files are never needed again. Each release is a whole model, beside the
+    ``applied_files`` and the ``quarantine`` of its batch. In the result, each term comes with its
+    released and its new weight.
     """
-    saved = inputs.saved_sparse_model(spark, data_dir)
+    saved = inputs.saved_sparse_model(spark, data_dir, model_dir)
     folder = job_folder(spark, output_dir, "stream-classifier")
 
-    def current() -> Classifier:
-        release = latest_release(spark, folder)
-        return Classifier.load(release) if release else saved.classifier
+    def current() -> OnlineClassifier:
+        if release := latest_release(spark, folder):
+            return OnlineClassifier.load(release)
+        return OnlineClassifier.starting(saved.classifier)
 
     def learn(files: DataFrame, number: int) -> None:
-        if not is_published(spark, folder, number):
-            records = checkpoint(vet_uploads(spread(files)).select("review", "sentiment"))
-            examples = saved.features(inputs.labelled(records))
-            adjusted = adjust(current(), examples, fitting)
-            with publish(spark, folder, number) as release:
-                adjusted.save(release)
+        if find_release(spark, folder, number):
+            return
+        records = checkpoint(vet_uploads(spread(files)))
+        featured = saved.features(inputs.labelled(records))
+        examples = checkpoint(featured.select("file_id", "uploaded_at", "features", "target"))
+        state, day = current(), F.col("uploaded_at").cast("date")
+        for (each,) in sorted(examples.select(day).distinct().collect()):
+            state = state.learn(examples.where(day == each), each, fitting)
+        with publish(spark, folder, number) as release:
+            replace(saved, classifier=state.classifier).save(release)
+            state.save(release)
+            release.write_all(
+                applied_files=examples.groupBy("file_id", "uploaded_at").count(),
+                quarantine=records.where(F.col("verdict") != ACCEPTED),
+            )
 
     uploads = pace.read(spark, data_dir, "review_files")
     pace.run(spark, uploads.writeStream.foreachBatch(learn), folder)
-    return replace(saved, classifier=current()).term_weights(spark, saved.classifier)
+    return replace(saved, classifier=current().classifier).term_weights(spark, saved.classifier)
+
+
+def _follow_messages(
+    table: StreamTable,
+    messages: DataFrame,
+    digest: Callable[[DataFrame], DataFrame],
+    is_row_wise: bool,
+    pace: Pace,
+    rows_of: Callable[[DataFrame], DataFrame] = lambda digested: digested,
+) -> DataFrame:
+    """Add ``rows_of`` the ``digest`` of each message to the table, once however often it comes.
+
+    The text is digested where it is read, so only the digest is shuffled to find repeats. A word
+    table too large for that has to be joined, which a stream can only do batch by batch.
+    """
+    if is_row_wise:
+        return table.follow(first_deliveries(digest(messages), ["message_id"]), rows_of, pace)
+    firsts = first_deliveries(messages, ["message_id"])
+    return table.follow(firsts, lambda batch: rows_of(digest(batch)), pace)
 
 
 def _sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -1,5 +1,7 @@
-"""Holding a job's result against a SQL statement."""
+"""Holding a job's result against a SQL statement, and looking at its plan."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,12 @@ from pyspark.sql import DataFrame
 from reviewtone.sources.tables import SCHEMAS
 
 
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -4,8 +4,9 @@ from pyspark.ml.functions import array_to_vector
 
 from reviewtone.models.sparse import SparseModel
 from reviewtone.operators.classifier import Classifier
-from reviewtone.operators.fitting import FitSettings, TrainingSet, adjust
+from reviewtone.operators.fitting import FitSettings, TrainingSet
 from reviewtone.operators.frames import literal_table
+from reviewtone.operators.online import best_change
 from reviewtone.operators.terms import TermSettings
 from reviewtone.plans import classifiers
 from reviewtone.plans.shared_sql import LABELLED, REVIEWS
@@ -118,13 +119,14 @@ def test_constant_and_zero_features_do_not_upset_the_fit(spark):
 
 
 @pytest.mark.parametrize("y", [[1, 0, 1, 1, 0, 0], [1] * 6])
-def test_adjusting_balances_the_new_loss_against_the_change(spark, y):
+def test_adjusting_balances_the_new_loss_against_the_change(y):
     features = np.column_stack([np.random.default_rng(1).normal(size=(6, 2)), np.zeros(6)])
     before = np.array([0.3, 1.0, -2.0, 4.0])
     settings = FitSettings(c=2.0, tolerance=1e-10)
-    adjusted = adjust(Classifier(before[1:], before[0]), examples(spark, features, y), settings)
+    design = np.column_stack([np.ones(6), features])
+    cells = *np.indices(design.shape).reshape(2, -1), design.ravel()
 
-    after = np.r_[adjusted.intercept, adjusted.weights]
+    after = before + best_change(cells, design @ before, np.array(y), settings)
     errors = brute_force.probabilities(features, after) - y
     loss_gradient = np.r_[errors.sum(), errors @ features]
     np.testing.assert_allclose(before - after, settings.c * loss_gradient, atol=1e-3)

@@ -1,18 +1,23 @@
 """Tables too large to send to every task take another route, with the same results."""
 
+from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reviewtone.functions.tokens import split_tokens
+from reviewtone.operators import pooling
 from reviewtone.operators.frames import collect_bounded, literal_table
-from reviewtone.operators.lookup import MAX_SHIPPED_KEY_BYTES, Lookup
+from reviewtone.operators.lookup import MAX_SHIPPED_KEY_BYTES, Lookup, hot_keys
 from reviewtone.operators.packed_vectors import mean_by_key, pack, unpack
 from reviewtone.operators.phrases import join_phrases
 from reviewtone.operators.pooling import pool, weighted_vectors
+from reviewtone.operators.skew import join_salted
 from reviewtone.plans import embeddings_sql, inputs, scoring, scoring_sql, text_sql
+from reviewtone.streaming import jobs, jobs_sql
 from tests.comparing import assert_matches_sql
 
 
@@ -52,8 +57,43 @@ def test_dense_scoring_by_join(spark, data_dir, output_dir):
 def test_pooling_by_join(spark, data_dir):
     documents = inputs.negated_reviews(spark, data_dir).select("review_id", "tokens")
     embeddings = weighted_vectors(*inputs.saved_embeddings(spark, data_dir))
-    pooled = pool(documents, embeddings, 200, max_broadcast_bytes=5 * 800).drop("tokens")
-    assert_matches_sql(pooled, embeddings_sql.REVIEW_VECTORS, data_dir)
+    with (
+        patch.object(pooling, "materialize", wraps=pooling.materialize) as scratch_writes,
+        pool(documents, embeddings, 200, max_broadcast_bytes=5 * 800) as pooled,
+    ):
+        assert_matches_sql(pooled.drop("tokens"), embeddings_sql.REVIEW_VECTORS, data_dir)
+    assert scratch_writes.call_count == 1
+
+
+def test_one_long_token_does_not_change_the_route(spark):
+    huge = "a" * (10 * MAX_SHIPPED_KEY_BYTES)
+    table = literal_table(spark, word=[huge, "b"], vector=[[1.0], [3.0]], weight=[1.0, 1.0])
+    assert Lookup(table.select("word", "weight"), max_entries=11).is_shipped
+    assert not Lookup(table.select("word", "weight"), max_entries=10).is_shipped
+    documents = literal_table(spark, tokens=[[huge] * 30 + ["b"] * 2 + ["c"]])
+    with pool(documents, table, 1) as pooled:
+        assert not pooled.inputFiles() and pooled.first().vector == [36 / 32]
+    assert {key for (key,) in hot_keys(documents, "tokens", 11).collect()} == {huge, "b"}
+
+
+def test_a_stream_with_a_model_too_large_to_ship(spark, odd_dir, monkeypatch):
+    model = replace(inputs.saved_dense_model(spark, odd_dir), max_shipped_entries=5)
+    monkeypatch.setattr(inputs, "saved_dense_model", lambda *_: model)
+    scored = jobs.stream_dense_scoring(spark, odd_dir)
+    assert_matches_sql(scored, jobs_sql.STREAM_DENSE_SCORING, odd_dir)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    rows = spark.range(9_000).selectExpr("id", "if(id < 3000, 0, id) AS key")
+    table = rows.where("key != 4000").groupBy("key").count()
+    joined = join_salted(rows.hint("merge"), table, ["key"], "count", "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(row[:3] for row in found) == sorted(rows.join(table, "key").collect())
+    assert max(Counter(row.task for row in found).values()) < 2_000
 
 
 @pytest.mark.parametrize("max_entries", [1, 100])
