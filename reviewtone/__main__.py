@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from reviewtone.plans import (
     experiments,
     explanations,
     phrases,
+    promotion,
     scoring,
     terms,
     text,
@@ -36,6 +38,7 @@ _JOB_MODULES = (
     embeddings,
     classifiers,
     training,
+    promotion,
     experiments,
     scoring,
     backfill,
@@ -46,22 +49,25 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that starts with ``(spark, data_dir)``."""
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the job modules from ``(spark, data_dir)`` to a DataFrame."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(job).return_annotation is DataFrame
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Parse the command line, run the job and show the start of its result."""
-    jobs = all_jobs()
+    jobs = all_jobs(modules)
     parser = _parser(jobs)
     chosen = parser.parse_args(arguments)
     job = jobs[chosen.job]
