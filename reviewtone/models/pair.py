@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame
 from reviewtone.models.dense import DenseModel
 from reviewtone.models.sparse import SparseModel
 from reviewtone.operators.classifier import with_predictions
+from reviewtone.operators.cleaning import NORMALIZED, with_normalized
 
 
 def with_both_margins(rows: DataFrame, sparse: SparseModel, dense: DenseModel) -> DataFrame:
-    """Add each model's margin for the text ``review``, as the columns ``sparse`` and ``dense``."""
-    scored = sparse.margins(rows).withColumnRenamed("margin", "sparse")
-    return dense.margins(scored).withColumnRenamed("margin", "dense")
+    """Add each model's margin for the text ``review``, as the columns ``sparse`` and ``dense``.
+
+    The text is normalized once for both, and that column is kept.
+    """
+    scored = sparse.margins(with_normalized(rows), NORMALIZED if sparse.cleaner else "review")
+    scored = scored.withColumnRenamed("margin", "sparse")
+    return dense.margins(scored, NORMALIZED).withColumnRenamed("margin", "dense")
 
 
 def row_per_model(margins: DataFrame, *keep: str) -> DataFrame:

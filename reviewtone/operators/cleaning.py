@@ -16,6 +16,12 @@ from reviewtone.operators.lookup import MAX_SHIPPED_ENTRIES, Lookup
 from reviewtone.sources.storage import Release
 
 MAX_STOP_WORDS = 100_000
+NORMALIZED = "_normalized"
+
+
+def with_normalized(rows: DataFrame, text: str = "review") -> DataFrame:
+    """Add :data:`NORMALIZED`, a text with which several cleaners can share their first steps."""
+    return rows.withColumn(NORMALIZED, normalize(F.col(text)))
 
 
 def stop_word_table(stop_words: DataFrame, list_name: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +63,7 @@ class Cleaner:
 
     def plain(self, rows: DataFrame, text: str = "review", name: str = "tokens") -> DataFrame:
         """Add the cleaned tokens. Negation leaves no mark: ``can't stand it`` → ``not stand``."""
-        return self._finish(rows, keep_letters(normalize(F.col(text))), name)
+        return self._finish(rows, keep_letters(_normalized(text)), name)
 
     def negated(self, rows: DataFrame, text: str = "review", name: str = "tokens") -> DataFrame:
         """Add the cleaned tokens with negation marked: ``can't stand it`` → ``not _stand _it``.
@@ -65,7 +71,7 @@ class Cleaner:
         Only the underscore of the mark survives the letter filter. It is part of the token from
         then on, so a marked word is no stop word and has no lemma.
         """
-        marked = mark_negation(normalize(F.col(text)))
+        marked = mark_negation(_normalized(text))
         return self._finish(rows, keep_letters(marked, keep_underscore=True), name)
 
     def plain_text(self, rows: DataFrame, text: str = "review", name: str = "cleaned") -> DataFrame:
@@ -99,3 +105,7 @@ class Cleaner:
     def _finish(self, rows: DataFrame, letters: Column, name: str) -> DataFrame:
         rewritten = self._lookup.attach(rows, F.split(letters, " "), name, or_key=True)
         return rewritten.withColumn(name, drop_short_tokens(F.col(name)))
+
+
+def _normalized(text: str) -> Column:
+    return F.col(text) if text == NORMALIZED else normalize(F.col(text))

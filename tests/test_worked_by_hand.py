@@ -92,7 +92,7 @@ def test_vocabulary_coverage(spark, make_data):
 
 
 def test_grow_phrases(spark, make_data):
-    # With 64 lone words, the tokens and pairs number 67 + 2 in round 1 and 66 + 1 in round 2.
+    # With 64 lone words, the tokens and pairs number 67 + 2 at first and 66 + 1 after one merge.
     lone_words = [f"zz{one}{other}" for one in "abcdefgh" for other in "abcdefgh"]
     data_dir = make_data(reviews=reviews(*["long cold winter"] * 3, *lone_words))
     expected = [
