@@ -102,10 +102,9 @@ def test_examples_follow_the_corpus_wide_counts(spark):
     for column, chance in (("words", 0.01**0.5 + 0.01), ("negatives", 10_000**-0.25)):
         counts = Counter(key for row in rows for key in row[column])
         assert counts[0] == 2_000 and counts[19] == pytest.approx(2_000 * chance, rel=0.2)
-    reaches = range(1, 8)
-    assert {tuple(row.contexts[0]) for row in rows} == {tuple(range(1, n + 1)) for n in reaches}
-    middle = {(*range(9 - n, 9), *range(10, 10 + n)) for n in reaches}
-    assert {tuple(row.contexts[9]) for row in rows} == middle
+    for at, most_back, most_ahead in ((0, 0, 7), (3, 3, 7), (9, 7, 7), (-1, 7, 0)):
+        expected = {(min(reach, most_back), min(reach, most_ahead)) for reach in range(1, 8)}
+        assert {row.windows[at] for row in rows} == expected
 
 
 def test_a_word_that_fills_whole_steps_does_not_run_away(spark):
