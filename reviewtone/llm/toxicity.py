@@ -273,12 +273,12 @@ def _calibrate(
 
 
 def _excess_alarms(savings: np.ndarray, min_saving: int, false_alarm_rate: float) -> np.ndarray:
-    """Alarms beyond those expected by chance, in standard deviations.
+    """Alarms beyond those expected by chance, in standard deviations; 0 if there are no more.
 
     Topic and language shift the chance of a false alarm, so its spread is taken as half its size.
     """
     expected = savings[:, 0] * false_alarm_rate
-    return (savings[:, min_saving] - expected) / np.sqrt(1 + expected + (expected / 2) ** 2)
+    return (savings[:, min_saving] - expected).clip(0) / np.sqrt(1 + expected + (expected / 2) ** 2)
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
