@@ -107,11 +107,14 @@ def drop_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSetting
     print_of_text = fingerprint(F.col("text"), settings.shingle_words).alias("fingerprint")
     classes = _classes(docs.select(identity.alias("row"), print_of_text), F.col("row"), settings)
     keepers = classes.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("row"))
-    # The limit of one row also applies before the shuffle, so repeated rows make no hot key.
-    repeat_number = F.row_number().over(Window.partitionBy("row").orderBy("row"))
-    rows = docs.select(identity.alias("row"), F.struct("*").alias("doc"))
+
+    # Plain keys without nulls let the window and the join share the one shuffle of the texts. The
+    # limit of one row also applies before that shuffle, so repeated rows make no hot key.
+    key, names = ["coalesce(string(row.doc_id), '') AS id", "row.digest"], ["id", "digest"]
+    rows = docs.select(identity.alias("row"), F.struct("*").alias("doc")).selectExpr(*key, "doc")
+    repeat_number = F.row_number().over(Window.partitionBy(names).orderBy("id"))
     distinct = rows.withColumn("repeat", repeat_number).where("repeat = 1")
-    return distinct.join(keepers, "row").select("doc.*")
+    return distinct.join(keepers.selectExpr(*key), names).select("doc.*")
 
 
 def segment_counts(column: str, segment_bits: int) -> Column:
