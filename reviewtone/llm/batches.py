@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 16 * 2**20
+CHUNK_BYTES = 8 * 2**20
 
 
 def map_texts(text: Column, compute: Callable[[list[bytes]], pa.Array], returns: str) -> Column:
@@ -21,7 +21,10 @@ def map_texts(text: Column, compute: Callable[[list[bytes]], pa.Array], returns:
     """
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk.to_pylist()) for chunk in _chunks(texts)])
+        values = pa.concat_arrays([compute(chunk.to_pylist()) for chunk in _chunks(texts)])
+        # Workers outlive their tasks, and Arrow would keep the most memory that any of them used.
+        pa.default_memory_pool().release_unused()
+        return values
 
     utf8 = F.coalesce(text.cast("string"), F.lit("")).cast("binary")
     return F.arrow_udf(over_batch, returns)(utf8)
