@@ -90,7 +90,7 @@ def main(
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reviewtone", description="Run a review sentiment job.")
+    parser = argparse.ArgumentParser(prog="reviewtone", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         description = inspect.getdoc(job)
