@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count, takewhile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtone.concurrency import side_by_side
@@ -69,6 +70,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def pinned(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold partitioned rows on the executors' disks, so that a loop shuffles them only once.
+
+    Spark forgets how a checkpoint or a scratch table is partitioned, but not a filled cache.
+    ``rows`` should come from stored tables, from which a lost executor's share is then rebuilt.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class Release:
     """One version of a job's output: a folder of Parquet tables and small JSON documents."""

@@ -12,7 +12,7 @@ from reviewtone.plans import embeddings, phrases_sql
 from reviewtone.plans.shared_sql import MESSAGES, REVIEWS
 from reviewtone.sources.storage import current_release
 from tests.brute_force import cleaned_texts, rows_of
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, plan_of, run_sql
 
 
 def as_dicts(trained):
@@ -95,6 +95,19 @@ def test_even_a_small_corpus_trains_in_several_tasks_every_pass(spark, sample_di
     assert n_tasks == [8, 8]
 
 
+def test_a_pass_shuffles_vectors_but_no_text(spark, monkeypatch):
+    merge, plans = skipgram._Shards.merge, []
+
+    def record_plan(shards, copies):
+        plans.append(plan_of(copies))
+        return merge(shards, copies)
+
+    monkeypatch.setattr(skipgram._Shards, "merge", record_plan)
+    train_skip_gram(two_topics(spark), ["id"], SkipGramSettings(dimensions=4, passes=1))
+    down_to_the_texts, found, _ = plans[0].partition("InMemoryTableScan")
+    assert found and "Exchange" not in down_to_the_texts
+
+
 def test_examples_follow_the_corpus_wide_counts(spark):
     uses = "transform(sequence(0L, 19L), at -> struct(at AS key, if(at = 19, 10000, 1) AS n))"
     texts = spark.range(2_000).selectExpr("id AS document", "0 AS shard", f"{uses} AS uses")
