@@ -2,8 +2,9 @@
 
 A text is cut into windows of a few words, and each window is compressed twice: with a dictionary
 trained on toxic text and with one trained on ordinary text. A window that the toxic dictionary
-makes enough bytes shorter raises an alarm. The score tells how far a text's alarms exceed those
-that ordinary text of its length raises by chance.
+makes enough bytes shorter raises an alarm. A text is judged by the passage whose alarms look most
+like those of toxic text and least like chance. Abuse is therefore not diluted by a long clean text
+around it, and the stray alarms of a long clean text do not add up.
 
 Toxic documents consist almost wholly of ordinary words, so zstandard's own trainer, which picks
 what is frequent, gives two dictionaries that differ by little but noise. Here they are trained by
@@ -12,7 +13,8 @@ The ordinary one gets the stretches of ordinary words that look like them, so th
 as much as "ass" and raises no alarm.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -28,7 +30,6 @@ from reviewtone.llm.batches import lower_case, map_texts
 from reviewtone.llm.calibration import Calibration
 from reviewtone.llm.examples import count_labels, sample_per_label
 from reviewtone.operators.frames import unnest
-from reviewtone.operators.packed_vectors import from_lists
 from reviewtone.sources.storage import materialize
 
 _FOLDS = 4
@@ -36,6 +37,9 @@ _COUNTS = [f"n_{label}_{fold}" for label in (0, 1) for fold in range(_FOLDS)]
 _SHORTEST_FRAGMENT, _LONGEST_FRAGMENT = 3, 12
 # Lengths are rounded to whole bytes, so a saving of one byte means nothing.
 _MIN_SAVING, _MAX_SAVING = 2, 12
+# The lengths of the passages that are judged, in windows. The last stands for the whole text.
+_PASSAGE_WINDOWS = (32, 128, 512, 2_048, 8_192, math.inf)
+_TALLY_SHAPE = (len(_PASSAGE_WINDOWS), _MAX_SAVING + 1)
 
 _ASCII_PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 # A wide word edge makes a match at the start of a word worth more than one inside a word.
@@ -72,34 +76,50 @@ class Dictionaries:
     def meter(self, window_words: int) -> Callable[[list[bytes]], np.ndarray]:
         """A function that counts the distinct windows of some words by the bytes they save.
 
-        Element ``s`` of its result counts the windows that are at least ``s`` bytes shorter under
-        the toxic dictionary; element 0 counts all windows.
+        Its result has a row for each length of passage, the last for the whole text. Column ``s``
+        holds the most windows in any such passage that are at least ``s`` bytes shorter under the
+        toxic dictionary, so column 0 is the passage's length.
         """
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
         join = (2 * _EDGE).join
 
         def count_savings(words: list[bytes]) -> np.ndarray:
             starts = range(0, len(words), window_words)
-            windows = {join([b"", *words[at : at + window_words], _FILLER]) for at in starts}
-            savings = _lengths(ordinary, windows) - _lengths(toxic, windows)
-            exactly = np.bincount(savings.clip(0, _MAX_SAVING), minlength=_MAX_SAVING + 1)
-            return exactly[::-1].cumsum()[::-1]
+            windows = [join([b"", *words[at : at + window_words], _FILLER]) for at in starts]
+            distinct = dict.fromkeys(windows)
+            return _tally(_lengths(ordinary, distinct) - _lengths(toxic, distinct))
 
         return count_savings
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Two dictionaries with calibrated thresholds.
+class Alarm:
+    """The bytes a window must save to raise an alarm, and how often each kind of text does."""
+
+    min_saving: int
+    ordinary_rate: float
+    toxic_rate: float
+
+    def excess(self, savings: np.ndarray) -> np.ndarray:
+        """By how many alarms each text's worst passage is likelier toxic than ordinary, or 0.
+
+        That is the log-likelihood ratio of the two rates, in units of what one alarm adds to it.
+        A text of many passages has as many chances to look toxic, so the odds are divided by them.
+        """
+        toxic_rate = max(self.toxic_rate, 2 * self.ordinary_rate)
+        lengths = savings[:, :, 0].clip(1)
+        against = lengths * (toxic_rate - self.ordinary_rate) + np.log(lengths[:, -1:] / lengths)
+        break_even = against / math.log(toxic_rate / self.ordinary_rate)
+        return (savings[:, :, self.min_saving] - break_even).max(axis=1, initial=0)
 
-    A window raises an alarm from ``min_saving`` bytes, which a share ``false_alarm_rate`` of
-    ordinary windows does too. ``calibration`` turns a text's excess of alarms into a probability.
-    """
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Two dictionaries, the threshold for an alarm, and the curve from excess to probability."""
 
     dictionaries: Dictionaries
     window_words: int
-    min_saving: int
-    false_alarm_rate: float
+    alarm: Alarm
     calibration: Calibration
 
     @classmethod
@@ -130,21 +150,22 @@ class ToxicityModel:
         dictionaries = _train(fragments, words, settings)
         if len(set(outcomes)) < 2:
             only = Calibration.constant(float(outcomes.any()))
-            return cls(dictionaries, settings.window_words, _MIN_SAVING, 1.0, only)
+            return cls(dictionaries, settings.window_words, Alarm(_MIN_SAVING, 1.0, 1.0), only)
         weights = (np.array([n_labelled[0], n_labelled[1]]) / np.bincount(outcomes))[outcomes]
         return cls(dictionaries, settings.window_words, *_calibrate(savings, outcomes, weights))
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic, from all of its windows, however many.
 
-        A null text, or one without words, scores 0. Equal texts score equally.
+        One toxic passage is enough, wherever it stands. A null text, or one without words, scores
+        0. Equal texts score equally.
         """
 
         def score_texts(texts: list[bytes]) -> pa.Array:
             count_savings = self.dictionaries.meter(self.window_words)
-            savings = np.reshape([count_savings(_words(t)) for t in texts], (-1, _MAX_SAVING + 1))
-            excess = _excess_alarms(savings, self.min_saving, self.false_alarm_rate)
-            return pa.array(np.where(savings[:, 0] > 0, self.calibration(excess), 0.0))
+            savings = np.reshape([count_savings(_words(t)) for t in texts], (-1, *_TALLY_SHAPE))
+            probabilities = self.calibration(self.alarm.excess(savings))
+            return pa.array(np.where(savings[:, -1, 0] > 0, probabilities, 0.0))
 
         return map_texts(text, score_texts, "double")
 
@@ -245,40 +266,43 @@ def _unseen_savings(
     def measure(texts: list[bytes]) -> pa.Array:
         meters = [dictionaries.meter(window_words) for dictionaries in leaving_out]
         savings = [meters[_signature(words) % _FOLDS](words) for words in map(_words, texts)]
-        return pa.array(savings, pa.list_(pa.int64()))
+        return pa.array([each.ravel() for each in savings], pa.list_(pa.int64()))
 
     savings = map_texts(F.col("text"), measure, "array<bigint>").alias("savings")
     table = examples.select(savings, "label").toArrow()
-    return from_lists(table["savings"].combine_chunks(), _MAX_SAVING + 1), table["label"].to_numpy()
+    flat = table["savings"].combine_chunks().flatten().to_numpy()
+    return flat.reshape(-1, *_TALLY_SHAPE), table["label"].to_numpy()
 
 
 def _calibrate(
     savings: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
-) -> tuple[int, float, Calibration]:
-    """The alarm threshold whose calibrated scores err least, with its false alarms and curve.
+) -> tuple[Alarm, Calibration]:
+    """The alarm threshold whose calibrated scores err least, and its curve.
 
     Errors are measured as they are and again with every example pushed towards the other class,
     so of several thresholds that separate the examples, the one with the widest gap wins.
     """
-    ordinary = savings[outcomes == 0].sum(axis=0)
+    windows = np.array([savings[outcomes == label, -1].sum(axis=0) + 1 for label in (0, 1)])
     trials = []
     for min_saving in range(_MIN_SAVING, _MAX_SAVING + 1):
-        rate = float((ordinary[min_saving] + 1) / (ordinary[0] + 1))
-        excess = _excess_alarms(savings, min_saving, rate)
+        alarm = Alarm(min_saving, *(windows[:, min_saving] / windows[:, 0]).tolist())
+        excess = alarm.excess(savings)
         curve = Calibration.fit(excess, outcomes, weights)
         pushed = [curve(excess + push * (1 - 2 * outcomes)) for push in range(4)]
         error = sum(weights @ (each - outcomes) ** 2 / 10**push for push, each in enumerate(pushed))
-        trials.append((error, min_saving, rate, curve))
-    return min(trials)[1:]
-
+        trials.append((error, min_saving, alarm, curve))
+    return min(trials)[2:]
 
-def _excess_alarms(savings: np.ndarray, min_saving: int, false_alarm_rate: float) -> np.ndarray:
-    """Alarms beyond those expected by chance, in standard deviations; 0 if there are no more.
 
-    Topic and language shift the chance of a false alarm, so its spread is taken as half its size.
-    """
-    expected = savings[:, 0] * false_alarm_rate
-    return (savings[:, min_saving] - expected).clip(0) / np.sqrt(1 + expected + (expected / 2) ** 2)
+def _tally(savings: np.ndarray) -> np.ndarray:
+    """The result of :meth:`Dictionaries.meter`, from the bytes that each window saves in turn."""
+    so_far = np.zeros((len(savings) + 1, _MAX_SAVING + 1), np.int32)
+    (np.maximum(savings, 0)[:, None] >= np.arange(_MAX_SAVING + 1)).cumsum(axis=0, out=so_far[1:])
+    tally = np.full(_TALLY_SHAPE, so_far[-1], np.int64)
+    for row, length in enumerate(_PASSAGE_WINDOWS):
+        if length < len(savings):
+            tally[row] = (so_far[length:] - so_far[:-length]).max(axis=0)
+    return tally
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
@@ -296,7 +320,7 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
 
 
-def _lengths(compress: Callable[[bytes], bytes], windows: set[bytes]) -> np.ndarray:
+def _lengths(compress: Callable[[bytes], bytes], windows: Collection[bytes]) -> np.ndarray:
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 

@@ -57,6 +57,22 @@ def test_abuse_at_the_very_end_of_a_long_text_is_found(spark, model):
     assert scores[0] < 0.5 <= scores[1]
 
 
+def test_stray_alarms_do_not_add_up_but_a_short_passage_counts(spark):
+    chance = random.Random(4)
+
+    def with_strays(n_words, n_strays):
+        stretches = [prose(chance, n_words // (n_strays + 1)) for _ in range(n_strays + 1)]
+        return f" {INSULTS[0]} ".join(stretches)
+
+    examples = labelled_texts(600) + [(with_strays(100, 1), 0) for _ in range(5)]
+    numbered = [(at, *example) for at, example in enumerate(examples)]
+    rows = frame(spark, "doc_id long, text string, label int", numbered)
+    clean, passage = with_strays(40_000, 12), abusive(chance, prose(chance, 100))
+    texts = [clean, f"{passage} {clean}", f"{prose(chance, 200_000)} {passage}"]
+    scores = scores_of(spark, ToxicityModel.fit(rows, rows), texts)
+    assert scores[0] < 0.5 <= min(scores[1:])
+
+
 def test_odd_texts_are_not_toxic(spark, model):
     scores = scores_of(spark, model, ODD_TEXTS * 2)
     assert scores[:3] == [0, 0, 0] and scores[: len(ODD_TEXTS)] * 2 == scores
@@ -67,7 +83,7 @@ def test_a_look_alike_in_the_ordinary_dictionary_cancels_the_saving():
     def best_saving(ordinary, word):
         contents = [entry.center(40, b"\0") for entry in (b"  blockhead  ", ordinary)]
         meter = Dictionaries(*contents).meter(4)
-        return np.flatnonzero(meter([b"some", word, b"here"])).max()
+        return np.flatnonzero(meter([b"some", word, b"here"])[-1]).max()
 
     assert best_saving(b"", b"blockheater") > best_saving(b"  blockhea", b"blockheater") == 0
     assert best_saving(b"  blockhea", b"blockhead") >= 2
