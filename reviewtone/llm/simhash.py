@@ -8,7 +8,11 @@ The range join lays several grids over the points. Each has cells of width 1 alo
 leaves the others undivided. Points within distance ``d`` differ along at most ``d`` axes, and the
 grids are chosen so that one of them divides none of those: the two points share a cell there, and
 no neighbouring cells have to be visited. Cell mates that pass the Manhattan bound are then
-compared bit by bit. No link is lost.
+compared bit by bit.
+
+Counts crowd around their mean, so among billions of fingerprints the middle cells fill up. Such a
+cell is divided again along the same axes, with segments of a single bit. Only a dense cloud of near
+copies can crowd one of these finer cells, which several tasks then share. No link is lost.
 """
 
 from collections.abc import Iterator
@@ -38,7 +42,7 @@ class SimHashSettings:
     Only ``shingle_words`` and ``max_distance`` affect the result. Counts of wide segments crowd
     around their mean, so narrow ``segment_bits`` keep cells small. The axes form ``max_distance +
     divided_groups`` groups, of which each grid divides ``divided_groups``: more of them give more
-    grids with emptier cells. A cell with over ``max_cell_points`` is shared among tasks.
+    grids with emptier cells. A cell with over ``max_cell_points`` counts as crowded.
     """
 
     shingle_words: int = 3
@@ -161,28 +165,43 @@ def _classes(prints: DataFrame, order: Column, settings: SimHashSettings) -> Dat
 
 
 def _in_cells(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """``(cell, fingerprint)`` for every grid. Cells whose hashes collide only add candidates."""
+    """Each ``fingerprint`` with its ``cell`` in every grid, and the ``fine_cell`` within that.
+
+    Linked fingerprints differ in at most ``max_distance`` segments. In the grid that divides none
+    of those, they share the fine cell too. Cells whose hashes collide only add candidates.
+    """
     masks = np.array(settings.grid_masks(), np.uint64).view(np.int64)
     point = segment_counts("fingerprint", settings.segment_bits).alias("point")
     return (
         prints.select("fingerprint", point)
         .withColumn("mask", F.explode(F.lit(masks)))
-        .selectExpr("xxhash64(mask, point & mask) AS cell", "fingerprint")
+        .withColumn("cell", F.expr("xxhash64(mask, point & mask)"))
+        .selectExpr("cell", "xxhash64(cell, fingerprint & mask) AS fine_cell", "fingerprint")
     )
 
 
 def _split_crowded_cells(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Like :func:`_in_cells`, with each crowded cell cut into slices that meet two at a time.
+    """``(cell, fingerprint)`` for every grid, with cells of bounded size.
 
-    Cell sizes are estimated from a sample, which decides where a pair meets but not whether.
+    A crowded cell gives way to its fine cells, and a crowded fine cell is cut into slices that meet
+    two at a time. Sizes come from a sample, which decides where a pair meets but not whether.
     """
     one_in = max(1, settings.max_cell_points // _SAMPLED_PER_FULL_CELL)
     sample = prints.where(F.pmod(F.hash("fingerprint"), one_in) == 0)
     n_slices = F.ceil(F.count("*") * one_in / settings.max_cell_points).alias("n_slices")
-    crowded = _in_cells(sample, settings).groupBy("cell").agg(n_slices).where("n_slices > 1")
+
+    def crowded(sampled: DataFrame) -> DataFrame:
+        return materialize(sampled.groupBy("cell").agg(n_slices).where("n_slices > 1"))
+
+    too_coarse = crowded(_in_cells(sample, settings))
+
+    def refined(rows: DataFrame) -> DataFrame:
+        marked = _in_cells(rows, settings).join(too_coarse, "cell", "left")
+        return marked.selectExpr("if(n_slices IS NULL, cell, fine_cell) AS cell", "fingerprint")
+
     return (
-        _in_cells(prints, settings)
-        .join(materialize(crowded), "cell", "left")
+        refined(prints)
+        .join(crowded(refined(sample)), "cell", "left")
         .fillna(1, ["n_slices"])
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "n_slices"))
         .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))

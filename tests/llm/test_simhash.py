@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from reviewtone.llm import jobs
+from reviewtone.llm import jobs, simhash
 from reviewtone.llm.components import connected_components
 from reviewtone.llm.simhash import (
     SimHashSettings,
@@ -111,6 +111,21 @@ def test_the_range_join_loses_no_link_even_in_a_dense_cloud(spark, settings):
     assert smallest_reachable(nodes, found) == smallest_reachable(nodes, expected)
 
 
+def test_unrelated_fingerprints_on_one_point_are_spread_without_being_repeated(spark):
+    chance, settings = random.Random(3), SimHashSettings(max_cell_points=64)
+    seeds = [sum(chance.choice((1, 2)) << at for at in range(0, 64, 2)) for _ in range(1_500)]
+    twins = [flipped(chance, bits ^ 3 << 2 * chance.randrange(32), 1) for bits in seeds]
+    prints = np.array(sorted({*seeds, *twins}), np.uint64)
+    nodes = prints.view(np.int64).tolist()
+    table = literal_table(spark, fingerprint=nodes)
+
+    cells = simhash._split_crowded_cells(table, settings).groupBy("cell").count()
+    n_rows, largest = cells.agg(F.sum("count"), F.max("count")).first()
+    assert n_rows == len(nodes) * len(settings.grid_masks()) and largest <= 64
+    found = spanning_links(table, settings).distinct().collect()
+    assert smallest_reachable(nodes, found) == smallest_reachable(nodes, all_links(nodes, prints))
+
+
 def test_components_of_a_chain_a_hub_and_a_loop(spark):
     chain = random.Random(2).sample(range(100, 140), 40)
     hub = [(5_000, leaf) for leaf in range(1_000, 1_600)]
