@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 from reviewtone.operators.frames import unnest
 from reviewtone.operators.skew import join_salted
-from reviewtone.sources.storage import materialize
+from reviewtone.sources.storage import materialize, pinned
 
 ALLOW, BLOCK = "allow", "block"
 # Rules become part of the query plan. Long lists of hosts belong in the table of seeds.
 MAX_RULES = 1_000
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
-_LINK_TARGET = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^\s"'<>]++)"""
+_NOT_SHOWN = r"<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
+_DISOWNED = r"""[^<>]*?\srel\s*+=\s*+["']?[\w\s]*?\b(?:nofollow|sponsored|ugc)\b"""
+_HREF = r"""\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^\s"'<>]++)"""
+# Comments and scripts are matched too, with an empty target, so that no link is found in them.
+_LINK_TARGET = f"(?is){_NOT_SHOWN}|<a(?!{_DISOWNED}){_HREF}"
+_EDGES_PER_PART = 256
 
 
 @dataclass(frozen=True)
@@ -111,8 +116,11 @@ def host_links(pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     """One row for each ``source`` host and ``target`` host that its pages link to or lie on.
 
     ``n_urls`` counts the links and pages, and ``allow`` and ``block`` those that a rule decides.
+    Links in comments and scripts are none. Nor are those marked ``nofollow``, ``sponsored`` or
+    ``ugc``, so that spam which visitors leave on a site neither harms it nor gains its trust.
     """
-    targets = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK_TARGET))
+    matches = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK_TARGET))
+    targets = F.array_remove(matches, "")
     urls = F.array_append(F.transform(targets, lambda at: F.concat(F.lit("://"), at)), F.col("url"))
     links = _with_rules(unnest(pages, urls, "url", _host(F.col("url")).alias("source")), rules)
     decided = [F.count_if(F.col("verdict") == name).alias(name) for name in (ALLOW, BLOCK)]
@@ -127,21 +135,28 @@ def propagate(
 
     ``links`` holds distinct ``(source, target)``. Links within a host or with an empty host do not
     count. A host splits what it passes on evenly, and one with nowhere to pass it keeps it. Both
-    kinds travel in the same rounds, and a round moves only what arrived in the one before.
+    kinds travel in the same rounds, and a round moves only what arrived in the one before. The
+    edges are placed once, those of a hub in many parts, and no round shuffles them again.
     """
     between_hosts = links.where("source != target AND source != '' AND target != ''")
     both_ways = f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source)"
     edges = between_hosts.selectExpr(f"{both_ways} AS (verdict, host, heir)")
-    key = ["verdict", "host"]
+    key, place = ["verdict", "host"], ["verdict", "host", "part"]
     degrees = materialize(edges.groupBy(*key).agg(F.count("*").alias("degree")))
+    n_parts = F.ceil(F.col("degree") / _EDGES_PER_PART)
+    parted = join_salted(edges, degrees, key, "degree", "heir").select(
+        *key, F.pmod(F.xxhash64("heir"), n_parts).alias("part"), "heir"
+    )
 
     seeds = seeds.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
     waves = [materialize(seeds.select(*key).distinct().withColumn("amount", F.lit(1.0)))]
-    share = settings.damping * F.col("amount") / F.col("degree")
-    while (waves[-1].agg(F.max("amount")).first()[0] or 0) > settings.tolerance:
-        passed = join_salted(edges, waves[-1].join(degrees, key), key, "degree", "heir")
-        received = passed.groupBy("verdict", F.col("heir").alias("host"))
-        waves.append(materialize(received.agg(F.sum(share).alias("amount"))))
+    share = (settings.damping * F.col("amount") / F.col("degree")).alias("share")
+    every_part = F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
+    with pinned(parted.repartition(*place).sortWithinPartitions(*place)) as placed:
+        while (waves[-1].agg(F.max("amount")).first()[0] or 0) > settings.tolerance:
+            sent = waves[-1].join(degrees, key).select(*key, every_part, share)
+            received = placed.join(sent, place).groupBy("verdict", F.col("heir").alias("host"))
+            waves.append(materialize(received.agg(F.sum("share").alias("amount"))))
 
     totals = reduce(DataFrame.unionByName, waves).groupBy("host").pivot("verdict", [ALLOW, BLOCK])
     return totals.sum("amount").toDF("host", "trust", "distrust").fillna(0.0)
