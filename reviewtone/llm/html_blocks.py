@@ -40,8 +40,11 @@ _FURNITURE_WORDS = frozenset(
     notice pagination popup promo related replies reply share sidebar social sponsor sponsored
     subscribe widget""".split()
 )
-# Classes such as "has-sidebar" or "tag-social" describe the content, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?:^|[\s_-])(?:has|with|no|tag|category)[_-]\S*")
+# Classes such as "has-sidebar" or "comments-open" describe the content, not the element.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?:^|[\s_-])(?:has|with|no|tag|category)[_-]\S*"
+    r"|\b(?:comments[_-](?:open|closed)|ad[_-]free|content[_-]sidebar[_-]wrap)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")

@@ -27,6 +27,9 @@ LAYOUTS = [
     <h2>New bridge</h2><p>{FIRST}</p><p>{SECOND}</p></div><div class="x7">{CHATTER}</div></div>""",
     f"""<table><tr><td>{MENU}<td><h1>New bridge</h1>{FIRST}<br> <br>{SECOND}<tr><td>{MENU}
     <td>Made with care</table>""",
+    f"""<h1><a href="/">Site</a></h1><div class="content-sidebar-wrap">
+    <article class="post comments-open"><h1><a href="/bridge">New bridge</a></h1><p>{FIRST}
+    <p>{SECOND}<p>{MENU}</article><div class="sidebar"><p>{CHATTER}</div></div>""",
 ]
 
 
