@@ -8,9 +8,13 @@ from reviewtone.operators.frames import collect_bounded
 MAX_LABELS = 1_000
 
 
-def count_labels(rows: DataFrame) -> dict:
-    """The number of rows for each non-null ``label``; over :data:`MAX_LABELS` is an error."""
-    counts = rows.where(F.isnotnull("label")).groupBy("label").count()
+def count_labels(rows: DataFrame, distinct: str | None = None) -> dict:
+    """The number of rows for each non-null ``label``; over :data:`MAX_LABELS` is an error.
+
+    With ``distinct``, it is the estimated number of that column's distinct values instead.
+    """
+    size = F.approx_count_distinct(distinct) if distinct else F.count("*")
+    counts = rows.where(F.isnotnull("label")).groupBy("label").agg(size)
     return dict(sorted(collect_bounded(counts, MAX_LABELS, "the list of labels")))
 
 
@@ -23,7 +27,7 @@ def sample_per_label(rows: DataFrame, counts: dict, key: str, limit: int) -> Dat
     """
     draw = F.pmod(F.xxhash64(key), 2**53) / 2**53
     wanted = limit + 5 * limit**0.5
-    rates = [F.when(F.col("label") == label, wanted / n) for label, n in counts.items()]
+    rates = [F.when(F.col("label") == label, wanted / max(n, 1)) for label, n in counts.items()]
     drawn = rows.where(draw < F.coalesce(*rates, F.lit(0.0))).select("label", key).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
     return drawn.withColumn("place", place).where(F.col("place") <= limit)

@@ -102,7 +102,8 @@ class LanguageIdentifier:
         So many languages that the weights would exceed :data:`MAX_MODEL_BYTES` are an error.
         """
         examples = examples.select(F.col("text").cast("string"), F.col("label").cast("string"))
-        sample = sample_per_label(examples, count_labels(examples), "text", settings.max_examples)
+        n_texts = count_labels(examples, distinct="text")
+        sample = sample_per_label(examples, n_texts, "text", settings.max_examples)
         sample = materialize(sample.where(F.col("text").rlike(r"\p{L}")))
         family_of = {code: family for family, codes in families.items() for code in codes}
         members = {}
