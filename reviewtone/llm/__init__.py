@@ -1,16 +1,19 @@
 """Operators that prepare a text corpus for training language models.
 
-``toxicity``      scores texts by how they compress under a toxic and an ordinary dictionary
-``quality``       scores texts by kernel ridge regression on their statistics
-``language``      names a text's language family, then its language
-``simhash``       groups near copies by their fingerprints
-``mixing``        repeats and drops documents so that sources reach target sizes
-``bpe``           turns texts into byte-level BPE token ids and back
-``main_text``     extracts the article from a web page
-``url_filter``    judges URLs by rules and by the links between hosts
-``pivot_search``  finds the exact largest inner products among vectors
-``graph_search``  finds nearest vectors approximately, through an index of graphs
-``jobs``          applies each of them to the tables of a data folder
+``toxicity``        scores texts by how they compress under a toxic and an ordinary dictionary
+``quality``         scores texts by kernel ridge regression on their statistics
+``language``        names a text's language family, then its language
+``simhash``         groups near copies by their fingerprints
+``spelling``        groups rare spellings under the common word one edit away
+``mixing``          repeats and drops documents so that sources reach target sizes
+``bpe``             turns texts into byte-level BPE token ids and back
+``word_bpe``        does the same for a lower-casing BPE with word ends
+``main_text``       extracts the article from a web page
+``url_filter``      judges URLs by rules and by the links between hosts
+``lexical_search``  ranks documents for keyword queries, through an index stratified by length
+``pivot_search``    finds the exact largest inner products among vectors
+``graph_search``    finds nearest vectors approximately, through an index of graphs
+``jobs``            applies each of them to the tables of a data folder
 
 This package builds on the general helpers of ``reviewtone``; nothing there depends on it.
 """

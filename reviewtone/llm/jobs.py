@@ -1,8 +1,9 @@
 """Each operator applied to the whole tables of a data folder, with production settings.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding) as ``<name>.parquet``. The
-classifiers leave out a fold of the documents, marked ``held_out``, on which to judge them.
+``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text)
+as ``<name>.parquet``. The classifiers leave out a fold of the documents, marked ``held_out``, on
+which to judge them.
 """
 
 import os
@@ -11,14 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtone.llm import word_bpe
 from reviewtone.llm.bpe import Vocabulary, round_trip
 from reviewtone.llm.graph_search import GraphSettings, build_index, search_index
 from reviewtone.llm.language import LanguageIdentifier, LanguageSettings
+from reviewtone.llm.lexical_search import LexicalIndex, SearchSettings
 from reviewtone.llm.main_text import MainTextExtractor, labelled_pages
 from reviewtone.llm.mixing import MixSettings, plan_mix
 from reviewtone.llm.pivot_search import PivotSettings, quantize, top_inner_products
 from reviewtone.llm.quality import QualityModel, QualitySettings, text_statistics
 from reviewtone.llm.simhash import SimHashSettings, group_near_copies
+from reviewtone.llm.spelling import SpellingSettings, group_variants, letter_runs
 from reviewtone.llm.toxicity import ToxicityModel, ToxicitySettings
 from reviewtone.llm.url_filter import (
     ALLOW,
@@ -28,12 +32,14 @@ from reviewtone.llm.url_filter import (
     host_reputation,
     judge_urls,
 )
+from reviewtone.operators.frames import spread
 from reviewtone.sources.storage import materialize
 from reviewtone.sources.tables import read_as_stored
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.7
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -41,6 +47,12 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 
+_DIGESTS = (
+    "octet_length(trip.packed_ids) div 4 AS n_tokens",
+    "sha2(trip.packed_ids, 256) AS ids_sha256",
+    "sha2(trip.decoded, 256) AS decoded_sha256",
+)
+
 
 def score_toxicity(
     spark: SparkSession, data_dir: str, *, settings: ToxicitySettings = ToxicitySettings()
@@ -99,12 +111,36 @@ def encode_and_decode(
     """Encode and decode every document, giving its token count and digests of ids and bytes."""
     docs = read_as_stored(spark, data_dir, "documents", "doc_id", "text")
     trip = round_trip(F.col("text"), read_vocabulary(tokenizer_dir))
-    return docs.select("doc_id", trip.alias("trip")).selectExpr(
-        "doc_id",
-        "octet_length(trip.packed_ids) div 4 AS n_tokens",
-        "sha2(trip.packed_ids, 256) AS ids_sha256",
-        "sha2(trip.decoded, 256) AS decoded_sha256",
-    )
+    return docs.select("doc_id", trip.alias("trip")).selectExpr("doc_id", *_DIGESTS)
+
+
+def encode_and_decode_words(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document by the BPE with word ends, giving a count and digests."""
+    docs = spread(read_as_stored(spark, data_dir, "documents", "doc_id", "text")["doc_id", "text"])
+    tokenizer = word_bpe.WordTokenizer.read(_tokenizer_file(tokenizer_dir, WORD_TOKENIZER_FILE))
+    trip = word_bpe.round_trip(F.col("text"), tokenizer)
+    return docs.select("doc_id", trip.alias("trip")).selectExpr("doc_id", *_DIGESTS)
+
+
+def group_spellings(
+    spark: SparkSession, data_dir: str, *, settings: SpellingSettings = SpellingSettings()
+) -> DataFrame:
+    """Give every long word of the documents the far more common word that it may be a typo of."""
+    docs = read_as_stored(spark, data_dir, "documents", "doc_id", "text")
+    return group_variants(letter_runs(docs, settings.min_length), settings)
+
+
+def search_documents(
+    spark: SparkSession, data_dir: str, *, k: int = 20, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
+    """Index all documents, and rank the ``k`` that match each benchmark item best by BM25."""
+    docs = read_as_stored(spark, data_dir, "documents", "doc_id", "text")
+    items = read_as_stored(spark, data_dir, "benchmark", "item_id", "text")
+    queries = items.selectExpr("item_id AS query_id", "text")
+    found = LexicalIndex.build(docs, settings).search(queries, k)
+    return found.withColumnRenamed("query_id", "item_id")
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +219,11 @@ def language_model(
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The production vocabulary, from ``tokenizer_dir`` or else the folder ``$TOKENIZER_DIR``."""
-    return Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return Vocabulary.read(_tokenizer_file(tokenizer_dir, RANKS_FILE))
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:

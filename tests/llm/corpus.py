@@ -4,6 +4,7 @@ import random
 import zlib
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -32,11 +33,12 @@ SCHEMAS = {
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
+    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
 }
 # Names that the operators use for their own columns.
 CLASHING = """score predicted held_out label fingerprint root row doc copy copies size target
     document origin statistics vector shard block tile rank host path rule verdict trust found
-    trip n_tokens""".split()
+    trip n_tokens word n form term query query_id weight count""".split()
 
 
 def prose(chance: random.Random, n_words: int, lang: str = "en") -> str:
@@ -69,3 +71,10 @@ def frame(spark, schema: str, rows: list[tuple]):
     names = spark.createDataFrame([], schema).columns
     columns = [list(column) for column in zip(*rows)] or [[] for _ in names]
     return spark.createDataFrame(pa.table(columns, names), schema)
+
+
+def run_corpus_sql(statement: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return pa.table(database.sql(statement))

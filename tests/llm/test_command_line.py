@@ -11,6 +11,6 @@ def test_a_job_runs_with_changed_settings(spark, sample_dir, output_dir, monkeyp
     assert current_release(spark, output_dir).read("exact_top_k").count() == 2 * 25
 
 
-def test_the_readme_names_all_ten_jobs():
+def test_the_readme_names_all_thirteen_jobs():
     readme = (Path(__file__).parents[2] / "README.md").read_text()
-    assert [f"`{name}`" in readme for name in all_jobs([jobs])] == [True] * 10
+    assert [f"`{name}`" in readme for name in all_jobs([jobs])] == [True] * 13
