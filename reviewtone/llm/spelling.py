@@ -25,7 +25,7 @@ from reviewtone.operators.skew import join_salted
 from reviewtone.sources.storage import materialize
 
 # The letters of ASCII and the upper quarter of Latin-1.
-LETTER = r"[A-Za-zÀ-ÿ]"
+LETTER = r"[A-Za-z\u00c0-\u00ff]"
 
 _DIMENSIONS = 63
 _MAX_HAMMING = 2

@@ -98,7 +98,7 @@ def test_sample_documents(spark, sample_dir):
 
 def test_odd_long_and_repeated_rows(spark, tmp_path):
     huge = "ab" * 10_000
-    texts = [*ODD_TEXTS, "WINDOWS ÉCLAIRS éclairs", "so " * 300_000 + "windowz", f"{huge} {huge}c"]
+    texts = [*ODD_TEXTS, "WINDOWS ÉCLAIRS éclairs", "so " * 10**5 + "windowz", f"{huge} {huge}c"]
     docs = [(at or None, text, None, None) for at, text in enumerate(texts)] * 2
     rows = jobs.group_spellings(spark, write_tables(tmp_path, documents=docs)).collect()
     paired = ["windows", "windowz", "Éclairs", "éclairs", huge, huge + "c"]

@@ -20,11 +20,11 @@ from tests.llm.corpus import ODD_TEXTS, frame, write_tables
 # Made up for the tests, to strain normalization, special tokens and merging.
 TRICKY_TEXTS = [
     "It's 42°C, isn't it? WE'LL see; they'd've",
-    "<|startoftext|>a<|endoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|≯ <|endoftext",
-    "ΣΑΣ Σ é ́ Ạ̊ 한ᆨ 한 ﬁ",
-    "a\x1cb\x1fc\x85d e　f​g﻿h\x0bi",
+    "<|startoftext|>a<|endoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|>\u0338 <|endoftext",
+    "ΣΑΣ Σ e\u0301 \u0301 A\u030a\u0323 \ud55c\u11a8 \u1112\u1161\u11ab \ufb01",
+    "a\x1cb\x1fc\x85d\u2028e\u3000f\u200bg\ufeffh\x0bi",
     "aaaaaaaaa !!!!!!!!!!! abababababa lolololol </w> a</w>",
-    "࢏'s ꟋᲉx a̴ᪿͅ \U00011935\U00011930 \U00011de0\U00011de0",
+    "\u088f's \ua7cb\u1c89x a\u0345\u1abf\u0334 \U00011935\U00011930 \U00011de0\U00011de0",
 ]
 
 
@@ -63,7 +63,7 @@ def test_tricky_texts(ours, library):
 
 def test_every_code_point_of_the_first_planes(ours, library):
     signs = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
-    uses = [f"Aͅ{sign}̴{sign}'s" for sign in signs]
+    uses = [f"A\u0345{sign}\u0334{sign}'s" for sign in signs]
     assert_like_the_library(ours, library, [" ".join(uses[at::4096]) for at in range(4096)])
 
 
@@ -117,7 +117,7 @@ def test_columns_of_ids(spark, ours, library):
     texts = frame(spark, "text binary", [(b"Hello, world",), (None,), (b"a\xffb",)])
     encoded = texts.select(encode(F.col("text"), ours))
     assert "Exchange" not in plan_of(encoded)
-    expected = [library.encode(text).ids for text in ("Hello, world", "", "a�b")]
+    expected = [library.encode(text).ids for text in ("Hello, world", "", "a\ufffdb")]
     assert [ids for (ids,) in encoded.collect()] == expected
 
     lists = [(expected[0],), (None,), ([],), ([-1, 320, None, 10**6, 49407],)]
