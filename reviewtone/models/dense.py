@@ -15,7 +15,7 @@ from reviewtone.operators.cleaning import Cleaner
 from reviewtone.operators.fitting import FitSettings, TrainingSet
 from reviewtone.operators.lookup import MAX_SHIPPED_ENTRIES, TokenSums
 from reviewtone.operators.pooling import pool, weighted_vectors
-from reviewtone.operators.skipgram import SkipGramSettings
+from reviewtone.operators.skipgram import vector_width
 from reviewtone.operators.terms import document_frequencies, smooth_idf
 from reviewtone.sources.storage import Release
 
@@ -77,6 +77,8 @@ class DenseModel:
     @classmethod
     def load(cls, release: Release) -> "DenseModel":
         """Read back what :meth:`save` stored."""
+        if not release.has("classifier"):
+            raise FileNotFoundError(f"{release.path} holds vectors, but no classifier for them yet")
         return cls(
             release.read("word_vectors"),
             release.read("word_idf"),
@@ -111,9 +113,3 @@ def fit_on_pooled(
     with pool(examples.select("tokens", "target"), weighted_vectors(vectors, idf), width) as pooled:
         training = TrainingSet(pooled.withColumn("features", array_to_vector("vector")), width)
     return training.fit_dense(fitting)
-
-
-def vector_width(vectors: DataFrame) -> int:
-    """The number of dimensions of a table of word vectors; the usual number if it is empty."""
-    some = vectors.select(F.size("vector")).first()
-    return some[0] if some else SkipGramSettings.dimensions

@@ -1,5 +1,6 @@
 """Small DataFrame idioms that the operators share."""
 
+import hashlib
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -46,3 +47,14 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def literal_table(spark: SparkSession, **columns: Iterable) -> DataFrame:
     """A table of in-memory values, given column by column."""
     return spark.createDataFrame(pa.table(columns))
+
+
+def digest(*parts: object) -> str:
+    """A short name for some settings and tables that changes with any row, but not their order."""
+
+    def described(part: object) -> object:
+        if not isinstance(part, DataFrame):
+            return part
+        return tuple(part.selectExpr("count(*)", "sum(xxhash64(*)::decimal(20))").first())
+
+    return hashlib.sha256(repr([*map(described, parts)]).encode()).hexdigest()[:16]

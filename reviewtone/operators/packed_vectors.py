@@ -3,12 +3,14 @@
 Spark and Arrow move a binary value with one copy, but an array element by element.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_ROWS_IN_CACHE = 64
+
 
 def pack(matrix: np.ndarray) -> pa.Array:
     """One binary value per row of the matrix."""
@@ -28,6 +30,25 @@ def unpack(packed: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> np.nd
     return numbers.reshape(-1, width)[rows.offset :]
 
 
+def pack_short(matrix: np.ndarray) -> pa.Array:
+    """Each row as 16-bit multiples of its own unit, which is half the size of 32-bit floats.
+
+    A number is off by at most 1/65,000 of its row's largest, whatever the size of that.
+    """
+    short = np.empty((len(matrix), matrix.shape[1] + 2), np.int16)
+    for start in range(0, len(matrix), _ROWS_IN_CACHE):
+        rows, into = matrix[start : start + _ROWS_IN_CACHE], short[start : start + _ROWS_IN_CACHE]
+        units = (np.abs(rows).max(axis=1, keepdims=True) / 32_767).astype(np.float32).clip(1e-37)
+        into[:, :2], into[:, 2:] = units.view(np.int16), np.rint(rows / units)
+    return pack(short)
+
+
+def unpack_short(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The rows of :func:`pack_short` as a new matrix of 32-bit floats."""
+    rows = unpack(packed, width + 2, np.int16)
+    return rows[:, 2:] * rows[:, :2].copy().view(np.float32)
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """One Arrow list per row of the matrix, which Spark reads as an array column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -39,22 +60,27 @@ def from_lists(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), width)
 
 
-def mean_by_key(parts: DataFrame, width: int, dtype: type) -> DataFrame:
-    """The weighted mean of packed vectors by key: ``(key, weight, packed)`` in and out.
+def mean_by_key(
+    parts: DataFrame,
+    read: Callable[[pa.Array], np.ndarray],
+    write: Callable[[np.ndarray], pa.Array] = pack,
+) -> DataFrame:
+    """Each partition's weighted mean vector by key: ``(key, weight, packed)`` in and out.
 
-    ``parts`` must be partitioned and sorted by ``key``. Only the running sum of the current key
-    is carried from one batch to the next, so a key may have any number of rows.
+    The partitions must be sorted by ``key``. Only the running sum of the current key is carried
+    from one batch to the next, so a key may have any number of rows.
     """
 
     def means(keys: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        packed = pack(sums / weights[:, None].astype(dtype))
+        packed = write(sums / weights[:, None].astype(sums.dtype))
         return pa.record_batch({"key": keys, "weight": weights, "packed": packed})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = None
         for batch in filter(len, batches):
             keys, weights = batch["key"].to_numpy(), batch["weight"].to_numpy()
-            weighted = unpack(batch["packed"], width, dtype) * weights[:, None].astype(dtype)
+            vectors = read(batch["packed"])
+            weighted = vectors * weights[:, None].astype(vectors.dtype)
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             keys = keys[starts]
             weights, sums = np.add.reduceat(weights, starts), np.add.reduceat(weighted, starts)

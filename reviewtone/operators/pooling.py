@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +46,9 @@ def pool(
     without a known token gets zeros. ``embeddings`` comes from :func:`weighted_vectors`.
 
     Embeddings within ``max_broadcast_bytes`` go to the documents, and nothing is shuffled. Of a
-    larger table only the frequent words do, and the rare ones, none of them a hot key, are joined
-    to the documents that hold any. The executors let go of the broadcast when the block ends.
+    larger table only the frequent words do. The rare tokens, none of them a hot key, are found
+    once and sent to their vectors, and each task sends one vector for each document back. The
+    executors let go of the broadcast when the block ends.
     """
     capacity = max_broadcast_bytes // max(4 * width, MAX_SHIPPED_KEY_BYTES)
     if (embeddings.agg(F.sum(entries_taken("word"))).first()[0] or 0) <= capacity:
@@ -63,10 +65,8 @@ def pool(
             / (_head.total_weight + _tail.total_weight))
     """
     with _shipped(embeddings.join(frequent_words, "word"), width) as frequent:
-        rest = _tokens_outside(frequent, tokens)
-        tails = _pool_by_join(numbered.select("_row", rest.alias("rest")), embeddings, width)
-        with_rare = numbered.where(F.size(rest) > 0).join(tails, "_row", "left")
-        rows = numbered.where(F.size(rest) == 0).unionByName(with_rare, allowMissingColumns=True)
+        rest = numbered.select("_row", _tokens_outside(frequent, tokens).alias("rest"))
+        rows = numbered.join(_pool_by_join(rest, embeddings, width), "_row", "left")
         yield rows.withColumn("_head", _pool_by_broadcast(frequent, tokens)).select(
             *documents.columns,
             F.expr("_head.n_known + coalesce(_tail.n_known, 0) AS n_known"),
@@ -133,36 +133,52 @@ def _tokens_outside(shipped: Broadcast, tokens: str) -> Column:
 
 def _pool_by_join(documents: DataFrame, embeddings: DataFrame, width: int) -> DataFrame:
     """Pool the tokens ``rest`` of each ``_row`` by a join, giving the struct ``_tail``."""
-
-    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One more dimension holds 1 / weight. Its weighted sum is the number of known tokens.
-        for batch in batches:
-            weights = batch["weight"].to_numpy()
-            widened = np.column_stack([from_lists(batch["vector"], width), 1 / weights])
-            yield pa.record_batch(
-                {
-                    "key": batch["_row"],
-                    "weight": weights * batch["n"].to_numpy(),
-                    "packed": pack(widened),
-                }
-            )
+    read = partial(_unpack_means, width=width)
 
     @F.arrow_udf("array<double>")
     def as_array(packed: pa.Array) -> pa.Array:
-        return to_lists(unpack(packed, width + 1, np.float64))
-
-    counts = unnest(documents, tally(F.col("rest")), "use", "_row")
-    parts = (
-        counts.selectExpr("_row", "use.item AS word", "use.n")
-        .join(embeddings, "word")
-        .drop("word")
-        .repartition("_row")
-        .sortWithinPartitions("_row")
-        .mapInArrow(widen, "key bigint, weight double, packed binary")
-    )
-    means = mean_by_key(parts, width + 1, np.float64).withColumn("mean", as_array("packed"))
-    return means.selectExpr(
+        return to_lists(read(packed))
+
+    parts = partial_means(documents, embeddings, width)
+    means = mean_by_key(parts.repartition("key").sortWithinPartitions("key"), read, _pack_means)
+    return means.withColumn("mean", as_array("packed")).selectExpr(
         "key AS _row",
-        f"""struct(bigint(round(mean[{width}] * weight)) AS n_known, weight AS total_weight,
-                   slice(mean, 1, {width}) AS vector) AS _tail""",
+        f"""struct(bigint(round(mean[0] * weight)) AS n_known, weight AS total_weight,
+                   slice(mean, 2, {width}) AS vector) AS _tail""",
     )
+
+
+def partial_means(documents: DataFrame, embeddings: DataFrame, width: int) -> DataFrame:
+    """``(key, weight, packed)``: one mean for each document and task of the join with its words.
+
+    A mean starts with one more number, that of ``1 / weight``. Times the total weight, it gives
+    the number of known tokens.
+    """
+
+    @F.arrow_udf("binary")
+    def widened(weights: pa.Array, vectors: pa.Array) -> pa.Array:
+        return _pack_means(np.column_stack([1 / weights.to_numpy(), from_lists(vectors, width)]))
+
+    uses = unnest(documents, tally(F.col("rest")), "use", "_row")
+    words = embeddings.select("word", "weight", widened("weight", "vector").alias("packed"))
+    joined = uses.selectExpr("_row", "use.item AS word", "use.n").join(words, "word")
+    parts = joined.selectExpr("_row AS key", "weight * n AS weight", "packed")
+    read = partial(_unpack_means, width=width)
+    return mean_by_key(parts.sortWithinPartitions("key"), read, _pack_means)
+
+
+def _pack_means(means: np.ndarray) -> pa.Array:
+    """Rows of doubles, at half the size where that loses nothing, as for a single word's vector."""
+    narrow = means[:, 1:].astype(np.float32)
+    is_exact = (np.abs(narrow - means[:, 1:]) <= 1e-15 * np.abs(narrow)).all(axis=1)
+    short = pack(np.hstack([means[:, :1].copy().view(np.float32), narrow]))
+    return pc.if_else(is_exact, short, pack(means))
+
+
+def _unpack_means(packed: pa.Array, width: int) -> np.ndarray:
+    is_short = pc.binary_length(packed).to_numpy() < 8 * (width + 1)
+    short = unpack(packed.filter(is_short), width + 2, np.float32)
+    means = np.empty((len(packed), width + 1))
+    means[is_short] = np.hstack([short[:, :2].copy().view(np.float64), short[:, 2:]])
+    means[~is_short] = unpack(packed.filter(~is_short), width + 1, np.float64)
+    return means

@@ -45,18 +45,21 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/reviewtone/{job}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared folder, which is removed when the application ends."""
+    folder = job_folder(spark, None, "scratch")
+    files, path = _locate(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder and read them back.
 
     This cuts the lineage, so the loss of an executor costs a re-read and not a recomputation.
-    The table's folder is made here and removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = job_folder(spark, None, "scratch")
-    stored = _write_table(rows, folder, partition_by)
-    files, path = _locate(spark, folder)
-    files.deleteOnExit(path)
-    return stored
+    return _write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -106,6 +109,10 @@ class Release:
         """Read one of the release's tables."""
         return self.spark.read.parquet(f"{self.path}/{table}")
 
+    def part(self, name: str) -> "Release":
+        """A subfolder with tables of its own, which is published together with the rest."""
+        return Release(self.spark, f"{self.path}/{name}", self.number)
+
     def has(self, name: str) -> bool:
         """Whether the release holds a table or document of this name."""
         return exists(self.spark, f"{self.path}/{name}")
@@ -179,6 +186,38 @@ def publish(spark: SparkSession, folder: str, number: int | None = None) -> Iter
     files.create(marker, False).close()
 
 
+class ProgressLog:
+    """The finished steps of a long loop, published so that a new application can go on.
+
+    Only the last step is ever needed again, so each one removes the folder of the step before it,
+    provided that this log made that folder itself.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._made_last: Release | None = None
+
+    def last(self) -> Release | None:
+        """The last finished step; steps are numbered from 0."""
+        return latest_release(self._spark, self._folder)
+
+    @contextmanager
+    def step(self) -> Iterator[Release]:
+        """Open the next step, which counts as finished if the block ends without error."""
+        with publish(self._spark, self._folder) as release:
+            yield release
+        if self._made_last:
+            files, path = _locate(self._spark, self._made_last.path)
+            files.delete(path, True)
+        self._made_last = release
+
+
+def full_location(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and whole path, as a catalog needs it."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location on any storage that Spark reads."""
     files, path = _locate(spark, location)

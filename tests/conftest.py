@@ -8,7 +8,7 @@ from tests import tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "reviewtone-tests",
         {
@@ -16,6 +16,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a job which depends on the session's zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -1,4 +1,9 @@
+import os
+import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -6,11 +11,12 @@ from pyspark.sql import functions as F
 
 from reviewtone.operators import skipgram
 from reviewtone.operators.frames import literal_table
+from reviewtone.operators.packed_vectors import pack_short, unpack_short
 from reviewtone.operators.phrases import NeighbourCounts
 from reviewtone.operators.skipgram import SkipGramSettings, draw_examples, train_skip_gram
 from reviewtone.plans import embeddings, phrases_sql
 from reviewtone.plans.shared_sql import MESSAGES, REVIEWS
-from reviewtone.sources.storage import current_release
+from reviewtone.sources.storage import current_release, materialize
 from tests.brute_force import cleaned_texts, rows_of
 from tests.comparing import assert_matches_sql, plan_of, run_sql
 
@@ -83,29 +89,100 @@ def test_the_cosine_law_holds_with_many_shards(spark, large_sample_dir):
 
 
 def test_even_a_small_corpus_trains_in_several_tasks_every_pass(spark, sample_dir, monkeypatch):
-    merge, n_tasks = skipgram._Shards.merge, []
+    train, n_tasks = skipgram._Shards.train, []
 
-    def count_tasks(shards, copies):
+    def count_tasks(*arguments):
+        copies = train(*arguments)
         n_tasks.append(copies.select(F.spark_partition_id()).distinct().count())
-        return merge(shards, copies)
+        return copies
 
-    monkeypatch.setattr(skipgram._Shards, "merge", count_tasks)
+    monkeypatch.setattr(skipgram._Shards, "train", count_tasks)
     settings = SkipGramSettings(dimensions=4, passes=2)
     embeddings.train_word_vectors(spark, sample_dir, embedding=settings)
     assert n_tasks == [8, 8]
 
 
-def test_a_pass_shuffles_vectors_but_no_text(spark, monkeypatch):
-    merge, plans = skipgram._Shards.merge, []
-
-    def record_plan(shards, copies):
-        plans.append(plan_of(copies))
-        return merge(shards, copies)
-
-    monkeypatch.setattr(skipgram._Shards, "merge", record_plan)
-    train_skip_gram(two_topics(spark), ["id"], SkipGramSettings(dimensions=4, passes=1))
-    down_to_the_texts, found, _ = plans[0].partition("InMemoryTableScan")
-    assert found and "Exchange" not in down_to_the_texts
+def test_a_pass_shuffles_neither_text_nor_the_words_of_one_shard(spark, monkeypatch):
+    train, plans = skipgram._Shards.train, []
+
+    def record_plan(*arguments):
+        plans.append(plan_of(copies := train(*arguments)))
+        return copies
+
+    monkeypatch.setattr(skipgram._Shards, "train", record_plan)
+    train_skip_gram(two_topics(spark), ["id"], SkipGramSettings(dimensions=4, passes=2))
+    assert "Exchange" not in plans[0]
+    to_the_texts, to_the_own_words, to_the_shared_words, *_ = plans[1].split("Scan parquet")
+    assert "Exchange" not in to_the_texts + to_the_own_words and "Exchange" in to_the_shared_words
+    assert re.findall(r"Condition : .* AND (NOT )?shared#", plans[1]) == ["NOT ", ""]
+
+
+@pytest.mark.parametrize("n_shards", [4, 40])
+def test_an_exchange_averages_shared_words_and_leaves_the_others(spark, n_shards):
+    documents = two_topics(spark).withColumnRenamed("id", "document")
+    shards = skipgram._Shards(documents, None, SkipGramSettings(dimensions=3, min_shards=n_shards))
+    trained = materialize(shards.train(shards.first_copies, 0))
+    order = [("key", "ascending"), ("shard", "ascending")]
+    before, after = (rows.toArrow().sort_by(order) for rows in (trained, shards.exchange(trained)))
+    assert after.drop_columns("packed").to_pydict() == before.drop_columns("packed").to_pydict()
+    assert Counter(before["shared"].to_pylist())[False] == 1
+
+    keys = before["key"].to_numpy()
+    shares = (keys[:, None] == keys) * before["weight"].to_numpy()
+    means = shares @ unpack_short(before["packed"], 6) / shares.sum(axis=1, keepdims=True)
+    np.testing.assert_allclose(unpack_short(after["packed"], 6), means, atol=1e-4)
+
+
+@pytest.mark.parametrize("size", [0, 1e-30, 1, 1e30])
+def test_short_vectors_keep_their_precision_at_any_size(size):
+    vectors = np.float32(size * np.random.default_rng(0).normal(size=(150, 8)))
+    errors = np.abs(unpack_short(pack_short(vectors), 8) - vectors)
+    assert (errors.max(axis=1) <= np.abs(vectors).max(axis=1) / 65_000).all()
+
+
+def stop_before_pass(monkeypatch, last):
+    """Make training stop, and return the list of the passes that it takes."""
+    train, taken = skipgram._Shards.train, []
+
+    def train_or_stop(shards, copies, number):
+        if number == last:
+            raise InterruptedError
+        taken.append(number)
+        return train(shards, copies, number)
+
+    monkeypatch.setattr(skipgram._Shards, "train", train_or_stop)
+    return taken
+
+
+def test_a_new_application_goes_on_after_the_last_pass(spark, odd_dir, tmp_path, monkeypatch):
+    settings, output_dir = SkipGramSettings(passes=3), f"{tmp_path}/it's here"
+    _, unbroken = as_dicts(embeddings.train_word_vectors(spark, odd_dir, embedding=settings))
+    stop_before_pass(monkeypatch, 2)
+    with pytest.raises(InterruptedError):
+        embeddings.train_word_vectors(spark, odd_dir, output_dir, embedding=settings)
+    assert [path.name[:6] for path in Path(output_dir).glob("passes/*/0*")] == ["000001"]
+    assert not spark.catalog.listTables(pattern="reviewtone*")
+
+    job = ["train_word_vectors", odd_dir, "--output=it's here", "--set=embedding.passes=3"]
+    resumed = subprocess.run(
+        [sys.executable, "-m", "reviewtone", *job],
+        env=os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])},
+        cwd=tmp_path,
+        capture_output=True,
+        text=True,
+    )
+    assert resumed.returncode == 0 and "going on after 2 finished passes" in resumed.stderr
+    _, vectors = as_dicts(current_release(spark, output_dir).read("word_vectors"))
+    np.testing.assert_equal(vectors, unbroken)
+
+
+def test_recorded_passes_serve_only_the_same_corpus_and_settings(spark, output_dir, monkeypatch):
+    taken = stop_before_pass(monkeypatch, None)
+    for last_word, seed, n_passes_so_far in (("b", 1, 1), ("b", 1, 1), ("c", 1, 2), ("b", 2, 3)):
+        documents = literal_table(spark, id=[1], tokens=[["a", last_word]])
+        settings = SkipGramSettings(dimensions=2, passes=1, seed=seed, min_shards=1)
+        trained = train_skip_gram(documents, ["id"], settings, progress_dir=output_dir)
+        assert set(as_dicts(trained)[0]) == {"a", last_word} and len(taken) == n_passes_so_far
 
 
 def test_examples_follow_the_corpus_wide_counts(spark):
