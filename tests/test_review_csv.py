@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewtone.operators.frames import literal_table
 from reviewtone.plans import corpus
 from reviewtone.sources.review_csv import (
+    audit_files,
     read_review_csv,
     vet_files,
     vet_uploads,
@@ -107,6 +108,33 @@ def test_files_read_in_many_blocks_are_vetted_like_whole_uploads(spark, tmp_path
     assert found == expected
 
 
+def test_a_quote_that_never_closes_is_quarantined_in_pieces(spark, tmp_path):
+    runaway = '"never closed,positive\r\n\n' + "\n".join(f"line {n},negative" for n in range(9_000))
+    long_but_sound = "a few lines\n" * 1_000
+    before = tables.as_csv([("fine", "positive"), (long_but_sound, "negative")])
+    (tmp_path / "1.csv").write_bytes((before + runaway).encode())
+    (tmp_path / "2.csv").write_bytes(runaway.encode())
+    (tmp_path / "3.csv").write_bytes(f'{before}{runaway}",negative\nlast,positive'.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 30_000)
+    try:
+        records = vet_files(spark, str(tmp_path), keep_headers=True, max_record_bytes=102_400)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    rows = records.orderBy("file_id", "record_no", "piece").collect()
+    kept = [(row.file_id, row.record_no, row.review) for row in rows if row.verdict == "accepted"]
+    sound = [(1, "fine"), (2, long_but_sound)]
+    assert kept == [(number, *record) for number in (1, 3) for record in sound] + [(3, 4, "last")]
+    for number, verdict in ((1, "malformed"), (2, "bad_header")):
+        pieces = [row for row in rows if row.file_id == number and row.piece is not None]
+        assert "\n".join(row.rejected for row in pieces) == runaway
+        assert max(len(row.rejected) for row in pieces) < 130
+        assert all(runaway.startswith(row.rejected, row.piece) for row in pieces)
+        assert [row.verdict for row in pieces] == [verdict] + ["continued"] * (len(pieces) - 1)
+    audit = sorted(row[:4] for row in audit_files(records).collect())
+    assert audit == [(1, "ok", 3, 1), (2, "bad_header", 0, 0), (3, "ok", 4, 1)]
+
+
 def test_the_ingest_jobs_take_a_path(spark, tmp_path):
     (tmp_path / "7.csv").write_text('review,sentiment\n"two\nlines",positive\nbroken\n')
     (tmp_path / "no records.csv").touch()
