@@ -21,6 +21,7 @@ from reviewtone.plans import (
     explanations,
     phrases,
     promotion,
+    releases,
     scoring,
     terms,
     text,
@@ -39,6 +40,7 @@ _JOB_MODULES = (
     classifiers,
     training,
     promotion,
+    releases,
     experiments,
     scoring,
     backfill,

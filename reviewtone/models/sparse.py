@@ -63,7 +63,7 @@ class SparseModel:
         """Add the TF-IDF vector ``features``."""
         if self.cleaner is None:
             return self.vectorizer.transform(rows, text)
-        cleaned = self.cleaner.plain_text(rows, text, "_cleaned")
+        cleaned = self.cleaner.text(rows, text, "_cleaned")
         return self.vectorizer.transform(cleaned, "_cleaned").drop("_cleaned")
 
     def contributions(self, rows: DataFrame, text: str = "review") -> DataFrame:

@@ -13,6 +13,7 @@ from reviewtone.functions.tokens import drop_short_tokens, join_tokens
 from reviewtone.operators.frames import collect_bounded
 from reviewtone.operators.lemmas import inflected_forms
 from reviewtone.operators.lookup import MAX_SHIPPED_ENTRIES, Lookup
+from reviewtone.operators.phrases import PhraseJoiner
 from reviewtone.sources.storage import Release
 
 MAX_STOP_WORDS = 100_000
@@ -43,10 +44,16 @@ class Cleaner:
 
     Stop words and lemmas share one table of ``(token, replacement)``, so a token is looked up
     once. A stop word's replacement is empty, and goes out with the other short tokens.
+
+    A cleaner is saved with its model, and carries what else that model needs done to a text: the
+    ``phrases`` (w1, w2) that a dense model knows as one token, and whether the :meth:`text` of a
+    sparse model ``marks_negation``.
     """
 
     rewrites: DataFrame
     max_shipped_entries: int = MAX_SHIPPED_ENTRIES
+    phrases: DataFrame | None = None
+    marks_negation: bool = False
 
     @classmethod
     def from_word_lists(
@@ -59,20 +66,30 @@ class Cleaner:
     @property
     def is_row_wise(self) -> bool:
         """Whether cleaning needs no join, so that it works on a stream."""
-        return self._lookup.is_shipped
+        return self._lookup.is_shipped and (self.phrases is None or self._joiner.is_shipped)
 
     def plain(self, rows: DataFrame, text: str = "review", name: str = "tokens") -> DataFrame:
         """Add the cleaned tokens. Negation leaves no mark: ``can't stand it`` → ``not stand``."""
         return self._finish(rows, keep_letters(_normalized(text)), name)
 
-    def negated(self, rows: DataFrame, text: str = "review", name: str = "tokens") -> DataFrame:
+    def negated(
+        self, rows: DataFrame, text: str = "review", name: str = "tokens", joins: str | None = None
+    ) -> DataFrame:
         """Add the cleaned tokens with negation marked: ``can't stand it`` → ``not _stand _it``.
 
         Only the underscore of the mark survives the letter filter. It is part of the token from
-        then on, so a marked word is no stop word and has no lemma.
+        then on, so a marked word is no stop word and has no lemma. Any phrases are joined last,
+        and counted in the column ``joins`` if that is named.
         """
         marked = mark_negation(_normalized(text))
-        return self._finish(rows, keep_letters(marked, keep_underscore=True), name)
+        words = self._finish(rows, keep_letters(marked, keep_underscore=True), name)
+        if self.phrases is not None:
+            return self._joiner.join(words, name, joins)
+        return words.withColumn(joins, F.lit(0).cast("long")) if joins else words
+
+    def text(self, rows: DataFrame, text: str = "review", name: str = "cleaned") -> DataFrame:
+        """Add the text that this cleaner's sparse model reads."""
+        return (self.negated_text if self.marks_negation else self.plain_text)(rows, text, name)
 
     def plain_text(self, rows: DataFrame, text: str = "review", name: str = "cleaned") -> DataFrame:
         """Add the tokens of :meth:`plain`, joined by spaces."""
@@ -90,13 +107,22 @@ class Cleaner:
         return self
 
     def save(self, release: Release) -> None:
-        """Store the table of rewrites in ``release``."""
+        """Store the cleaner in ``release``; phrases that are there already stay."""
         release.write("cleaner", self.rewrites)
+        release.write_json("cleaner.json", {"marks_negation": self.marks_negation})
+        if self.phrases is not None and not release.has("phrases"):
+            release.write("phrases", self.phrases)
 
     @classmethod
     def load(cls, release: Release) -> "Cleaner":
         """Read back what :meth:`save` stored."""
-        return cls(release.read("cleaner"))
+        settings = release.read_json("cleaner.json") if release.has("cleaner.json") else {}
+        phrases = release.read("phrases") if release.has("phrases") else None
+        return cls(release.read("cleaner"), phrases=phrases, **settings)
+
+    @cached_property
+    def _joiner(self) -> PhraseJoiner:
+        return PhraseJoiner(self.phrases, self.max_shipped_entries)
 
     @cached_property
     def _lookup(self) -> Lookup:

@@ -59,23 +59,37 @@ class NeighbourCounts:
         )
 
 
+class PhraseJoiner:
+    """Writes each phrase of a table of ``(w1, w2)`` as one token."""
+
+    def __init__(self, phrases: DataFrame, max_shipped_entries: int = MAX_SHIPPED_ENTRIES):
+        gaps = phrases.select(F.concat_ws(" ", "w1", "w2"), F.lit("\t"))
+        self._gaps = Lookup(gaps, max_shipped_entries)
+
+    @property
+    def is_shipped(self) -> bool:
+        """Whether the phrases go to the rows, which may then be a stream."""
+        return self._gaps.is_shipped
+
+    def join(self, rows: DataFrame, tokens: str, count_as: str | None = None) -> DataFrame:
+        """Rewrite the array ``tokens``, and count the joins in the column ``count_as`` if named.
+
+        Joins are made greedily from the left and never overlap. Each token is written with the gap
+        that follows it, a tab if it starts a phrase. A regex scan then takes every tab whose left
+        word is still free.
+        """
+        pairs = with_next(F.col(tokens), lambda first, second: F.concat_ws(" ", first, second))
+        with_gaps = F.expr(f"zip_with({tokens}, _gaps, (token, gap) -> token || nvl(gap, ' '))")
+        joined = F.regexp_replace(F.array_join(with_gaps, ""), r"\t([^\t ]+)[\t ]", "_$1 ")
+        rows = self._gaps.attach(rows, pairs, "_gaps")
+        rows = rows.withColumn("_merged", F.array_remove(F.split(joined, " "), ""))
+        if count_as:
+            rows = rows.withColumn(count_as, (F.size(tokens) - F.size("_merged")).cast("long"))
+        return rows.drop(tokens, "_gaps").withColumnRenamed("_merged", tokens)
+
+
 def join_phrases(
     documents: DataFrame, phrases: DataFrame, max_shipped_entries: int = MAX_SHIPPED_ENTRIES
 ) -> DataFrame:
-    """Rewrite ``tokens`` with each phrase as one token, and count the joins in ``n_merged``.
-
-    Joins are made greedily from the left and never overlap. Each token is written with the gap
-    that follows it, a tab if it starts a phrase. A regex scan then takes every tab whose left
-    word is still free.
-    """
-    starts = Lookup(phrases.select(F.concat_ws(" ", "w1", "w2"), F.lit("\t")), max_shipped_entries)
-    pairs = with_next(F.col("tokens"), lambda first, second: F.concat_ws(" ", first, second))
-    spelled = r"array_join(zip_with(tokens, _gaps, (token, gap) -> token || nvl(gap, ' ')), '')"
-    joined = F.regexp_replace(F.expr(spelled), r"\t([^\t ]+)[\t ]", "_$1 ")
-    return (
-        starts.attach(documents, pairs, "_gaps")
-        .withColumn("_merged", F.array_remove(F.split(joined, " "), ""))
-        .withColumns({"n_merged": F.expr("bigint(size(tokens) - size(_merged))")})
-        .drop("tokens", "_gaps")
-        .withColumnRenamed("_merged", "tokens")
-    )
+    """Rewrite ``tokens`` with each phrase as one token, and count the joins in ``n_merged``."""
+    return PhraseJoiner(phrases, max_shipped_entries).join(documents, "tokens", "n_merged")

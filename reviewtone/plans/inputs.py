@@ -1,9 +1,11 @@
 """What the jobs start from: a data folder's tables, word lists and released models.
 
 The released models are those in the data folder's tables, unless a job is given a ``model_dir``.
-That is the output folder of any job that saves a model, or the model's own folder within it.
+That is the output folder of any job that saves a model, or the model's own folder within it. Of a
+store of several releases, the live one is taken.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -14,17 +16,22 @@ from reviewtone.concurrency import together
 from reviewtone.functions.labels import binarize, is_labelled
 from reviewtone.models.dense import DenseModel
 from reviewtone.models.sparse import SparseModel
+from reviewtone.models.store import ModelStore
 from reviewtone.operators.classifier import Classifier
 from reviewtone.operators.cleaning import Cleaner, stop_list
 from reviewtone.operators.evaluation import usable_scores
+from reviewtone.operators.feed import once_per_message
 from reviewtone.operators.frames import spread
+from reviewtone.operators.phrases import NeighbourCounts, join_phrases
 from reviewtone.operators.terms import TermSettings
 from reviewtone.operators.tfidf import Vectorizer
 from reviewtone.sources.review_csv import vet_files, vet_uploads
-from reviewtone.sources.storage import Release, latest_release, materialize
+from reviewtone.sources.storage import Release, exists, latest_release, materialize
 from reviewtone.sources.tables import SCHEMAS, read_table
 from reviewtone.sources.word_lists import WORD_LISTS, read_word_list
 
+log = logging.getLogger(__name__)
+
 # The table by which a release shows that it holds a model of each kind.
 _MARK_OF_KIND = {"sparse": "vocabulary", "dense": "word_vectors"}
 
@@ -83,6 +90,20 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(negated_reviews(spark, data_dir).select("review_id", "sentiment", "tokens"))
 
 
+def stored_phrase_tokens(spark: SparkSession, data_dir: str) -> tuple[Cleaner, DataFrame]:
+    """The cleaner that joins the corpus's phrases, and :func:`stored_tokens` with them joined."""
+    documents = stored_tokens(spark, data_dir)
+    phrases = materialize(NeighbourCounts(documents).phrases())
+    merged = materialize(join_phrases(documents, phrases).drop("n_merged"))
+    return replace(cleaner(spark, data_dir), phrases=phrases), merged
+
+
+def message_tokens(spark: SparkSession, data_dir: str, cleaner: Cleaner) -> DataFrame:
+    """``(message_id, tokens)`` of each distinct message, cleaned once for many uses."""
+    cleaned = cleaner.negated(messages(spark, data_dir))
+    return materialize(once_per_message(cleaned.select("message_id", "tokens")))
+
+
 def term_settings(
     spark: SparkSession,
     data_dir: str | None,
@@ -113,12 +134,29 @@ def saved_vectorizer(
 def saved_embeddings(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The word vectors and the IDF table of the released dense model."""
+    """The released word vectors and their IDF table, which is empty if they came without one."""
+    source = _model_source(spark, data_dir, model_dir, "dense")
+    vectors, idf = (
+        f"{source.path}/{name}" if isinstance(source, Release) else f"{source}/{name}.parquet"
+        for name in ("word_vectors", "word_idf")
+    )
+    if not (idf_paths := [idf] if exists(spark, idf) else []):
+        log.warning("the vectors in %s have no IDF, so all words weigh the same", vectors)
+    return (
+        spark.read.schema(SCHEMAS["word_vectors"]).parquet(vectors),
+        spark.read.schema(SCHEMAS["word_idf"]).parquet(*idf_paths),
+    )
+
+
+def saved_dense_classifier(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> Classifier | None:
+    """The classifier that goes with the released word vectors, or ``None`` if they have none."""
     source = _model_source(spark, data_dir, model_dir, "dense")
     if isinstance(source, Release):
-        vectors, idf = source.read("word_vectors"), source.read("word_idf")
-        return vectors.select("word", "vector"), idf.select("term", "idf")
-    return read_table(spark, source, "word_vectors"), read_table(spark, source, "word_idf")
+        return Classifier.load(source) if source.has("classifier") else None
+    has_any = exists(spark, f"{source}/saved_classifiers.parquet")
+    return _saved_classifier(spark, source, "dense") if has_any else None
 
 
 def saved_cleaner(spark: SparkSession, data_dir: str, model_dir: str | None, kind: str) -> Cleaner:
@@ -178,11 +216,13 @@ def _model_source(
 
 
 def _find_model(spark: SparkSession, model_dir: str, kind: str) -> Release | str | None:
-    for folder in (model_dir, f"{model_dir}/{kind}_model"):
-        release = latest_release(spark, folder)
-        if release and release.has("saved_classifiers.parquet"):
+    latest = [latest_release(spark, folder) for folder in (model_dir, f"{model_dir}/{kind}_model")]
+    for release in filter(None, [ModelStore(spark, model_dir).live(), *latest]):
+        if release.has(f"{kind}_model"):
+            return release.part(f"{kind}_model")
+        if release.has("saved_classifiers.parquet"):
             return release.path
-        if release and release.has(_MARK_OF_KIND[kind]):
+        if release.has(_MARK_OF_KIND[kind]):
             return release
     return None
 

@@ -11,10 +11,11 @@ from reviewtone.models.dense import DenseModel
 from reviewtone.models.pair import row_per_model, with_both_margins
 from reviewtone.models.sparse import SparseModel
 from reviewtone.operators.evaluation import THRESHOLD, write_report
-from reviewtone.operators.frames import literal_table
+from reviewtone.operators.frames import digest, literal_table
 from reviewtone.operators.skipgram import SkipGramSettings
 from reviewtone.plans import inputs, training
 from reviewtone.sources.storage import Release, job_folder, latest_release, publish
+from reviewtone.sources.tables import read_table
 from reviewtone.sources.word_lists import WORD_LISTS, read_word_list
 
 log = logging.getLogger(__name__)
@@ -29,24 +30,27 @@ def promote_and_rescore(
     output_dir: str | None = None,
     *,
     model_dir: str | None = None,
+    run_name: str | None = None,
     embedding: SkipGramSettings = SkipGramSettings(),
 ) -> DataFrame:
     """Train a candidate for each model, release the better ones and rescore the archive.
 
-    A candidate is promoted if it labels strictly more held-out reviews rightly than the released
-    model. ``output_dir`` then serves every job as its ``model_dir``. If it holds a release already,
-    only the rescoring is done again. The result compares the probabilities review by review, and
-    ``flipped`` marks the labels that the release changes.
+    A candidate is promoted if it labels strictly more held-out reviews rightly than the model in
+    use. That is the one in ``model_dir``, else the last release in ``output_dir``, else the data
+    folder's. ``output_dir`` then serves every job as its ``model_dir``. If its last release came
+    from the same reviews and ``run_name``, only the rescoring is done again. The result compares
+    the probabilities review by review, and ``flipped`` marks the labels that the release changes.
     """
     folder = job_folder(spark, output_dir, "promotion")
+    run = {"name": run_name, "reviews": digest(read_table(spark, data_dir, "reviews"))}
     release = latest_release(spark, folder)
-    if release is None:
-        trials = f"{folder}/candidates"
+    if not (release and release.has("run.json") and release.read_json("run.json") == run):
+        trials, in_use = f"{folder}/candidates", model_dir or (release and folder)
         *trained, saved = together(
             spark,
             lambda: training.sparse_train_split_first(spark, data_dir, trials),
             lambda: training.dense_train_split_first(spark, data_dir, trials, embedding=embedding),
-            lambda: inputs.saved_models(spark, data_dir, model_dir),
+            lambda: inputs.saved_models(spark, data_dir, in_use),
         )
         sparse, dense = (
             rows.selectExpr("review_id", f"'{kind}' AS model", "split", "label", "p_positive")
@@ -59,6 +63,7 @@ def promote_and_rescore(
             rivals = zip(_KINDS, inputs.saved_models(spark, data_dir, trials), saved)
             winners = [new if kind in promoted else old for kind, new, old in rivals]
             _store(*winners, data_dir, release)
+            release.write_json("run.json", run)
 
     live = _probabilities(spark, data_dir, inputs.saved_models(spark, data_dir, folder), "p_live")
     with publish(spark, f"{folder}/archive") as archive:
@@ -101,7 +106,10 @@ def _decide(comparison: DataFrame, release: Release) -> list[str]:
 
 
 def _store(sparse: SparseModel, dense: DenseModel, data_dir: str, release: Release) -> None:
-    """Store both models and the word lists as a data folder holds them."""
+    """Store each model whole, with its own cleaner and settings, which is what jobs read.
+
+    Beside them go their numbers and the word lists in the layout of a data folder.
+    """
     spark, classifiers = release.spark, (sparse.classifier, dense.classifier)
     tables = {name: read_word_list(spark, data_dir, name) for name in WORD_LISTS} | {
         "saved_vocabulary": sparse.vectorizer.table(spark).select("term", "term_index", "idf"),
@@ -114,4 +122,9 @@ def _store(sparse: SparseModel, dense: DenseModel, data_dir: str, release: Relea
             weights=[classifier.weights for classifier in classifiers],
         ),
     }
-    release.write_all(**{f"{name}.parquet": table for name, table in tables.items()})
+    together(
+        spark,
+        lambda: sparse.save(release.part("sparse_model")),
+        lambda: dense.save(release.part("dense_model")),
+        lambda: release.write_all(**{f"{name}.parquet": table for name, table in tables.items()}),
+    )

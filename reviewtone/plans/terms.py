@@ -54,7 +54,7 @@ def tfidf_saved_vocabulary(
     """Turn new reviews into TF-IDF features with the released vocabulary; nothing is learned."""
     vectorizer = inputs.saved_vectorizer(spark, data_dir, model_dir)
     cleaner = inputs.saved_cleaner(spark, data_dir, model_dir, "sparse")
-    cleaned = cleaner.plain_text(inputs.messages(spark, data_dir))
+    cleaned = cleaner.text(inputs.messages(spark, data_dir))
     featured = vectorizer.transform(cleaned, "cleaned").select("message_id", "features")
     return vectorizer.long_form(once_per_message(featured), "features", "message_id")
 
@@ -126,7 +126,7 @@ def vocabulary_coverage(
     """Track day by day how much of the incoming text the released vocabulary still knows."""
     vectorizer = inputs.saved_vectorizer(spark, data_dir, model_dir)
     cleaner = inputs.saved_cleaner(spark, data_dir, model_dir, "sparse")
-    cleaned = cleaner.plain_text(inputs.messages(spark, data_dir))
+    cleaned = cleaner.text(inputs.messages(spark, data_dir))
     termed = cleaned.withColumn("terms", vectorizer.settings.terms("cleaned"))
     known_pairs = F.filter(
         sparse_cells(F.col("known")), lambda cell: vectorizer.term_at(cell["index"]).contains(" ")

@@ -33,10 +33,12 @@ def idf_of(documents: list) -> dict[str, float]:
 
 
 class Tfidf:
-    def __init__(self, data_dir: str, texts: list, max_features=10_000, pairs=True, keep=()):
+    def __init__(
+        self, data_dir: str, texts: list, max_features=10_000, pairs=True, triples=False, keep=()
+    ):
         listed = [row for row in rows_of(data_dir, "stop_words") if row["word"] not in keep]
         self.stop_words = {row["word"] for row in listed if row["list_name"] == "vectorizer"}
-        self.pairs = pairs
+        self.pairs, self.triples = pairs, triples
         documents = [self.terms(text) for text in texts]
         df = Counter(term for document in documents for term in set(document))
         cf = Counter(term for document in documents for term in document)
@@ -48,7 +50,8 @@ class Tfidf:
     def terms(self, text: str | None) -> list[str]:
         words = re.findall(r"\w{2,}", (text or "").lower())
         words = [word for word in words if word not in self.stop_words]
-        return words + [" ".join(pair) for pair in pairwise(words) if self.pairs]
+        triples = [" ".join(run) for run in zip(words, words[1:], words[2:]) if self.triples]
+        return words + [" ".join(pair) for pair in pairwise(words) if self.pairs] + triples
 
     def matrix(self, texts: list) -> np.ndarray:
         cells = np.zeros((len(texts), len(self.index)))
@@ -66,6 +69,15 @@ def saved_tfidf(data_dir: str) -> Tfidf:
     return frozen
 
 
+def with_phrases(tokens: list[str], phrases: set[tuple[str, str]]) -> list[str]:
+    merged, at = [], 0
+    while at < len(tokens):
+        length = 1 + (tuple(tokens[at : at + 2]) in phrases)
+        merged.append("_".join(tokens[at : at + length]))
+        at += length
+    return merged
+
+
 def pooled(texts: list[str], vectors: dict, idf: dict) -> np.ndarray:
     sums = np.zeros((len(texts), len(next(iter(vectors.values())))))
     weights = np.zeros((len(texts), 1))
