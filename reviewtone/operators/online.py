@@ -1,112 +1,97 @@
-"""Adjusting a linear classifier with one file of examples after another."""
+"""Adjusting a linear classifier with examples that arrive in any order and are seen only once.
 
-from dataclasses import dataclass, replace
-from datetime import date
+An example's loss is replaced by the parabola that touches it at the starting classifier's margin
+and lies above it everywhere (Jaakkola and Jordan, "Bayesian parameter estimation via variational
+methods", 2000). Only sums over these parabolas are kept, and the adjusted classifier is worked out
+from the sums alone. Sums do not depend on order, so neither does the classifier.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtone.functions.labels import probability
 from reviewtone.functions.vectors import sparse_cells
 from reviewtone.operators.classifier import Classifier
-from reviewtone.operators.fitting import FitSettings
 from reviewtone.operators.frames import literal_table
+from reviewtone.operators.packed_vectors import from_lists, to_lists
 from reviewtone.sources.storage import Release
 
+_SKETCH_ROWS = 32
+_N_SUMS = 3 + _SKETCH_ROWS
+# Terms that occur together share a correction, so each is taken as stiffer than it is alone.
+_STIFFENING = 3
+
 
 @dataclass(frozen=True, eq=False)
-class OnlineClassifier:
-    """A classifier that every uploaded file adjusts, day by day.
+class Evidence:
+    """What the examples so far say about a classifier, in a fixed few numbers per coefficient.
 
-    Each file gets an update of its own, from the coefficients as they stood when its day began.
-    A coefficient then moves by the mean change of the day's files that hold its term. The files
-    of a day are thus worked on side by side, and it does not matter how they are cut into batches.
-    ``changes`` and ``n_files`` are the day's sums so far, the intercept's coming first.
+    ``sums`` has a row for the intercept and then one for each weight. With ``x`` for the feature
+    and ``h`` for a parabola's curvature, its columns add up the loss's gradient, ``h x`` and
+    ``h x²``. The other columns each add up ``±√h x`` over a random share of the examples. They are
+    a sketch, which tells the curvature in any direction.
     """
 
-    at_dawn: Classifier
-    day: date
-    changes: np.ndarray
-    n_files: np.ndarray
+    sums: np.ndarray
 
     @classmethod
-    def starting(cls, classifier: Classifier, day: date = date.min) -> "OnlineClassifier":
-        """The state in which ``day`` begins with ``classifier``."""
-        return cls(classifier, day, *np.zeros((2, len(classifier.weights) + 1)))
+    def none(cls, start: Classifier) -> "Evidence":
+        """The evidence of no examples."""
+        return cls(np.zeros((len(start.weights) + 1, _N_SUMS)))
 
-    @property
-    def classifier(self) -> Classifier:
-        """The classifier with all files so far applied."""
-        change = self.changes / self.n_files.clip(1)
-        intercept = self.at_dawn.intercept + float(change[0])
-        return Classifier(self.at_dawn.weights + change[1:], intercept)
-
-    def learn(self, examples: DataFrame, day: date, settings: FitSettings) -> "OnlineClassifier":
-        """Apply the files of ``day``: rows of ``file_id``, sparse ``features`` and ``target``.
+    @classmethod
+    def of(cls, examples: DataFrame, id_columns: list[str], start: Classifier) -> "Evidence":
+        """Sum up rows with sparse ``features`` and a ``target``; no task needs more than a row."""
+        constant = F.expr("struct(-1 AS index, 1D AS value)")
+        cells = start.margins(examples).select(
+            (probability(F.col("margin")) - F.col("target")).alias("error"),
+            F.expr("coalesce(try_divide(tanh(margin / 2), 2 * margin), 0.25D) AS h"),
+            F.xxhash64(*id_columns).alias("draw"),
+            F.inline(F.array_append(sparse_cells(F.col("features")), constant)),
+        )
+        signed, share = "sign(draw) * sqrt(h) * value", f"pmod(draw, {_SKETCH_ROWS})"
+        sketch = [f"if({share} = {row}, {signed}, 0)" for row in range(_SKETCH_ROWS)]
+        parts = ["error * value", "h * value", "h * value * value", *sketch]
+        totals = F.array(*[F.sum(F.expr(part)) for part in parts]).alias("sums")
+        return cls._from_table(cells.groupBy("index").agg(totals).toArrow(), start)
 
-        Files that come after those of a later day count as part of that day.
-        """
-        state = self.starting(self.classifier, day) if day > self.day else self
+    def __add__(self, other: "Evidence") -> "Evidence":
+        return Evidence(self.sums + other.sums)
 
-        def update(file: pa.Table) -> pa.Table:
-            cells = file["cells"].combine_chunks()
-            index, values = cells.flatten().flatten()
-            held, columns = np.unique_inverse(index)
-            design = pc.list_parent_indices(cells).to_numpy(), columns, values.to_numpy()
-            margins, targets = file["margin"].to_numpy(), file["target"].to_numpy()
-            change = best_change(design, margins, targets, settings)
-            return pa.table({"index": held, "change": change})
+    def adjust(self, start: Classifier, c: float = 1.0) -> Classifier:
+        """Move ``start`` so as to lower ``c`` times the examples' loss plus half the squared move.
 
-        constant = F.expr("struct(-1 AS index, 1D AS value)")
-        cells = F.array_append(sparse_cells(F.col("features")), constant).alias("cells")
-        sums = (
-            state.at_dawn.margins(examples)
-            .select("file_id", cells, "margin", "target")
-            .groupBy("file_id")
-            .applyInArrow(update, "index int, change double")
-            .groupBy("index")
-            .agg(F.sum("change"), F.count("*"))
-            .toArrow()
-        )
-        places, size = sums["index"].to_numpy() + 1, len(state.changes)
-        changes, n_files = (np.bincount(places, column, size) for column in sums.columns[1:])
-        return replace(state, changes=state.changes + changes, n_files=state.n_files + n_files)
+        The direction is Newton's, for a curvature that knows each feature's mean and variance. The
+        sketch then shortens the step where the true curvature is higher, as it is when one text
+        makes up many of the examples.
+        """
+        (gradient, first, second), sketch = self.sums.T[:3], self.sums.T[3:]
+        if not gradient.any():
+            return start
+        mean = first / np.sqrt(first[0])
+        stiffness = 1 / c + _STIFFENING * (second - mean**2).clip(0)
+        alone, shift = gradient / stiffness, mean / stiffness
+        direction = shift * (mean @ alone) / (1 + mean @ shift) - alone
+        curvature = np.square(sketch @ direction).sum() + direction @ direction / c
+        move = direction * min(1, -(gradient @ direction) / curvature)
+        return Classifier(start.weights + move[1:], start.intercept + float(move[0]))
 
     def save(self, release: Release) -> None:
-        """Store what is needed to go on, which is a few numbers for each coefficient."""
-        self.at_dawn.save(release, "at_dawn")
-        sums = {"changes": [self.changes], "n_files": [self.n_files]}
-        release.write("day_so_far", literal_table(release.spark, day=[self.day], **sums))
+        """Store the sums as the table ``evidence``."""
+        rows = {"index": np.arange(len(self.sums)) - 1, "sums": to_lists(self.sums)}
+        release.write("evidence", literal_table(release.spark, **rows).coalesce(1))
 
     @classmethod
-    def load(cls, release: Release) -> "OnlineClassifier":
+    def load(cls, release: Release, start: Classifier) -> "Evidence":
         """Read back what :meth:`save` stored."""
-        day, *sums = release.read("day_so_far").first()
-        return cls(Classifier.load(release, "at_dawn"), day, *map(np.array, sums))
-
+        return cls._from_table(release.read("evidence").toArrow(), start)
 
-def best_change(
-    design: tuple[np.ndarray, np.ndarray, np.ndarray],
-    margins: np.ndarray,
-    targets: np.ndarray,
-    settings: FitSettings,
-) -> np.ndarray:
-    """The change that minimizes ``c`` times a file's loss plus half the squared change.
-
-    ``design`` holds the row, column and value of each filled cell. One class alone is fine. Each
-    step divides the gradient by a bound on the curvature, so it needs no line search.
-    """
-    rows, columns, values = design
-    spans = np.bincount(rows, np.abs(values))[rows]
-    curvature = 1 + settings.c / 4 * np.bincount(columns, np.abs(values) * spans)
-    change = np.zeros(len(curvature))
-    for _ in range(settings.max_iter):
-        moved = margins + np.bincount(rows, values * change[columns])
-        errors = 0.5 + 0.5 * np.tanh(moved / 2) - targets
-        gradient = change + settings.c * np.bincount(columns, values * errors[rows])
-        if np.abs(gradient).max() < settings.tolerance:
-            break
-        change -= gradient / curvature
-    return change
+    @classmethod
+    def _from_table(cls, table: pa.Table, start: Classifier) -> "Evidence":
+        sums = cls.none(start).sums
+        sums[table["index"].to_numpy() + 1] = from_lists(table["sums"].combine_chunks(), _N_SUMS)
+        return cls(sums)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtone.sources.storage import Release, latest_release, publish
+from reviewtone.sources.storage import Release, find_release, latest_release, publish
 
 _MERGE_AT = 2
 
@@ -39,10 +39,33 @@ class SegmentedTable:
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         return self.merge(rows) if len(paths) > 1 else rows
 
-    def add(self, rows: DataFrame, number: int | None = None, merged: bool = False) -> DataFrame:
+    def has_step(self, number: int) -> bool:
+        """Whether the step of this number is finished."""
+        return find_release(self.spark, self.folder, number) is not None
+
+    def since(self, n_seen: int) -> tuple[DataFrame, int]:
+        """The rows of all steps but the first ``n_seen``, and the number of steps there are."""
+        entries = []
+        while release := find_release(self.spark, self.folder, n_seen + len(entries)):
+            entries += self._entry(release, "rows")
+        return self.read(entries), n_seen + len(entries)
+
+    def notes(self) -> dict | None:
+        """What the last step noted beside its rows, if anything."""
+        release = latest_release(self.spark, self.folder)
+        return release.read_json("notes.json") if release and release.has("notes.json") else None
+
+    def add(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        merged: bool = False,
+        notes: dict | None = None,
+    ) -> DataFrame:
         """Publish ``rows`` as the next step, or as step ``number``, and return them as stored.
 
-        Rows that are ``merged`` already are written without a shuffle.
+        Rows that are ``merged`` already are written without a shuffle. ``notes`` take effect
+        together with the rows.
         """
         segments = self.segments()
         with publish(self.spark, self.folder, number) as release:
@@ -53,6 +76,8 @@ class SegmentedTable:
                 kept = {name: size for name, size in segments.items() if name not in outgrown}
                 segments = kept | self._entry(release, "combined")
             release.write_json("segments.json", segments)
+            if notes:
+                release.write_json("notes.json", notes)
         return stored
 
     def _entry(self, release: Release, table: str) -> dict[str, int]:

@@ -8,6 +8,7 @@ SCHEMAS = {
         "review_id bigint, film_id bigint, posted_at timestamp_ntz, review string, sentiment string"
     ),
     "review_files": "file_id bigint, uploaded_at timestamp_ntz, content string",
+    "upload_marks": "complete_until timestamp_ntz, n_files bigint",
     "review_feed": (
         "message_id bigint, review_id bigint, film_id bigint, written_at timestamp_ntz, "
         "received_at timestamp_ntz, review string"

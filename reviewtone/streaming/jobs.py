@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from reviewtone.functions.metrics import metric
 from reviewtone.models.dense import fused
+from reviewtone.models.sparse import SparseModel
+from reviewtone.operators.classifier import Classifier
 from reviewtone.operators.evaluation import confusion_counts, is_usable
 from reviewtone.operators.feed import VERSION_TYPE, current_versions, version
-from reviewtone.operators.fitting import FitSettings
 from reviewtone.operators.frames import spread
-from reviewtone.operators.online import OnlineClassifier
+from reviewtone.operators.online import Evidence
 from reviewtone.operators.terms import document_frequencies, smooth_idf
 from reviewtone.plans import inputs
 from reviewtone.sources.review_csv import ACCEPTED, VETTED_SCHEMA, vet_files, vet_uploads
 from reviewtone.sources.storage import checkpoint, find_release, job_folder, latest_release, publish
+from reviewtone.sources.tables import read_table_stream
 from reviewtone.streaming.repeats import first_deliveries
 from reviewtone.streaming.sinks import Pace, StreamTable
-from reviewtone.streaming.weekly import WeeklyReleases, next_monday
+from reviewtone.streaming.weekly import WeeklyLabels, next_monday
 
 # No token is empty. Every document is given this one, so its frequency is the document count.
 _EVERY_DOCUMENT = ""
@@ -110,32 +112,25 @@ def stream_weekly_releases(
     """Retrain the TF-IDF model weekly, and label each message with the release live on arrival.
 
     After each week with labelled uploads, a model of all uploads so far goes live on Monday at
-    00:00 UTC. The running stream trains it when the feed reaches that day, and saves it under
-    ``releases``. Until the first release, ``release_day`` is null and the released model applies.
+    00:00 UTC. The running stream trains it once the feed has reached that day and the week's
+    uploads are complete, and saves it under ``releases``. Until the first release, ``release_day``
+    is null and the released model applies. A late file revises the releases and predictions that
+    lack it; see :mod:`reviewtone.streaming.weekly`.
     """
     saved = inputs.saved_sparse_model(spark, data_dir, model_dir)
-    table = StreamTable(
-        spark,
-        job_folder(spark, output_dir, "stream-weekly"),
-        "message_id bigint, release_day date, n_terms bigint, p_positive double, predicted string",
-    )
-    weekly = WeeklyReleases(spark, data_dir, table.folder, saved)
-
-    def cleaned(rows: DataFrame) -> DataFrame:
-        return saved.cleaner.plain_text(rows).drop("review")
-
-    def predictions(rows: DataFrame) -> DataFrame:
-        rows, scored = checkpoint(rows), table.read([])
-        mondays = [monday for (monday,) in rows.select("monday").distinct().collect()]
-        for monday, day, model in weekly.live_on(mondays):
-            week = rows.where(F.col("monday") == monday).withColumn("release_day", F.lit(day))
-            labelled = replace(model, cleaner=None).score(week, "cleaned")
-            scored = scored.union(labelled.select(scored.columns))
-        return scored
+    folder = job_folder(spark, output_dir, "stream-weekly")
+    labels = WeeklyLabels(spark, data_dir, folder, saved)
 
     monday = F.date_sub(next_monday("received_at"), 7).alias("monday")
     messages = pace.read(spark, data_dir, "review_feed").select("message_id", monday, "review")
-    return _follow_messages(table, messages, cleaned, saved.is_row_wise, pace, predictions)
+    messages = labels.clean(messages) if saved.is_row_wise else messages
+    # Each batch takes all files that are there, so that pacing never makes one late.
+    files = read_table_stream(spark, data_dir, "review_files")
+    both = first_deliveries(messages, ["message_id"]).unionByName(files, allowMissingColumns=True)
+    pace.run(spark, both.writeStream.foreachBatch(labels.take), folder)
+    # A mark may have come without any file or message.
+    labels.catch_up()
+    return labels.predictions()
 
 
 def stream_current_predictions(
@@ -253,36 +248,37 @@ def stream_update_classifier(
     *,
     model_dir: str | None = None,
     pace: Pace = Pace(),
-    fitting: FitSettings = FitSettings(c=1.0, max_iter=100, tolerance=1e-4),
+    c: float = 1.0,
 ) -> DataFrame:
     """Adjust the released sparse classifier with each uploaded file of labelled reviews.
 
-    Files take effect in the order of their upload days, each with an update of its own, and
-    ``fitting.c`` says how far one file may move the weights. Batch boundaries and restarts change
-    nothing, and old files are never needed again. Each release is a whole model, beside the
-    ``applied_files`` and the ``quarantine`` of its batch. In the result, each term comes with its
-    released and its new weight.
+    Each file adds to a few sums per term, and the weights follow from the sums alone. Arrival
+    order, batch boundaries and restarts therefore change nothing, and old files are never needed
+    again. ``c`` says how much an example counts against staying put. Each release is a whole
+    model, beside the ``applied_files`` and the ``quarantine`` of its batch. In the result, each
+    term comes with the weight that the stream started from and its new one.
     """
-    saved = inputs.saved_sparse_model(spark, data_dir, model_dir)
     folder = job_folder(spark, output_dir, "stream-classifier")
+    if release := latest_release(spark, folder):
+        saved = replace(SparseModel.load(release), classifier=Classifier.load(release, "start"))
+    else:
+        saved = inputs.saved_sparse_model(spark, data_dir, model_dir)
+    start = saved.classifier
 
-    def current() -> OnlineClassifier:
-        if release := latest_release(spark, folder):
-            return OnlineClassifier.load(release)
-        return OnlineClassifier.starting(saved.classifier)
+    def so_far() -> Evidence:
+        release = latest_release(spark, folder)
+        return Evidence.load(release, start) if release else Evidence.none(start)
 
     def learn(files: DataFrame, number: int) -> None:
         if find_release(spark, folder, number):
             return
         records = checkpoint(vet_uploads(spread(files)))
-        featured = saved.features(inputs.labelled(records))
-        examples = checkpoint(featured.select("file_id", "uploaded_at", "features", "target"))
-        state, day = current(), F.col("uploaded_at").cast("date")
-        for (each,) in sorted(examples.select(day).distinct().collect()):
-            state = state.learn(examples.where(day == each), each, fitting)
+        examples = inputs.labelled(records)
+        evidence = so_far() + Evidence.of(saved.features(examples), ["file_id", "record_no"], start)
         with publish(spark, folder, number) as release:
-            replace(saved, classifier=state.classifier).save(release)
-            state.save(release)
+            replace(saved, classifier=evidence.adjust(start, c)).save(release)
+            start.save(release, "start")
+            evidence.save(release)
             release.write_all(
                 applied_files=examples.groupBy("file_id", "uploaded_at").count(),
                 quarantine=records.where(F.col("verdict") != ACCEPTED),
@@ -290,7 +286,7 @@ def stream_update_classifier(
 
     uploads = pace.read(spark, data_dir, "review_files")
     pace.run(spark, uploads.writeStream.foreachBatch(learn), folder)
-    return replace(saved, classifier=current().classifier).term_weights(spark, saved.classifier)
+    return replace(saved, classifier=so_far().adjust(start, c)).term_weights(spark, start)
 
 
 def _follow_messages(

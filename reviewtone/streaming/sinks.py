@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from reviewtone.sources.segments import SegmentedTable
-from reviewtone.sources.storage import find_release
 from reviewtone.sources.tables import read_table_stream
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -63,7 +62,7 @@ class StreamTable(SegmentedTable):
         """Add ``rows_of`` each micro-batch of ``stream``, and return the table when it stops."""
 
         def add_batch(batch: DataFrame, number: int) -> None:
-            if find_release(self.spark, self.folder, number):
+            if self.has_step(number):
                 # A replayed batch must still be read to its end for Spark to commit its state.
                 batch.write.format("noop").mode("append").save()
             else:

@@ -1,75 +1,228 @@
-"""Weekly releases of the sparse model, each trained when a stream first reaches its week."""
+"""Weekly releases of the sparse model from uploads that may arrive late and out of order.
 
+Uploads and messages are each cleaned once, into tables that only grow. Releases and predictions
+are derived from those, and brought up to date after every micro-batch:
+
+- A data folder may hold the table ``upload_marks``, in which the uploader declares that exactly
+  ``n_files`` files were uploaded before ``complete_until``. A week is then *closed* only when a
+  mark covers it and all those files have arrived. Until then its release is not trained, and the
+  messages that would need it wait. Without that table, a week closes when the feed leaves it.
+- A file that arrives for a closed week is ``late``. The releases that should have known it are
+  revised, and the messages that they labelled are labelled again.
+
+Once all input has arrived, the predictions are therefore those of a single batch.
+"""
+
+import logging
+from collections import Counter
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtone.concurrency import side_by_side
+from reviewtone.concurrency import side_by_side, together
+from reviewtone.functions.labels import binarize
 from reviewtone.models.sparse import SparseModel
+from reviewtone.operators.frames import collect_bounded, spread
 from reviewtone.operators.tfidf import Vectorizer
-from reviewtone.plans import inputs
-from reviewtone.sources.review_csv import ACCEPTED
-from reviewtone.sources.storage import Release, latest_release, materialize, publish
+from reviewtone.sources.review_csv import ACCEPTED, vet_uploads
+from reviewtone.sources.segments import SegmentedTable
+from reviewtone.sources.storage import Release, checkpoint, exists, latest_release, publish
 from reviewtone.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+MAX_MARKS = 100_000
+
+# ``day`` is the Monday after an upload, and ``monday`` the last one up to a message.
+_UPLOADS = """
+    file_id bigint, record_no bigint, uploaded_at timestamp_ntz, day date, late boolean,
+    verdict string, rejected string, target int, cleaned string
+"""
+_MESSAGES = "message_id bigint, monday date, cleaned string"
+_PREDICTIONS = """
+    message_id bigint, release_day date, n_terms bigint, p_positive double, predicted string,
+    basis string
+"""
+
 
 def next_monday(time: str) -> Column:
     """The day on which the week after that of the column ``time`` starts."""
     return F.next_day(F.col(time).cast("date"), "Monday")
 
 
+class UploadLog:
+    """Every record of every uploaded file, vetted and cleaned once, and how complete they are."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str):
+        self.table = SegmentedTable(spark, f"{folder}/uploads", _UPLOADS)
+        self._spark, self._data_dir = spark, data_dir
+        self._n_examples = self._tally(self.table.read())
+
+    def add(self, records: DataFrame, number: int) -> None:
+        """Append the records of a micro-batch."""
+        stored = self.table.add(records.select(self.table.read([]).columns), number)
+        self._n_examples += self._tally(stored)
+        if n_late := stored.where("late AND record_no IS NULL").count():
+            log.warning("%d files came after their week was closed; revising its releases", n_late)
+
+    def examples(self, day: date) -> DataFrame:
+        """The labelled records that were uploaded before ``day``."""
+        return self.table.read().where(F.isnotnull("target") & (F.col("day") <= day))
+
+    def n_examples(self, day: date, targets: tuple[int, ...] = (0, 1)) -> int:
+        """How many of :meth:`examples` have one of the ``targets``."""
+        counted = self._n_examples.items()
+        return sum(n for (after, target), n in counted if after <= day and target in targets)
+
+    def release_days(self) -> list[date]:
+        """The Monday after each week with examples."""
+        return sorted({day for day, _ in self._n_examples})
+
+    def quarantine(self) -> DataFrame:
+        """The files and records that were rejected, with the reason as ``verdict``."""
+        return self.table.read().where(~F.col("verdict").isin(ACCEPTED, "header"))
+
+    def closed_until(self) -> date:
+        """The day before which all uploads are known to be here; any day if no marks are used."""
+        if not exists(self._spark, f"{self._data_dir}/upload_marks.parquet"):
+            return date.max
+        declared = read_table(self._spark, self._data_dir, "upload_marks").dropna()
+        marks = sorted(collect_bounded(declared, MAX_MARKS, "the table of upload marks"))
+        times = declared.agg(F.collect_list("complete_until")).scalar().alias("times")
+        files = self.table.read().where("record_no IS NULL").select("file_id", "uploaded_at")
+        n_passed = F.size(F.filter("times", lambda time: time <= F.col("uploaded_at")))
+        arrived = dict(files.distinct().select("*", times).groupBy(n_passed).count().collect())
+        closed, n_files = date.min, 0
+        for at, mark in enumerate(marks):
+            n_files += arrived.get(at, 0)
+            if n_files >= mark.n_files:
+                closed = mark.complete_until.date()
+        return closed
+
+    @staticmethod
+    def _tally(records: DataFrame) -> Counter:
+        counts = records.dropna(subset="target").groupBy("day", "target").count().collect()
+        return Counter({(day, target): n for day, target, n in counts})
+
+
 class WeeklyReleases:
-    """The models that go live on the Monday after each week with labelled uploads.
+    """The models that go live on the Monday after each week with examples.
 
-    Each learns from all uploads before its day, and cleans text as the ``saved`` model does. A
-    week that gives no model is recorded too, so that no restart looks at a week again.
+    Each learns from all examples before its day, and cleans text as the ``saved`` model does.
+    Examples are only ever added, so their number tells whether a release is up to date. A week
+    that gives no model is recorded too, and a revised release leaves the earlier one on storage.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str, saved: SparseModel):
-        self._spark, self._data_dir, self._folder, self._saved = spark, data_dir, folder, saved
-        self._settled_until, self._days = date.min, []
-        self._loaded: dict[date | None, SparseModel] = {}
-
-    def live_on(self, mondays: list[date]) -> list[tuple[date, date | None, SparseModel]]:
-        """Each Monday with the day and model of its latest release, or else the saved model."""
-        if max(mondays, default=date.min) > self._settled_until:
-            self._settle(max(mondays))
-        days = [max((day for day in self._days if day <= at), default=None) for at in mondays]
-        self._loaded = {day: self._loaded.get(day) or self._load(day) for day in set(days)}
-        return [(monday, day, self._loaded[day]) for monday, day in zip(mondays, days)]
-
-    def _settle(self, monday: date) -> None:
-        files = read_table(self._spark, self._data_dir, "review_files")
-        weeks = files.select(next_monday("uploaded_at")).distinct().collect()
-        due = [day for (day,) in weeks if day <= monday]
-        if missing := [day for day in due if self._release(day) is None]:
-            uploads = inputs.uploads(self._spark, self._data_dir)
-            dated = uploads.withColumn("day", next_monday("uploaded_at"))
-            records = materialize(self._saved.cleaner.plain_text(dated).drop("review"))
-            with publish(self._spark, f"{self._folder}/quarantine") as release:
-                release.write("records", records.where(F.col("verdict") != ACCEPTED))
-            side_by_side(self._spark, partial(self._train, inputs.labelled(records)), missing)
-        self._days = [day for day in due if self._release(day).has("classifier")]
-        self._settled_until = monday
-
-    def _train(self, examples: DataFrame, day: date) -> None:
-        examples = examples.where(F.col("day") <= day)
-        n_examples, n_positive, n_new = examples.agg(
-            F.count("*"), F.count_if(F.col("target") == 1), F.count_if(F.col("day") == day)
-        ).first()
-        with publish(self._spark, f"{self._folder}/releases/{day}") as release:
-            release.write_json("release.json", {"day": str(day), "n_examples": n_examples})
-            if n_new and 0 < n_positive < n_examples:
+    def __init__(self, spark: SparkSession, folder: str, uploads: UploadLog, saved: SparseModel):
+        self._spark, self._folder, self._uploads, self._saved = spark, folder, uploads, saved
+        self._loaded: dict[Release, SparseModel] = {}
+
+    def live_on(self, mondays: list[date]) -> list[tuple[date | None, SparseModel]]:
+        """For each Monday, the day and model of its latest release, or else the saved model."""
+        days = [day for day in self._uploads.release_days() if day <= max(mondays)]
+        releases = dict(zip(days, side_by_side(self._spark, self._up_to_date, days)))
+        usable = [day for day in days if releases[day].has("classifier")]
+        live = [max((day for day in usable if day <= at), default=None) for at in mondays]
+        needed = {releases[day] for day in live if day}
+        self._loaded = {each: self._loaded.get(each) or SparseModel.load(each) for each in needed}
+        return [(day, self._loaded[releases[day]] if day else self._saved) for day in live]
+
+    def _up_to_date(self, day: date) -> Release:
+        folder, n_examples = f"{self._folder}/releases/{day}", self._uploads.n_examples(day)
+        facts = {"day": str(day), "n_examples": n_examples}
+        release = latest_release(self._spark, folder)
+        if release and release.read_json("release.json") == facts:
+            return release
+        with publish(self._spark, folder) as release:
+            release.write_json("release.json", facts)
+            if 0 < self._uploads.n_examples(day, targets=(1,)) < n_examples:
+                examples = self._uploads.examples(day)
                 vectorizer = Vectorizer.fit(examples, "cleaned", self._saved.vectorizer.settings)
                 if vectorizer.size:
                     model = SparseModel.fit_weights(examples, "cleaned", vectorizer)
                     replace(model, cleaner=self._saved.cleaner).save(release)
+        return release
+
+
+class WeeklyLabels:
+    """Keeps each message labelled by the release that was live when it arrived.
+
+    Predictions are only appended. Each names its ``basis``: its week and the number of examples
+    before that week. Each step of the table notes the basis in force for every week, so the rows
+    that a revision replaces stop being read in the same atomic step that adds the new ones.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str, saved: SparseModel):
+        self.uploads = UploadLog(spark, data_dir, folder)
+        self._spark, self._saved = spark, saved
+        self._releases = WeeklyReleases(spark, folder, self.uploads, saved)
+        self._messages = SegmentedTable(spark, f"{folder}/messages", _MESSAGES)
+        self._predictions = SegmentedTable(spark, f"{folder}/predictions", _PREDICTIONS)
+
+    def clean(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``review`` by its ``cleaned`` text."""
+        return self._saved.cleaner.text(rows).drop("review")
+
+    def take(self, batch: DataFrame, number: int) -> None:
+        """Store a micro-batch of files and of new messages, unless it is stored, and catch up."""
+        batch = checkpoint(batch)
+
+        def store_uploads() -> None:
+            if not self.uploads.table.has_step(number):
+                records = self.clean(vet_uploads(spread(batch.dropna(subset="file_id")), True))
+                day, labelled = next_monday("uploaded_at"), self._state()["basis"]
+                late = day <= date.fromisoformat(max(labelled)) if labelled else F.lit(False)
+                added = {"day": day, "late": late, "target": binarize(F.col("sentiment"))}
+                self.uploads.add(records.withColumns(added), number)
+
+        def store_messages() -> None:
+            if not self._messages.has_step(number):
+                messages = batch.dropna(subset="message_id")
+                cleaned = messages if "cleaned" in batch.columns else self.clean(messages)
+                self._messages.add(cleaned.select("message_id", "monday", "cleaned"), number)
+
+        together(self._spark, store_uploads, store_messages)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Label the new messages of closed weeks, and all of a week whose basis has changed."""
+        state = self._state()
+        fresh, n_batches = self._messages.since(state["n_batches"])
+        touched = {str(monday) for (monday,) in fresh.select("monday").distinct().collect()}
+        weeks = sorted({*state["basis"], *state["waiting"], *touched})
+        closed_until = max([str(self.uploads.closed_until()), *state["basis"]])
+        basis = {
+            week: f"{week}/{self.uploads.n_examples(date.fromisoformat(week))}"
+            for week in weeks
+            if week <= closed_until
+        }
+        if waiting := [week for week in weeks if week not in basis]:
+            log.warning("the messages from %s on wait for uploads to be complete", waiting[0])
+        changed = [week for week in basis if basis[week] != state["basis"].get(week)]
+        if changed or n_batches > state["n_batches"]:
+            due = dict.fromkeys(touched & basis.keys(), fresh)
+            due |= dict.fromkeys(changed, self._messages.read())
+            notes = {"n_batches": n_batches, "basis": basis, "waiting": waiting}
+            self._predictions.add(self._label(due, basis), notes=notes)
+
+    def predictions(self) -> DataFrame:
+        """The prediction in force for each message whose week is closed."""
+        in_force = F.col("basis").isin(list(self._state()["basis"].values()))
+        return self._predictions.read().where(in_force).drop("basis")
 
-    def _release(self, day: date) -> Release | None:
-        return latest_release(self._spark, f"{self._folder}/releases/{day}")
+    def _label(self, due: dict[str, DataFrame], basis: dict[str, str]) -> DataFrame:
+        parts = [self._predictions.read([])]
+        live = self._releases.live_on([*map(date.fromisoformat, due)]) if due else []
+        for (week, messages), (day, model) in zip(due.items(), live):
+            own = messages.where(F.col("monday") == date.fromisoformat(week)).withColumns(
+                {"release_day": F.lit(day).cast("date"), "basis": F.lit(basis[week])}
+            )
+            scored = replace(model, cleaner=None).score(own, "cleaned")
+            parts.append(scored.select(parts[0].columns))
+        return reduce(DataFrame.union, parts)
 
-    def _load(self, day: date | None) -> SparseModel:
-        return SparseModel.load(self._release(day)) if day else self._saved
+    def _state(self) -> dict:
+        return self._predictions.notes() or {"n_batches": 0, "basis": {}, "waiting": []}

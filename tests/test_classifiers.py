@@ -1,12 +1,13 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 
 from reviewtone.models.sparse import SparseModel
 from reviewtone.operators.classifier import Classifier
 from reviewtone.operators.fitting import FitSettings, TrainingSet
 from reviewtone.operators.frames import literal_table
-from reviewtone.operators.online import best_change
+from reviewtone.operators.online import Evidence
 from reviewtone.operators.terms import TermSettings
 from reviewtone.plans import classifiers
 from reviewtone.plans.shared_sql import LABELLED, REVIEWS
@@ -118,16 +119,32 @@ def test_constant_and_zero_features_do_not_upset_the_fit(spark):
         np.testing.assert_allclose(coefficients, brute_force.optimum(features, y), atol=1e-3)
 
 
-@pytest.mark.parametrize("y", [[1, 0, 1, 1, 0, 0], [1] * 6])
-def test_adjusting_balances_the_new_loss_against_the_change(y):
-    features = np.column_stack([np.random.default_rng(1).normal(size=(6, 2)), np.zeros(6)])
-    before = np.array([0.3, 1.0, -2.0, 4.0])
-    settings = FitSettings(c=2.0, tolerance=1e-10)
-    design = np.column_stack([np.ones(6), features])
-    cells = *np.indices(design.shape).reshape(2, -1), design.ravel()
-
-    after = before + best_change(cells, design @ before, np.array(y), settings)
-    errors = brute_force.probabilities(features, after) - y
-    loss_gradient = np.r_[errors.sum(), errors @ features]
-    np.testing.assert_allclose(before - after, settings.c * loss_gradient, atol=1e-3)
-    assert after[3] == pytest.approx(4.0, abs=1e-6)
+@pytest.mark.parametrize("case", ["mixed", "one class", "a third are copies", "badly wrong"])
+def test_adjusting_balances_the_new_loss_against_the_change(spark, case):
+    numbers, c = np.random.default_rng(1), 2.0
+    features = (numbers.random((900, 60)) < 0.1) * numbers.random((900, 60))
+    y = (features @ numbers.normal(size=60) + numbers.normal(size=900) > 0).astype(float)
+    before = numbers.normal(size=61) * (20 if case == "badly wrong" else 1)
+    if case == "one class":
+        y[:] = 1
+    if case == "a third are copies":
+        features[:300], y[:300] = np.arange(60) < 30, before[:31].sum() < 0
+    features[:, -1] = 0
+    cells = [Vectors.sparse(60, {at: x for at, x in enumerate(row) if x}) for row in features]
+    rows = spark.createDataFrame(zip(range(900), cells, y.tolist()), ["id", "features", "target"])
+
+    start = Classifier(before[1:], float(before[0]))
+    adjusted = Evidence.of(rows, ["id"], start).adjust(start, c)
+    design, best = np.column_stack([np.ones(900), features]), before.copy()
+    inverse_bound = np.linalg.inv(np.eye(61) + c / 4 * design.T @ design)
+    for _ in range(2_000):
+        errors = brute_force.probabilities(features, best) - y
+        best -= inverse_bound @ (best - before + c * errors @ design)
+
+    def cost(coefficients):
+        margins, change = design @ coefficients, coefficients - before
+        return c * (np.logaddexp(0, margins) - y * margins).sum() + change @ change / 2
+
+    gained = cost(before) - cost(np.r_[adjusted.intercept, adjusted.weights])
+    assert gained > 0.3 * (cost(before) - cost(best)) > 0
+    assert adjusted.weights[-1] == before[-1] and Evidence.none(start).adjust(start) is start
