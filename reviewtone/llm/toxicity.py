@@ -10,12 +10,16 @@ Toxic documents consist almost wholly of ordinary words, so zstandard's own trai
 what is frequent, gives two dictionaries that differ by little but noise. Here they are trained by
 contrast. The toxic one gets the word beginnings that toxic documents use far more than others.
 The ordinary one gets the stretches of ordinary words that look like them, so that "class" saves
-as much as "ass" and raises no alarm.
+as much as "ass" and raises no alarm. A stretch must be ordinary by its own counts, so a few toxic
+documents that were labelled clean cannot cancel a toxic word.
 """
 
 import math
+import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import Self
 
 import ahocorasick
@@ -26,7 +30,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtone.llm.batches import lower_case, map_texts
+from reviewtone.llm.batches import lower_case, map_texts, ship
 from reviewtone.llm.calibration import Calibration
 from reviewtone.llm.examples import count_labels, sample_per_label
 from reviewtone.operators.frames import unnest
@@ -34,7 +38,9 @@ from reviewtone.sources.storage import materialize
 
 _FOLDS = 4
 _COUNTS = [f"n_{label}_{fold}" for label in (0, 1) for fold in range(_FOLDS)]
-_SHORTEST_FRAGMENT, _LONGEST_FRAGMENT = 3, 12
+_SHORTEST_FRAGMENT = 3
+# A longer run of letters is learned from as several words, so that its beginnings stay few.
+_WORD_PIECE = re.compile(r"[^ ]{1,32} ?")
 # Lengths are rounded to whole bytes, so a saving of one byte means nothing.
 _MIN_SAVING, _MAX_SAVING = 2, 12
 # The lengths of the passages that are judged, in windows. The last stands for the whole text.
@@ -52,18 +58,16 @@ _FILLER = b"\x01" * 32
 class ToxicitySettings:
     """How the dictionaries are trained and applied.
 
-    ``max_examples`` bounds the sample of labelled documents, for each of the two labels. A word
-    beginning enters the toxic dictionary if toxic documents use it ``min_contrast`` times as often
-    as others, with a log-likelihood ratio above ``min_evidence``; the best ``max_fragments`` do.
-    Look-alikes are sought among the ``max_ordinary_words`` most widespread ordinary words.
+    ``max_examples`` bounds the sample of labelled documents, for each of the two labels, and with
+    it the dictionaries. Every word of that sample counts. A word beginning is toxic if toxic
+    documents use it over ``min_contrast`` times as often as others, with a log-likelihood ratio
+    above ``min_evidence``. A look-alike is ordinary if it falls short of that contrast.
     """
 
     window_words: int = 4
     max_examples: int = 5_000
     min_contrast: float = 20.0
     min_evidence: float = 10.0
-    max_fragments: int = 4_000
-    max_ordinary_words: int = 50_000
 
 
 @dataclass(frozen=True)
@@ -74,11 +78,12 @@ class Dictionaries:
     ordinary: bytes
 
     def meter(self, window_words: int) -> Callable[[list[bytes]], np.ndarray]:
-        """A function that counts the distinct windows of some words by the bytes they save.
+        """A function that counts the windows of some words by the bytes they save.
 
         Its result has a row for each length of passage, the last for the whole text. Column ``s``
         holds the most windows in any such passage that are at least ``s`` bytes shorter under the
-        toxic dictionary, so column 0 is the passage's length.
+        toxic dictionary, so column 0 is the passage's length. A repeated window is compressed once,
+        and counted wherever it stands.
         """
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
         join = (2 * _EDGE).join
@@ -86,8 +91,9 @@ class Dictionaries:
         def count_savings(words: list[bytes]) -> np.ndarray:
             starts = range(0, len(words), window_words)
             windows = [join([b"", *words[at : at + window_words], _FILLER]) for at in starts]
-            distinct = dict.fromkeys(windows)
-            return _tally(_lengths(ordinary, distinct) - _lengths(toxic, distinct))
+            distinct = defaultdict(count().__next__)
+            in_place = np.fromiter(map(distinct.__getitem__, windows), np.int64, len(windows))
+            return _tally((_lengths(ordinary, distinct) - _lengths(toxic, distinct))[in_place])
 
         return count_savings
 
@@ -131,7 +137,7 @@ class ToxicityModel:
         Label 1 is toxic and 0 ordinary. Other labels, null ids and texts without words teach
         nothing. Repeated rows, copies and most near copies count once, as toxic if any of them
         is. Thresholds are calibrated on examples that their dictionaries have not seen. Without
-        examples of both kinds, every text gets the one label there is, or else 0.
+        examples of both kinds, as from empty tables, every text gets the one label there is, or 0.
         """
         labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label")
         n_labelled = count_labels(labels)
@@ -144,10 +150,8 @@ class ToxicityModel:
             .select("example.*", "signature")
         ).dropna(subset="signature")
 
-        fragments, words = _count_uses(examples, settings)
-        leaving_out = [_train(fragments, words, settings, fold) for fold in range(_FOLDS)]
+        *leaving_out, dictionaries = _train(examples, settings)
         savings, outcomes = _unseen_savings(examples, leaving_out, settings.window_words)
-        dictionaries = _train(fragments, words, settings)
         if len(set(outcomes)) < 2:
             only = Calibration.constant(float(outcomes.any()))
             return cls(dictionaries, settings.window_words, Alarm(_MIN_SAVING, 1.0, 1.0), only)
@@ -158,7 +162,7 @@ class ToxicityModel:
         """The probability that a text is toxic, from all of its windows, however many.
 
         One toxic passage is enough, wherever it stands. A null text, or one without words, scores
-        0. Equal texts score equally.
+        0. Equal texts score equally, and an empty table stays empty.
         """
 
         def score_texts(texts: list[bytes]) -> pa.Array:
@@ -170,19 +174,11 @@ class ToxicityModel:
         return map_texts(text, score_texts, "double")
 
 
-@dataclass(frozen=True)
-class _Uses:
-    """Strings, how often they are used by ``[string, label, fold]``, and the same for all words."""
-
-    strings: np.ndarray
-    counts: np.ndarray
-    totals: np.ndarray
-
+def _train(examples: DataFrame, settings: ToxicitySettings) -> list[Dictionaries]:
+    """The dictionaries that the examples give without each fold in turn, and last with all.
 
-def _count_uses(examples: DataFrame, settings: ToxicitySettings) -> tuple[_Uses, _Uses]:
-    """The most toxic word beginnings and the most widespread ordinary words.
-
-    A word counts once for each document that uses it. A trailing space marks a word's end.
+    A word counts once for each document that uses it, and a trailing space marks its end. Words
+    are counted and tested in Spark; only the strings that pass come back.
     """
     cell = F.col("label") * _FOLDS + F.col("signature") % _FOLDS
     used = map_texts(F.col("text"), _distinct_words, "array<string>")
@@ -192,43 +188,38 @@ def _count_uses(examples: DataFrame, settings: ToxicitySettings) -> tuple[_Uses,
         .agg(*[F.count_if(F.col("cell") == at).alias(name) for at, name in enumerate(_COUNTS)])
     )
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS]
-    totals = np.reshape(words.agg(*sums).first(), (2, _FOLDS))
-    ordinary, toxic = F.expr("+".join(_COUNTS[:_FOLDS])), F.expr("+".join(_COUNTS[_FOLDS:]))
-
-    def top(rows: DataFrame, merit: Column, limit: int) -> _Uses:
-        best = rows.where(merit > 0).orderBy(merit.desc(), "string").limit(limit).toArrow()
-        counts = np.column_stack([best[name].to_numpy() for name in _COUNTS])
-        return _Uses(best["string"].to_numpy(), counts.reshape(-1, 2, _FOLDS), totals)
-
-    lengths = range(_SHORTEST_FRAGMENT, _LONGEST_FRAGMENT + 1)
-    cuts = [F.when(F.length("string") >= n, F.substring("string", 1, n)) for n in lengths]
-    fragments = unnest(words, F.array(*cuts), "string", *_COUNTS).groupBy("string").agg(*sums)
-    # Half the contrast is enough here, because each fold applies the full test to its own counts.
-    odds = float(settings.min_contrast / 2 * totals[1].sum() / max(totals[0].sum(), 1))
-    return (
-        top(fragments, toxic - odds * ordinary, 4 * settings.max_fragments),
-        top(words, ordinary, settings.max_ordinary_words),
+    totals = words.agg(*sums).first().asDict()
+    is_toxic, is_ordinary = zip(*(_tests(totals, fold, settings) for fold in range(_FOLDS + 1)))
+
+    def passing(parts: Column, tests: Sequence[str]) -> list[set[str]]:
+        counted = unnest(words, parts, "string", *_COUNTS).groupBy("string").agg(*sums)
+        judged = counted.selectExpr("string", f"array({', '.join(tests)}) AS passes")
+        found = judged.where(F.array_contains("passes", True)).collect()
+        return [{string for string, passes in found if passes[at]} for at in range(len(tests))]
+
+    lengths = f"filter(sequence(1, length(string)), n -> n >= {_SHORTEST_FRAGMENT})"
+    beginnings = F.expr(f"transform({lengths}, n -> ' ' || left(string, n))")
+    toxic = list(map(_longest, passing(beginnings, is_toxic)))
+    stretches = [set().union(*map(_stretches, fragments)) for fragments in toxic]
+    ordinary = passing(_found_in(F.col("string"), set().union(*stretches)), is_ordinary)
+    return [
+        Dictionaries(_content(fragments), _content(_longest(own & look_alikes)))
+        for fragments, own, look_alikes in zip(toxic, stretches, ordinary)
+    ]
+
+
+def _tests(totals: dict[str, int], left_out: int, settings: ToxicitySettings) -> tuple[str, str]:
+    """Whether a string's counts outside one fold show that it is toxic, and that it is ordinary."""
+    cells = [[f"n_{label}_{at}" for at in range(_FOLDS) if at != left_out] for label in (0, 1)]
+    ordinary, toxic = uses = [f"({' + '.join(names)})" for names in cells]
+    sizes = [sum(map(totals.get, names)) + 1 for names in cells]
+    evidence = " + ".join(
+        f"{n} * ln(greatest({n}, 1) / greatest({ordinary} + {toxic}, 1) * {sum(sizes) / size}D)"
+        for n, size in zip(uses, sizes)
     )
-
-
-def _train(
-    fragments: _Uses, words: _Uses, settings: ToxicitySettings, left_out: int | None = None
-) -> Dictionaries:
-    """The dictionaries that the examples give without the fold ``left_out``."""
-    folds = [fold for fold in range(_FOLDS) if fold != left_out]
-    counts = fragments.counts[:, :, folds].sum(axis=2)
-    totals = fragments.totals[:, folds].sum(axis=1) + 1
-    expected = counts.sum(axis=1, keepdims=True).clip(1) * totals / totals.sum()
-    evidence = (counts * np.log(counts.clip(1) / expected)).sum(axis=1)
-    ordinary_rate, toxic_rate = (counts / totals).T
-    evidence[toxic_rate <= settings.min_contrast * ordinary_rate] = 0
-    best = np.argsort(-evidence, kind="stable")[: settings.max_fragments]
-    telling = fragments.strings[best[evidence[best] > settings.min_evidence]]
-    toxic = _longest({f" {fragment}" for fragment in telling})
-
-    stretches = {stretch for fragment in toxic for stretch in _stretches(fragment)}
-    ordinary = words.strings[words.counts[:, 0, folds].any(axis=1)]
-    return Dictionaries(_content(toxic), _content(_longest(_found_in(ordinary, stretches))))
+    stands_out = f"{toxic} > {settings.min_contrast * sizes[1] / sizes[0]}D * {ordinary}"
+    is_toxic = f"{stands_out} AND {evidence} > {settings.min_evidence}D"
+    return is_toxic, f"{ordinary} > 0 AND NOT {stands_out}"
 
 
 def _stretches(string: str) -> set[str]:
@@ -236,14 +227,21 @@ def _stretches(string: str) -> set[str]:
     return {string[start:end] for end in ends for start in range(end - _SHORTEST_FRAGMENT + 1)}
 
 
-def _found_in(words: Sequence[str], stretches: set[str]) -> set[str]:
+def _found_in(word: Column, stretches: set[str]) -> Column:
+    """Those of the ``stretches`` that a word holds."""
     if not stretches:
-        return set()
+        return F.array().cast("array<string>")
     automaton = ahocorasick.Automaton()
     for stretch in stretches:
         automaton.add_word(stretch, stretch)
     automaton.make_automaton()
-    return {stretch for _, stretch in automaton.iter(" " + " ".join(words))}
+    shipped = ship(automaton)
+
+    def search(words: list[bytes]) -> pa.Array:
+        found = [{stretch for _, stretch in shipped().iter(" " + word.decode())} for word in words]
+        return pa.array(map(list, found), pa.list_(pa.string()))
+
+    return map_texts(word, search, "array<string>")
 
 
 def _longest(strings: set[str]) -> list[str]:
@@ -309,7 +307,7 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY,
         min_match=6,
-        window_log=18,
+        window_log=max(18, len(content).bit_length() + 1),
         hash_log=15,
         chain_log=15,
         search_log=5,
@@ -329,8 +327,8 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _distinct_words(texts: list[bytes]) -> pa.Array:
-    words = [[word + b" " for word in set(_words(text))] for text in texts]
-    return pa.array(words, pa.list_(pa.string()))
+    spaced = (b" ".join([*_words(text), b""]).decode() for text in texts)
+    return pa.array([list(set(_WORD_PIECE.findall(text))) for text in spaced], pa.list_(pa.utf8()))
 
 
 def _signature(words: list[bytes]) -> int | None:

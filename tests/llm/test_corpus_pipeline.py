@@ -86,11 +86,13 @@ def test_a_stage_on_no_rows(spark, tmp_path, name, stage):
 @pytest.mark.parametrize(
     "stage, n_rows",
     [
+        (corpus_pipeline.drop_toxic, 2),
+        (corpus_pipeline.drop_unidentified, 0),
         (corpus_pipeline.drop_near_copies, 1),
         (corpus_pipeline.mix_sources, 0),
         (corpus_pipeline.encode_texts, 2),
     ],
 )
-def test_the_later_stages_on_rows_of_nulls(spark, tmp_path, stage, n_rows):
+def test_a_stage_on_rows_of_nulls(spark, tmp_path, stage, n_rows):
     data_dir = write_tables(tmp_path, documents=[(None, None, None, None)] * 2)
     assert len(stage(spark, documents(spark, data_dir), data_dir).collect()) == n_rows
