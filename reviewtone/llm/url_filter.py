@@ -28,6 +28,7 @@ _HREF = r"""\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^\s"'<>]++)"""
 # Comments and scripts are matched too, with an empty target, so that no link is found in them.
 _LINK_TARGET = f"(?is){_NOT_SHOWN}|<a(?!{_DISOWNED}){_HREF}"
 _EDGES_PER_PART = 256
+_MAX_OPEN_WAVES = 16
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,8 @@ class PropagationSettings:
     """How far reputation travels and when it blocks.
 
     A seed starts with 1, whatever the size of the graph, and a host passes on the share
-    ``damping`` of what it receives. That goes on until no host receives over ``tolerance`` in a
-    round. Distrust blocks a host from ``threshold``.
+    ``damping`` of what it receives. That goes on until no host's trust or distrust can be more than
+    ``tolerance`` short of its limit. Distrust blocks a host from ``threshold``.
     """
 
     damping: float = 0.85
@@ -101,12 +102,15 @@ def judge_urls(
     The longest fitting rule decides, a blocking one on a tie. Otherwise the host's ``reputation``
     does, and an unknown host is allowed. A null URL, or one without ``://``, has an empty host and
     path. Every row comes back once, repeated or not, and columns with the new names are replaced.
+    An empty table stays empty. The rows of a large host are spread over many tasks by all their
+    values and by where they were read, so that null or equal URLs do not meet in one.
     """
     located = _with_rules(rows.drop("trust", "distrust"), rules)
     hosts = located.groupBy("host").agg(F.count("*").alias("n_rows"))
     hosts = materialize(hosts.join(reputation, "host", "left").fillna(0.0))
-    wrapped = located.select("host", F.struct("*").alias("row"))
-    judged = join_salted(wrapped, hosts, ["host"], "n_rows", "row.url")
+    identity = F.xxhash64(F.col("row").cast("string"), F.spark_partition_id())
+    wrapped = located.select("host", F.struct("*").alias("row")).withColumn("identity", identity)
+    judged = join_salted(wrapped, hosts, ["host"], "n_rows", "identity")
     suspect = (F.col("distrust") >= settings.threshold) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
     return judged.select("row.*", "trust", "distrust").withColumn("verdict", verdict)
@@ -137,6 +141,10 @@ def propagate(
     count. A host splits what it passes on evenly, and one with nowhere to pass it keeps it. Both
     kinds travel in the same rounds, and a round moves only what arrived in the one before. The
     edges are placed once, those of a hub in many parts, and no round shuffles them again.
+
+    A round passes on at most ``damping`` of the total that arrived in the last. So even if all that
+    is still to move came to one host, it would gain no more than that total times
+    ``damping / (1 - damping)``. The rounds end when this is within the tolerance.
     """
     between_hosts = links.where("source != target AND source != '' AND target != ''")
     both_ways = f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source)"
@@ -149,19 +157,34 @@ def propagate(
     )
 
     seeds = seeds.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
-    waves = [materialize(seeds.select(*key).distinct().withColumn("amount", F.lit(1.0)))]
+    wave, moving = _stored_wave(seeds.select(*key).distinct().withColumn("amount", F.lit(1.0)))
+    waves = [wave]
     share = (settings.damping * F.col("amount") / F.col("degree")).alias("share")
     every_part = F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
     with pinned(parted.repartition(*place).sortWithinPartitions(*place)) as placed:
-        while (waves[-1].agg(F.max("amount")).first()[0] or 0) > settings.tolerance:
-            sent = waves[-1].join(degrees, key).select(*key, every_part, share)
+        while moving * settings.damping / (1 - settings.damping) > settings.tolerance:
+            sent = wave.join(degrees, key).select(*key, every_part, share)
             received = placed.join(sent, place).groupBy("verdict", F.col("heir").alias("host"))
-            waves.append(materialize(received.agg(F.sum("share").alias("amount"))))
+            wave, moving = _stored_wave(received.agg(F.sum("share").alias("amount")))
+            earlier = waves if len(waves) < _MAX_OPEN_WAVES else [materialize(_added_up(waves))]
+            waves = [*earlier, wave]
 
     totals = reduce(DataFrame.unionByName, waves).groupBy("host").pivot("verdict", [ALLOW, BLOCK])
     return totals.sum("amount").toDF("host", "trust", "distrust").fillna(0.0)
 
 
+def _stored_wave(wave: DataFrame) -> tuple[DataFrame, float]:
+    """What arrived in one round, stored, and the larger of its totals of trust and distrust."""
+    stored = materialize(wave)
+    totals = stored.groupBy("verdict").sum("amount").collect()
+    return stored, max((total for _, total in totals), default=0.0)
+
+
+def _added_up(waves: Sequence[DataFrame]) -> DataFrame:
+    by_host = reduce(DataFrame.unionByName, waves).groupBy("verdict", "host")
+    return by_host.agg(F.sum("amount").alias("amount"))
+
+
 def _host(url: Column) -> Column:
     return F.translate(_part(url, 1), ascii_uppercase, ascii_lowercase)
 
