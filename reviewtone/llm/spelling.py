@@ -153,7 +153,8 @@ def _letter_vector(word: str) -> Column:
     nth = "if(letter = seen.letter, seen.nth + 1, 0)"
     flip = f"shiftleft(1L, pmod(hash(letter, {nth}), {_DIMENSIONS}))"
     return F.expr(f"""
-        aggregate(sort_array(split({word}, '')), struct(0L AS bits, '' AS letter, 0 AS nth),
+        aggregate(sort_array(array_remove(split({word}, ''), '')),
+                  struct(0L AS bits, '' AS letter, 0 AS nth),
                   (seen, letter) -> struct(seen.bits ^ {flip}, letter, {nth})).bits
     """)
 
