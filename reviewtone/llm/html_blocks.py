@@ -1,8 +1,11 @@
 """Flattening a web page into its blocks of visible text."""
 
 import re
+import sys
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,38 +34,54 @@ _ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words in tag names, roles, classes and ids that tell what a part of a page is for.
-_ARTICLE_WORDS = frozenset("article entry main post story".split())
-_HEADER_WORDS = frozenset("banner header masthead".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert aside breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored
-    subscribe widget""".split()
+# Elements and roles that the HTML standard gives a meaning.
+_HEADERS = frozenset(["banner", "header"])
+_FURNITURE_KINDS = frozenset(
+    "alert aside complementary contentinfo dialog footer menu nav navigation search".split()
 )
-# Classes such as "has-sidebar" or "comments-open" describe the content, not the element.
-_DESCRIPTIVE_CLASS = re.compile(
-    r"(?:^|[\s_-])(?:has|with|no|tag|category)[_-]\S*"
-    r"|\b(?:comments[_-](?:open|closed)|ad[_-]free|content[_-]sidebar[_-]wrap)"
+# Words in classes and ids that hint at boilerplate, and words that say nothing either way.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_HINTING_WORDS = _ADVERT_WORDS | frozenset(
+    """breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu modal nav
+    navbar newsletter notice pagination popup related replies reply responses share sidebar social
+    subscribe""".split()
+)
+_NEUTRAL_WORDS = frozenset(
+    """area banner bar block bottom box buttons container inline left links list page post posts
+    reader right section site slot top user wrap wrapper""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to convert a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
-_HIDDEN, _LINK, _HEADING, _ARTICLE, _HEADER, _FURNITURE, _FORM = (1 << bit for bit in range(7))
-_MARK_OF_TAG = {"form": _FORM} | {f"h{level}": _HEADING for level in range(1, 7)}
+_HIDDEN, _LINK, _HEADER, _FURNITURE, _FORM, _INLINE_ADVERT = (1 << bit for bit in range(6))
+_LEVEL_OF_TAG = {f"h{level}": level for level in range(1, 7)}
+# An element around the headline is more than a title box if it holds this much of the prose.
+_MIN_BODY_WORDS, _MIN_BODY_SHARE = 12, 0.2
 
 
 class Block(NamedTuple):
-    """A run of text between two line-breaking tags, and what the markup says about it."""
+    """A run of text between two line-breaking tags, and what its page says about it.
+
+    ``page_share`` is its share of all words. ``heading`` is 1 for a heading and 2 for the headline.
+    ``place`` is -1 before the page's body, 0 in it and 1 after it. The body is the element around
+    the headline and its prose. ``standing`` is 2 in a body that is an ``article`` or ``main``, 1 in
+    another element and 0 where the body is the whole page; outside the body it is the negative.
+    ``name_hint``, up to 1, is how clearly a class or id calls the block boilerplate, and
+    ``hinted_share`` how much of the body is called so outright.
+    """
 
     text: str
     words: int
     link_density: float
-    heading: bool
-    in_article: bool
+    page_share: float
+    heading: int
     in_header: bool
     in_furniture: bool
+    place: int
+    standing: int
+    name_hint: float
+    hinted_share: float
 
 
 def text_blocks(html: Column) -> Column:
@@ -88,28 +107,53 @@ def split_blocks(html: str) -> list[Block]:
     # A line end flushes the last text. Closing would too, but takes quadratic time on open tags.
     splitter.feed(html + "\n")
     splitter.end_block()
-    return splitter.blocks
+    return _describe(splitter.runs, splitter.elements)
+
 
+@dataclass(slots=True, eq=False)
+class _Element:
+    """An element, which holds the runs from ``start`` to before ``end``."""
 
-class _Element(NamedTuple):
     tag: str
-    marks: int
-    block_tag: str
+    parent: "_Element | None"
+    marks: int = 0
+    block_tag: str = ""
+    level: int = 0
+    hint: float = 0.0
+    start: int = 0
+    end: int = sys.maxsize
+    # The nearest ``article`` or ``main``, which may be the element itself.
+    declared: "_Element | None" = None
+
+
+class _Run(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    element: _Element
+
+    @property
+    def prose(self) -> float:
+        """The words that are neither links, headings nor part of the page's frame."""
+        if self.element.level or self.element.marks & (_HEADER | _FURNITURE):
+            return 0
+        return self.words * (1 - self.link_density)
 
 
 class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open, self._n_open = [_Element("", 0, "")], Counter()
-        self._pieces: list[tuple[str, int]] = []
+        self.runs: list[_Run] = []
+        self.elements = [_Element("", None)]
+        self._open, self._n_open = self.elements[0], Counter()
+        self._pieces: list[tuple[str, _Element]] = []
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKING:
             self.end_block()
-            while self._open[-1].block_tag in ("p", *_ENDED_BY.get(tag, ())):
-                self.handle_endtag(self._open[-1].block_tag)
+            while self._open.block_tag in ("p", *_ENDED_BY.get(tag, ())):
+                self.handle_endtag(self._open.block_tag)
         elif tag == "br":
             if self._after_break:
                 self.end_block()
@@ -117,10 +161,9 @@ class _Splitter(HTMLParser):
             self._after_break = True
         elif tag == "a":
             self.handle_endtag("a")
-        if tag not in _VOID:
-            parent = self._open[-1]
-            block_tag = tag if tag in _BREAKING or tag in _UNSEEN else parent.block_tag
-            self._open.append(_Element(tag, _marks(tag, dict(attrs), parent.marks), block_tag))
+        if tag not in _VOID and tag not in ("html", "head", "body"):
+            self._open = _child(self._open, tag, dict(attrs), len(self.runs))
+            self.elements.append(self._open)
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -128,12 +171,13 @@ class _Splitter(HTMLParser):
             self.end_block()
         closed = None
         while self._n_open[tag] and closed != tag:
-            closed = self._open.pop().tag
+            self._open.end, closed = len(self.runs), self._open.tag
+            self._open = self._open.parent
             self._n_open[closed] -= 1
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].marks & _HIDDEN:
-            self._pieces.append((data, self._open[-1].marks))
+        if not self._open.marks & _HIDDEN:
+            self._pieces.append((data, self._open))
             self._after_break &= data.isspace()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
@@ -141,42 +185,107 @@ class _Splitter(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def end_block(self) -> None:
-        """Turn the text since the last block into one. It has the marks that all of it has."""
+        """Turn the text since the last block into one, and any adverts within it into another."""
         pieces, self._pieces = self._pieces, []
-        words = "".join(piece for piece, _ in pieces).split()
-        if not words:
-            return
-        shared, n_linked = -1, 0
-        for piece, marks in pieces:
-            shared &= marks if piece.strip() else -1
-            n_linked += sum(map(len, piece.split())) if marks & _LINK else 0
-        flags = (bool(shared & mark) for mark in (_HEADING, _ARTICLE, _HEADER, _FURNITURE | _FORM))
-        density = n_linked / sum(map(len, words))
-        self.blocks.append(Block(" ".join(words), len(words), density, *flags))
-
-
-def _marks(tag: str, attributes: dict[str, str | None], marks: int) -> int:
-    """The marks of an element, given those of its parent."""
-    if tag in ("html", "body"):
-        return marks
+        for advert in (0, _INLINE_ADVERT) if pieces else ():
+            own = [piece for piece in pieces if piece[1].marks & _INLINE_ADVERT == advert]
+            if words := "".join(text for text, _ in own).split():
+                linked = "".join(text for text, element in own if element.marks & _LINK).split()
+                density = sum(map(len, linked)) / sum(map(len, words))
+                first = next(element for text, element in own if text.strip())
+                self.runs.append(_Run(" ".join(words), len(words), density, first))
+
+
+def _child(parent: _Element, tag: str, attributes: dict[str, str | None], start: int) -> _Element:
+    """A new element, with what it inherits and what its own tag and attributes say."""
+    block_tag = tag if tag in _BREAKING or tag in _UNSEEN else parent.block_tag
+    level, kinds = _LEVEL_OF_TAG.get(tag, parent.level), {tag, attributes.get("role")}
+    child = _Element(tag, parent, parent.marks, block_tag, level, 0.0, start)
+    child.declared = child if kinds & {"article", "main"} else parent.declared
+    if child.declared is child:
+        # Some frameworks wrap the whole page in one form.
+        child.marks &= ~(_FORM | _FURNITURE | _HEADER) if "main" in kinds else ~_FORM
+
     style = (attributes.get("style") or "").replace(" ", "").lower()
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     if tag in _UNSEEN or "hidden" in attributes or "display:none" in style:
-        return marks | _HIDDEN
-    words = _name_words(attributes) | {tag} if attributes else {tag}
-    if tag == "main" or attributes.get("role") == "main":
-        marks &= ~(_FURNITURE | _HEADER)
-    elif words & _FURNITURE_WORDS:
-        marks |= _FURNITURE
-    if words & _HEADER_WORDS:
-        marks |= _HEADER
-    elif words & _ARTICLE_WORDS and not marks & _FURNITURE:
-        # Some frameworks wrap the whole page in one form.
-        marks = marks & ~_FORM | _ARTICLE
-    if tag == "a" and "href" in attributes:
-        marks |= _LINK
-    return marks | _MARK_OF_TAG.get(tag, 0)
+        child.marks |= _HIDDEN
+    elif kinds & _FURNITURE_KINDS:
+        child.marks |= _FURNITURE
+    elif kinds & _HEADERS:
+        child.marks |= _HEADER
+    elif tag == "form":
+        child.marks |= _FORM
+    elif tag == "a" and "href" in attributes:
+        child.marks |= _LINK
+
+    if names and tag in _BREAKING and not level:
+        child.hint = max(_share_of(_HINTING_WORDS, name) for name in names)
+    elif any(_share_of(_ADVERT_WORDS, name) == 1 for name in names):
+        child.hint, child.marks = 1.0, child.marks | _INLINE_ADVERT
+    return child
+
+
+def _share_of(listed: frozenset[str], name: str) -> float:
+    """How much of a name is listed words: all of ``ad-slot``, but half of ``related-work``."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - _NEUTRAL_WORDS
+    return len(words & listed) / max(len(words), 1)
+
 
+def _describe(runs: list[_Run], elements: list[_Element]) -> list[Block]:
+    """Give each run the features that depend on the whole page."""
+    prose_before = [0, *accumulate(run.prose for run in runs)]
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub(" ", names))}
+    def prose_in(start: int, end: int = sys.maxsize) -> float:
+        return prose_before[min(end, len(runs))] - prose_before[start]
+
+    headline = _headline(runs)
+    if headline is None:
+        declared = [each for each in elements if each.declared is each] or elements[:1]
+        body = max(declared, key=lambda each: prose_in(each.start, each.end))
+    else:
+        body = runs[headline].element
+        enough = max(_MIN_BODY_WORDS, _MIN_BODY_SHARE * prose_in(headline))
+        while body.parent and body.declared is not body and prose_in(headline, body.end) < enough:
+            body = body.parent
+        body = body.declared if body.declared and body.declared.tag == "article" else body
+    kind = 2 if body.declared is body else 1 if body.parent else 0
+    is_titled = kind < 2 and headline is not None and runs[headline].element.level == 1
+    start = headline if is_titled else body.start
+
+    # The name of an element that holds the whole body describes the layout, not its content.
+    for element in elements[1:]:
+        holds_body = element.start <= start and min(body.end, len(runs)) <= element.end
+        element.hint = 0.0 if holds_body else max(element.hint, element.parent.hint)
+    hinted = sum(run.prose for run in runs[start : body.end] if run.element.hint == 1)
+    hinted_share = hinted / max(prose_in(start, body.end), 1)
+    n_words = sum(run.words for run in runs)
+    return [
+        Block(
+            *counts,
+            page_share=counts[1] / n_words,
+            heading=(element.level > 0) + (at == headline),
+            in_header=bool(element.marks & _HEADER),
+            in_furniture=bool(element.marks & (_FURNITURE | _FORM)),
+            place=(at >= body.end) - (at < start),
+            standing=kind if start <= at < body.end else -kind,
+            name_hint=element.hint,
+            hinted_share=hinted_share,
+        )
+        for at, (*counts, element) in enumerate(runs)
+    ]
+
+
+def _headline(runs: list[_Run]) -> int | None:
+    """The ``h1`` or ``h2`` that most prose follows; an ``h2`` and prose behind links count less.
+
+    One in an ``article`` or ``main`` counts for far more, and the earlier one wins a tie.
+    """
+    ranked, following = [], 0.0
+    for at, (_, _, link_density, element) in reversed(list(enumerate(runs))):
+        ignored = _FURNITURE if element.declared else _FURNITURE | _HEADER
+        if element.level in (1, 2) and not element.marks & ignored:
+            merit = (following + 1) / 4**element.level
+            ranked.append((merit * (100 if element.declared else 1), -at))
+        following = runs[at].prose + following * (1 - 0.9 * link_density)
+    return -max(ranked)[1] if ranked else None

@@ -2,14 +2,14 @@
 
 A page is flattened into text blocks, and a decision tree keeps or drops each. It sees the word
 count and link density of the block and of its two neighbours, since boilerplate is short, full of
-links and comes in runs (Kohlschütter et al., 2010). It also sees what the markup says about the
-block, because an advert may be prose and a paragraph one word.
+links and comes in runs (Kohlschütter et al., 2010). It also sees where the block stands in the
+page, because an advert may be prose and a paragraph one word. Class names are only a hint: on
+most of the pages that the tree learns from, they are absent or misleading.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from importlib.resources import files
 from typing import Self
 
@@ -20,38 +20,44 @@ from pyspark.sql import functions as F
 
 from reviewtone.functions.arrays import using
 from reviewtone.llm.html_blocks import Block, split_blocks, text_blocks
+from reviewtone.llm.page_layouts import jumbled_page, made_up_page
 from reviewtone.operators.frames import literal_table
 from reviewtone.sources.storage import materialize
 
 FEATURES = (
-    "in_furniture",
-    "outside_article",
-    "in_article",
-    "in_header",
-    "heading",
     "words",
     "link_density",
     "previous_words",
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "page_share",
+    "heading",
+    "place",
+    "standing",
+    "in_header",
+    "in_furniture",
+    "name_hint",
+    "hinted_share",
 )
 
+_N_MADE_UP_PAGES = 630
+# A page labelled by hand shows cases that the made-up ones lack, and must not be outvoted.
+_HAND_PAGE_WEIGHT = 15.0
 _MAIN_MARK = "¶"
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:
-    """``(html, main_text)`` for the hand-labelled pages that come with the package."""
+    """``(html, main_text, weight)``: the package's hand-labelled pages, and made-up layouts."""
     sample = files(__package__).joinpath("labelled_pages.html").read_text(encoding="utf-8")
-    pages = sample.split("<!DOCTYPE html>")[1:]
-    texts = ([block.text for block in split_blocks(page)] for page in pages)
-    main_texts = ["\n".join(text for text in page if _MAIN_MARK in text) for page in texts]
-    return literal_table(
-        spark,
-        html=[page.replace(_MAIN_MARK, "") for page in pages],
-        main_text=[text.replace(_MAIN_MARK, "") for text in main_texts],
-    ).coalesce(1)
+    seeds = range(_N_MADE_UP_PAGES)
+    rows = [(*(made_up_page if seed % 4 else jumbled_page)(seed), 1.0) for seed in seeds]
+    for page in sample.split("<!DOCTYPE html>")[1:]:
+        marked = "\n".join(block.text for block in split_blocks(page) if _MAIN_MARK in block.text)
+        rows.append((*(text.replace(_MAIN_MARK, "") for text in (page, marked)), _HAND_PAGE_WEIGHT))
+    html, main_text, weight = zip(*rows)
+    return literal_table(spark, html=html, main_text=main_text, weight=weight).coalesce(1)
 
 
 @dataclass(frozen=True)
@@ -71,31 +77,38 @@ class MainTextExtractor:
     tree: Split | bool
 
     @classmethod
-    def fit(cls, pages: DataFrame, max_depth: int = 12) -> Self:
+    def fit(cls, pages: DataFrame, max_depth: int = 14, min_leaf_share: float = 0.001) -> Self:
         """Learn from ``pages`` (html, main_text), such as :func:`labelled_pages`.
 
         A block is main text if it is a line of ``main_text``. Rows with a null there teach
-        nothing. Without any block to learn from, the tree keeps everything.
+        nothing, and an optional ``weight`` makes a page count for more. No leaf stands for less
+        than ``min_leaf_share`` of all blocks. Without any to learn from, the tree keeps everything.
         """
+        weight = F.coalesce("weight", F.lit(1.0)) if "weight" in pages.columns else F.lit(1.0)
         blocks = pages.dropna(subset="main_text").select(
-            F.split("main_text", "\n").alias("lines"), F.inline(_described_blocks(F.col("html")))
+            F.split("main_text", "\n").alias("lines"),
+            weight.alias("weight"),
+            F.inline(_described_blocks(F.col("html"))),
         )
         examples = materialize(
             blocks.select(
                 array_to_vector(F.array(*FEATURES)).alias("features"),
                 F.array_contains("lines", F.col("text")).cast("double").alias("label"),
+                "weight",
             )
         )
         if examples.isEmpty():
             return cls(True)
-        model = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, seed=0).fit(examples)
-        return cls(_read_tree(iter(model.toDebugString.splitlines()[1:])))
+        learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, weightCol="weight", seed=0)
+        learner.setImpurity("entropy").setMinWeightFractionPerNode(min_leaf_share)
+        return cls(_read_tree(iter(learner.fit(examples).toDebugString.splitlines()[1:])))
 
     def extract(self, html: Column) -> Column:
         """The blocks that the tree keeps of a whole page, joined by line feeds in page order.
 
         Null or empty HTML gives an empty text, and so does a page of nothing but boilerplate.
-        Broken markup is read as far as it makes sense. Repeated blocks are all kept.
+        Broken markup is read as far as it makes sense. Repeated blocks are all kept, repeated pages
+        give equal texts, and an empty table stays empty.
         """
         kept = F.filter(_described_blocks(html), lambda block: _decide(self.tree, block))
         return F.array_join(kept["text"], "\n")
@@ -104,11 +117,10 @@ class MainTextExtractor:
 def _described_blocks(html: Column) -> Column:
     """The ``text`` and the :data:`FEATURES` of each block. A missing neighbour counts as zeros."""
 
-    def describe(blocks: Column, has_article: Column) -> Column:
+    def describe(blocks: Column) -> Column:
         def features(block: Column, at: Column) -> Column:
             previous, following = F.get(blocks, at - 1), F.get(blocks, at + 1)
             values = {name: block[name] for name in FEATURES if name in Block._fields}
-            values["outside_article"] = has_article & ~block["in_article"]
             for name in ("words", "link_density"):
                 values |= {f"previous_{name}": previous[name], f"next_{name}": following[name]}
             numbers = [F.zeroifnull(values[name].cast("double")).alias(name) for name in FEATURES]
@@ -116,10 +128,7 @@ def _described_blocks(html: Column) -> Column:
 
         return F.transform(blocks, features)
 
-    def describe_page(blocks: Column) -> Column:
-        return using(F.array_contains(blocks["in_article"], True), partial(describe, blocks))
-
-    return using(text_blocks(html), describe_page)
+    return using(text_blocks(html), describe)
 
 
 def _read_tree(lines: Iterator[str]) -> Split | bool:

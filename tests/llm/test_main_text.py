@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewtone.llm import jobs
 from reviewtone.llm.html_blocks import split_blocks
 from reviewtone.llm.main_text import MainTextExtractor, labelled_pages
+from reviewtone.llm.page_layouts import jumbled_page, made_up_page
 from tests.brute_force import rows_of
 from tests.llm.corpus import frame, write_tables
 
@@ -48,16 +51,75 @@ def test_unseen_layouts(spark, extractor):
 
 
 def test_the_labelled_pages_are_learned(spark, extractor):
-    pages = labelled_pages(spark).withColumn("text", extractor.extract(F.col("html"))).collect()
-    assert [page.text for page in pages] == [page.main_text for page in pages]
+    by_hand = labelled_pages(spark).where("weight > 1")
+    pages = by_hand.withColumn("text", extractor.extract(F.col("html"))).collect()
+    assert len(pages) == 19 and [page.text for page in pages] == [page.main_text for page in pages]
+
+
+def test_names_do_not_overrule_what_a_block_looks_like(spark, extractor):
+    start, end = f"<h1>New bridge</h1><p>{FIRST}</p>", f"<p>{SECOND}</p>"
+    advert = '<span class="advert">Buy warm socks today</span>'
+    pages = [
+        f'<nav>{MENU}</nav><div class="layout sidebar-right"><article>{start}{end}</article></div>',
+        f'<main><article id="chocolate-cookies">{start}{end}</article></main>',
+        f'<article>{start}<div class="elementor-widget-container">{end}</div></article>',
+        f'<article>{start}<section id="related-work">{end}</section></article>',
+        f'<div>{MENU}</div><div class="comments">{start}{end}</div><div class="post">{MENU}</div>',
+        f'<main><article>{start}{end}</article><div id="x"><p>{CHATTER}<p>{CHATTER}</div></main>',
+        f'<main>{start}{end}<div id="responses"><h2>Two</h2><p>{CHATTER}<p>{CHATTER}</div></main>',
+        f"<article>{start.replace('canal ', f'canal {advert}')}{advert}{end}</article>",
+    ]
+    assert texts_of(spark, extractor, pages) == [f"New bridge\n{FIRST}\n{SECOND}"] * len(pages)
+    assert texts_of(spark, extractor, ["<h1>Shut</h1><p>Back at two."]) == ["Shut\nBack at two."]
+
+
+def article_of(page):
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = [re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", article)]
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
+def precision_and_recall(found, wanted):
+    pairs = [(Counter(a.split()), Counter(b.split())) for a, b in zip(found, wanted)]
+    n_right = sum((a & b).total() for a, b in pairs)
+    return [n_right / sum(words.total() for words in side) for side in zip(*pairs)]
+
+
+@pytest.mark.parametrize("names", [[""], ["ad", "sidebar", "comments", "post", "main", "x7"]])
+@pytest.mark.parametrize("boxes", ["div", "div|nav|article|footer"])
+def test_pages_with_stripped_or_scrambled_markup(spark, extractor, sample_dir, names, boxes):
+    chance, pages = random.Random(0), [page["html"] for page in rows_of(sample_dir, "pages")]
+
+    def disguised(page):
+        page = re.sub(rf"<(/?)(?:{boxes})\b[^>]*>", r"<\1div>", page)
+        return re.sub("<(div|article)>", lambda m: f'<{m[1]} id="{chance.choice(names)}">', page)
+
+    found = texts_of(spark, extractor, list(map(disguised, pages)))
+    assert min(precision_and_recall(found, map(article_of, pages))) > 0.95
+
+
+def test_a_declared_article_keeps_blocks_of_any_shape(spark, extractor):
+    pages, wanted = zip(*map(jumbled_page, range(1_000, 1_100)))
+    assert texts_of(spark, extractor, pages) == list(wanted)
+
+
+def test_counts_and_neighbours_decide_where_all_blocks_are_marked_up_alike(spark, extractor):
+    pages, wanted = zip(*map(made_up_page, range(1_000, 1_100)))
+    flat = [re.sub(r"<(?!/?a\b)[^>]*>", "<p>", page) for page in pages]
+    blocks = list(map(split_blocks, flat))
+
+    def by_length_alone(fewest):
+        kept = (" ".join(block.text for block in page if block.words >= fewest) for page in blocks)
+        return min(precision_and_recall(kept, wanted))
+
+    by_tree = min(precision_and_recall(texts_of(spark, extractor, flat), wanted))
+    assert by_tree > 0.85 and by_tree > max(map(by_length_alone, range(0, 60, 4))) + 0.1
 
 
 def test_sample_pages_give_exactly_their_articles(spark, large_sample_dir):
     expected = []
     for page in rows_of(large_sample_dir, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = [re.sub("<[^>]*>", "", block) for block in re.split("</?(?:p|h1)>", article)]
-        text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+        text = article_of(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted(jobs.extract_main_text(spark, large_sample_dir).collect()) == sorted(expected)
 
