@@ -189,7 +189,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     A null or empty text has no ids. Invalid UTF-8 is read as the replacement character. Letters
     and numbers are those that the installed ``regex`` knows, so a tokenizer with older Unicode
-    tables may cut a text differently next to a newly assigned character.
+    tables may cut a text differently next to a newly assigned character. An empty table stays
+    empty.
     """
     shipped = ship(vocabulary)
     return map_texts(text, lambda texts: shipped().encode_batch(texts), "array<int>")

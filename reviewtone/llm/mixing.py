@@ -56,7 +56,7 @@ def plan_mix(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFram
     Sizes and targets are in words. Null is a source like any other. A document without words gets
     no copy, and a long one is taken whole or not at all. Rows with the same id and source, null
     ids too, count as one document of their summed size. The plan depends on the seed and the rows,
-    not on their order or partitioning.
+    not on their order or partitioning. An empty table gives an empty plan.
     """
     # A struct is equal to another even where their fields are null.
     by_document = docs.groupBy(F.struct("source").alias("origin"), "doc_id")

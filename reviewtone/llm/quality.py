@@ -131,7 +131,10 @@ class QualityModel:
         return cls(features, weights, _calibrate(examples, features, weights, inverse))
 
     def score(self, statistics: Column) -> Column:
-        """The probability that a text with these statistics is good; 0 where they are null."""
+        """The probability that a text with these statistics is good; 0 where they are null.
+
+        Equal statistics score equally, and an empty table stays empty.
+        """
 
         def score_batch(rows: pa.Array) -> pa.Array:
             scores = np.zeros(len(rows))

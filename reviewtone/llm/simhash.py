@@ -85,6 +85,7 @@ def group_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSettin
     Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the smallest id
     that links lead to. Null and empty texts are linked like all others, so they form one group.
     Repeated rows are repeated in the result. A null id names no group unless all its ids are null.
+    An empty table gives no rows.
     """
     print_of_text = fingerprint(F.col("text"), settings.shingle_words).alias("fingerprint")
     prints = materialize(docs.select("doc_id", print_of_text))
@@ -103,7 +104,8 @@ def group_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSettin
 def drop_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Exactly one row of each group of :func:`group_near_copies`, with all its columns.
 
-    The row with the smallest id stays, null ids coming last; a repeated row stays once.
+    The row with the smallest id stays, null ids coming last; a repeated row stays once. An
+    empty table stays empty.
     """
     identity = F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reviewtone.llm import jobs
 from reviewtone.llm.calibration import Calibration
 from reviewtone.llm.quality import (
+    _CALIBRATION_STEPS,
     STATISTICS,
     FourierFeatures,
     QualityModel,
@@ -63,6 +64,30 @@ def test_partition_sums_give_the_ridge_solution(spark):
     np.testing.assert_allclose(gradient, 0, atol=1e-7)
 
 
+def test_the_job_equals_ridge_fits_that_each_leave_one_example_out(spark, sample_dir):
+    settings = QualitySettings(n_features=24)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    measured = dict(docs.select("doc_id", text_statistics(F.col("text"))).dropna().collect())
+    known = {row["doc_id"]: row["quality"] for row in rows_of(sample_dir, "labels")}
+    taught = [key for key in measured if key in known and not is_held_out(key, 2, 4)]
+    inputs, y = np.array([measured[key] for key in taught]), np.array([*map(known.get, taught)])
+    reach = inputs.std(axis=0).clip(0.02) * settings.bandwidth * len(STATISTICS) ** 0.5
+    features = FourierFeatures.draw(reach, 24, settings.seed)
+    z = features(inputs)
+
+    def ridge(kept):
+        stacked = np.vstack([z[kept], settings.ridge**0.5 * np.eye(24)])
+        return np.linalg.lstsq(stacked, np.r_[y[kept] - 0.5, np.zeros(24)])[0]
+
+    unseen = np.array([z[at] @ ridge(np.arange(len(y)) != at) for at in range(len(y))])
+    stepped = np.round(unseen.clip(-1, 1) * _CALIBRATION_STEPS) / _CALIBRATION_STEPS
+    curve = Calibration.fit(stepped, y, np.ones(len(y)))
+    expected = curve(features(np.array(list(measured.values()))) @ ridge(slice(None)))
+    scored = jobs.score_quality(spark, sample_dir, settings=settings)
+    found = dict(scored.select("doc_id", "score").collect())
+    assert [found[key] for key in measured] == pytest.approx(expected, abs=1e-6)
+
+
 def test_junk_odd_rows_and_misleading_held_out_labels(spark, tmp_path):
     chance = random.Random(0)
     good = [prose(chance, chance.randrange(20, 300)) for _ in range(200)]
