@@ -5,7 +5,8 @@ from datetime import timedelta
 
 import pytest
 
-from reviewtone.plans import evaluation, explanations, phrases, terms
+from reviewtone.plans import embeddings, evaluation, explanations, phrases, scoring, terms
+from reviewtone.plans.text import negated_word_sentiment
 from tests.tables import START
 
 # Run "a" is right on reviews 1 and 4, and run "b" on 1, 2 and 5.
@@ -35,6 +36,10 @@ def reviews(*texts):
     return [(at, 7, START, text, None) for at, text in enumerate(texts, 1)]
 
 
+def p_of(margin):
+    return 1 / (1 + math.exp(-margin))
+
+
 def assert_rows(result, expected):
     assert sorted(result.collect()) == [pytest.approx(row) for row in expected]
 
@@ -120,3 +125,81 @@ def test_dense_word_influence(spark, make_data):
     )
     expected = [("dull", 2, -2, 8 / 7, -16 / 7), ("good", 2, 3, 6 / 7, 18 / 7)]
     assert_rows(explanations.dense_word_influence(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "job, first, second",
+    [
+        (evaluation.metrics_by_film, 7, 8),
+        (evaluation.metrics_by_negation, False, True),
+        (evaluation.metrics_by_length, 2, 4),
+    ],
+)
+def test_metrics_by_a_property_of_the_review(spark, make_data, job, first, second):
+    # Reviews 1 to 3 are of film 7, short and plain. Review 6 is withdrawn.
+    texts = ["a film", "the good film", "good or not", "it was not good", "no plot and no real end"]
+    rows = [(at, 7 + (at > 3), START, text, None) for at, text in enumerate(texts, 1)]
+    expected = [
+        ("a", first, 3, 1 / 3, 1 / 2, 1 / 2, 1 / 2, 1 / 2),
+        ("a", second, 1, 1, 0, 0, 0, None),
+        ("b", first, 3, 2 / 3, 2 / 3, 1, 4 / 5, 1 / 2),
+        ("b", second, 1, 1, 0, 0, 0, None),
+    ]
+    assert_rows(job(spark, make_data(reviews=rows, score_log=SCORE_LOG)), expected)
+
+
+def test_film_sentiment(spark, make_data):
+    # The margins are 2, -1, 0 and 3/5 * 2 - 4/5 = 0.4.
+    rows = [*reviews("good", "dull", None, "good but dull"), (9, None, START, "good", None)]
+    mean, median = (p_of(2) + p_of(-1) + 0.5 + p_of(0.4)) / 4, (0.5 + p_of(0.4)) / 2
+    result = scoring.film_sentiment(spark, make_data(reviews=rows, **SPARSE_MODEL))
+    assert_rows(result, [(7, 4, 2, 0.5, mean, median)])
+
+
+def test_raw_and_cleaned_text_score_differently(spark, make_data):
+    # Cleaning drops the tag of the first text, and glues the words of the second together.
+    data_dir = make_data(reviews=reviews("<good>dull", "dull-ish", None), **SPARSE_MODEL)
+    expected = [(1, p_of(0.4), p_of(-1), True), (2, p_of(-1), 0.5, False), (3, 0.5, 0.5, False)]
+    assert_rows(scoring.raw_vs_clean_scoring(spark, data_dir), expected)
+
+
+def test_the_models_disagree_on_negation(spark, make_data):
+    feed = [(at, 5, 7, START, START, text) for at, text in enumerate(["good", "not good", None])]
+    data_dir = make_data(
+        review_feed=feed * 2,
+        saved_vocabulary=SPARSE_MODEL["saved_vocabulary"],
+        word_vectors=[("good", [1.0]), ("_good", [-3.0])],
+        saved_classifiers=[*SPARSE_MODEL["saved_classifiers"], ("dense", 0.0, [1.0])],
+    )
+    expected = [(1, 5, p_of(2), p_of(-3), "positive", True)]
+    assert_rows(scoring.model_disagreement(spark, data_dir), expected)
+
+
+def test_what_negation_does_to_words(spark, make_data):
+    labelled = [
+        ("good good film", "positive"),
+        ("good plot but not good", "negative"),
+        ("not the good , not good", "negative"),
+        ("not good but never dull", "positive"),
+        ("dull but never dull", "Positive"),
+    ]
+    data_dir = make_data(reviews=[(at, 7, START, *row) for at, row in enumerate(labelled)])
+    assert_rows(negated_word_sentiment(spark, data_dir), [("good", 2, 3, 1 / 2, 1 / 3)])
+    assert_rows(terms.negation_bigrams(spark, data_dir), [("not good", 1, 2, 4)])
+
+
+def test_words_without_vectors(spark, make_data):
+    data_dir = make_data(
+        reviews=reviews("good films, good plots", "the film film music", None),
+        word_vectors=[("good", [1.0]), ("plot", [1.0])],
+        word_idf=[("plot", 2.0), ("film", 2.0)],
+    )
+    expected = [("film", False, True, 3, 2), ("good", True, False, 2, 1)]
+    result = embeddings.words_without_vectors(spark, data_dir)
+    assert_rows(result, [*expected, ("music", False, False, 1, 1)])
+
+
+def test_feature_matrix_shape(spark, make_data):
+    # Only "good", "plot" and "good plot" are in two reviews or more.
+    data_dir = make_data(reviews=reviews("good plot", "a good plot", "good good", "dull", None))
+    assert_rows(terms.feature_matrix_shape(spark, data_dir), [(5, 3, 7, 2, 3, 7 / 15)])
