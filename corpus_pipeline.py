@@ -22,23 +22,36 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Null and empty texts stay."""
+    """Drop the documents that are more likely toxic than not. Null and empty texts stay.
+
+    One toxic passage anywhere in a very long text is enough, and repeated rows share one fate.
+    """
     return docs.where(toxicity_model(spark, sf_dir).score(F.col("text")) < TOXIC_FROM)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not likely in one known language, or are null or letterless."""
+    """Drop the documents that are not likely in one known language, or are null or letterless.
+
+    A very long text is judged as a whole, and repeated rows share one fate.
+    """
     found = language_model(spark, sf_dir).predict(F.col("text"))
     return docs.where(found["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose 3-word SimHashes link within 3 bits, once."""
+    """Keep the smallest id of each group whose 3-word SimHashes link within 3 bits, once.
+
+    Every shingle of a very long text counts. Null and empty texts form one group.
+    """
     return simhash.drop_near_copies(docs, simhash.SimHashSettings(shingle_words=3, max_distance=3))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources reach their targets."""
+    """Take each document up to twice, so that the sources reach their targets.
+
+    Null and empty texts go, and a very long one is taken whole or not at all. Repeated rows count
+    as one document, and are taken together.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs))
 
 
@@ -46,7 +59,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """One row for each row of the mix, with its token ids; a null text has none.
 
     ``token_ids`` holds little-endian 32-bit integers. ``round_trips`` tells whether decoding them
-    gave the text back, which fails only for invalid UTF-8.
+    gave the text back, which fails only for invalid UTF-8. A very long text is encoded whole.
     """
     trip = bpe.round_trip(F.col("text"), read_vocabulary())
     return docs.select("doc_id", "source", "text", trip.alias("trip")).selectExpr(

@@ -2,7 +2,7 @@
 
 ``functions``  column expressions: text rewriting, tokens, labels, metrics
 ``operators``  table operators: cleaning, TF-IDF, phrases, embeddings, fitting, evaluation
-``models``     the sparse (TF-IDF) and dense (word embedding) models: fit, score, save, load
+``models``     the sparse (TF-IDF) and dense (word embedding) models, their store and ML stages
 ``sources``    input tables, CSV files and published outputs
 ``plans``      batch jobs, each a function of ``(spark, data_dir)``
 ``streaming``  the jobs that run on Structured Streaming
