@@ -57,3 +57,31 @@ FROM (SELECT run_name, scored_at::DATE AS day, {CONFUSION_COUNTS} FROM {SCORES}
 """
 
 STREAM_WORD_IDF = over(MESSAGES, FUSED_IDF)
+
+_EXAMPLES = f"""
+SELECT file_id || '/' || record_no AS id, *, (sentiment = 'positive')::INT AS target
+FROM ({STREAM_INGEST_FILES}) WHERE sentiment IS NOT NULL
+"""
+
+WEEKLY_EXAMPLES = over(
+    _EXAMPLES,
+    """
+    SELECT file_id, record_no, date_trunc('week', upload_day)::DATE + 7 AS day, target,
+           text AS cleaned
+    FROM documents JOIN plain_text USING (id)
+    """,
+)
+
+ONLINE_EVIDENCE = over(
+    _EXAMPLES,
+    """
+    SELECT term_index::BIGINT AS term_index, sum((p_positive - target) * feature) AS gradient,
+           sum(h * feature) AS first_moment, sum(h * feature * feature) AS second_moment
+    FROM (SELECT id, term_index, feature FROM sparse_features
+          UNION ALL SELECT id, -1, 1 FROM documents)
+    JOIN (SELECT *, if(margin = 0, 0.25, tanh(margin / 2) / (2 * margin)) AS h FROM sparse_scores)
+        USING (id)
+    JOIN documents USING (id)
+    GROUP BY term_index
+    """,
+)

@@ -12,7 +12,7 @@ from reviewtone.models.store import ModelStore
 from reviewtone.operators.classifier import Classifier
 from reviewtone.operators.frames import literal_table
 from reviewtone.operators.skipgram import SkipGramSettings
-from reviewtone.plans import inputs, releases, scoring, scoring_sql
+from reviewtone.plans import inputs, releases, releases_sql, scoring
 from reviewtone.plans.shared_sql import MESSAGES, REVIEWS
 from reviewtone.sources import storage
 from tests import brute_force
@@ -67,9 +67,9 @@ def test_releasing_and_rolling_back(spark, odd_dir, output_dir, monkeypatch):
     releases.sparse_release_and_roll_back(spark, odd_dir, output_dir)
     result = releases.sparse_release_and_roll_back(spark, odd_dir, output_dir)
     assert store.history() == [1, 2, 3, 2]
-    saved = f"SELECT 1 AS release, * EXCLUDE margin FROM ({scoring_sql.SPARSE_SCORE_TEXTS})"
     columns = ["release", "message_id", "n_terms", "p_positive", "predicted"]
-    assert_matches_sql(result.where("step = 1").select(columns), saved, odd_dir)
+    first_step = result.where("step = 1").select(columns)
+    assert_matches_sql(first_step, releases_sql.FIRST_SPARSE_RELEASE, odd_dir)
 
     labelled, rows = brute_force.labelled_reviews(odd_dir), result.collect()
     negated, labels = cleaned_texts(odd_dir, REVIEWS, "negated"), [r["sentiment"] for r in labelled]
@@ -109,6 +109,8 @@ def test_successive_dense_updates(spark, odd_dir, output_dir, monkeypatch):
     assert store.history() == [0, 1] and store.release(2) is None
     result = run()
     assert saved_for == [0, 1, 2, 2]
+    known = result.select("review_id", "release", "n_known")
+    assert_matches_sql(known, releases_sql.KNOWN_TOKENS_BY_RELEASE, odd_dir)
 
     archive, rows = cleaned_texts(odd_dir, REVIEWS, "negated"), result.collect()
     uploads, feed = (cleaned_texts(odd_dir, texts, "negated") for texts in (UPLOADED, MESSAGES))
