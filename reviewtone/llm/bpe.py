@@ -9,7 +9,7 @@ many bytes of short words.
 
 import base64
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import count, pairwise
 from pathlib import Path
 from typing import Self
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ MAX_VOCABULARY_BYTES = 16 * 2**20
 
 _NO_RANK = np.iinfo(np.int32).max
 
+# The classes that grow with Unicode, each with a lasting member, and a code point never assigned.
+_GROWING_CLASSES = {r"\p{L}": "\u4e00", r"\p{N}": "0"}
+_UNASSIGNED = "\uffff"
+
 
 class RankQueue:
     """Positions in buckets by rank, with the lowest rank found in a few find-first-set steps.
@@ -115,12 +120,10 @@ class Vocabulary:
 
     def encode_batch(self, texts: Sequence[bytes]) -> pa.Array:
         """The list of token ids of each UTF-8 text."""
-        numbers = defaultdict(count().__next__)
-        uses = [np.empty(0, np.int32)]
-        for text in texts:
-            pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
-            uses.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
-        encoded = self._encode_pieces([piece.encode() for piece in numbers])
+        pieces, uses = self._cut(texts, {})
+        if stand_ins := _stand_ins(pieces):
+            pieces, uses = self._cut(texts, stand_ins)
+        encoded = self._encode_pieces([piece.encode() for piece in pieces])
         in_order = encoded.take(np.concatenate(uses))
         offsets = in_order.offsets.take(np.cumsum([len(each) for each in uses]))
         return pa.ListArray.from_arrays(offsets, in_order.values)
@@ -132,6 +135,26 @@ class Vocabulary:
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _cut(
+        self, texts: Sequence[bytes], stand_ins: dict[str, str]
+    ) -> tuple[list[str], list[np.ndarray]]:
+        """The distinct pre-tokens and, after one empty array, their numbers in each text.
+
+        A text is cut as if its characters were their ``stand_ins``, but keeps its own.
+        """
+        disputed, replacements = set(stand_ins), str.maketrans(stand_ins)
+        numbers = defaultdict(count().__next__)
+        uses = [np.empty(0, np.int32)]
+        for data in texts:
+            text = data.decode(errors="replace")
+            if disputed and not disputed.isdisjoint(text):
+                matches = self._pattern.finditer(text.translate(replacements), concurrent=False)
+                pieces = [text[match.start() : match.end()] for match in matches]
+            else:
+                pieces = self._pattern.findall(text, concurrent=False)
+            uses.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
+        return list(numbers), uses
+
     def _encode_pieces(self, pieces: Sequence[bytes]) -> pa.Array:
         """The list of ids of each pre-token. One that is a token itself needs no merging."""
         whole = np.array([self._ids.get(piece, -1) for piece in pieces], np.int32)
@@ -188,9 +211,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of each whole text, however long, without special tokens.
 
     A null or empty text has no ids. Invalid UTF-8 is read as the replacement character. Letters
-    and numbers are those that the installed ``regex`` knows, so a tokenizer with older Unicode
-    tables may cut a text differently next to a newly assigned character. An empty table stays
-    empty.
+    and numbers are those that the installed ``tiktoken`` knows. Equal texts get equal ids, and an
+    empty table stays empty.
     """
     shipped = ship(vocabulary)
     return map_texts(text, lambda texts: shipped().encode_batch(texts), "array<int>")
@@ -225,6 +247,25 @@ def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
     return map_texts(text, there_and_back, "packed_ids binary, decoded binary")
 
 
+def _stand_ins(pieces: Iterable[str]) -> dict[str, str]:
+    """For each character that ``regex`` classes unlike ``tiktoken``, one of the latter's class.
+
+    The two carry Unicode tables of different ages. Only those tables are asked here: an encoding
+    without merges returns the bytes of the characters that its pattern matches.
+    """
+    characters = "".join(set("".join(pieces)))
+    if characters.isascii():
+        return {}
+    no_merges = {"mergeable_ranks": {bytes([b]): b for b in range(256)}, "special_tokens": {}}
+    unknown, known = {}, {}
+    for pattern, member in _GROWING_CLASSES.items():
+        matched = tiktoken.Encoding("class", pat_str=pattern, **no_merges).encode_ordinary
+        theirs, ours = set(bytes(matched(characters)).decode()), regex.findall(pattern, characters)
+        unknown |= dict.fromkeys(set(ours) - theirs, _UNASSIGNED)
+        known |= dict.fromkeys(theirs.difference(ours), member)
+    return unknown | known
+
+
 def _without_overlaps(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Of pairs that overlap in a row, as in ``aaaa``, the first, the third and so on."""
     overlaps = after[positions[:-1]] == positions[1:]

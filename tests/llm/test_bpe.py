@@ -61,6 +61,7 @@ def test_sample_documents(spark, sample_dir, standard):
 def test_odd_and_repeated_rows_across_chunks(spark, tmp_path, standard, monkeypatch):
     monkeypatch.setattr(batches, "CHUNK_BYTES", 40)
     texts = [*ODD_TEXTS, "<|endoftext|>", "it's  I'LL\r\n\n x\x1c\x85y ", "word " * 50_000, None]
+    texts.append("a newly assigned letter, \u088f's, and digit, \U00011de0's")
     docs = [(at, text, None, None) for at, text in enumerate(texts)] + [(None, "a", None, None)]
     assert_digests(spark, write_tables(tmp_path, documents=docs * 2), standard)
 
@@ -75,6 +76,13 @@ def test_any_text_is_encoded_like_tiktoken(vocabulary, standard, texts):
     assert_encodes_alike(vocabulary, standard, texts)
 
 
+def test_every_code_point_of_the_planes_in_use_is_cut_like_tiktoken(vocabulary, standard):
+    signs = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    uses = [f"a{sign}'s {sign}7" for sign in signs]
+    texts = [" ".join(uses[at : at + 512]) for at in range(0, len(uses), 512)]
+    assert_encodes_alike(vocabulary, standard, texts)
+
+
 def test_long_pre_tokens(vocabulary, standard):
     letters = "".join(random.Random(0).choices("etaoinshr", k=20_000))
     assert_encodes_alike(vocabulary, standard, [letters, "a" * 9_999, "-" * 9_999, "7" * 9_999])
