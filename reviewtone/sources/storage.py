@@ -11,6 +11,7 @@ force, and a rerun replaces all of a job's tables at once. A folder has one writ
 """
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -218,6 +219,16 @@ def full_location(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toString()
 
 
+def listed_paths(files: DataFrame) -> list[str]:
+    """Each ``path`` of a file listing once, escaped for a reader.
+
+    Spark takes a name like ``part[1].csv`` for a pattern. A reader then opens ``part1.csv`` in its
+    place, and a stream lists that file twice.
+    """
+    paths = set(files.select("path").toArrow()["path"].to_pylist())
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location on any storage that Spark reads."""
     files, path = _locate(spark, location)

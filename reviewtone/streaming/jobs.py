@@ -17,7 +17,14 @@ from reviewtone.operators.online import Evidence
 from reviewtone.operators.terms import document_frequencies, smooth_idf
 from reviewtone.plans import inputs
 from reviewtone.sources.review_csv import ACCEPTED, VETTED_SCHEMA, vet_files, vet_uploads
-from reviewtone.sources.storage import checkpoint, find_release, job_folder, latest_release, publish
+from reviewtone.sources.storage import (
+    checkpoint,
+    find_release,
+    job_folder,
+    latest_release,
+    listed_paths,
+    publish,
+)
 from reviewtone.sources.tables import read_table_stream
 from reviewtone.streaming.repeats import first_deliveries
 from reviewtone.streaming.sinks import Pace, StreamTable
@@ -43,7 +50,7 @@ def stream_ingest_files(
     table = StreamTable(spark, job_folder(spark, output_dir, "stream-ingest"), VETTED_SCHEMA)
 
     def vet_listed(batch: DataFrame) -> DataFrame:
-        paths = batch.toArrow()["path"].to_pylist()
+        paths = listed_paths(batch)
         return vet_files(spark, paths) if paths else table.read([])
 
     if csv_path:

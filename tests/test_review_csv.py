@@ -146,10 +146,37 @@ def test_the_ingest_jobs_take_a_path(spark, tmp_path):
     assert sorted(row[1:4] for row in audit) == [("empty", 0, 0), ("ok", 2, 1)]
 
 
+def test_a_stream_ingests_a_file_whose_name_looks_like_a_pattern(spark, tmp_path):
+    names = ["part[1].csv", "part1.csv", "{all}*.csv"]
+    for name in names:
+        (tmp_path / name).write_text(tables.as_csv([(name, "positive")]))
+    rows = stream_ingest_files(spark, "unused", csv_path=str(tmp_path)).collect()
+    assert sorted(row.review for row in rows) == sorted(names)
+
+
+def test_the_trusting_reader_shares_a_large_file_among_tasks(spark, tmp_path):
+    large = [*random_records(2_000), ("over many blocks\n" * 900, "neutral"), ("", ""), ("a", "")]
+    small = [("two\nlines", "negative"), ("", "Positive")]
+    (tmp_path / "large [1].csv").write_bytes(tables.as_csv(large).encode())
+    (tmp_path / "small.csv").write_bytes(tables.as_csv(small).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 8_000)
+    try:
+        rows = read_review_csv(spark, str(tmp_path), max_task_bytes=8_000)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    found = rows.withColumn("task", F.spark_partition_id()).collect()
+    expected = Counter((review or None, label or None) for review, label in large + small)
+    assert Counter(row[:2] for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < 0.6 * len(large)
+
+
+@pytest.mark.parametrize("max_task_bytes", [1, 1_000])
 @pytest.mark.parametrize(
     "content", ["sentiment,review\npositive,fine\n", "review,sentiment\na,b,c\n"]
 )
-def test_the_trusting_reader_fails_on_a_broken_file(spark, tmp_path, content):
+def test_the_trusting_reader_fails_on_a_broken_file(spark, tmp_path, content, max_task_bytes):
     (tmp_path / "broken.csv").write_text(content)
+    rows = read_review_csv(spark, str(tmp_path), max_task_bytes)
     with pytest.raises((PySparkException, Py4JJavaError)):
-        read_review_csv(spark, str(tmp_path)).collect()
+        rows.collect()
