@@ -16,14 +16,20 @@ _MAX_LISTED_FILES = 10_000
 
 @dataclass(frozen=True)
 class Pace:
-    """Without an ``interval``, such as ``1 minute``, a stream stops once it has caught up."""
+    """Without an ``interval``, such as ``1 minute``, a stream stops once it has caught up.
+
+    Rows are processed where they are read, so a micro-batch of one small file is the work of one
+    task. Where that is the rule, ``tasks_per_batch`` deals the rows out first, by a shuffle.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    tasks_per_batch: int | None = None
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """An input table as a stream."""
-        return read_table_stream(spark, data_dir, table, self.files_per_batch)
+        stream = read_table_stream(spark, data_dir, table, self.files_per_batch)
+        return stream.repartition(self.tasks_per_batch) if self.tasks_per_batch else stream
 
     def list_files(self, spark: SparkSession, folder: str) -> DataFrame:
         """The ``path`` of each file that arrives in a folder, a bounded number at a time."""
