@@ -2,7 +2,9 @@
 
 import hashlib
 from collections.abc import Iterable
+from dataclasses import fields, is_dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +51,22 @@ def literal_table(spark: SparkSession, **columns: Iterable) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def sum_of_hashes(*columns: str) -> str:
+    """A SQL aggregate that changes with any value of the columns, but not with the rows' order."""
+    return f"sum(xxhash64({', '.join(columns)})::decimal(20))"
+
+
 def digest(*parts: object) -> str:
-    """A short name for some settings and tables that changes with any row, but not their order."""
+    """A short name for settings, models and tables that changes with any value, not row order."""
 
     def described(part: object) -> object:
-        if not isinstance(part, DataFrame):
-            return part
-        return tuple(part.selectExpr("count(*)", "sum(xxhash64(*)::decimal(20))").first())
+        if isinstance(part, DataFrame):
+            return tuple(part.selectExpr("count(*)", sum_of_hashes("*")).first())
+        if is_dataclass(part):
+            return {field.name: described(getattr(part, field.name)) for field in fields(part)}
+        # The printed form of a long array leaves most of it out.
+        if isinstance(part, pa.Table):
+            return part.to_pydict()
+        return part.tolist() if isinstance(part, np.ndarray) else part
 
     return hashlib.sha256(repr([*map(described, parts)]).encode()).hexdigest()[:16]

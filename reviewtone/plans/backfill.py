@@ -2,7 +2,8 @@
 
 Rows are only ever appended, under ``predictions/month=…/attempt=…/model=…``. A published ledger
 names the attempt that holds each finished month. Rows of a stopped or superseded attempt are thus
-never read, and redoing a month switches over in one step.
+never read, and redoing a month switches over in one step. An attempt's name starts with a digest of
+its reviews and models, which tells whether it is still up to date.
 """
 
 import uuid
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewtone.concurrency import side_by_side
 from reviewtone.models.pair import row_per_model, with_both_margins
+from reviewtone.operators.frames import digest, sum_of_hashes
 from reviewtone.plans import inputs
 from reviewtone.sources.storage import job_folder, latest_release, materialize, publish
 from reviewtone.sources.tables import read_table
@@ -29,35 +31,46 @@ def backfill_predictions(
     *,
     model_dir: str | None = None,
     redo: Sequence[str] = (),
+    refresh: bool = False,
 ) -> DataFrame:
     """Score every review with both released models, skipping the months that are finished.
 
     One scan sorts the pending reviews into a scratch table by month. Each month is then scored
     and committed on its own, a few side by side, so a stop loses only the months in progress.
     ``redo`` names finished months, as ``YYYY-MM`` or ``unknown``, that are to be scored again.
+
+    With ``refresh``, one more scan finds the finished months that are out of date, because reviews
+    were added, edited or removed or because other models scored them, and those are redone too.
     """
     folder = job_folder(spark, output_dir, "backfill")
     finished, one_writer = _finished_months(spark, folder), Lock()
     reviews = read_table(spark, data_dir, "reviews").withColumn("month", F.expr(_MONTH))
+    models = inputs.saved_models(spark, data_dir, model_dir)
+    scored_by = digest(*models)
+    if refresh:
+        current = _bases(reviews, scored_by)
+        if finished.keys() - current.keys():
+            finished = {month: attempt for month, attempt in finished.items() if month in current}
+            _record(spark, folder, finished)
+        stale = [month for month in finished if not finished[month].startswith(current[month])]
+        redo = [*redo, *stale]
+
     pending = reviews.where(~F.col("month").isin(sorted(finished.keys() - set(redo))))
     by_month = pending.select("review_id", "review", "month").hint("rebalance", "month")
     pending = materialize(by_month, partition_by=["month"])
-    models = inputs.saved_models(spark, data_dir, model_dir)
+    bases = _bases(pending, scored_by)
     scored = row_per_model(with_both_margins(pending, *models), "review_id", "month")
 
     def finish(month: str) -> None:
-        attempt = uuid.uuid4().hex[:12]
+        attempt = f"{bases[month]}-{uuid.uuid4().hex[:12]}"
         scored.where(F.col("month") == month).drop("month", "margin").write.parquet(
             _attempt_folder(folder, month, attempt), partitionBy="model"
         )
         with one_writer:
-            with publish(spark, f"{folder}/ledger") as ledger:
-                ledger.write_json("months.json", finished | {month: attempt})
+            _record(spark, folder, finished | {month: attempt})
             finished[month] = attempt
 
-    # One row per calendar month, however large the archive is.
-    months = sorted(month for (month,) in pending.select("month").distinct().collect())
-    side_by_side(spark, finish, months)
+    side_by_side(spark, finish, sorted(bases))
     return read_backfill(spark, folder)
 
 
@@ -71,6 +84,17 @@ def read_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("review_id", "model", "month", "p_positive", "predicted")
 
 
+def _bases(reviews: DataFrame, scored_by: str) -> dict[str, str]:
+    """A digest of each month's reviews and the models: one row a month, however many reviews."""
+    contents = reviews.groupBy("month").agg(F.expr(sum_of_hashes("review_id", "review")))
+    return {month: digest(content, scored_by) for month, content in contents.collect()}
+
+
+def _record(spark: SparkSession, folder: str, finished: dict[str, str]) -> None:
+    with publish(spark, f"{folder}/ledger") as ledger:
+        ledger.write_json("months.json", finished)
+
+
 def _finished_months(spark: SparkSession, folder: str) -> dict[str, str]:
     ledger = latest_release(spark, f"{folder}/ledger")
     return ledger.read_json("months.json") if ledger else {}

@@ -8,9 +8,10 @@ from reviewtone.models.dense import DenseModel, fit_on_pooled
 from reviewtone.models.sparse import SparseModel
 from reviewtone.operators.classifier import Classifier
 from reviewtone.operators.fitting import FitSettings, Progress, TrainingSet
-from reviewtone.operators.frames import literal_table
+from reviewtone.operators.frames import digest, literal_table
 from reviewtone.plans import inputs
-from reviewtone.sources.storage import job_folder, latest_release, publish
+from reviewtone.sources.storage import job_folder, publish, release_from
+from reviewtone.sources.tables import read_table
 
 
 def fit_sparse_classifier(
@@ -59,19 +60,22 @@ def resume_classifier_fit(
     """Refit the released sparse classifier on today's corpus, starting from its weights.
 
     A whole model is published every ``record_every`` iterations, the last one beside the released
-    weights. Run again with the same ``output_dir``, the job goes on from the latest.
+    weights. Run again with the same ``output_dir``, the job goes on from the latest, unless the
+    reviews, the features or the settings have changed since. Then it is a new refit.
     """
     saved = inputs.saved_sparse_model(spark, data_dir, model_dir)
     folder = job_folder(spark, output_dir, "refit")
     progress = Progress(saved.classifier)
-    if recorded := latest_release(spark, folder):
+    reviews = read_table(spark, data_dir, "reviews")
+    basis = output_dir and digest(reviews, saved.vectorizer, saved.cleaner, fitting)
+    if recorded := release_from(spark, folder, basis):
         progress = Progress(Classifier.load(recorded), **recorded.read_json("progress.json"))
 
     if not progress.finished:
         examples = saved.features(inputs.labelled(inputs.reviews(spark, data_dir)))
         training = TrainingSet(examples, saved.vectorizer.size)
         for progress in training.fit_in_legs(progress, fitting, record_every):
-            with publish(spark, folder) as release:
+            with publish(spark, folder, basis=basis) as release:
                 replace(saved, classifier=progress.classifier).save(release)
                 if progress.finished:
                     saved.classifier.save(release, "previous_classifier")

@@ -21,7 +21,7 @@ from reviewtone.operators.classifier import Classifier
 from reviewtone.operators.cleaning import Cleaner, stop_list
 from reviewtone.operators.evaluation import usable_scores
 from reviewtone.operators.feed import once_per_message
-from reviewtone.operators.frames import spread
+from reviewtone.operators.frames import digest, spread
 from reviewtone.operators.phrases import NeighbourCounts, join_phrases
 from reviewtone.operators.terms import TermSettings
 from reviewtone.operators.tfidf import Vectorizer
@@ -80,6 +80,12 @@ def cleaner(spark: SparkSession, data_dir: str | None) -> Cleaner:
     return Cleaner.from_word_lists(*(read_word_list(spark, data_dir, name) for name in WORD_LISTS))
 
 
+def corpus_digest(spark: SparkSession, data_dir: str, *settings: object) -> str:
+    """A short name for what a model learns from: the reviews, the word lists and ``settings``."""
+    word_lists = [read_word_list(spark, data_dir, name) for name in WORD_LISTS]
+    return digest(read_table(spark, data_dir, "reviews"), *word_lists, *settings)
+
+
 def negated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with the negation-marked ``tokens`` that the dense model works on."""
     return cleaner(spark, data_dir).negated(reviews(spark, data_dir))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtone.concurrency import side_by_side
 
 _MARKERS = "_published"
+_BASIS = "basis.json"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -175,14 +176,32 @@ def current_release(spark: SparkSession, folder: str) -> Release:
     return release
 
 
+def release_from(spark: SparkSession, folder: str, basis: str | None) -> Release | None:
+    """The release in force, provided that it was published with this ``basis``.
+
+    This tells a restart, which may reuse finished work, from a new run on other input.
+    """
+    release = latest_release(spark, folder)
+    is_reusable = release and release.has(_BASIS) and release.read_json(_BASIS) == {"digest": basis}
+    return release if is_reusable else None
+
+
 @contextmanager
-def publish(spark: SparkSession, folder: str, number: int | None = None) -> Iterator[Release]:
-    """Open the next release in ``folder``; it takes effect only if the block ends without error."""
+def publish(
+    spark: SparkSession, folder: str, number: int | None = None, basis: str | None = None
+) -> Iterator[Release]:
+    """Open the next release in ``folder``; it takes effect only if the block ends without error.
+
+    ``basis`` is a digest of the input and settings, by which :func:`release_from` finds it again.
+    """
     if number is None:
         previous = latest_release(spark, folder)
         number = previous.number + 1 if previous else 0
     attempt = uuid.uuid4().hex[:8]
-    yield Release(spark, f"{folder}/{number:06d}-{attempt}", number)
+    release = Release(spark, f"{folder}/{number:06d}-{attempt}", number)
+    yield release
+    if basis:
+        release.write_json(_BASIS, {"digest": basis})
     files, marker = _locate(spark, f"{folder}/{_MARKERS}/{number:06d}/{attempt}")
     files.create(marker, False).close()
 
