@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +134,8 @@ def stream_weekly_releases(
     messages = labels.clean(messages) if saved.is_row_wise else messages
     # Each batch takes all files that are there, so that pacing never makes one late.
     files = read_table_stream(spark, data_dir, "review_files")
-    both = first_deliveries(messages, ["message_id"]).unionByName(files, allowMissingColumns=True)
+    firsts = first_deliveries(messages, ["message_id"], pace.repeats_within)
+    both = firsts.unionByName(files, allowMissingColumns=True)
     pace.run(spark, both.writeStream.foreachBatch(labels.take), folder)
     # A mark may have come without any file or message.
     labels.catch_up()
@@ -217,7 +219,7 @@ def stream_daily_metrics(
     )
     logged = pace.read(spark, data_dir, "score_log").where(is_usable())
     dated = logged.withColumn("day", F.col("scored_at").cast("date")).drop("scored_at")
-    scores = first_deliveries(dated, ["run_name", "review_id"])
+    scores = first_deliveries(dated, ["run_name", "review_id"], pace.repeats_within)
     counts = table.follow(scores, lambda batch: confusion_counts(batch, ["run_name", "day"]), pace)
     return counts.select("*", metric("accuracy"), metric("f1"))
 
@@ -309,10 +311,10 @@ def _follow_messages(
     The text is digested where it is read, so only the digest is shuffled to find repeats. A word
     table too large for that has to be joined, which a stream can only do batch by batch.
     """
+    firsts = partial(first_deliveries, keys=["message_id"], within=pace.repeats_within)
     if is_row_wise:
-        return table.follow(first_deliveries(digest(messages), ["message_id"]), rows_of, pace)
-    firsts = first_deliveries(messages, ["message_id"])
-    return table.follow(firsts, lambda batch: rows_of(digest(batch)), pace)
+        return table.follow(firsts(digest(messages)), rows_of, pace)
+    return table.follow(firsts(messages), lambda batch: rows_of(digest(batch)), pace)
 
 
 def _sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

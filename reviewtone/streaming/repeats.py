@@ -5,13 +5,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
+def first_deliveries(stream: DataFrame, keys: list[str], within: str | None = None) -> DataFrame:
     """One row per key, however late or often it is repeated.
 
     Spark's stateful deduplication sends every copy of a key to the same task. Each Arrow batch is
     thinned to one row per key first, so that a flood of copies does not land on one executor.
+
+    If all repeats are known to come ``within`` a time such as ``7 days``, older keys are forgotten
+    and the state stops growing. That time runs from when a row is read, not from any time that it
+    carries, so a first delivery is never too late. A repeat that comes later may count as new.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -20,4 +25,8 @@ def first_deliveries(stream: DataFrame, keys: list[str]) -> DataFrame:
             firsts = places.group_by(keys, use_threads=False).aggregate([("at", "min")])
             yield batch.take(firsts["at_min"].to_numpy())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if within is None:
+        return thinned.dropDuplicates(keys)
+    timed = thinned.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", within)
+    return timed.dropDuplicatesWithinWatermark(keys).drop("_read_at")

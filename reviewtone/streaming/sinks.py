@@ -20,11 +20,16 @@ class Pace:
 
     Rows are processed where they are read, so a micro-batch of one small file is the work of one
     task. Where that is the rule, ``tasks_per_batch`` deals the rows out first, by a shuffle.
+
+    To drop repeats, a stream remembers every id for ever. If the sender gives up after some time,
+    ``repeats_within``, such as ``7 days``, lets it forget older ones. That must also cover the
+    stream's longest outage, and cannot be switched on or off for an existing checkpoint.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     tasks_per_batch: int | None = None
+    repeats_within: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """An input table as a stream."""
@@ -41,8 +46,7 @@ class Pace:
     def run(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
         """Run a stream with its checkpoint in ``folder``.
 
-        A repeat may come arbitrarily late, so the ids seen are never forgotten. They are kept in
-        RocksDB, on disk, unless the session asks for another state store.
+        The ids seen are kept in RocksDB, on disk, unless the session asks for another state store.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
