@@ -47,11 +47,12 @@ class Progress(NamedTuple):
 
 
 class TrainingSet:
-    """Examples that are computed once and checkpointed, to be fitted any number of times."""
+    """Examples to be fitted any number of times, checkpointed unless ``stored`` already."""
 
-    def __init__(self, examples: DataFrame, n_features: int):
+    def __init__(self, examples: DataFrame, n_features: int, stored: bool = False):
         self.n_features = n_features
-        self._examples = checkpoint(examples.select("features", F.col("target").cast("double")))
+        examples = examples.select("features", F.col("target").cast("double"))
+        self._examples = examples if stored else checkpoint(examples)
         self.size, self.n_positive, n_cells = self._examples.agg(
             F.count("*"),
             F.count_if(F.col("target") == 1),
