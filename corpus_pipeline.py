@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from reviewtone.llm import bpe, mixing, simhash
 from reviewtone.llm.jobs import TOXIC_FROM, language_model, read_vocabulary, toxicity_model
+from reviewtone.operators.frames import digest
 from reviewtone.session import build_session
-from reviewtone.sources.storage import job_folder, latest_release, publish
+from reviewtone.sources.storage import job_folder, publish, release_from
 from reviewtone.sources.tables import read_as_stored
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -84,19 +85,26 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's ``documents`` and return the last one's table.
 
     Each stage's result is published as Parquet in ``output_dir`` and read back for the next. A
-    run with the same ``output_dir`` goes on after the last finished stage.
+    run with the same ``output_dir`` goes on after the last finished stage, unless the documents or
+    their labels have changed. Then it starts anew.
     """
     folder = job_folder(spark, output_dir, "corpus")
     docs = read_as_stored(spark, sf_dir, "documents", "doc_id", "text", "source")
+    basis = output_dir and _digest_of(docs, read_as_stored(spark, sf_dir, "labels"))
     for name, stage in STAGES:
-        release = latest_release(spark, f"{folder}/{name}")
+        release = release_from(spark, f"{folder}/{name}", basis)
         if release is None:
-            with publish(spark, f"{folder}/{name}") as release:
+            with publish(spark, f"{folder}/{name}", basis=basis) as release:
                 release.write("documents", stage(spark, docs, sf_dir))
         docs = release.read("documents")
     return docs
 
 
+def _digest_of(*tables: DataFrame) -> str:
+    """Rows are digested as text, since Spark cannot hash every type that a column may have."""
+    return digest(*(table.select(F.struct("*").cast("string")) for table in tables))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
     parser.add_argument("data_dir", help="folder with the tables documents and labels")

@@ -77,6 +77,15 @@ def test_a_rerun_repeats_no_finished_stage(spark, corpus_dir, stage_dir, monkeyp
     assert set(again.inputFiles()) == set(table_of(spark, stage_dir, "bpe_encoding").inputFiles())
 
 
+def test_a_rerun_on_changed_input_starts_anew(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    for number, (text, toxic) in enumerate([("old", 0), ("new", 0), ("new", 1)]):
+        tables = {"documents": [(1, text, None, None)], "labels": [(1, None, toxic)]}
+        result = corpus_pipeline.run(spark, write_tables(tmp_path / "data", **tables), output_dir)
+        assert result.first().text == text
+        assert current_release(spark, f"{output_dir}/copy").number == number
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_on_no_rows(spark, tmp_path, name, stage):
     data_dir = write_tables(tmp_path)
