@@ -257,3 +257,24 @@ def test_a_score_of_exactly_the_threshold_is_no_phrase(spark, n_other_words, fou
     documents = [["new", "york"]] * 4 + [[f"w{at}"] for at in range(n_other_words)]
     phrases = NeighbourCounts(literal_table(spark, tokens=documents)).phrases()
     assert list(map(tuple, phrases.collect())) == found
+
+
+def test_a_pass_reads_packed_text_and_evaluates_no_lambda_for_each_token(spark):
+    documents = two_topics(spark).withColumnRenamed("id", "document")
+    shards = skipgram._Shards(documents, None, SkipGramSettings(dimensions=3))
+    assert "lambdafunction" not in plan_of(shards.train(shards.first_copies, 0))
+    assert shards._texts.count() == 8
+
+
+def test_a_saved_vector_is_not_repeated_for_the_uses_of_its_word(spark, monkeypatch):
+    join_salted, most_uses = skipgram.join_salted, []
+
+    def record_uses(rows, table, on, uses, spread_by):
+        most_uses.append(table.agg(F.max(uses)).first()[0])
+        return join_salted(rows, table, on, uses, spread_by)
+
+    monkeypatch.setattr(skipgram, "join_salted", record_uses)
+    documents = two_topics(spark, copies=2000).withColumnRenamed("id", "document")
+    start = literal_table(spark, word=["buy"], vector=[np.float32([1, 2, 3])])
+    copies = skipgram._Shards(documents, start, SkipGramSettings(dimensions=3)).first_copies
+    assert most_uses == [8] and copies.where("packed IS NOT NULL").count() == 8
