@@ -278,3 +278,35 @@ def test_a_saved_vector_is_not_repeated_for_the_uses_of_its_word(spark, monkeypa
     start = literal_table(spark, word=["buy"], vector=[np.float32([1, 2, 3])])
     copies = skipgram._Shards(documents, start, SkipGramSettings(dimensions=3)).first_copies
     assert most_uses == [8] and copies.where("packed IS NOT NULL").count() == 8
+
+
+def test_more_parts_bring_no_more_copies_and_the_same_means(spark, tmp_path, monkeypatch):
+    def train(name, n_parts):
+        settings = SkipGramSettings(
+            dimensions=8, passes=2, min_shards=2, max_shard_tokens=48_001 // n_parts + 1
+        )
+        trained = train_skip_gram(two_topics(spark), ["id"], settings, None, f"{tmp_path}/{name}")
+        (record,) = tmp_path.glob(f"{name}/passes/*/0*")
+        vectors = [row.vector for row in sorted(trained.collect())]
+        return spark.read.parquet(str(record)).count(), vectors
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    n_copies, vectors = train("together", 8)
+    assert n_copies == 2 * 60 + 1
+
+    monkeypatch.setattr(skipgram, "_MAX_NUMBERS_PER_SHARD", 100)
+    n_copies, apart = train("apart", 8)
+    assert n_copies == 8 * 60 + 1
+    np.testing.assert_allclose(vectors, apart, atol=3e-4)
+
+
+def test_a_stopped_training_keeps_its_shards_on_a_larger_cluster(spark, output_dir, monkeypatch):
+    def train(cores, folder=None):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        settings = SkipGramSettings(dimensions=4, passes=2, min_shards=2, max_shard_tokens=8_000)
+        return sorted(train_skip_gram(two_topics(spark), ["id"], settings, None, folder).collect())
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        stop_before_pass(patched, 1)
+        train(2, output_dir)
+    assert train(5, output_dir) == train(2)
