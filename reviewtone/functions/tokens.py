@@ -44,12 +44,18 @@ def drop_short_tokens(
     return F.filter(tokens, lambda token: (F.length(token) >= min_length) | token.isin(exempt))
 
 
-def ngrams(tokens: Column, ngram_range: tuple[int, int] = (1, 2)) -> Column:
-    """All runs of neighbouring tokens with a length in ``ngram_range``, joined by spaces."""
+def check_ngram_range(ngram_range: tuple[int, int]) -> None:
+    """Fail unless the range holds at least one length, and only positive ones."""
     shortest, longest = ngram_range
     if not 1 <= shortest <= longest:
         raise ValueError(f"ngram_range must be ascending and start from 1 or more: {ngram_range}")
 
+
+def ngrams(tokens: Column, ngram_range: tuple[int, int] = (1, 2)) -> Column:
+    """All runs of neighbouring tokens with a length in ``ngram_range``, joined by spaces."""
+    check_ngram_range(ngram_range)
+    shortest, longest = ngram_range
+
     def append(grams: Column, words: Column) -> Column:
         return F.zip_with(grams, words, lambda gram, word: F.concat(gram, F.lit(" "), word))
 

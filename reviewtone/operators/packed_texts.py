@@ -4,6 +4,7 @@ Spark interprets a lambda anew for each element of an array. NumPy takes all tok
 once, and a packed text crosses from the JVM to Python as a few binary values.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ _PRIMES = np.array(
     np.uint64,
 )
 _HASHES_IN_CACHE = 16_384
+_BULK_BYTES = 12 * 2**20
 
 
 class Lists(NamedTuple):
@@ -66,6 +68,19 @@ def lengths_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def in_bulk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The only column of the batches, in arrays long enough for many words to repeat in each."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch.column(0))
+        size += batch.nbytes
+        if size >= _BULK_BYTES:
+            yield pa.concat_arrays(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def pack_text(documents: pa.ChunkedArray, tokens: pa.ChunkedArray) -> pa.Table:
     """Documents, given by their ids and their words' keys, as one row of :data:`PACKED_TEXT`.
 

@@ -13,8 +13,9 @@ from reviewtone.concurrency import side_by_side
 from reviewtone.functions.arrays import constant
 from reviewtone.functions.vectors import sparse_cells
 from reviewtone.operators.frames import unnest
+from reviewtone.operators.frequent_terms import FrequentTerms
 from reviewtone.operators.mllib import count_vectors, multiply_vectors
-from reviewtone.operators.terms import TermSettings, smooth_idf, term_frequencies, term_uses
+from reviewtone.operators.terms import TermSettings, smooth_idf, term_uses
 from reviewtone.sources.storage import Release, checkpoint, materialize
 
 # A vocabulary is sent to every executor, like the classifier's weights, so its size is checked.
@@ -45,9 +46,20 @@ class Vectorizer:
 
     @classmethod
     def fit(cls, documents: DataFrame, text: str, settings: TermSettings) -> "Vectorizer":
-        """Learn vocabulary and IDF from ``documents``; empty ones count towards the IDF."""
-        frequencies = term_frequencies(documents, settings.terms(text))
-        return cls.from_frequencies(frequencies, documents.count(), settings)
+        """Learn vocabulary and IDF from ``documents``; empty ones count towards the IDF.
+
+        Only terms that may reach a floor of occurrences are counted. The floor is lowered until
+        the whole vocabulary reaches it, which proves that no uncounted term belongs there.
+        """
+        terms = FrequentTerms(documents, text, settings)
+        floor = terms.floor_for(2 * settings.max_features)
+        while True:
+            fitted = cls.from_frequencies(terms.frequencies(floor), terms.n_documents, settings)
+            is_full = fitted.size == settings.max_features
+            least = min(fitted.vocabulary["cf"].to_pylist(), default=floor) if is_full else 1
+            if least >= floor:
+                return fitted
+            floor = least
 
     @classmethod
     def fit_subsets(
