@@ -1,6 +1,7 @@
 """A vocabulary from the frequent terms alone equals the one from counting every term."""
 
 import numpy as np
+import pytest
 
 from reviewtone.operators.frames import literal_table
 from reviewtone.operators.terms import TermSettings, term_frequencies
@@ -40,3 +41,10 @@ def test_the_floor_falls_if_the_most_frequent_terms_are_not_kept(spark, monkeypa
     texts = [one_loud_text * 50, "good film", "good plot", "dull film", "dull plot"]
     _, n_counted = fit_both_ways(spark, monkeypatch, texts, TermSettings(max_features=3))
     assert len(n_counted) == 2
+
+
+@pytest.mark.parametrize("ngram_range", [(1, 3), (3, 3)])
+def test_rare_runs_of_three_words_are_not_counted(spark, monkeypatch, ngram_range):
+    settings = TermSettings(ngram_range=ngram_range, max_features=100)
+    n_terms, n_counted = fit_both_ways(spark, monkeypatch, texts_with_a_long_tail(), settings)
+    assert sum(n_counted) < n_terms / 5
