@@ -1,5 +1,6 @@
 """The dense model: the IDF-weighted mean of word vectors, then logistic regression."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +20,9 @@ from reviewtone.operators.skipgram import vector_width
 from reviewtone.operators.terms import document_frequencies, smooth_idf
 from reviewtone.sources.storage import Release
 
+# The most pooled vectors that one task of a fit holds, and reads again in every iteration.
+MAX_TASK_VECTOR_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class DenseModel:
@@ -108,8 +112,15 @@ def learn_idf(documents: DataFrame, tokens: Column) -> DataFrame:
 def fit_on_pooled(
     examples: DataFrame, vectors: DataFrame, idf: DataFrame, fitting: FitSettings = FitSettings()
 ) -> Classifier:
-    """Fit the classifier on the pooled ``tokens`` of rows with a ``target``."""
-    width = vector_width(vectors)
-    with pool(examples.select("tokens", "target"), weighted_vectors(vectors, idf), width) as pooled:
+    """Fit the classifier on the pooled ``tokens`` of rows with a ``target``.
+
+    A vector is many times the size of its stored text, so the input's partitions are no measure of
+    a task's share. Many examples are dealt anew, while they are still tokens.
+    """
+    width, examples = vector_width(vectors), examples.select("tokens", "target")
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    if (n_tasks := examples.count() * 8 * width / MAX_TASK_VECTOR_BYTES) > 1:
+        examples = examples.repartition(cores * math.ceil(n_tasks / cores))
+    with pool(examples, weighted_vectors(vectors, idf), width) as pooled:
         training = TrainingSet(pooled.withColumn("features", array_to_vector("vector")), width)
     return training.fit_dense(fitting)

@@ -3,6 +3,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 
+from reviewtone.models import dense
 from reviewtone.models.sparse import SparseModel
 from reviewtone.operators.classifier import Classifier
 from reviewtone.operators.fitting import FitSettings, TrainingSet
@@ -148,3 +149,16 @@ def test_adjusting_balances_the_new_loss_against_the_change(spark, case):
     gained = cost(before) - cost(np.r_[adjusted.intercept, adjusted.weights])
     assert gained > 0.3 * (cost(before) - cost(best)) > 0
     assert adjusted.weights[-1] == before[-1] and Evidence.none(start).adjust(start) is start
+
+
+def test_no_task_of_a_dense_fit_holds_more_than_its_share_of_vectors(spark, monkeypatch):
+    def largest_task(training, _):
+        tasks = training._examples.selectExpr("spark_partition_id() AS task").groupBy("task")
+        return training.size, max(size for _, size in tasks.count().collect())
+
+    monkeypatch.setattr(dense, "MAX_TASK_VECTOR_BYTES", 100 * 2 * 8, raising=False)
+    monkeypatch.setattr(TrainingSet, "fit_dense", largest_task)
+    rows = spark.range(2_000, numPartitions=1).selectExpr("array('a') tokens", "id % 2 target")
+    vectors = literal_table(spark, word=["a"], vector=[np.float32([1, 2])])
+    size, largest = dense.fit_on_pooled(rows, vectors, literal_table(spark, term=["a"], idf=[1.0]))
+    assert size == 2_000 and largest <= 100
