@@ -1,4 +1,8 @@
-"""Phrases are joined in whole batches, with the results of going token by token."""
+"""Phrases are counted and joined in whole batches, with the results of going token by token."""
+
+from collections import Counter
+from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -7,7 +11,8 @@ from pyspark.sql import functions as F
 from reviewtone.operators.frames import literal_table
 from reviewtone.operators.lookup import MAX_SHIPPED_ENTRIES
 from reviewtone.operators.packed_texts import xxhash64
-from reviewtone.operators.phrases import PhraseJoiner
+from reviewtone.operators.phrases import NeighbourCounts, PhraseJoiner
+from reviewtone.sources.storage import materialize
 from tests import brute_force
 from tests.comparing import plan_of
 
@@ -42,3 +47,14 @@ def test_both_routes_join_chains_of_phrases_alike(spark, max_entries, n_phrases)
     merged = joiner.join(documents, "tokens").orderBy("id").collect()
     expected = [brute_force.with_phrases(text, set(pairs)) for text in texts]
     assert [row.tokens for row in merged] == [*expected, None]
+
+
+def test_neighbours_are_counted_without_a_row_for_each_token(spark):
+    texts = [*random_documents(), ["a", None, "b"]]
+    documents = literal_table(spark, tokens=[*texts, None]).repartition(3)
+    with patch("reviewtone.operators.phrases.materialize", wraps=materialize) as stored:
+        counts = NeighbourCounts(documents)
+    assert "Generate" not in plan_of(stored.call_args_list[0].args[0])
+    pairs = Counter(pair for text in texts for pair in pairwise(text) if pair[1])
+    assert {(w1, w2): n for w1, w2, n in counts.pairs.collect()} == pairs
+    assert dict(counts.words.collect()) == Counter(word for text in texts for word in text)
