@@ -310,3 +310,17 @@ def test_a_stopped_training_keeps_its_shards_on_a_larger_cluster(spark, output_d
         stop_before_pass(patched, 1)
         train(2, output_dir)
     assert train(5, output_dir) == train(2)
+
+
+def test_the_mean_of_equal_copies_does_not_depend_on_their_order(spark):
+    documents = literal_table(spark, document=[1], tokens=[["a"]])
+    shards = skipgram._Shards(documents, None, SkipGramSettings(min_shards=1))
+    vectors = np.float32(np.random.default_rng(0).normal(size=(200, 400)))
+    at = np.arange(800)
+
+    def merged(order):
+        packed = pack_short(vectors[order // 4])
+        copies = literal_table(spark, key=order // 8, weight=1.0 + order % 7, packed=packed)
+        return sorted(shards._merge(copies.withColumn("shared", F.lit(True))).collect())
+
+    assert merged(at) == merged(at[::-1])
