@@ -324,3 +324,12 @@ def test_the_mean_of_equal_copies_does_not_depend_on_their_order(spark):
         return sorted(shards._merge(copies.withColumn("shared", F.lit(True))).collect())
 
     assert merged(at) == merged(at[::-1])
+
+
+def test_no_shard_has_more_text_than_the_others(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    documents = two_topics(spark).withColumnRenamed("id", "document")
+    settings = SkipGramSettings(dimensions=3, min_shards=2, max_shard_tokens=13_000)
+    copies = skipgram._Shards(documents, None, settings).first_copies
+    n_tokens = [n for _, n in copies.groupBy("shard").sum("weight").collect()]
+    assert sum(n_tokens) == 48_001 and n_tokens == pytest.approx([16_000] * 3, rel=0.01)

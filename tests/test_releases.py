@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -136,3 +137,20 @@ def test_no_dense_update_makes_the_model_much_worse(spark, large_sample_dir, out
     reports = storage.releases(spark, f"{output_dir}/reports")
     aucs = [each.read("metrics").where("metric = 'roc_auc'").first().value for each in reports]
     assert len(aucs) == 3 and min(aucs) > aucs[0] - 0.02 > 0.7
+
+
+def test_the_next_release_is_trained_while_the_live_one_is_reported_on(spark, odd_dir, output_dir):
+    store, model = ModelStore(spark, output_dir), inputs.saved_sparse_model(spark, odd_dir)
+    both_running = Barrier(2, timeout=20)
+
+    def train():
+        both_running.wait()
+        return model
+
+    def note_the_live_release(report):
+        if report.number == 0:
+            both_running.wait()
+        report.write("predictions", literal_table(spark, release=[store.live().number]))
+
+    noted = releases._go_through(store, [1, 2], {1: lambda: model, 2: train}, note_the_live_release)
+    assert [row.release for row in noted.collect()] == store.history() == [1, 2]
