@@ -333,3 +333,13 @@ def test_no_shard_has_more_text_than_the_others(spark, monkeypatch):
     copies = skipgram._Shards(documents, None, settings).first_copies
     n_tokens = [n for _, n in copies.groupBy("shard").sum("weight").collect()]
     assert sum(n_tokens) == 48_001 and n_tokens == pytest.approx([16_000] * 3, rel=0.01)
+
+
+def shuffles_of_an_exchange(spark, n_shards):
+    documents = two_topics(spark).withColumnRenamed("id", "document")
+    shards = skipgram._Shards(documents, None, SkipGramSettings(dimensions=3, min_shards=n_shards))
+    return len(re.findall(r"\(\d+\) Exchange", plan_of(shards.exchange(shards.first_copies))))
+
+
+def test_more_shards_bring_no_more_shuffles_of_a_vector(spark):
+    assert shuffles_of_an_exchange(spark, 20) == shuffles_of_an_exchange(spark, 4)
