@@ -105,9 +105,12 @@ def stored_phrase_tokens(spark: SparkSession, data_dir: str) -> tuple[Cleaner, D
 
 
 def message_tokens(spark: SparkSession, data_dir: str, cleaner: Cleaner) -> DataFrame:
-    """``(message_id, tokens)`` of each distinct message, cleaned once for many uses."""
-    cleaned = cleaner.negated(messages(spark, data_dir))
-    return materialize(once_per_message(cleaned.select("message_id", "tokens")))
+    """``(message_id, tokens)`` of each distinct message, cleaned once for many uses.
+
+    Repeats are dropped first, as a text takes far fewer bytes in a shuffle than its tokens do.
+    """
+    distinct = once_per_message(messages(spark, data_dir).select("message_id", "review"))
+    return materialize(cleaner.negated(distinct).select("message_id", "tokens"))
 
 
 def term_settings(
