@@ -13,6 +13,9 @@ from reviewtone.functions.text import lowercase, or_empty, plain_spaces
 # A word for the vectorizer: two or more Unicode letters, numbers or underscores.
 WORD = r"[\p{L}\p{N}_]{2,}"
 
+# A text of nothing but such words and single spaces, as cleaning leaves it.
+_ONLY_WORDS = r"\A[_a-z]{2,}+(?: [_a-z]{2,}+)*+\z"
+
 
 def split_tokens(text: Column) -> Column:
     """Split at runs of white space; an empty text has no tokens."""
@@ -25,8 +28,16 @@ def join_tokens(tokens: Column) -> Column:
 
 
 def word_tokens(text: Column) -> Column:
-    """The lower-cased words of any text, raw or cleaned, as the vectorizer sees them."""
-    return F.regexp_extract_all(lowercase(or_empty(text)), F.lit(WORD), 0)
+    """The lower-cased words of any text, raw or cleaned, as the vectorizer sees them.
+
+    A text that is cut into words already is split at its spaces, which is faster than a search.
+    """
+
+    def words(whole: Column) -> Column:
+        searched = F.regexp_extract_all(lowercase(whole), F.lit(WORD), 0)
+        return F.when(whole.rlike(_ONLY_WORDS), F.split(whole, " ")).otherwise(searched)
+
+    return using(or_empty(text), words)
 
 
 def drop_words(tokens: Column, words: Sequence[str]) -> Column:

@@ -51,7 +51,7 @@ class SparseModel:
         fitting: FitSettings = FitSettings(),
     ) -> "SparseModel":
         """Learn the weights for a vocabulary that is already fixed."""
-        training = TrainingSet(vectorizer.transform(examples, text), vectorizer.size)
+        training = TrainingSet(vectorizer.transform_corpus(examples, text), vectorizer.size)
         return cls(vectorizer, training.fit(fitting))
 
     @property
@@ -60,11 +60,16 @@ class SparseModel:
         return self.cleaner is None or self.cleaner.is_row_wise
 
     def features(self, rows: DataFrame, text: str = "review") -> DataFrame:
-        """Add the TF-IDF vector ``features``."""
+        """Add the TF-IDF vector ``features``.
+
+        Runs longer than pairs are too many to spell out, and are counted in batches.
+        """
+        has_long_runs = self.vectorizer.settings.ngram_range[1] > 2
+        transform = self.vectorizer.transform_corpus if has_long_runs else self.vectorizer.transform
         if self.cleaner is None:
-            return self.vectorizer.transform(rows, text)
+            return transform(rows, text)
         cleaned = self.cleaner.text(rows, text, "_cleaned")
-        return self.vectorizer.transform(cleaned, "_cleaned").drop("_cleaned")
+        return transform(cleaned, "_cleaned").drop("_cleaned")
 
     def contributions(self, rows: DataFrame, text: str = "review") -> DataFrame:
         """Add the sparse vector ``contributions``: what each known term adds to the margin."""

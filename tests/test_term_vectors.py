@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reviewtone.models.sparse import SparseModel
+from reviewtone.operators import fitting
 from reviewtone.operators.frames import literal_table
 from reviewtone.operators.terms import TermSettings
 from reviewtone.operators.tfidf import Vectorizer
@@ -25,3 +27,20 @@ def test_batches_give_the_same_features_without_spelling_out_runs(spark, ngram_r
     featured = vectorizer.transform_corpus(rows, "review")
     assert featured.collect() == vectorizer.transform(rows, "review").collect()
     assert "zip_with" not in plan_of(featured)
+
+
+def test_a_model_makes_no_string_of_each_run_of_three_words(spark, monkeypatch):
+    checkpoint, plans = fitting.checkpoint, []
+
+    def record_plan(examples):
+        plans.append(plan_of(examples))
+        return checkpoint(examples)
+
+    monkeypatch.setattr(fitting, "checkpoint", record_plan)
+    texts = ["not at all bad", "not at all good"] * 2
+    examples = literal_table(spark, review=texts, target=[1, 0] * 2).coalesce(1)
+    model = SparseModel.fit(examples, "review", TermSettings(ngram_range=(3, 3)))
+    assert model.vectorizer.terms == ["at all bad", "at all good"]
+    scored = model.score(examples).collect()
+    assert [row.predicted for row in scored] == ["positive", "negative"] * 2
+    assert len(plans) == 1 and "zip_with" not in plans[0] + plan_of(model.score(examples))
